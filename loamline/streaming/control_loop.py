@@ -15,6 +15,7 @@ each stage can read what the one before it wrote. A stage that refuses input wri
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from decimal import Decimal
 from functools import reduce
 
 import pandas as pd
@@ -340,7 +341,9 @@ def start_decisions(
     )
 
     window = timedelta(seconds=window_seconds)
-    forecast_order = F.when(F.col("route") == "FORECAST", F.struct("received_at", "message_id"))
+    # Arrival time and id are packed into one number; a struct would force a sorting aggregation.
+    arrival = F.unix_micros("received_at").cast("decimal(18,0)") * Decimal(2**64) + F.col("message_id")
+    forecast_order = F.when(F.col("route") == "FORECAST", arrival)
     windows = (
         routed.where(F.col("route").isin("READING", "FORECAST"))
         .unionByName(heartbeats, allowMissingColumns=True)
