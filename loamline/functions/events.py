@@ -43,11 +43,11 @@ def envelope(
 
 
 def reading_payload() -> Column:
-    """The payload of ``SoilReadingRegistered``, from the columns of a valid reading."""
+    """The payload of ``SoilReadingRegistered``, from the columns of a reading."""
 
     def shortest(number: Column) -> Column:
         # As doubles, 41 and 0.0001 would be printed as 41.0 and 1.0E-4.
-        fits_decimal = (number == 0) | (F.abs(number) >= 1e-18)
+        fits_decimal = (number == 0) | F.abs(number).between(1e-18, 999)
         as_decimal = number.cast("decimal(38,35)").cast("variant")
         return F.when(fits_decimal, as_decimal).otherwise(number.cast("variant"))
 

@@ -103,11 +103,13 @@ def _carry_forward(
     """Give every window the greatest ``column`` among its zone's versions up to the tick.
 
     Only the last version before each tick can matter, which leaves a zone with at most two rows
-    per tick to be walked through in order.
+    per tick to be walked through in order. The versions are partitioned as ``trailing_windows``
+    leaves its rows, so the windows need not be shuffled again.
     """
     last_per_tick = (
         versions.groupBy("zone_id", ceil_time("since", interval_seconds).alias("window_end"))
         .agg(F.max(column).alias(column))
+        .repartition("zone_id")
         .withColumn("is_window", F.lit(False))
     )
     so_far = (
@@ -150,16 +152,17 @@ def windows_ending_at(
         .select("zone_id", "window_end", F.inline(bounds))
         .withColumn("block", floor_time("at", window_seconds))
     )
+    # Only the blocks that some window reaches into go on, with one row per instant.
     instants = (
-        readings.groupBy(
-            "zone_id", floor_time(time, window_seconds).alias("block"), F.col(time).alias("at")
-        )
+        readings.withColumn("block", floor_time(time, window_seconds))
+        .join(probes, ["zone_id", "block"], "left_semi")
+        .groupBy("zone_id", F.col(time).alias("at"))
         .agg(
             F.count("*").alias("readings"),
             F.sum("moisture").alias("moisture"),
             F.sum("temperature").alias("temperature"),
         )
-        .join(probes, ["zone_id", "block"], "left_semi")
+        .withColumn("block", floor_time("at", window_seconds))
     )
 
     # The default frame includes rows that tie with the probe, which closes both ends.

@@ -408,3 +408,25 @@ def rain_skip_outcomes(
             F.count_if(later < now).alias("drier"),
         )
     )
+
+
+def stale_forecast_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each zone's decisions were made without a forecast, or on an outdated one.
+
+    A forecast stays in force until the next arrives, even past the hours that it covers.
+    ``outdated_skips`` counts the minutes in which dry soil was left unwatered on such a forecast.
+    """
+    readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
+    updates = spark.read.schema(FORECAST_UPDATES).parquet(f"{data_dir}/forecast_updates.parquet")
+
+    windows = with_latest_forecast(trailing_windows(readings.where(is_valid_reading())), updates)
+    age = F.floor(seconds_between("forecast.received_at", "window_end"))
+    outdated = age > F.col("forecast.window_hours").cast("long") * HOUR
+    waited_for_rain = (F.col("rain_probability") >= RAIN_THRESHOLD) & (comparable("avg_moisture") < MOISTURE_THRESHOLD)
+    return windows.groupBy("zone_id").agg(
+        F.count("*").alias("windows"),
+        F.count_if(age.isNull()).alias("without_forecast"),
+        F.count_if(outdated).alias("outdated"),
+        F.count_if(outdated & waited_for_rain).alias("outdated_skips"),
+        F.max(age).alias("max_age_seconds"),
+    )

@@ -35,6 +35,20 @@ SELECT request_id, received_at, reason, sensor_id, zone_id, body
 FROM requests WHERE reason IS NOT NULL
 """
 
+DEFAULTED_READINGS = f"""
+WITH {REQUESTS},
+accepted AS (
+    SELECT *, (body ->> '$.soilMoisturePercent') IS NULL AS no_moisture,
+           (body ->> '$.soilTemperatureCelsius') IS NULL AS no_temperature
+    FROM (SELECT * REPLACE (if(reason IS NULL, body, NULL) AS body) FROM requests)
+    WHERE reason IS NULL
+)
+SELECT sensor_id, zone_id, count(*) FILTER (no_moisture) AS missing_moisture,
+       count(*) FILTER (no_temperature) AS missing_temperature,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM accepted WHERE no_moisture OR no_temperature GROUP BY ALL
+"""
+
 READING_VALIDATE = """
 SELECT reading_id, sensor_id, zone_id,
        CASE WHEN measured_at IS NULL THEN 'INVALID_TIMESTAMP'
@@ -122,6 +136,21 @@ SELECT event_type, event_version, field_name,
 FROM members GROUP BY ALL
 """
 
+REDELIVERY_PROFILE = f"""
+WITH {TELEMETRY}, {DECISION_LOG},
+events AS (
+    SELECT topic, count(*) AS deliveries,
+           epoch_us(max(received_at)) - epoch_us(min(received_at)) AS micros
+    FROM (SELECT topic, j, received_at FROM telemetry WHERE well_formed UNION ALL
+          SELECT 'irrigation.decisions.v1', j, received_at FROM decision_log WHERE well_formed)
+    GROUP BY topic, j ->> '$.eventId'
+)
+SELECT topic, memory_seconds, count(*) AS events, count(*) FILTER (deliveries > 1) AS redelivered,
+       count(*) FILTER (micros > memory_seconds::BIGINT * 1000000) AS missed
+FROM events, (VALUES (60), (600), (3600), (21600), (86400)) memories(memory_seconds)
+GROUP BY ALL
+"""
+
 # Recordings
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -365,6 +394,16 @@ WHERE round(s.avg_moisture, 6) < 35 AND s.rain_probability >= 60
 GROUP BY s.zone_id
 """
 
+STALE_FORECAST_EXPOSURE = f"""
+WITH {WINDOWS}, aged AS ({WINDOW_LATEST_FORECAST})
+SELECT zone_id, count(*) AS windows, count(*) FILTER (update_id IS NULL) AS without_forecast,
+       count(*) FILTER (aged.outdated) AS outdated,
+       count(*) FILTER (aged.outdated AND rain_probability >= 60 AND round(avg_moisture, 6) < 35)
+           AS outdated_skips,
+       max(age_seconds) AS max_age_seconds
+FROM aged JOIN windows USING (zone_id, window_end) GROUP BY zone_id
+"""
+
 # The decision log
 
 START_TRANSITIONS = f"""
@@ -552,6 +591,22 @@ SELECT zone_id, streak_no, reason, min(occurred_at) AS first_at, max(occurred_at
 FROM numbered GROUP BY ALL
 """
 
+CYCLE_DURATION_AUDIT = f"""
+WITH {CYCLES},
+reported AS (
+    SELECT zone_id, cycle_id, started_at,
+           (epoch_us(finished_at) - epoch_us(started_at)) // 1000000 AS elapsed_seconds,
+           payload.duration_seconds AS reported_seconds
+    FROM cycles JOIN irrigation_events
+      ON event_type = 'IrrigationFinished' AND payload.zone_id = zone_id
+     AND payload.cycle_id = cycle_id AND payload.finished_at = finished_at
+    WHERE finished_at >= started_at
+    QUALIFY row_number() OVER (PARTITION BY zone_id, cycle_id ORDER BY event_id) = 1
+)
+SELECT *, reported_seconds - elapsed_seconds AS excess_seconds
+FROM reported WHERE abs(excess_seconds) > 60
+"""
+
 NEEDLESS_IRRIGATION = f"""
 WITH {CYCLES}, {VALID}, {FORECASTS},
 known AS (
@@ -789,6 +844,20 @@ FROM lags, (VALUES (0), (30), (60), (300), (600), (3600)) waits(wait_seconds)
 GROUP BY zone_id, wait_seconds
 """
 
+SENSOR_CLOCK_FAULTS = f"""
+WITH {VALID},
+dated AS (
+    SELECT *, (epoch_us(measured_at) - epoch_us(received_at)) / 1e6 AS error,
+           error NOT BETWEEN -86400 AND 60 AS is_fault
+    FROM valid
+)
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (is_fault AND error > 0) AS ahead,
+       count(*) FILTER (is_fault AND error < 0) AS behind,
+       max(abs(error)) FILTER (is_fault) AS worst_error_seconds,
+       max(received_at) FILTER (is_fault) AS last_fault_at
+FROM dated GROUP BY sensor_id HAVING bool_or(is_fault)
+"""
+
 # Moisture trends and maps
 
 _HOURLY = f"""{VALID},

@@ -225,6 +225,38 @@ def rejection_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cycle_duration_audit(spark: SparkSession, data_dir: str, tolerance_seconds: int = 60) -> DataFrame:
+    """The cycles whose pump reported another duration than their start and finish times give.
+
+    Water use is estimated from those times, so a pump that disagrees needs its clock or its
+    meter checked. ``excess_seconds`` is negative if it reported less.
+    """
+    events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")
+
+    reports = (
+        events.where((F.col("event_type") == "IrrigationFinished") & F.col("payload.finished_at").isNotNull())
+        .groupBy("payload.zone_id", "payload.cycle_id")
+        .agg(
+            F.min_by("payload.duration_seconds", F.struct("payload.finished_at", "event_id")).alias("reported_seconds")
+        )
+    )
+    elapsed = F.floor(seconds_between("started_at", "finished_at"))
+    return (
+        irrigation_cycles(events)
+        .where(F.col("finished_at") >= F.col("started_at"))
+        .join(reports, ["zone_id", "cycle_id"])
+        .select(
+            "zone_id",
+            "cycle_id",
+            "started_at",
+            elapsed.alias("elapsed_seconds"),
+            "reported_seconds",
+            (F.col("reported_seconds") - elapsed).alias("excess_seconds"),
+        )
+        .where(F.abs("excess_seconds") > tolerance_seconds)
+    )
+
+
 def needless_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each started cycle by the threshold rule, on what was known at the instant it started."""
     events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")

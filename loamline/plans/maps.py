@@ -3,9 +3,9 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count, product
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.functions.clock import HOUR, floor_time, utc_date
@@ -20,6 +20,11 @@ from loamline.sources.schemas import SOIL_READINGS, ZONES
 EARTH_RADIUS_METRES = 6_371_000.0
 NEIGHBOUR_METRES = 1500.0
 
+# Each grid is this many times finer than the one before. The cells of the last are less than a
+# micrometre wide, and are taken for points.
+GRID_SPLIT = 16
+GRID_LEVELS = 8
+
 
 def moisture_map_tiles(
     spark: SparkSession, data_dir: str, zoom_levels: Sequence[int] = (4, 16, 64)
@@ -53,24 +58,18 @@ def moisture_map_tiles(
     )
 
 
-def map_sites(zones: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
-    """Where the zones are, and which of those places lie within ``metres`` of each other.
+def neighbourhoods(zones: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
+    """Describe which zones lie within ``metres`` of each other, without listing them in pairs.
 
-    Zones with equal coordinates share a ``site``, named after the least of their ids, so any
-    number of zones entered at one default position cost no more than one zone. Returns each
-    zone's site, and links from every site to each ``neighbour`` and to itself.
+    Returns ``members``, the grid cells that each zone lies in, and ``reach``, the cells whose
+    zones are all neighbours of a zone. Each neighbour is in exactly one such cell. A cell that
+    the edge of a zone's circle cuts through is looked at again on a finer grid. A crowd of
+    zones around one default position thus costs each of them one row, not one per neighbour.
 
-    Sites are placed in a three-dimensional grid, which has no trouble at the poles or the date
-    line. Its cells are two radii wide, so all neighbours of a site lie in the eight cells
-    around the grid corner nearest to it.
+    The grid is three-dimensional, so it has no trouble at the poles or the date line.
     """
-    located = zones.where(has_coordinates())
-    sites = located.groupBy("latitude", "longitude").agg(
-        F.min("zone_id").alias("site"), F.count("*").alias("site_zones")
-    )
-    members = located.join(sites, ["latitude", "longitude"]).select("zone_id", "site")
-
-    # Positions are in cell widths, in which a neighbour is at most 0.5 away in a straight line.
+    # One unit is the width of the coarsest cells, and two radii. All neighbours of a zone are
+    # then in the eight cells around the grid corner nearest to it.
     scale = 1 / (4 * math.sin(metres / EARTH_RADIUS_METRES / 2))
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     axes = {
@@ -78,24 +77,42 @@ def map_sites(zones: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
         "y": F.cos(latitude) * F.sin(longitude) * scale,
         "z": F.sin(latitude) * scale,
     }
-    points = sites.withColumns(axes)
-    nearby_cells = [
-        F.array(*[F.floor(F.col(axis) - 0.5) + step for axis, step in zip(axes, steps)])
+    points = zones.where(has_coordinates()).withColumns(axes).select("zone_id", *axes)
+    around = [
+        F.array(F.lit(0), *[F.floor(F.col(axis) - 0.5) + step for axis, step in zip(axes, steps)])
         for steps in product((0, 1), repeat=3)
     ]
-    seekers = points.withColumn("cell", F.explode(F.array(*nearby_cells))).alias("a")
-    residents = points.withColumn("cell", F.array(*[F.floor(axis) for axis in axes])).alias("b")
-    dx, dy, dz = [F.col(f"a.{axis}") - F.col(f"b.{axis}") for axis in axes]
-    links = (
-        seekers.join(residents, "cell")
-        .where(dx * dx + dy * dy + dz * dz <= 0.25)
-        .select(
-            "a.site",
-            F.col("b.site").alias("neighbour"),
-            F.col("b.site_zones").alias("neighbour_zones"),
+
+    def cell(level: int) -> Column:
+        return F.array(F.lit(level), *[F.floor(F.col(axis) * GRID_SPLIT**level) for axis in axes])
+
+    # Squared distances from a zone to the box around the zones of a cell.
+    gaps = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in axes]
+    nearest = sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps)
+    farthest = sum(F.least(*gap) ** 2 for gap in gaps)
+
+    undecided = points.withColumn("parent", F.explode(F.array(*around)))
+    reach = []
+    for level in range(1, GRID_LEVELS + 1):
+        boxes = points.groupBy(cell(level - 1).alias("parent"), cell(level).alias("cell")).agg(
+            *[F.min(axis).alias(f"min_{axis}") for axis in axes],
+            *[F.max(axis).alias(f"max_{axis}") for axis in axes],
         )
-    )
-    return members, links
+        is_inside = (farthest <= 0.25) | (level == GRID_LEVELS)
+        touched = (
+            undecided.join(boxes, "parent")
+            .where(nearest <= 0.25)
+            .select("zone_id", *axes, "cell", is_inside.alias("is_inside"))
+            .checkpoint()
+        )
+        reach.append(touched.where(F.col("is_inside")).select("zone_id", "cell"))
+        undecided = touched.where(~F.col("is_inside")).select("zone_id", *axes, F.col("cell").alias("parent"))
+        if undecided.isEmpty():
+            break
+
+    own_cells = F.array(*[cell(level + 1) for level in range(len(reach))])
+    members = points.select("zone_id", F.explode(own_cells).alias("cell"))
+    return members, reduce(DataFrame.unionByName, reach)
 
 
 def dry_patches(
@@ -111,54 +128,60 @@ def dry_patches(
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
 
-    members, links = map_sites(zones, neighbour_metres)
     dry = (
         readings.where(is_valid_reading())
         .groupBy("zone_id", utc_date("received_at").alias("report_date"))
         .agg(F.avg("moisture").alias("avg_moisture"))
         .where(comparable("avg_moisture") < MOISTURE_THRESHOLD)
-        .join(members, "zone_id")
+        .join(zones.where(has_coordinates()), "zone_id", "left_semi")
         .checkpoint()
     )
-    dry_sites = dry.select("report_date", "site").distinct()
+
+    # A cell is so small that its zones are all neighbours, so one dry zone can stand for it.
+    members, reach = neighbourhoods(zones, neighbour_metres)
+    stand_ins = dry.join(members, "zone_id").groupBy("report_date", "cell").agg(F.min("zone_id").alias("other"))
+    both_ways = F.array(
+        F.struct(F.col("zone_id").alias("node"), F.col("other")),
+        F.struct(F.col("other").alias("node"), F.col("zone_id").alias("other")),
+    )
     edges = (
-        dry_sites.join(links.where(F.col("site") != F.col("neighbour")), "site")
-        .join(dry_sites.withColumnRenamed("site", "neighbour"), ["report_date", "neighbour"], "left_semi")
-        .select("report_date", "site", "neighbour")
+        dry.join(members.unionByName(reach), "zone_id")
+        .join(stand_ins, ["report_date", "cell"])
+        .where(F.col("zone_id") != F.col("other"))
+        .select("report_date", F.inline(both_ways))
         .checkpoint()
     )
 
-    merges = []
+    merges = [dry.withColumn("leader", F.col("zone_id"))]
     while not edges.isEmpty():
-        own_place, neighbour_place = [
+        places = [
             F.struct(F.xxhash64(end, F.lit(len(merges))).alias("place"), F.col(end).alias("node"))
-            for end in ("site", "neighbour")
+            for end in ("node", "other")
         ]
-        leaders = edges.groupBy("report_date", "site").agg(
-            F.min(F.least(own_place, neighbour_place)).node.alias("leader")
+        leaders = (
+            edges.groupBy("report_date", "node")
+            .agg(F.min(F.least(*places))["node"].alias("leader"))
+            .checkpoint()
         )
         merges.append(leaders)
         edges = (
-            edges.join(leaders, ["report_date", "site"])
-            .join(leaders.toDF("report_date", "neighbour", "other"), ["report_date", "neighbour"])
-            .where(F.col("leader") != F.col("other"))
-            .select("report_date", F.col("leader").alias("site"), F.col("other").alias("neighbour"))
+            edges.join(leaders, ["report_date", "node"])
+            .join(leaders.toDF("report_date", "other", "other_leader"), ["report_date", "other"])
+            .where(F.col("leader") != F.col("other_leader"))
+            .select("report_date", F.col("leader").alias("node"), F.col("other_leader").alias("other"))
             .distinct()
             .checkpoint()
         )
 
     # Chain the merges from the last round back, so that each join is as small as its round.
-    labels = None
-    for leaders in [*reversed(merges), dry.withColumn("leader", F.col("site"))]:
-        if labels is not None:
-            final = labels.toDF("report_date", "leader", "final")
-            leaders = (
-                leaders.join(final, ["report_date", "leader"], "left")
-                .withColumn("leader", F.coalesce("final", "leader"))
-                .select(*leaders.columns)
-            )
-        labels = leaders
-    labelled = labels.checkpoint()
+    labelled = merges.pop()
+    for earlier in reversed(merges):
+        labelled = (
+            earlier.join(labelled.toDF("report_date", "leader", "final"), ["report_date", "leader"], "left")
+            .withColumn("leader", F.coalesce("final", "leader"))
+            .select(*earlier.columns)
+        )
+    labelled = labelled.checkpoint()
 
     patches = labelled.groupBy("report_date", "leader").agg(
         F.min("zone_id").alias("patch_id"), F.count("*").alias("patch_zones")
@@ -182,53 +205,32 @@ def moisture_neighbour_fill(
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
 
-    members, links = map_sites(zones, neighbour_metres)
-    links = links.checkpoint()
-    measured = (
+    members, reach = neighbourhoods(zones, neighbour_metres)
+    frontiers = [
         readings.where(is_valid_reading())
-        .groupBy("zone_id", floor_time("received_at", HOUR).alias("hour_start"))
-        .agg(F.avg("moisture").alias("moisture"))
-        .join(members, "zone_id")
+        .groupBy(floor_time("received_at", HOUR).alias("hour_start"), "zone_id")
+        .agg(F.avg("moisture").alias("moisture"), F.lit(0).alias("fill_round"))
+        .join(zones.where(has_coordinates()), "zone_id", "left_semi")
         .checkpoint()
-    )
-
-    # A frontier holds, for each hour and site, how many zones just got a value and their mean.
-    frontiers = [
-        measured.groupBy("hour_start", "site").agg(
-            F.avg("moisture").alias("moisture"),
-            F.count("*").alias("zones"),
-            F.lit(0).alias("fill_round"),
-        )
     ]
-    for fill_round in count(1):
-        offers = frontiers[-1].join(links, "site").select(
-            "hour_start", F.col("neighbour").alias("site"), "neighbour_zones", "moisture", "zones"
-        )
-        valued = reduce(DataFrame.unionByName, frontiers[-2:]).select(
-            "hour_start", "site", F.col("zones").alias("valued")
+
+    while not frontiers[-1].isEmpty():
+        offers = (
+            frontiers[-1]
+            .join(members, "zone_id")
+            .groupBy("hour_start", "cell")
+            .agg(F.sum("moisture").alias("total"), F.count("*").alias("zones"))
+            .join(reach, "cell")
         )
-        blind_zones = F.max("neighbour_zones") - F.coalesce(F.sum("valued"), F.lit(0))
-        frontier = (
-            offers.unionByName(valued, allowMissingColumns=True)
-            .groupBy("hour_start", "site")
-            .agg(
-                (F.sum(F.col("moisture") * F.col("zones")) / F.sum("zones")).alias("moisture"),
-                blind_zones.alias("zones"),
-                F.lit(fill_round).alias("fill_round"),
-            )
-            .where(F.col("zones") > 0)
+        # Stacking the zones that have a value onto the offers saves an anti-join.
+        frontiers.append(
+            reduce(DataFrame.unionByName, frontiers[-2:])
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy("hour_start", "zone_id")
+            .agg((F.sum("total") / F.sum("zones")).alias("offered"), F.count("moisture").alias("values"))
+            .where(F.col("values") == 0)
+            .select("hour_start", "zone_id", F.col("offered").alias("moisture"), F.lit(len(frontiers)).alias("fill_round"))
             .checkpoint()
         )
-        frontiers.append(frontier)
-        if frontier.isEmpty():
-            break
 
-    columns = ["hour_start", "zone_id", "moisture", "fill_round"]
-    estimated = (
-        reduce(DataFrame.unionByName, frontiers[1:])
-        .join(members, "site")
-        .join(measured, ["hour_start", "zone_id"], "left_anti")
-    )
-    return measured.withColumn("fill_round", F.lit(0)).select(*columns).unionByName(
-        estimated.select(*columns)
-    )
+    return reduce(DataFrame.unionByName, frontiers).select("hour_start", "zone_id", "moisture", "fill_round")

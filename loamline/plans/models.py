@@ -7,7 +7,6 @@ import math
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -372,10 +371,10 @@ def sensor_fault_model(
 ) -> DataFrame:
     """Rank sensors by how unlike a normal sensor they behave, without being told which are faulty.
 
-    Normal is a Gaussian over the symptoms. It is fitted to all sensors and then refitted to the
-    ``healthy_share`` nearest to it, so that faulty ones cannot make themselves look normal.
-    ``fault_score`` is the Mahalanobis distance, and ``main_symptom`` the sign that is furthest
-    out. A symptom that cannot be measured counts as normal. The Gaussian is saved to ``model``.
+    Normal is a mean and a spread for each symptom. They are fitted to all sensors and then again
+    to the ``healthy_share`` nearest to them, so that faulty ones cannot make themselves look
+    normal, and saved to ``model``. ``fault_score`` is the distance from normal, in spreads, and
+    ``main_symptom`` the sign that is furthest out. One that cannot be measured counts as normal.
     """
     output_dir = output_dir or new_output_dir(spark, "sensor_fault_model")
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
@@ -388,7 +387,7 @@ def sensor_fault_model(
     healthy = sensors
     for _ in range(3):
         centre, variances = healthy.agg(means, spreads).first()
-        scale = np.sqrt(np.array(variances) + np.array(list(SYMPTOM_NOISE.values())) ** 2).tolist()
+        scale = [math.sqrt(variance + SYMPTOM_NOISE[name] ** 2) for name, variance in zip(names, variances)]
         scores = [
             F.coalesce(F.abs(F.col(name) - mean) / unit, F.lit(0.0))
             for name, mean, unit in zip(names, centre, scale)

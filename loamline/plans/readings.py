@@ -19,8 +19,8 @@ from loamline.functions.events import (
 )
 from loamline.functions.rules import is_valid_reading, reading_fault
 from loamline.operators.tables import new_output_dir, rows_in_touched_partitions
-from loamline.sources.decoding import decode_requests
-from loamline.sources.schemas import SENSOR_REQUESTS, SOIL_READINGS, ZONES
+from loamline.sources.decoding import decode_json, decode_requests
+from loamline.sources.schemas import READING_FIELDS, SENSOR_REQUESTS, SOIL_READINGS, ZONES
 
 ARCHIVED_READINGS = """
     sensor_id string, measured_at timestamp, zone_id string, moisture double, temperature double,
@@ -51,6 +51,32 @@ def request_quarantine(
     return spark.read.schema(refused.schema).parquet(path).select(*refused.columns)
 
 
+def defaulted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose requests passed the gate only because a missing number counts as 0.
+
+    A moisture of 0 pulls its zone's mean towards irrigation, so these are worth a repair.
+    """
+    requests = spark.read.schema(SENSOR_REQUESTS).parquet(f"{data_dir}/sensor_requests.parquet")
+
+    # Only the few requests with a zero are parsed again, to tell it from a measured one.
+    zeros = decode_requests(requests).where(
+        F.col("reject_reason").isNull() & ((F.col("moisture") == 0) | (F.col("temperature") == 0))
+    )
+    no_moisture = F.col("soilMoisturePercent").isNull()
+    no_temperature = F.col("soilTemperatureCelsius").isNull()
+    return (
+        decode_json(zeros, "body", READING_FIELDS)
+        .where(no_moisture | no_temperature)
+        .groupBy("sensor_id", "zone_id")
+        .agg(
+            F.count_if(no_moisture).alias("missing_moisture"),
+            F.count_if(no_temperature).alias("missing_temperature"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+
+
 def reading_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,10 +10,11 @@ tasks like any other table.
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.clock import MICROS_PER_SECOND
+from loamline.functions.events import reading_payload
 from loamline.functions.rules import is_valid_reading
 from loamline.operators.ordering import number_runs
 from loamline.operators.tables import new_output_dir
@@ -35,6 +36,41 @@ TICK_SECONDS = 30
 PLAYBACK_SECONDS_PER_TICK = 2.5
 
 
+def land_csv_files(spark: SparkSession, csv_path: str, table_path: str) -> None:
+    """Store a folder of CSV files as a ``replay_lines`` table, with each line's ``file_path``.
+
+    Spark reads a long file in splits that come in no promised order. A line's number is its
+    place within its split, plus the lines of the splits that start before it.
+    """
+    # The ids rise by one from line to line within a split. The checkpoint fixes them.
+    lines = (
+        spark.read.text(csv_path)
+        .select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line_text"),
+        )
+        .checkpoint()
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    splits = (
+        lines.groupBy("file_path", "split")
+        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+        .select("file_path", "split", (lines_so_far - F.col("last_id")).alias("offset"))
+    )
+    (
+        lines.join(splits, ["file_path", "split"])
+        .select(
+            F.xxhash64("file_path").alias("file_id"),
+            (F.col("id") + F.col("offset")).alias("line_no"),
+            "line_text",
+            "file_path",
+        )
+        .write.parquet(table_path)
+    )
+
+
 def read_recordings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check and split the lines of recordings.
 
@@ -135,6 +171,38 @@ def replay_csv_load(
     return spark.read.schema(readings.schema).parquet(f"{output_dir}/readings")
 
 
+def replay_request_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_time: datetime = RECORDING_START,
+    tick_seconds: float = TICK_SECONDS,
+) -> DataFrame:
+    """Write the requests that the sensors of each good recording would have sent to the gate.
+
+    The output is a ``sensor_requests`` table, so a recorded day can be played through the whole
+    control loop. Implausible records are sent too: refusing them is the gate's job.
+    """
+    output_dir = output_dir or new_output_dir(spark, "replay_request_export")
+    lines = spark.read.schema(REPLAY_LINES).parquet(f"{data_dir}/replay_lines.parquet")
+
+    _, records = read_recordings(lines)
+    elapsed = F.col("tick_no") * round(tick_seconds * MICROS_PER_SECOND)
+    requests = records.withColumn(
+        "measured_at", F.timestamp_micros(F.unix_micros(F.lit(base_time)) + elapsed)
+    ).select(
+        F.monotonically_increasing_id().alias("request_id"),
+        F.col("measured_at").alias("received_at"),
+        F.to_json(reading_payload()).alias("body"),
+        "file_id",
+        "line_no",
+    )
+
+    path = f"{output_dir}/sensor_requests.parquet"
+    requests.write.mode("overwrite").parquet(path)
+    return spark.read.schema(requests.schema).parquet(path).select("file_id", "line_no", "received_at", "body")
+
+
 def replay_tick_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks of every good recording, each with the sensors that reported in it, in order."""
     lines = spark.read.schema(REPLAY_LINES).parquet(f"{data_dir}/replay_lines.parquet")

@@ -258,6 +258,32 @@ def reading_disorder_profile(
     )
 
 
+def sensor_clock_faults(
+    spark: SparkSession, data_dir: str, max_lead_seconds: int = MINUTE, max_age_seconds: int = DAY
+) -> DataFrame:
+    """The sensors whose clocks need setting, with how often and how far they were out.
+
+    A reading is ``ahead`` if it was dated more than ``max_lead_seconds`` after its arrival. It is
+    ``behind`` if it is older than any backlog, as after a reset of the clock.
+    """
+    readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
+
+    lead = seconds_between("received_at", "measured_at")
+    is_ahead, is_behind = lead > max_lead_seconds, lead < -max_age_seconds
+    return (
+        readings.where(is_valid_reading())
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_ahead).alias("ahead"),
+            F.count_if(is_behind).alias("behind"),
+            F.max(F.when(is_ahead | is_behind, F.abs(lead))).alias("worst_error_seconds"),
+            F.max(F.when(is_ahead | is_behind, F.col("received_at"))).alias("last_fault_at"),
+        )
+        .where(F.col("ahead") + F.col("behind") > 0)
+    )
+
+
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the seconds from measuring a reading to receiving it.
 
@@ -320,7 +346,7 @@ def active_sensors_approx(
 def hot_zones_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that sent about 1 % or more of a day's readings, valid or not.
 
-    A frequent-items sketch of 8,192 counters per day replaces a shuffle of all zones. Its counts
+    A frequent-items sketch of 6,000 zones per day replaces a shuffle of all zones. Its counts
     are off by less than 0.05 % of the day, so a cut at 0.75 % keeps every zone above 1 % and
     none below 0.5 %. No more than 200 zones can make that cut.
     """

@@ -467,24 +467,21 @@ def start_wall_clock_decisions(
 
     def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        panes, forecasts = state.get if state.exists else ([], [])
+        panes, forecast = state.get if state.exists else ([], [])
         panes = [tuple(pane) for pane in panes if pane[0] >= now - window_seconds * 1000]
-        forecasts = [tuple(forecast) for forecast in forecasts]
 
         total, count = 0.0, 0
         for batch in batches:
             total += float(batch["moisture"].sum())
             count += int(batch["moisture"].count())
-            updates = batch.dropna(subset="rain").sort_values(["arrival", "message_id"]).tail(1)
-            for update in updates.itertuples():
-                forecasts = [max([*forecasts, (update.arrival, update.message_id, int(update.rain))])]
+            forecast = max([forecast, *[update.tolist() for update in batch["forecast"].dropna()]])
         if count:
             panes.append((now, total, count))
 
-        if not panes and not forecasts:
+        if not panes and not forecast:
             state.remove()
             return
-        state.update((panes, forecasts))
+        state.update((panes, forecast))
         # Expiring at once wakes this shard at the next firing even if nothing arrives for it.
         state.setTimeoutDuration(1)
         yield pd.DataFrame(
@@ -493,10 +490,12 @@ def start_wall_clock_decisions(
                 "fired_at": [now],
                 "moisture": [sum(pane[1] for pane in panes)],
                 "readings": [sum(pane[2] for pane in panes)],
-                "forecast": [list(forecasts[0]) if forecasts else None],
+                "forecast": [forecast],
             }
         )
 
+    # Compared as arrays, the greatest forecast is the last to have arrived.
+    forecast = F.array(F.unix_micros("received_at"), "message_id", "rain_probability")
     shard_sums = (
         route_messages(messages)
         .where(F.col("route").isin("READING", "FORECAST"))
@@ -504,9 +503,7 @@ def start_wall_clock_decisions(
             "zone_id",
             (F.spark_partition_id() % shards).alias("shard"),
             "moisture",
-            F.col("rain_probability").alias("rain"),
-            F.unix_micros("received_at").alias("arrival"),
-            "message_id",
+            F.when(F.col("route") == "FORECAST", forecast).alias("forecast"),
         )
         .groupBy("zone_id", "shard")
         .applyInPandasWithState(
@@ -517,7 +514,7 @@ def start_wall_clock_decisions(
             """,
             stateStructType="""
                 panes array<struct<fired_at: bigint, moisture: double, readings: bigint>>,
-                forecasts array<struct<arrival: bigint, message_id: bigint, rain: int>>
+                forecast array<bigint>
             """,
             outputMode="append",
             timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
@@ -529,7 +526,7 @@ def start_wall_clock_decisions(
             sums.groupBy("zone_id", F.timestamp_millis("fired_at").alias("window_end"))
             .agg(
                 F.try_divide(F.sum("moisture"), F.sum("readings")).alias("avg_moisture"),
-                F.coalesce(F.max("forecast")[2], F.lit(0)).cast("int").alias("rain_probability"),
+                F.coalesce(F.get(F.max("forecast"), 2), F.lit(0)).cast("int").alias("rain_probability"),
             )
             .where(F.col("avg_moisture").isNotNull())
             .withColumn("window_start", F.col("window_end") - timedelta(seconds=window_seconds))

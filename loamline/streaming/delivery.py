@@ -246,7 +246,6 @@ def start_registered_zone_filter(
     was_covered = (F.col("previous_at") <= F.col("received_at")).eqNullSafe(True)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         known = batch.where(F.col("registered_at").isNotNull()).select(
             "zone_id", "registered_at", F.lit(None).cast("timestamp").alias("previous_at")
         )
@@ -267,7 +266,7 @@ def start_registered_zone_filter(
         # The registry grows with the farm, so it carries no broadcast hint. Spark broadcasts it
         # while it is small; beyond that, adaptive execution splits the hot zone's partition.
         new = batch.where(F.col("received_at").isNotNull()).drop("registered_at").join(registry, "zone_id", "left")
-        admitted = new.where(is_covered)
+        admitted = new.persist().where(is_covered)
         new.where(~is_covered).select(*readings.columns).write.mode("overwrite").parquet(
             f"{waiting_dir}/batch_id={batch_id}"
         )
@@ -286,7 +285,7 @@ def start_registered_zone_filter(
         admitted.select(*readings.columns).write.mode("overwrite").parquet(
             f"{output_dir}/admitted/batch_id={batch_id}"
         )
-        batch.unpersist()
+        new.unpersist()
 
     return (
         arrivals.writeStream.foreachBatch(admit)

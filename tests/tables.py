@@ -224,6 +224,8 @@ def awkward_farm(seed):
         zone("hot", -16.009, -53.0),
         zone("twin", -16.009, -53.0),
         zone("mute twin", -16.009, -53.0),
+        # A crowd that the edge of the circle around "ALL" cuts through.
+        *[zone(f"crowd-{n}", 0.01348 + 0.000001 * n**2, 0.0) for n in range(6)],
         zone("east", 10.0, 179.999),
         zone("west", 10.0, -179.999, maintenance=True, volume=False),
         zone("pole", 89.999, 0.0),
@@ -232,7 +234,7 @@ def awkward_farm(seed):
         zone("not a number", NAN, 3.0),
         zone("ALL", 0.0, 0.0),
     ]
-    heard = [*row[:3], row[6], "twin", "east", "west", "pole", "nowhere", "not a number", "ALL"]
+    heard = [*row[:3], row[6], "twin", "east", "west", "pole", "nowhere", "not a number", "ALL", "crowd-5"]
     odd_zones = ["HOT", "hot ", " ", "zoné", "", None]
 
     def often(usual, *rare, rate=0.1):
