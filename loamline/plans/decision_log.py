@@ -1,6 +1,7 @@
 """Audits of the decisions that were actually published, and of what became of them."""
 
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from loamline.functions.rules import (
     refusal_reason,
 )
 from loamline.operators.ordering import as_of_join, number_runs, with_preceding
+from loamline.operators.tables import new_output_dir
 from loamline.sources.decoding import decode_decisions
 from loamline.sources.schemas import DECISION_MESSAGES, IRRIGATION_EVENTS, ZONE_EVENTS, ZONES
 
@@ -236,25 +238,22 @@ def irrigation_lockout(
         links.where(F.col("is_end"))
         .join(openers.withColumnRenamed("at", "next_at"), ["zone_id", "next_at"], "left_anti")
         .select("zone_id", "at", "next_at")
-        .checkpoint()
     )
 
-    # Each round doubles both the cycles found on every chain and the length of a hop.
-    while True:
-        reached = (
-            hops.join(openers, ["zone_id", "at"], "left_semi")
-            .select("zone_id", F.col("next_at").alias("at"))
-            .checkpoint()
-        )
-        if reached.isEmpty():
+    # Each round doubles both the cycles found on every chain and the length of a hop. The hops
+    # become a table, because a checkpoint would keep a size estimate that squares every round.
+    work_dir = new_output_dir(spark, "irrigation_lockout")
+    for round_no in count():
+        hops.write.parquet(f"{work_dir}/hops-{round_no}")
+        hops = spark.read.schema(hops.schema).parquet(f"{work_dir}/hops-{round_no}")
+        if hops.isEmpty():
             break
-        openers = openers.unionByName(reached)
-        onward = hops.select("zone_id", at.alias("via"), "next_at")
+        reached = hops.join(openers, ["zone_id", "at"], "left_semi")
+        openers = openers.unionByName(reached.select("zone_id", F.col("next_at").alias("at")).checkpoint())
         hops = (
-            hops.withColumnRenamed("next_at", "via")
-            .join(onward, ["zone_id", "via"])
+            hops.toDF("zone_id", "at", "via")
+            .join(hops.toDF("zone_id", "via", "next_at"), ["zone_id", "via"])
             .drop("via")
-            .checkpoint()
         )
 
     # A cycle touches two blocks of its own length, so a decision meets at most two cycles.

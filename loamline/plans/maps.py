@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from loamline.functions.rules import (
     has_coordinates,
     is_valid_reading,
 )
+from loamline.operators.tables import new_output_dir
 from loamline.sources.schemas import SOIL_READINGS, ZONES
 
 EARTH_RADIUS_METRES = 6_371_000.0
@@ -149,20 +150,22 @@ def dry_patches(
         .join(stand_ins, ["report_date", "cell"])
         .where(F.col("zone_id") != F.col("other"))
         .select("report_date", F.inline(both_ways))
-        .checkpoint()
     )
 
+    # Each round's edges become a table. A checkpoint would cut the lineage too, but it keeps the
+    # planner's size estimate, which these self-joins would cube in every round.
+    work_dir = new_output_dir(spark, "dry_patches")
     merges = [dry.withColumn("leader", F.col("zone_id"))]
-    while not edges.isEmpty():
+    for round_no in count():
+        edges.write.parquet(f"{work_dir}/edges-{round_no}")
+        edges = spark.read.schema(edges.schema).parquet(f"{work_dir}/edges-{round_no}")
+        if edges.isEmpty():
+            break
         places = [
-            F.struct(F.xxhash64(end, F.lit(len(merges))).alias("place"), F.col(end).alias("node"))
+            F.struct(F.xxhash64(end, F.lit(round_no)).alias("place"), F.col(end).alias("node"))
             for end in ("node", "other")
         ]
-        leaders = (
-            edges.groupBy("report_date", "node")
-            .agg(F.min(F.least(*places))["node"].alias("leader"))
-            .checkpoint()
-        )
+        leaders = edges.groupBy("report_date", "node").agg(F.min(F.least(*places))["node"].alias("leader"))
         merges.append(leaders)
         edges = (
             edges.join(leaders, ["report_date", "node"])
@@ -170,7 +173,6 @@ def dry_patches(
             .where(F.col("leader") != F.col("other_leader"))
             .select("report_date", F.col("leader").alias("node"), F.col("other_leader").alias("other"))
             .distinct()
-            .checkpoint()
         )
 
     # Chain the merges from the last round back, so that each join is as small as its round.
