@@ -48,7 +48,13 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables")
-    parser.add_argument("settings", nargs="*", type=parse_setting, metavar="NAME=VALUE", help="a parameter of the job")
+    parser.add_argument(
+        "settings",
+        nargs="*",
+        type=parse_setting,
+        metavar="NAME=VALUE",
+        help="a parameter of the job",
+    )
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     arguments = parser.parse_args(argv)
 

@@ -41,7 +41,9 @@ def with_preceding(
     sliced = (
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns({name: fn(value).over(earlier_rows) for name, (fn, value) in aggregates.items()})
+        .withColumns(
+            {name: fn(value).over(earlier_rows) for name, (fn, value) in aggregates.items()}
+        )
         .checkpoint()
     )
 
@@ -55,7 +57,10 @@ def with_preceding(
             *keys,
             "_slice",
             F.count("*").over(earlier_slices).alias("_earlier"),
-            *[fn(name).over(earlier_slices).alias(f"_{name}") for name, (fn, _) in aggregates.items()],
+            *[
+                fn(name).over(earlier_slices).alias(f"_{name}")
+                for name, (fn, _) in aggregates.items()
+            ],
         )
         .where(F.col("_earlier") > 0)
     )
@@ -76,7 +81,9 @@ def number_runs(
         rows.repartitionByRange(*keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_value": F.struct(value.alias("value"))})
         .withColumn("_opens", opens_run.cast("long"))
-        .withColumn("_run", F.sum("_opens").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "_run", F.sum("_opens").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+        )
         .checkpoint()
     )
 

@@ -29,7 +29,9 @@ def logged_decisions(messages: DataFrame, **extra_payload_fields: str) -> DataFr
         "received_at", "message_id", "correlation_id", "zone_id", "decision", *extra_payload_fields
     )
     return (
-        deliveries.groupBy("event_id").agg(F.min(delivery).alias("first")).select("event_id", "first.*")
+        deliveries.groupBy("event_id")
+        .agg(F.min(delivery).alias("first"))
+        .select("event_id", "first.*")
     )
 
 
@@ -37,7 +39,9 @@ def start_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the decision that a zone repeats every minute into runs of starts and of skips."""
     messages = spark.read.schema(DECISION_MESSAGES).parquet(f"{data_dir}/decision_messages.parquet")
 
-    decisions = logged_decisions(messages).where(F.col("decision").isin(START, SKIP)).drop("event_id")
+    decisions = (
+        logged_decisions(messages).where(F.col("decision").isin(START, SKIP)).drop("event_id")
+    )
     arrival = ["received_at", "message_id"]
     return (
         number_runs(decisions, ["zone_id"], arrival, F.col("decision"))
@@ -249,7 +253,9 @@ def irrigation_lockout(
         if hops.isEmpty():
             break
         reached = hops.join(openers, ["zone_id", "at"], "left_semi")
-        openers = openers.unionByName(reached.select("zone_id", F.col("next_at").alias("at")).checkpoint())
+        openers = openers.unionByName(
+            reached.select("zone_id", F.col("next_at").alias("at")).checkpoint()
+        )
         hops = (
             hops.toDF("zone_id", "at", "via")
             .join(hops.toDF("zone_id", "via", "next_at"), ["zone_id", "via"])

@@ -165,7 +165,11 @@ def decision_backfill(
     """
     output_dir = output_dir or new_output_dir(spark, "decision_backfill")
     table_path = f"{output_dir}/decisions"
-    paths = (f"{data_dir}/soil_readings.parquet", f"{data_dir}/forecast_updates.parquet", table_path)
+    paths = (
+        f"{data_dir}/soil_readings.parquet",
+        f"{data_dir}/forecast_updates.parquet",
+        table_path,
+    )
 
     backfill_decisions(spark, *paths, first_day, last_day, window_seconds, interval_seconds)
     history = spark.read.schema(DECISION_HISTORY).parquet(table_path)
@@ -328,7 +332,9 @@ def decision_clock_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         by_arrival.unionByName(by_measurement, allowMissingColumns=True)
         .repartition("zone_id")
         .groupBy("zone_id", "window_end")
-        .agg(F.max("received_avg").alias("received_avg"), F.max("measured_avg").alias("measured_avg"))
+        .agg(
+            F.max("received_avg").alias("received_avg"), F.max("measured_avg").alias("measured_avg")
+        )
     )
 
     rain = F.col("rain_probability")
@@ -385,7 +391,7 @@ def decision_sensor_weight_diff(spark: SparkSession, data_dir: str) -> DataFrame
 def rain_skip_outcomes(
     spark: SparkSession, data_dir: str, follow_up_seconds: int = 2 * HOUR
 ) -> DataFrame:
-    """Whether dry zones that waited for forecast rain were moist two hours later, or drier still."""
+    """Whether dry zones that waited for forecast rain were moist two hours later, or drier."""
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     updates = spark.read.schema(FORECAST_UPDATES).parquet(f"{data_dir}/forecast_updates.parquet")
 
@@ -422,7 +428,10 @@ def stale_forecast_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = with_latest_forecast(trailing_windows(readings.where(is_valid_reading())), updates)
     age = F.floor(seconds_between("forecast.received_at", "window_end"))
     outdated = age > F.col("forecast.window_hours").cast("long") * HOUR
-    waited_for_rain = (F.col("rain_probability") >= RAIN_THRESHOLD) & (comparable("avg_moisture") < MOISTURE_THRESHOLD)
+    waited_for_rain = (
+        (F.col("rain_probability") >= RAIN_THRESHOLD)
+        & (comparable("avg_moisture") < MOISTURE_THRESHOLD)
+    )
     return windows.groupBy("zone_id").agg(
         F.count("*").alias("windows"),
         F.count_if(age.isNull()).alias("without_forecast"),

@@ -226,7 +226,7 @@ entries AS (
            probabilities[i] AS rain_probability,
            try_cast(times[i] || ':00Z' AS TIMESTAMPTZ) AS forecast_hour
     FROM (SELECT *, generate_subscripts(times, 1) AS i FROM fetches WHERE usable)
-    WHERE regexp_full_match(times[i], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-9]{{2}}')
+    WHERE length(times[i]) = 16 AND regexp_full_match(times[i] || ':00Z', {RFC3339})
       AND forecast_hour IS NOT NULL
 )"""
 
@@ -343,7 +343,9 @@ WINDOW_SIZE_SWEEP = f"""
 WITH {VALID}, {FORECASTS},
 sized AS (SELECT * FROM valid, (VALUES (60), (300), (900), (3600)) sizes(window_seconds)),
 {in_windows("held", "sized", seconds="window_seconds")},
-windows AS (SELECT zone_id, window_seconds, window_end, avg(moisture) AS mean FROM held GROUP BY ALL),
+windows AS (
+    SELECT zone_id, window_seconds, window_end, avg(moisture) AS mean FROM held GROUP BY ALL
+),
 decided AS (
     SELECT w.*, {rule("mean", rain_at("w.zone_id", "w.window_end"))} AS decision FROM windows w
 )
@@ -529,7 +531,8 @@ runtimes AS (
                   AND since <= instant AND instant < until)
     GROUP BY ALL
 )
-SELECT zone_id, run_date, cycles, runtime_seconds, runtime_seconds / 3600 * hectares AS hectare_hours
+SELECT zone_id, run_date, cycles, runtime_seconds,
+       runtime_seconds / 3600 * hectares AS hectare_hours
 FROM (SELECT zone_id, run_date, count(*) AS cycles FROM pieces GROUP BY ALL)
 JOIN runtimes USING (zone_id, run_date)
 LEFT JOIN (SELECT * FROM registrations WHERE is_latest) USING (zone_id)
@@ -729,7 +732,8 @@ levels AS (
     UNION ALL SELECT report_date, 'FARM', 'ALL', 'ALL', side FROM minutes
 )
 SELECT report_date, level, crop_type, zone_id, count(*) AS minutes,
-       count(*) FILTER (side = 'LOW') AS minutes_low, count(*) FILTER (side = 'HIGH') AS minutes_high,
+       count(*) FILTER (side = 'LOW') AS minutes_low,
+       count(*) FILTER (side = 'HIGH') AS minutes_high,
        count(*) FILTER (side IS NULL) / count(*) AS compliance
 FROM levels GROUP BY ALL
 """
@@ -890,7 +894,9 @@ observed AS (
     SELECT zone_id, epoch_us(received_at) // 300000000 AS n, avg(moisture) AS mean
     FROM valid GROUP BY ALL
 ),
-grid AS (SELECT zone_id, unnest(generate_series(min(n), max(n))) AS n FROM observed GROUP BY zone_id)
+grid AS (
+    SELECT zone_id, unnest(generate_series(min(n), max(n))) AS n FROM observed GROUP BY zone_id
+)
 SELECT g.zone_id, to_timestamp(g.n * 300) AS bucket_start,
        CASE WHEN a.n = b.n THEN a.mean
             WHEN b.n - a.n <= 12 THEN a.mean + (b.mean - a.mean) * (g.n - a.n) / (b.n - a.n) END

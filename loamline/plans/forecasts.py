@@ -29,7 +29,9 @@ def hourly_entries(documents: DataFrame) -> DataFrame:
     return (
         decode_forecasts(documents)
         .where(F.col("failure").isNull())
-        .select("*", F.posexplode(F.col("times").try_cast("array<string>")).alias("position", "time"))
+        .select(
+            "*", F.posexplode(F.col("times").try_cast("array<string>")).alias("position", "time")
+        )
         .select(
             "zone_id",
             forecast_hour.alias("forecast_hour"),
@@ -64,7 +66,9 @@ def forecast_horizons(
     )
 
 
-def merge_forecast_day(spark: SparkSession, documents_path: str, table_path: str, day: date) -> None:
+def merge_forecast_day(
+    spark: SparkSession, documents_path: str, table_path: str, day: date
+) -> None:
     """Upsert the documents fetched on one UTC day into the table of hourly forecasts.
 
     Stored and new entries compete on equal terms and the newest fetch wins, so an older fetch
@@ -113,11 +117,12 @@ def forecast_hourly_merge(
     table_path = f"{output_dir}/hourly_forecasts"
     if days is None:
         documents = spark.read.schema(FORECAST_DOCUMENTS).parquet(documents_path)
-        days = sorted(row[0] for row in documents.select(utc_date("fetched_at")).distinct().collect())
+        days = sorted(
+            row[0] for row in documents.select(utc_date("fetched_at")).distinct().collect()
+        )
     if not days:
-        spark.createDataFrame([], HOURLY_FORECASTS).write.mode("ignore").partitionBy(
-            "forecast_date"
-        ).parquet(table_path)
+        empty = spark.createDataFrame([], HOURLY_FORECASTS)
+        empty.write.mode("ignore").partitionBy("forecast_date").parquet(table_path)
 
     for day in days:
         merge_forecast_day(spark, documents_path, table_path, day)

@@ -9,7 +9,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loamline.functions.clock import DAY, HOUR, MICROS_PER_SECOND, floor_time, seconds_between, utc_date
+from loamline.functions.clock import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    floor_time,
+    seconds_between,
+    utc_date,
+)
 from loamline.functions.rules import (
     CYCLE_SECONDS,
     MOISTURE_THRESHOLD,
@@ -90,7 +97,8 @@ def irrigation_runtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("zone_id", utc_date(F.timestamp_seconds("day")).alias("run_date"))
         .agg(
             F.count("*").alias("cycles"),
-            (F.sum(F.greatest(micros_in_day, F.lit(0))) / MICROS_PER_SECOND).alias("runtime_seconds"),
+            (F.sum(F.greatest(micros_in_day, F.lit(0))) / MICROS_PER_SECOND)
+            .alias("runtime_seconds"),
         )
     )
     areas = (
@@ -135,7 +143,9 @@ def concurrent_irrigation_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_preceding(changes, ["hour_start"], ["at"], before=(F.sum, F.col("change")))
         .groupBy("hour_start")
-        .agg(F.max(load).alias("peak_zones"), F.min_by("at", F.struct(-load, "at")).alias("peak_at"))
+        .agg(
+            F.max(load).alias("peak_zones"), F.min_by("at", F.struct(-load, "at")).alias("peak_at")
+        )
         .join(zones, "hour_start")
     )
 
@@ -157,7 +167,10 @@ def redundant_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_start = F.col("is_start")
     timeline = cycles.select(
-        "zone_id", "cycle_id", F.when(runs, F.col("runs_until")).alias("runs_until"), F.inline(marks)
+        "zone_id",
+        "cycle_id",
+        F.when(runs, F.col("runs_until")).alias("runs_until"),
+        F.inline(marks),
     ).where(F.col("at").isNotNull())
     starts = with_preceding(
         timeline,
@@ -206,7 +219,9 @@ def rejection_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A streak ends in the run of starts that has as many runs of starts before it as it has.
     is_start = F.col("reason").isNull()
-    counted = with_preceding(runs, ["zone_id"], ["run_no"], start_runs=(F.sum, is_start.cast("long")))
+    counted = with_preceding(
+        runs, ["zone_id"], ["run_no"], start_runs=(F.sum, is_start.cast("long"))
+    )
     resumptions = counted.where(is_start).select(
         "zone_id", "start_runs", F.col("first_at").alias("resumed_at")
     )
@@ -225,7 +240,9 @@ def rejection_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cycle_duration_audit(spark: SparkSession, data_dir: str, tolerance_seconds: int = 60) -> DataFrame:
+def cycle_duration_audit(
+    spark: SparkSession, data_dir: str, tolerance_seconds: int = 60
+) -> DataFrame:
     """The cycles whose pump reported another duration than their start and finish times give.
 
     Water use is estimated from those times, so a pump that disagrees needs its clock or its
@@ -234,10 +251,13 @@ def cycle_duration_audit(spark: SparkSession, data_dir: str, tolerance_seconds:
     events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")
 
     reports = (
-        events.where((F.col("event_type") == "IrrigationFinished") & F.col("payload.finished_at").isNotNull())
+        events.where(
+            (F.col("event_type") == "IrrigationFinished") & F.col("payload.finished_at").isNotNull()
+        )
         .groupBy("payload.zone_id", "payload.cycle_id")
         .agg(
-            F.min_by("payload.duration_seconds", F.struct("payload.finished_at", "event_id")).alias("reported_seconds")
+            F.min_by("payload.duration_seconds", F.struct("payload.finished_at", "event_id"))
+            .alias("reported_seconds")
         )
     )
     elapsed = F.floor(seconds_between("started_at", "finished_at"))
@@ -258,7 +278,7 @@ def cycle_duration_audit(spark: SparkSession, data_dir: str, tolerance_seconds:
 
 
 def needless_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each started cycle by the threshold rule, on what was known at the instant it started."""
+    """Judge each started cycle by the threshold rule, on what was known when it started."""
     events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     updates = spark.read.schema(FORECAST_UPDATES).parquet(f"{data_dir}/forecast_updates.parquet")

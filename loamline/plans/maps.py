@@ -88,7 +88,9 @@ def neighbourhoods(zones: DataFrame, metres: float) -> tuple[DataFrame, DataFram
         return F.array(F.lit(level), *[F.floor(F.col(axis) * GRID_SPLIT**level) for axis in axes])
 
     # Squared distances from a zone to the box around the zones of a cell.
-    gaps = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in axes]
+    gaps = [
+        (F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in axes
+    ]
     nearest = sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps)
     farthest = sum(F.least(*gap) ** 2 for gap in gaps)
 
@@ -107,7 +109,9 @@ def neighbourhoods(zones: DataFrame, metres: float) -> tuple[DataFrame, DataFram
             .checkpoint()
         )
         reach.append(touched.where(F.col("is_inside")).select("zone_id", "cell"))
-        undecided = touched.where(~F.col("is_inside")).select("zone_id", *axes, F.col("cell").alias("parent"))
+        undecided = touched.where(~F.col("is_inside")).select(
+            "zone_id", *axes, F.col("cell").alias("parent")
+        )
         if undecided.isEmpty():
             break
 
@@ -140,7 +144,11 @@ def dry_patches(
 
     # A cell is so small that its zones are all neighbours, so one dry zone can stand for it.
     members, reach = neighbourhoods(zones, neighbour_metres)
-    stand_ins = dry.join(members, "zone_id").groupBy("report_date", "cell").agg(F.min("zone_id").alias("other"))
+    stand_ins = (
+        dry.join(members, "zone_id")
+        .groupBy("report_date", "cell")
+        .agg(F.min("zone_id").alias("other"))
+    )
     both_ways = F.array(
         F.struct(F.col("zone_id").alias("node"), F.col("other")),
         F.struct(F.col("other").alias("node"), F.col("zone_id").alias("other")),
@@ -165,13 +173,17 @@ def dry_patches(
             F.struct(F.xxhash64(end, F.lit(round_no)).alias("place"), F.col(end).alias("node"))
             for end in ("node", "other")
         ]
-        leaders = edges.groupBy("report_date", "node").agg(F.min(F.least(*places))["node"].alias("leader"))
+        leaders = edges.groupBy("report_date", "node").agg(
+            F.min(F.least(*places))["node"].alias("leader")
+        )
         merges.append(leaders)
         edges = (
             edges.join(leaders, ["report_date", "node"])
             .join(leaders.toDF("report_date", "other", "other_leader"), ["report_date", "other"])
             .where(F.col("leader") != F.col("other_leader"))
-            .select("report_date", F.col("leader").alias("node"), F.col("other_leader").alias("other"))
+            .select(
+                "report_date", F.col("leader").alias("node"), F.col("other_leader").alias("other")
+            )
             .distinct()
         )
 
@@ -179,7 +191,9 @@ def dry_patches(
     labelled = merges.pop()
     for earlier in reversed(merges):
         labelled = (
-            earlier.join(labelled.toDF("report_date", "leader", "final"), ["report_date", "leader"], "left")
+            earlier.join(
+                labelled.toDF("report_date", "leader", "final"), ["report_date", "leader"], "left"
+            )
             .withColumn("leader", F.coalesce("final", "leader"))
             .select(*earlier.columns)
         )
@@ -229,10 +243,20 @@ def moisture_neighbour_fill(
             reduce(DataFrame.unionByName, frontiers[-2:])
             .unionByName(offers, allowMissingColumns=True)
             .groupBy("hour_start", "zone_id")
-            .agg((F.sum("total") / F.sum("zones")).alias("offered"), F.count("moisture").alias("values"))
+            .agg(
+                (F.sum("total") / F.sum("zones")).alias("offered"),
+                F.count("moisture").alias("values"),
+            )
             .where(F.col("values") == 0)
-            .select("hour_start", "zone_id", F.col("offered").alias("moisture"), F.lit(len(frontiers)).alias("fill_round"))
+            .select(
+                "hour_start",
+                "zone_id",
+                F.col("offered").alias("moisture"),
+                F.lit(len(frontiers)).alias("fill_round"),
+            )
             .checkpoint()
         )
 
-    return reduce(DataFrame.unionByName, frontiers).select("hour_start", "zone_id", "moisture", "fill_round")
+    return reduce(DataFrame.unionByName, frontiers).select(
+        "hour_start", "zone_id", "moisture", "fill_round"
+    )

@@ -69,10 +69,14 @@ def fit_need_model(examples: DataFrame, features: Sequence[str] = NEED_FEATURES)
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(regParam=0.001, tol=1e-4, probabilityCol="chances"),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("needs_water").cast("double")))
+    return Pipeline(stages=stages).fit(
+        examples.withColumn("label", F.col("needs_water").cast("double"))
+    )
 
 
-def decision_model_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decision_model_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn from agronomists' judgements when to irrigate, and test on the last twelve hours.
 
     An example holds only what had been received at the minute judged. The model is saved under
@@ -84,13 +88,17 @@ def decision_model_train(spark: SparkSession, data_dir: str, output_dir: str | N
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     updates = spark.read.schema(FORECAST_UPDATES).parquet(f"{data_dir}/forecast_updates.parquet")
 
-    judged = labels.where(F.col("needs_water").isNotNull()).withColumnRenamed("judged_at", "window_end")
+    judged = (
+        labels.where(F.col("needs_water").isNotNull()).withColumnRenamed("judged_at", "window_end")
+    )
     forecasts = (
         updates.where(is_complete_forecast())
         .groupBy("zone_id", F.col("received_at").alias("window_end"))
         .agg(F.max_by("rain_probability", "update_id").alias("rain_probability"))
     )
-    windows = windows_ending_at(judged, readings.where(is_valid_reading())).where(F.col("readings") > 0)
+    windows = (
+        windows_ending_at(judged, readings.where(is_valid_reading())).where(F.col("readings") > 0)
+    )
     examples = with_need_features(
         as_of_join(judged, forecasts, "zone_id", "window_end")
         .fillna({"rain_probability": 0})
@@ -121,7 +129,8 @@ def decision_model_train(spark: SparkSession, data_dir: str, output_dir: str | N
     figures = [F.lit(version).alias("model_version"), F.count("*").alias("held_out")]
     for name, chance in predictions.items():
         figures += [
-            F.avg(((chance > 0.5) == F.col("needs_water")).cast("double")).alias(f"{name}_accuracy"),
+            F.avg(((chance > 0.5) == F.col("needs_water")).cast("double"))
+            .alias(f"{name}_accuracy"),
             F.avg((chance - truth) ** 2).alias(f"{name}_squared_error"),
         ]
     scored.agg(*figures).write.mode("append").parquet(f"{output_dir}/quality")
@@ -154,7 +163,9 @@ def decision_model_scoring(
         )
 
     if model_path is None:
-        judged = labels.where(F.col("needs_water").isNotNull()).withColumnRenamed("judged_at", "window_end")
+        judged = labels.where(F.col("needs_water").isNotNull()).withColumnRenamed(
+            "judged_at", "window_end"
+        )
         examples = judged.join(windows, ["zone_id", "window_end"]).checkpoint()
         if examples.isEmpty():
             # With no judgement to learn from, the model starts out imitating the rule.
@@ -163,13 +174,16 @@ def decision_model_scoring(
         truth = F.col("needs_water").cast("double")
         model_hits, rule_hits = (
             model.transform(examples)
-            .agg(F.count_if(F.col("prediction") == truth), F.count_if(F.col("rule_starts") == truth))
+            .agg(
+                F.count_if(F.col("prediction") == truth), F.count_if(F.col("rule_starts") == truth)
+            )
             .first()
         )
         if model_hits < rule_hits:
             # Do no worse than the rule: learn only how far each of its two verdicts is trusted.
             model = fit_need_model(examples, ["rule_starts"])
-        model_path = f"{output_dir}/models/{LEARNED_VERSION}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        version = f"{LEARNED_VERSION}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        model_path = f"{output_dir}/models/{version}"
         model.save(model_path)
 
     decisions = (
@@ -195,7 +209,8 @@ def decision_model_scoring(
             F.col("windowEnd").cast("timestamp").alias("window_end"),
             F.col("averageSoilMoisturePercent").alias("avg_moisture"),
             F.col("rainProbabilityPercent").alias("rain_probability"),
-            decision("averageSoilMoisturePercent", F.col("rainProbabilityPercent")).alias("rule_decision"),
+            decision("averageSoilMoisturePercent", F.col("rainProbabilityPercent"))
+            .alias("rule_decision"),
             F.col("decision").alias("model_decision"),
             F.col("confidenceScore").alias("confidence"),
             F.col("modelVersion").alias("model_version"),
@@ -218,7 +233,9 @@ def moisture_ahead_model(
 
     buckets = (
         readings.where(is_valid_reading())
-        .groupBy("zone_id", F.unix_seconds(floor_time("received_at", WINDOW_SECONDS)).alias("start"))
+        .groupBy(
+            "zone_id", F.unix_seconds(floor_time("received_at", WINDOW_SECONDS)).alias("start")
+        )
         .agg(F.avg("moisture").alias("current_moisture"), F.avg("temperature").alias("temperature"))
     )
     in_order = Window.partitionBy("zone_id").orderBy("start")
@@ -230,13 +247,21 @@ def moisture_ahead_model(
     rises = {f"rise_{name}": F.greatest(name, F.lit(0.0)) for name in trends}
     examples = (
         buckets.withColumns(trends)
-        .withColumn("actual_moisture", F.max(current).over(in_order.rangeBetween(lead_seconds, lead_seconds)))
+        .withColumn(
+            "actual_moisture",
+            F.max(current).over(in_order.rangeBetween(lead_seconds, lead_seconds)),
+        )
         .where(F.col("actual_moisture").isNotNull())
         .withColumns({**rises, "label": F.col("actual_moisture") - current})
         .checkpoint()
     )
 
-    columns = ["zone_id", F.timestamp_seconds("start").alias("bucket_start"), current, "actual_moisture"]
+    columns = [
+        "zone_id",
+        F.timestamp_seconds("start").alias("bucket_start"),
+        current,
+        "actual_moisture",
+    ]
     newest = examples.agg(F.max("start")).first()[0]
     if newest is None:
         return examples.select(*columns, current.alias("predicted_moisture"))
@@ -248,7 +273,9 @@ def moisture_ahead_model(
         training = held_out.withColumn("label", F.lit(0.0))
 
     stages = [
-        VectorAssembler(inputCols=["current_moisture", "temperature", *trends, *rises], outputCol="features"),
+        VectorAssembler(
+            inputCols=["current_moisture", "temperature", *trends, *rises], outputCol="features"
+        ),
         LinearRegression(regParam=1.0, solver="normal"),
     ]
     model = Pipeline(stages=stages).fit(training)
@@ -304,11 +331,15 @@ def zone_behaviour_clusters(
     }
     if not scores:
         return profiles.withColumn("cluster_no", F.lit(0))
-    points = VectorAssembler(inputCols=list(scores), outputCol="features").transform(profiles.withColumns(scores))
+    points = VectorAssembler(inputCols=list(scores), outputCol="features").transform(
+        profiles.withColumns(scores)
+    )
 
     best = None
     for seed in range(attempts):
-        model = KMeans(k=clusters, maxIter=50, tol=1e-3, seed=seed, predictionCol="cluster_no").fit(points)
+        model = KMeans(
+            k=clusters, maxIter=50, tol=1e-3, seed=seed, predictionCol="cluster_no"
+        ).fit(points)
         if best is None or model.summary.trainingCost < best.summary.trainingCost:
             best = model
         if best.summary.trainingCost <= 0.5 * zones * len(scores):
@@ -328,7 +359,11 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
     untimely = F.abs(seconds_between("measured_at", "received_at")) > HOUR
     buckets = (
         readings.where(F.col("sensor_id") != "")
-        .groupBy("sensor_id", "zone_id", F.unix_seconds(floor_time("received_at", WINDOW_SECONDS)).alias("start"))
+        .groupBy(
+            "sensor_id",
+            "zone_id",
+            F.unix_seconds(floor_time("received_at", WINDOW_SECONDS)).alias("start"),
+        )
         .agg(
             F.count("*").alias("readings"),
             F.count(moisture).alias("valid"),
@@ -340,7 +375,9 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
     )
     peers = (
         buckets.groupBy("zone_id", "start")
-        .agg(F.percentile_approx("mean", 0.5, 100).alias("median"), F.count("mean").alias("sensors"))
+        .agg(
+            F.percentile_approx("mean", 0.5, 100).alias("median"), F.count("mean").alias("sensors")
+        )
         .where(F.col("sensors") >= 3)
     )
 
@@ -353,7 +390,8 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
         .agg(
             F.sum("readings").alias("readings"),
             F.avg(distance).alias("bias"),
-            (F.regr_slope(distance, compared_at) * (F.max(compared_at) - F.min(compared_at))).alias("drift"),
+            (F.regr_slope(distance, compared_at) * (F.max(compared_at) - F.min(compared_at)))
+            .alias("drift"),
             F.log(F.percentile_approx(F.when(spread > 1e-9, spread), 0.5, 100)).alias("jitter"),
             F.avg((spread <= 1e-9).cast("double")).alias("flat_share"),
             (1 - F.sum("valid") / F.sum("readings")).alias("invalid_share"),
@@ -387,7 +425,10 @@ def sensor_fault_model(
     healthy = sensors
     for _ in range(3):
         centre, variances = healthy.agg(means, spreads).first()
-        scale = [math.sqrt(variance + SYMPTOM_NOISE[name] ** 2) for name, variance in zip(names, variances)]
+        scale = [
+            math.sqrt(variance + SYMPTOM_NOISE[name] ** 2)
+            for name, variance in zip(names, variances)
+        ]
         scores = [
             F.coalesce(F.abs(F.col(name) - mean) / unit, F.lit(0.0))
             for name, mean, unit in zip(names, centre, scale)
@@ -397,12 +438,24 @@ def sensor_fault_model(
         healthy = scored.where(F.col("fault_score") <= F.lit(limit))
 
     normal = [
-        F.struct(F.lit(name).alias("symptom"), F.lit(mean).alias("mean"), F.lit(unit).alias("spread"))
+        F.struct(
+            F.lit(name).alias("symptom"), F.lit(mean).alias("mean"), F.lit(unit).alias("spread")
+        )
         for name, mean, unit in zip(names, centre, scale)
     ]
-    spark.range(1).select(F.inline(F.array(*normal))).write.mode("overwrite").parquet(f"{output_dir}/model")
+    (
+        spark.range(1)
+        .select(F.inline(F.array(*normal)))
+        .write.mode("overwrite")
+        .parquet(f"{output_dir}/model")
+    )
 
-    furthest = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in zip(names, scores)])
+    furthest = F.greatest(
+        *[
+            F.struct(score.alias("score"), F.lit(name).alias("name"))
+            for name, score in zip(names, scores)
+        ]
+    )
     ranked = with_preceding(
         scored.withColumn("main_symptom", furthest["name"]),
         [],
@@ -410,5 +463,10 @@ def sensor_fault_model(
         worse=(F.sum, F.lit(1)),
     )
     return ranked.select(
-        (F.col("worse") + 1).alias("fault_rank"), "sensor_id", "fault_score", "main_symptom", "readings", *names
+        (F.col("worse") + 1).alias("fault_rank"),
+        "sensor_id",
+        "fault_score",
+        "main_symptom",
+        "readings",
+        *names,
     )

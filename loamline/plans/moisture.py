@@ -83,12 +83,13 @@ def zone_trend_incremental(
     readings_path = f"{data_dir}/soil_readings.parquet"
     if days is None:
         readings = spark.read.schema(SOIL_READINGS).parquet(readings_path)
-        days = sorted(row[0] for row in readings.select(utc_date("received_at")).distinct().collect())
+        days = sorted(
+            row[0] for row in readings.select(utc_date("received_at")).distinct().collect()
+        )
         days += days[-1:]
     if not days:
-        spark.createDataFrame([], ZONE_TREND).write.mode("ignore").partitionBy("trend_date").parquet(
-            f"{output_dir}/trend"
-        )
+        empty = spark.createDataFrame([], ZONE_TREND)
+        empty.write.mode("ignore").partitionBy("trend_date").parquet(f"{output_dir}/trend")
 
     for day in days:
         load_trend_day(spark, readings_path, output_dir, day)
@@ -109,7 +110,9 @@ def zone_trend_gap_fill(
     in_order = Window.partitionBy("zone_id").orderBy("start")
     observed = (
         readings.where(is_valid_reading())
-        .groupBy("zone_id", F.unix_seconds(floor_time("received_at", bucket_seconds)).alias("start"))
+        .groupBy(
+            "zone_id", F.unix_seconds(floor_time("received_at", bucket_seconds)).alias("start")
+        )
         .agg(F.avg("moisture").alias("mean"))
         .withColumn("span", F.lead("start").over(in_order) - F.col("start"))
         .withColumn("rise", F.lead("mean").over(in_order) - F.col("mean"))
@@ -117,7 +120,9 @@ def zone_trend_gap_fill(
 
     # Every observed bucket brings along the empty ones between it and the next.
     offset, span = F.col("offset"), F.col("span")
-    offsets = F.sequence(F.lit(0), F.coalesce(span - bucket_seconds, F.lit(0)), F.lit(bucket_seconds))
+    offsets = F.sequence(
+        F.lit(0), F.coalesce(span - bucket_seconds, F.lit(0)), F.lit(bucket_seconds)
+    )
     bridged = span <= max_bridge_seconds
     return observed.withColumn("offset", F.explode(offsets)).select(
         "zone_id",
@@ -125,7 +130,10 @@ def zone_trend_gap_fill(
         F.when(offset == 0, F.col("mean"))
         .when(bridged, F.col("mean") + F.col("rise") * offset / span)
         .alias("moisture"),
-        F.when(offset == 0, "OBSERVED").when(bridged, "INTERPOLATED").otherwise("MISSING").alias("origin"),
+        F.when(offset == 0, "OBSERVED")
+        .when(bridged, "INTERPOLATED")
+        .otherwise("MISSING")
+        .alias("origin"),
     )
 
 

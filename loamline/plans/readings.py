@@ -196,12 +196,13 @@ def reading_archive_load(
     requests_path = f"{data_dir}/sensor_requests.parquet"
     if days is None:
         requests = spark.read.schema(SENSOR_REQUESTS).parquet(requests_path)
-        days = sorted(row[0] for row in requests.select(utc_date("received_at")).distinct().collect())
+        days = sorted(
+            row[0] for row in requests.select(utc_date("received_at")).distinct().collect()
+        )
         days += days[-1:]
     if not days:
-        spark.createDataFrame([], ARCHIVED_READINGS).write.mode("ignore").partitionBy(
-            "measured_date"
-        ).parquet(f"{output_dir}/readings")
+        empty = spark.createDataFrame([], ARCHIVED_READINGS)
+        empty.write.mode("ignore").partitionBy("measured_date").parquet(f"{output_dir}/readings")
 
     for day in days:
         load_reading_day(spark, requests_path, output_dir, day)

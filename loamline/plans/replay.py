@@ -80,7 +80,9 @@ def read_recordings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = ["sensor_id", "zone_id", "moisture", "temperature", "step"]
     well_formed = F.col("line_text").rlike(RECORD_PATTERN)
     record = F.from_csv(F.when(well_formed, F.col("line_text")), RECORD, {"escape": '"'})
-    has_numbers = F.col("moisture").rlike(NUMBER_PATTERN) & F.col("temperature").rlike(NUMBER_PATTERN)
+    has_numbers = (
+        F.col("moisture").rlike(NUMBER_PATTERN) & F.col("temperature").rlike(NUMBER_PATTERN)
+    )
     parsed = (
         lines.where(F.col("line_text") != "")
         .withColumn("record", record)
@@ -120,7 +122,9 @@ def read_recordings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(first_faults, "file_id", "left")
         .select(
             "file_id",
-            F.when(has_header, F.coalesce("fault", F.lit("OK"))).otherwise("BAD_HEADER").alias("status"),
+            F.when(has_header, F.coalesce("fault", F.lit("OK")))
+            .otherwise("BAD_HEADER")
+            .alias("status"),
             F.when(has_header, F.col("fault_line_no"))
             .otherwise(F.col("first_line_no"))
             .alias("bad_line_no"),
@@ -166,7 +170,11 @@ def replay_csv_load(
         "measured_at", F.timestamp_micros(F.unix_micros(F.lit(base_time)) + elapsed)
     ).withColumn("accepted", is_valid_reading())
 
-    files.where(F.col("status") != "OK").write.mode("overwrite").parquet(f"{output_dir}/refused_files")
+    (
+        files.where(F.col("status") != "OK")
+        .write.mode("overwrite")
+        .parquet(f"{output_dir}/refused_files")
+    )
     readings.write.mode("overwrite").partitionBy("accepted").parquet(f"{output_dir}/readings")
     return spark.read.schema(readings.schema).parquet(f"{output_dir}/readings")
 
@@ -200,7 +208,11 @@ def replay_request_export(
 
     path = f"{output_dir}/sensor_requests.parquet"
     requests.write.mode("overwrite").parquet(path)
-    return spark.read.schema(requests.schema).parquet(path).select("file_id", "line_no", "received_at", "body")
+    return (
+        spark.read.schema(requests.schema)
+        .parquet(path)
+        .select("file_id", "line_no", "received_at", "body")
+    )
 
 
 def replay_tick_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +223,9 @@ def replay_tick_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy("file_id", "tick_no", "step").agg(
         F.min("line_no").alias("first_line_no"),
         F.count("*").alias("readings"),
-        F.sort_array(F.collect_list(F.struct("line_no", "sensor_id"))).sensor_id.alias("sensor_ids"),
+        F.sort_array(
+            F.collect_list(F.struct("line_no", "sensor_id"))
+        ).sensor_id.alias("sensor_ids"),
     )
 
 

@@ -23,7 +23,9 @@ def sensor_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
 
     keys = ["sensor_id", "report_date"]
-    rows = readings.where(F.col("sensor_id") != "").withColumn("report_date", utc_date("received_at"))
+    rows = (
+        readings.where(F.col("sensor_id") != "").withColumn("report_date", utc_date("received_at"))
+    )
     measurements = (
         rows.where(is_valid_reading())
         .groupBy(*keys)
@@ -232,7 +234,9 @@ def reading_disorder_profile(
 
     # Among readings that arrived together the older come first, so none makes another late.
     earlier_in_minute = (
-        Window.partitionBy("zone_id", "minute").orderBy("received_at", "measured_at").rowsBetween(*before)
+        Window.partitionBy("zone_id", "minute")
+        .orderBy("received_at", "measured_at")
+        .rowsBetween(*before)
     )
     newest = F.greatest("carried", F.max("measured_at").over(earlier_in_minute))
     lags = (
@@ -357,6 +361,10 @@ def hot_zones_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         readings.where(F.col("zone_id") != "")
         .groupBy(utc_date("received_at").alias("report_date"))
         .agg(busiest.alias("busiest"), F.count("*").alias("day_readings"))
-        .select("report_date", F.inline("busiest").alias("zone_id", "estimated_readings"), "day_readings")
+        .select(
+            "report_date",
+            F.inline("busiest").alias("zone_id", "estimated_readings"),
+            "day_readings",
+        )
         .where(F.col("estimated_readings") >= 0.0075 * F.col("day_readings"))
     )

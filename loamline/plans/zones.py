@@ -26,7 +26,7 @@ from loamline.sources.schemas import (
 
 
 def zone_invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone events that every other job ignores, each with the first invariant that it breaks."""
+    """The zone events that break an invariant of the zone model, each with the first it breaks."""
     zone_events = spark.read.schema(ZONE_EVENTS).parquet(f"{data_dir}/zone_events.parquet")
 
     return (
@@ -42,7 +42,9 @@ def zone_invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sla_limit_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sla_limit_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each zone's limits as periods ``[valid_from, valid_to)``, for looking up any point in time.
 
     An event that repeats the limits in force opens no period. The current period has no end.
@@ -58,11 +60,15 @@ def sla_limit_history(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     periods = (
         number_runs(updates, ["zone_id"], ["occurred_at"], F.col("band"))
-        .groupBy("zone_id", F.col("run_no").alias("version_no"), "band.min_moisture", "band.max_moisture")
+        .groupBy(
+            "zone_id", F.col("run_no").alias("version_no"), "band.min_moisture", "band.max_moisture"
+        )
         .agg(F.min("occurred_at").alias("valid_from"))
     )
     ends = periods.select(
-        "zone_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+        "zone_id",
+        (F.col("version_no") - 1).alias("version_no"),
+        F.col("valid_from").alias("valid_to"),
     )
     history = periods.join(ends, ["zone_id", "version_no"], "left")
 
@@ -158,7 +164,11 @@ def sla_compliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max_by("payload.crop_type", F.struct("occurred_at", "event_id")).alias("crop_type"))
     )
 
-    levels = [["report_date", "crop_type", "zone_id"], ["report_date", "crop_type"], ["report_date"]]
+    levels = [
+        ["report_date", "crop_type", "zone_id"],
+        ["report_date", "crop_type"],
+        ["report_date"],
+    ]
     level = (
         F.when(F.col("zone_id").isNotNull(), "ZONE")
         .when(F.col("crop_type").isNotNull(), "CROP")
@@ -183,7 +193,7 @@ def sla_compliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breach_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of minutes below a zone's minimum, and how soon irrigation started in it."""
+    """Each unbroken run of minutes below a zone's minimum, and how soon a pump started in it."""
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     zone_events = spark.read.schema(ZONE_EVENTS).parquet(f"{data_dir}/zone_events.parquet")
     events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")

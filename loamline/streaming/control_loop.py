@@ -79,6 +79,7 @@ ROUTED_MESSAGES = """
     message_id bigint, received_at timestamp, zone_id string, moisture double,
     rain_probability int, message_key string, message_value string, route string
 """
+LAST_FORECASTS = "zone_id string, window_end timestamp, new_rain int"
 
 
 def start_reading_ingest(
@@ -90,7 +91,9 @@ def start_reading_ingest(
     **source_options: str | int,
 ) -> StreamingQuery:
     """Publish each valid sensor request as ``SoilReadingRegistered``, and quarantine the rest."""
-    requests = spark.readStream.schema(SENSOR_REQUESTS).options(**source_options).parquet(requests_path)
+    requests = (
+        spark.readStream.schema(SENSOR_REQUESTS).options(**source_options).parquet(requests_path)
+    )
 
     accepted = F.col("reject_reason").isNull()
     event = envelope("SoilReadingRegistered", INGESTION_PRODUCER, reading_payload())
@@ -165,7 +168,9 @@ def start_forecast_publishing(
     which files were read, so a rerun publishes no fetch twice.
     """
     documents = (
-        spark.readStream.schema(FORECAST_DOCUMENTS).options(**source_options).parquet(documents_path)
+        spark.readStream.schema(FORECAST_DOCUMENTS)
+        .options(**source_options)
+        .parquet(documents_path)
     )
     zones = spark.read.schema(ZONES).parquet(zones_path)
 
@@ -285,7 +290,7 @@ def start_message_routing(
 
 
 def decision_messages(windows: DataFrame) -> DataFrame:
-    """Apply the threshold rule to windows that have their rain, and wrap each result as a message."""
+    """Apply the threshold rule to windows that have their rain, and wrap each as a message."""
     rain = F.col("rain_probability")
     event = envelope("IrrigationDecisionCalculated", PREDICTION_PRODUCER, decision_payload())
     return windows.withColumns(
@@ -342,7 +347,9 @@ def start_decisions(
 
     window = timedelta(seconds=window_seconds)
     # Arrival time and id are packed into one number; a struct would force a sorting aggregation.
-    arrival = F.unix_micros("received_at").cast("decimal(18,0)") * Decimal(2**64) + F.col("message_id")
+    arrival = (
+        F.unix_micros("received_at").cast("decimal(18,0)") * Decimal(2**64) + F.col("message_id")
+    )
     forecast_order = F.when(F.col("route") == "FORECAST", arrival)
     windows = (
         routed.where(F.col("route").isin("READING", "FORECAST"))
@@ -353,13 +360,18 @@ def start_decisions(
             F.avg("moisture").alias("avg_moisture"),
             F.max_by("rain_probability", forecast_order).alias("new_rain"),
         )
-        .select("zone_id", (F.col("window.start") + window).alias("window_end"), "avg_moisture", "new_rain")
+        .select(
+            "zone_id",
+            (F.col("window.start") + window).alias("window_end"),
+            "avg_moisture",
+            "new_rain",
+        )
     )
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         timeline = closed.persist()
         if batch_id > 0:
-            carried = spark.read.schema("zone_id string, window_end timestamp, new_rain int").parquet(
+            carried = spark.read.schema(LAST_FORECASTS).parquet(
                 f"{checkpoint_dir}/last_forecasts/{(batch_id - 1) % 2}"
             )
             timeline = closed.unionByName(carried, allowMissingColumns=True)
@@ -371,11 +383,18 @@ def start_decisions(
             .where(F.col("avg_moisture").isNotNull())
             .withColumn("window_start", F.col("window_end") - window)
         )
-        decision_messages(with_rain).write.mode("overwrite").parquet(f"{topic_dir}/batch_id={batch_id}")
+        (
+            decision_messages(with_rain)
+            .write.mode("overwrite")
+            .parquet(f"{topic_dir}/batch_id={batch_id}")
+        )
         (
             timeline.where(F.col("new_rain").isNotNull())
             .groupBy("zone_id")
-            .agg(F.max("window_end").alias("window_end"), F.max_by("new_rain", "window_end").alias("new_rain"))
+            .agg(
+                F.max("window_end").alias("window_end"),
+                F.max_by("new_rain", "window_end").alias("new_rain"),
+            )
             .write.mode("overwrite")
             .parquet(f"{checkpoint_dir}/last_forecasts/{batch_id % 2}")
         )
@@ -400,7 +419,9 @@ def catch_up_decisions(
 ) -> None:
     """Route the messages that are there and publish the decisions that they complete."""
     routed_dir = f"{output_dir}/routed"
-    start_message_routing(spark, message_paths, routed_dir, f"{checkpoint_dir}/routing").awaitTermination()
+    start_message_routing(
+        spark, message_paths, routed_dir, f"{checkpoint_dir}/routing"
+    ).awaitTermination()
 
     if finish:
         after_last_window = F.max("received_at") + timedelta(seconds=window_seconds + 1)
@@ -463,9 +484,13 @@ def start_wall_clock_decisions(
     zone's ``shards``, so a flooding zone is spread over many tasks while a small batch keeps
     one state row per zone. A shard keeps a sum per firing; the sink adds the shards up.
     """
-    messages = spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
+    messages = (
+        spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
+    )
 
-    def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def fire(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
         panes, forecast = state.get if state.exists else ([], [])
         panes = [tuple(pane) for pane in panes if pane[0] >= now - window_seconds * 1000]
@@ -526,12 +551,18 @@ def start_wall_clock_decisions(
             sums.groupBy("zone_id", F.timestamp_millis("fired_at").alias("window_end"))
             .agg(
                 F.try_divide(F.sum("moisture"), F.sum("readings")).alias("avg_moisture"),
-                F.coalesce(F.get(F.max("forecast"), 2), F.lit(0)).cast("int").alias("rain_probability"),
+                F.coalesce(F.get(F.max("forecast"), 2), F.lit(0))
+                .cast("int")
+                .alias("rain_probability"),
             )
             .where(F.col("avg_moisture").isNotNull())
             .withColumn("window_start", F.col("window_end") - timedelta(seconds=window_seconds))
         )
-        decision_messages(windows).write.mode("overwrite").parquet(f"{topic_dir}/batch_id={batch_id}")
+        (
+            decision_messages(windows)
+            .write.mode("overwrite")
+            .parquet(f"{topic_dir}/batch_id={batch_id}")
+        )
 
     return (
         shard_sums.writeStream.foreachBatch(publish)
@@ -593,7 +624,9 @@ def start_irrigation_commands(
     again. Skips and unlisted zones get no answer, and malformed messages are quarantined. The
     zone list is the one found when the query starts.
     """
-    messages = spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
+    messages = (
+        spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
+    )
     zones = spark.read.schema(ZONES).parquet(zones_path)
 
     malformed = F.col("malformed")
@@ -601,7 +634,9 @@ def start_irrigation_commands(
     # while it is small; beyond that, adaptive execution splits the hot zone's partition.
     requests = (
         decode_json(messages, "message_value", ENVELOPE_FIELDS, DECISION_FIELDS)
-        .withColumn("malformed", ~F.col("is_object") | F.col("has_wrong_type") | F.col("has_null_number"))
+        .withColumn(
+            "malformed", ~F.col("is_object") | F.col("has_wrong_type") | F.col("has_null_number")
+        )
         .where(malformed | (F.col("decision") == START))
         .withColumn("message_value", F.when(malformed, F.col("message_value")))
         .join(zones, F.col("zoneId") == F.col("zone_id"), "left")
@@ -617,7 +652,9 @@ def start_irrigation_commands(
         F.when(malformed, QUARANTINE_TOPIC).otherwise(IRRIGATION_TOPIC).alias("topic"),
         F.when(malformed, F.col("message_key")).otherwise(F.col("zone_id")).alias("message_key"),
         F.when(malformed, F.col("message_value"))
-        .when(refusal_reason().isNull(), envelope("IrrigationStarted", FARM_PRODUCER, started, cause))
+        .when(
+            refusal_reason().isNull(), envelope("IrrigationStarted", FARM_PRODUCER, started, cause)
+        )
         .otherwise(envelope("IrrigationRejected", FARM_PRODUCER, rejected, cause))
         .alias("message_value"),
         "received_at",
@@ -691,12 +728,20 @@ def sensor_to_irrigation_job(
         spark, f"{data_dir}/sensor_requests.parquet*", ingest_dir, f"{checkpoint_dir}/ingest"
     )
     weather = start_forecast_publishing(
-        spark, f"{data_dir}/forecast_documents.parquet*", zones_path, weather_dir, f"{checkpoint_dir}/weather"
+        spark,
+        f"{data_dir}/forecast_documents.parquet*",
+        zones_path,
+        weather_dir,
+        f"{checkpoint_dir}/weather",
     )
     ingest.awaitTermination()
     weather.awaitTermination()
     catch_up_decisions(
-        spark, [ingest_dir, weather_dir], prediction_dir, f"{checkpoint_dir}/prediction", finish=finish
+        spark,
+        [ingest_dir, weather_dir],
+        prediction_dir,
+        f"{checkpoint_dir}/prediction",
+        finish=finish,
     )
     start_irrigation_commands(
         spark, f"{decisions_dir}/batch_id=*", zones_path, farm_dir, f"{checkpoint_dir}/farm"

@@ -30,7 +30,9 @@ def settled_messages(batch: DataFrame, batch_id: int, state_dir: str) -> DataFra
     Those of the newest instant are therefore held over until a later message or heartbeat.
     """
     if batch_id > 0:
-        held = batch.sparkSession.read.schema(batch.schema).parquet(f"{state_dir}/{(batch_id - 1) % 2}")
+        held = batch.sparkSession.read.schema(batch.schema).parquet(
+            f"{state_dir}/{(batch_id - 1) % 2}"
+        )
         batch = batch.unionByName(held)
     arrival = F.unix_micros("received_at")
     newest = F.lit(batch.agg(F.max(arrival)).first()[0])
@@ -53,7 +55,9 @@ def start_event_dedup(
     ``dropDuplicates`` would keep any one of the deliveries in a batch, not the first. So the
     output itself is the memory: each batch is checked against the event ids written before it.
     """
-    messages = spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
+    messages = (
+        spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
+    )
     heartbeats = spark.readStream.schema("received_at timestamp").parquet(
         f"{checkpoint_dir}/heartbeats/*.parquet"
     )
@@ -76,7 +80,11 @@ def start_event_dedup(
         batch.persist()
         settled = settled_messages(batch, batch_id, f"{checkpoint_dir}/held")
         delivery = F.struct("received_at", "message_id", "topic", "event_type", "message_value")
-        firsts = settled.groupBy("event_id").agg(F.min(delivery).alias("first")).select("event_id", "first.*")
+        firsts = (
+            settled.groupBy("event_id")
+            .agg(F.min(delivery).alias("first"))
+            .select("event_id", "first.*")
+        )
         if batch_id > 0:
             # Narrowing the history to this batch's ids first lets Spark scan it without a shuffle.
             seen = (
@@ -136,7 +144,9 @@ def start_zone_rekey(
     and average only that. Here a zone has one ``partition_no``. Its count of messages is
     carried from batch to batch. All other messages go to ``set_aside``.
     """
-    messages = spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
+    messages = (
+        spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
+    )
     heartbeats = spark.readStream.schema("received_at timestamp").parquet(
         f"{checkpoint_dir}/heartbeats/*.parquet"
     )
@@ -144,7 +154,10 @@ def start_zone_rekey(
     is_reading = has_all(ENVELOPE_FIELDS) & (F.col("eventType") == "SoilReadingRegistered")
     keyed = (
         decode_json(messages, "message_value", ENVELOPE_FIELDS, {"zoneId": "string"})
-        .select(*messages.columns, F.when(is_reading & (F.col("zoneId") != ""), F.col("zoneId")).alias("zone_id"))
+        .select(
+            *messages.columns,
+            F.when(is_reading & (F.col("zoneId") != ""), F.col("zoneId")).alias("zone_id"),
+        )
         .unionByName(heartbeats, allowMissingColumns=True)
     )
 
@@ -161,8 +174,14 @@ def start_zone_rekey(
             readings, ["zone_id"], ["received_at", "message_id"], key_position=(F.sum, F.lit(1))
         )
         if batch_id > 0:
-            before = spark.read.schema(counts.schema).parquet(f"{checkpoint_dir}/counts/{(batch_id - 1) % 2}")
-            counts = counts.unionByName(before).groupBy("zone_id").agg(F.sum("published").alias("published"))
+            before = spark.read.schema(counts.schema).parquet(
+                f"{checkpoint_dir}/counts/{(batch_id - 1) % 2}"
+            )
+            counts = (
+                counts.unionByName(before)
+                .groupBy("zone_id")
+                .agg(F.sum("published").alias("published"))
+            )
             numbered = numbered.join(before, "zone_id", "left").withColumn(
                 "key_position", F.col("key_position") + F.coalesce("published", F.lit(0))
             )
@@ -226,14 +245,18 @@ def start_registered_zone_filter(
     every: str | None = None,
     **source_options: str | int,
 ) -> StreamingQuery:
-    """Write valid readings to ``admitted`` if their zone was registered by then, else ``held_back``.
+    """Put valid readings in ``admitted`` if their zone was registered by then, or ``held_back``.
 
     A registration can be delivered after readings that it covers. Every reading held on arrival
     therefore also goes to a waiting list, which is never edited. When a registration turns up
     late, the readings it releases are admitted and ``held_back`` is rebuilt from that list.
     """
-    readings = spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
-    zone_events = spark.readStream.schema(ZONE_EVENTS).options(**source_options).parquet(zone_events_path)
+    readings = (
+        spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    )
+    zone_events = (
+        spark.readStream.schema(ZONE_EVENTS).options(**source_options).parquet(zone_events_path)
+    )
     waiting_dir, held_dir = f"{checkpoint_dir}/waiting", f"{output_dir}/held_back"
 
     arrivals = readings.where(is_valid_reading()).unionByName(
@@ -257,7 +280,10 @@ def start_registered_zone_filter(
         registry_path = f"{output_dir}/registrations/slot={batch_id % 2}"
         (
             known.groupBy("zone_id")
-            .agg(F.min("registered_at").alias("registered_at"), F.min("previous_at").alias("previous_at"))
+            .agg(
+                F.min("registered_at").alias("registered_at"),
+                F.min("previous_at").alias("previous_at"),
+            )
             .write.mode("overwrite")
             .parquet(registry_path)
         )
@@ -265,23 +291,31 @@ def start_registered_zone_filter(
 
         # The registry grows with the farm, so it carries no broadcast hint. Spark broadcasts it
         # while it is small; beyond that, adaptive execution splits the hot zone's partition.
-        new = batch.where(F.col("received_at").isNotNull()).drop("registered_at").join(registry, "zone_id", "left")
-        admitted = new.persist().where(is_covered)
-        new.where(~is_covered).select(*readings.columns).write.mode("overwrite").parquet(
-            f"{waiting_dir}/batch_id={batch_id}"
+        new = (
+            batch.where(F.col("received_at").isNotNull())
+            .drop("registered_at")
+            .join(registry, "zone_id", "left")
         )
+        admitted = new.persist().where(is_covered)
+        newly_held = new.where(~is_covered).select(*readings.columns)
+        newly_held.write.mode("overwrite").parquet(f"{waiting_dir}/batch_id={batch_id}")
         waiting = spark.read.schema(f"{SOIL_READINGS}, batch_id bigint").parquet(waiting_dir)
 
         earlier = registry.where(~F.col("registered_at").eqNullSafe(F.col("previous_at")))
-        released = waiting.join(earlier, "zone_id").where(is_covered & ~was_covered).drop("batch_id")
+        released = (
+            waiting.join(earlier, "zone_id").where(is_covered & ~was_covered).drop("batch_id")
+        )
         if batch_id > 0 and not earlier.isEmpty() and not released.isEmpty():
             admitted = admitted.unionByName(released)
             still_waiting = waiting.join(registry, "zone_id", "left").where(~is_covered)
-            still_waiting.select(*waiting.columns).write.mode("overwrite").partitionBy("batch_id").parquet(held_dir)
-        else:
-            waiting.where(F.col("batch_id") == batch_id).drop("batch_id").write.mode("overwrite").parquet(
-                f"{held_dir}/batch_id={batch_id}"
+            (
+                still_waiting.select(*waiting.columns)
+                .write.mode("overwrite")
+                .partitionBy("batch_id")
+                .parquet(held_dir)
             )
+        else:
+            newly_held.write.mode("overwrite").parquet(f"{held_dir}/batch_id={batch_id}")
         admitted.select(*readings.columns).write.mode("overwrite").parquet(
             f"{output_dir}/admitted/batch_id={batch_id}"
         )
@@ -325,7 +359,10 @@ def registered_zone_filter_stream(
         admitted.select("zone_id", F.lit(True).alias("is_admitted"))
         .unionByName(held_back.select("zone_id", F.lit(False).alias("is_admitted")))
         .groupBy("zone_id")
-        .agg(F.count_if("is_admitted").alias("admitted"), F.count_if(~F.col("is_admitted")).alias("held_back"))
+        .agg(
+            F.count_if("is_admitted").alias("admitted"),
+            F.count_if(~F.col("is_admitted")).alias("held_back"),
+        )
         .join(registry, "zone_id", "left")
         .select("zone_id", "registered_at", "admitted", "held_back")
     )

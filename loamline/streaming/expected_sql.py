@@ -184,11 +184,13 @@ QUALIFY row_number() OVER (PARTITION BY d.event_id ORDER BY occurred_at, a.event
 SLA_ALERT_STREAM = f"""
 WITH {JUDGED_WINDOWS}
 SELECT zone_id, window_end AS breached_since, 'SOIL_MOISTURE' AS metric, side,
-       avg_moisture AS observed_value, if(side = 'LOW', min_moisture, max_moisture) AS threshold_value
+       avg_moisture AS observed_value,
+       if(side = 'LOW', min_moisture, max_moisture) AS threshold_value
 FROM judged w
 WHERE side IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM judged p
-    WHERE p.zone_id = w.zone_id AND p.side = w.side AND p.window_end = w.window_end - INTERVAL 1 MINUTE
+    WHERE p.zone_id = w.zone_id AND p.side = w.side
+      AND p.window_end = w.window_end - INTERVAL 1 MINUTE
 )
 """
 
@@ -213,18 +215,20 @@ paired AS (
 )
 SELECT *, (epoch_us(resumed_at) - epoch_us(silent_since)) // 1000000 AS silent_seconds
 FROM paired
-WHERE coalesce(resumed_at, (SELECT max(received_at) FROM valid)) > silent_since + INTERVAL 300 SECOND
+WHERE coalesce(resumed_at, (SELECT max(received_at) FROM valid))
+    > silent_since + INTERVAL 300 SECOND
 """
 
 INGEST_METRICS_STREAM = f"""
 WITH {REQUESTS},
 timed AS (
-    SELECT *, CASE WHEN reason IS NULL THEN (epoch_us(received_at) - epoch_us(measured_at)) / 1e6 END
+    SELECT *, if(reason IS NULL, epoch_us(received_at) - epoch_us(measured_at), NULL) / 1e6
         AS latency
     FROM requests
 )
 SELECT date_trunc('minute', received_at) AS minute_start, coalesce(reason, 'ACCEPTED') AS outcome,
-       count(*) AS requests, avg(latency) AS avg_latency_seconds, max(latency) AS max_latency_seconds
+       count(*) AS requests, avg(latency) AS avg_latency_seconds,
+       max(latency) AS max_latency_seconds
 FROM timed GROUP BY ALL
 """
 

@@ -79,7 +79,12 @@ def start_zone_registry(
 
         is_registration = F.col("event_type") == "ZoneRegistered"
         registration = F.struct(
-            "occurred_at", "event_id", "payload.name", "payload.hectares", "payload.crop_type", "payload.soil_type"
+            "occurred_at",
+            "event_id",
+            "payload.name",
+            "payload.hectares",
+            "payload.crop_type",
+            "payload.soil_type",
         )
         limits = F.struct("occurred_at", "event_id", "payload.min_moisture", "payload.max_moisture")
         changes = batch.where(F.col("violation").isNull()).select(
@@ -124,7 +129,9 @@ def zone_registry_upsert(
     """Bring the registry up to date, and return the registered zones with their current limits."""
     output_dir = output_dir or new_output_dir(spark, "zone_registry_upsert")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
-    start_zone_registry(spark, f"{data_dir}/zone_events.parquet*", output_dir, checkpoint_dir).awaitTermination()
+    start_zone_registry(
+        spark, f"{data_dir}/zone_events.parquet*", output_dir, checkpoint_dir
+    ).awaitTermination()
 
     return (
         spark.read.schema(ZONE_REGISTRY)
@@ -153,11 +160,18 @@ def start_latest_forecasts(
     **source_options: str | int,
 ) -> StreamingQuery:
     """Upsert each zone's most recently received forecast. One with a null replaces nothing."""
-    updates = spark.readStream.schema(FORECAST_UPDATES).options(**source_options).parquet(updates_path)
+    updates = (
+        spark.readStream.schema(FORECAST_UPDATES).options(**source_options).parquet(updates_path)
+    )
 
     def merge(changes: DataFrame, batch_id: int) -> None:
         forecast = F.struct(
-            "received_at", "update_id", "rain_probability", "forecast_temperature", "window_hours", "source_name"
+            "received_at",
+            "update_id",
+            "rain_probability",
+            "forecast_temperature",
+            "window_hours",
+            "source_name",
         )
         (
             rows_in_touched_partitions(table_path, changes, "bucket")
@@ -219,7 +233,9 @@ def start_zone_states(
     **source_options: str | int,
 ) -> StreamingQuery:
     """Upsert each zone's latest start or finish. At the same instant, the finish wins."""
-    events = spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
+    events = (
+        spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
+    )
 
     def merge(changes: DataFrame, batch_id: int) -> None:
         (
@@ -236,7 +252,9 @@ def start_zone_states(
 
     is_start = F.col("event_type") == "IrrigationStarted"
     is_finish = F.col("event_type") == "IrrigationFinished"
-    changed_at = F.when(is_start, F.col("payload.started_at")).when(is_finish, F.col("payload.finished_at"))
+    changed_at = (
+        F.when(is_start, F.col("payload.started_at")).when(is_finish, F.col("payload.finished_at"))
+    )
     return (
         events.select(
             "payload.zone_id",
@@ -292,12 +310,18 @@ def start_cycle_ledger(
     first event seen for it; a batch looks that date up and rewrites only the days concerned.
     Events that lack their zone, cycle or time go to ``set_aside``.
     """
-    events = spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
+    events = (
+        spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
+    )
     table_path = f"{output_dir}/ledger"
 
     is_start = F.col("event_type") == "IrrigationStarted"
     at = F.when(is_start, F.col("payload.started_at")).otherwise(F.col("payload.finished_at"))
-    is_complete = F.col("payload.zone_id").isNotNull() & F.col("payload.cycle_id").isNotNull() & at.isNotNull()
+    is_complete = (
+        F.col("payload.zone_id").isNotNull()
+        & F.col("payload.cycle_id").isNotNull()
+        & at.isNotNull()
+    )
     start = F.struct(at.alias("at"), "event_id", "correlation_id")
     finish = start.withField("reported_seconds", F.col("payload.duration_seconds"))
     status = (
@@ -308,13 +332,20 @@ def start_cycle_ledger(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~is_complete).write.mode("overwrite").parquet(f"{output_dir}/set_aside/batch_id={batch_id}")
+        (
+            batch.where(~is_complete)
+            .write.mode("overwrite")
+            .parquet(f"{output_dir}/set_aside/batch_id={batch_id}")
+        )
 
         cycle = ["zone_id", "cycle_id"]
         changes = (
             batch.where(is_complete)
             .groupBy("payload.zone_id", "payload.cycle_id")
-            .agg(F.min(F.when(is_start, start)).alias("start"), F.min(F.when(~is_start, finish)).alias("finish"))
+            .agg(
+                F.min(F.when(is_start, start)).alias("start"),
+                F.min(F.when(~is_start, finish)).alias("finish"),
+            )
             .withColumn("ledger_date", utc_date(F.least("start.at", "finish.at")))
         )
         if batch_id > 0:
@@ -400,8 +431,12 @@ def start_decision_outcomes(
     watermark. Both sides are kept in ``inbox`` instead, where repeats are harmless, and the days
     that a batch concerns are matched again. A late answer thus corrects a ``TIMED_OUT``.
     """
-    messages = spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
-    events = spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
+    messages = (
+        spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
+    )
+    events = (
+        spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
+    )
     inbox_path = f"{output_dir}/inbox"
     timeout, skew = timedelta(seconds=timeout_seconds), timedelta(seconds=clock_skew_seconds)
 
@@ -414,7 +449,9 @@ def start_decision_outcomes(
         F.when(is_rejection, "REJECTED").otherwise("STARTED").alias("outcome"),
         F.when(is_rejection, F.col("payload.reason")).alias("reason"),
     )
-    arrivals = decisions.unionByName(answers, allowMissingColumns=True).withColumn("date", utc_date("at"))
+    arrivals = (
+        decisions.unionByName(answers, allowMissingColumns=True).withColumn("date", utc_date("at"))
+    )
 
     def match(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -492,4 +529,6 @@ def decision_outcome_stream(
         checkpoint_dir,
     ).awaitTermination()
 
-    return spark.read.schema(DECISION_OUTCOMES).parquet(f"{output_dir}/outcomes").drop("decided_date")
+    return (
+        spark.read.schema(DECISION_OUTCOMES).parquet(f"{output_dir}/outcomes").drop("decided_date")
+    )

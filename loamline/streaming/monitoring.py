@@ -25,6 +25,7 @@ from loamline.sources.schemas import (
 MAX_DELAY_SECONDS = 600
 MAX_CLOCK_LEAD_SECONDS = 60
 
+LAST_BREACHES = "zone_id string, window_end timestamp, side string"
 ZONE_WINDOWS = """
     zone_id string, window_start timestamp, window_end timestamp, readings bigint, sensors bigint,
     avg_moisture double, avg_temperature double
@@ -54,7 +55,9 @@ def start_sla_alerts(
     Each zone's last judged minute is carried from batch to batch, so a breach that spans a
     restart alerts once. The limits are read anew for every batch.
     """
-    readings = spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    readings = (
+        spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    )
     heartbeats = spark.readStream.schema("received_at timestamp").parquet(
         f"{checkpoint_dir}/heartbeats/*.parquet"
     )
@@ -73,10 +76,12 @@ def start_sla_alerts(
     def publish(closed: DataFrame, batch_id: int) -> None:
         zone_events = spark.read.schema(ZONE_EVENTS).parquet(zone_events_path)
         mean = comparable("avg_moisture")
-        side = F.when(mean < F.col("min_moisture"), "LOW").when(mean > F.col("max_moisture"), "HIGH")
+        side = (
+            F.when(mean < F.col("min_moisture"), "LOW").when(mean > F.col("max_moisture"), "HIGH")
+        )
         breaches = with_limits(closed, zone_events).withColumn("side", side).where(side.isNotNull())
         if batch_id > 0:
-            carried = spark.read.schema("zone_id string, window_end timestamp, side string").parquet(
+            carried = spark.read.schema(LAST_BREACHES).parquet(
                 f"{checkpoint_dir}/last_breaches/{(batch_id - 1) % 2}"
             )
             breaches = breaches.unionByName(carried, allowMissingColumns=True)
@@ -87,7 +92,9 @@ def start_sla_alerts(
         goes_on = (F.lag("window_end").over(in_order) == minute_before) & (
             F.lag("side").over(in_order) == F.col("side")
         )
-        threshold = F.when(F.col("side") == "LOW", F.col("min_moisture")).otherwise(F.col("max_moisture"))
+        threshold = (
+            F.when(F.col("side") == "LOW", F.col("min_moisture")).otherwise(F.col("max_moisture"))
+        )
         payload = F.struct(
             F.col("zone_id").alias("zoneId"),
             F.lit("SOIL_MOISTURE").alias("metric"),
@@ -109,7 +116,10 @@ def start_sla_alerts(
         )
         (
             breaches.groupBy("zone_id")
-            .agg(F.max("window_end").alias("window_end"), F.max_by("side", "window_end").alias("side"))
+            .agg(
+                F.max("window_end").alias("window_end"),
+                F.max_by("side", "window_end").alias("side"),
+            )
             .write.mode("overwrite")
             .parquet(f"{checkpoint_dir}/last_breaches/{batch_id % 2}")
         )
@@ -179,13 +189,17 @@ def start_tumbling_windows(
     watermark, which one clock set a year ahead would otherwise push past every other reading.
     What remains can be out of order by no more than the delay and the lead together.
     """
-    readings = spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    readings = (
+        spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    )
     heartbeats = spark.readStream.schema("measured_at timestamp").parquet(
         f"{checkpoint_dir}/heartbeats/*.parquet"
     )
 
     valid = readings.where(is_valid_reading())
-    timely = seconds_between("measured_at", "received_at").between(-MAX_CLOCK_LEAD_SECONDS, MAX_DELAY_SECONDS)
+    timely = seconds_between("measured_at", "received_at").between(
+        -MAX_CLOCK_LEAD_SECONDS, MAX_DELAY_SECONDS
+    )
     # Summing per sensor first counts distinct sensors exactly, without a set per zone.
     per_sensor = (
         valid.where(timely)
@@ -241,7 +255,9 @@ def tumbling_window_stream(
     if finish:
         # The last window can end a lead and a window after the last arrival, and the watermark
         # trails the heartbeat by a delay and a lead.
-        wait = timedelta(seconds=WINDOW_SECONDS + MAX_DELAY_SECONDS + 2 * MAX_CLOCK_LEAD_SECONDS + 1)
+        wait = timedelta(
+            seconds=WINDOW_SECONDS + MAX_DELAY_SECONDS + 2 * MAX_CLOCK_LEAD_SECONDS + 1
+        )
         (
             spark.read.schema(SOIL_READINGS)
             .parquet(readings_path)
@@ -270,7 +286,9 @@ def start_sensor_silences(
     newest reading of any sensor, replace the table's ``part=open``. Each sensor's last reading
     is carried from batch to batch.
     """
-    readings = spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    readings = (
+        spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    )
     columns = ["sensor_id", "received_at", "reading_id", "zone_id"]
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -352,12 +370,16 @@ def start_ingest_metrics(
 
     The query runs in update mode, so the current minute shows while it is still filling.
     """
-    requests = spark.readStream.schema(SENSOR_REQUESTS).options(**source_options).parquet(requests_path)
+    requests = (
+        spark.readStream.schema(SENSOR_REQUESTS).options(**source_options).parquet(requests_path)
+    )
 
     latency = F.when(F.col("reject_reason").isNull(), seconds_between("measured_at", "received_at"))
     metrics = (
         decode_requests(requests)
-        .withColumns({"outcome": F.coalesce("reject_reason", F.lit("ACCEPTED")), "latency": latency})
+        .withColumns(
+            {"outcome": F.coalesce("reject_reason", F.lit("ACCEPTED")), "latency": latency}
+        )
         .withWatermark("received_at", lateness)
         .groupBy(F.window("received_at", "1 minute"), "outcome")
         .agg(
@@ -365,7 +387,9 @@ def start_ingest_metrics(
             F.avg("latency").alias("avg_latency_seconds"),
             F.max("latency").alias("max_latency_seconds"),
         )
-        .withColumns({"minute_start": F.col("window.start"), "metrics_date": utc_date("window.start")})
+        .withColumns(
+            {"minute_start": F.col("window.start"), "metrics_date": utc_date("window.start")}
+        )
         .drop("window")
     )
 

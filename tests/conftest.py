@@ -19,6 +19,12 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # The tests are many short queries, for which the optimising compiler comes too late.
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        )
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
@@ -45,8 +51,3 @@ def awkward_tables():
 def awkward_dir(tmp_path_factory, awkward_tables):
     """A few hours full of ties, exact bounds, nulls, copies and broken JSON."""
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables)
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})

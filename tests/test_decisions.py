@@ -25,13 +25,25 @@ from tests.tables import (
     zone,
 )
 
-ENVELOPE = ["eventId", "eventType", "eventVersion", "occurredAt", "producer", "correlationId", "payload"]
+ENVELOPE = [
+    "eventId",
+    "eventType",
+    "eventVersion",
+    "occurredAt",
+    "producer",
+    "correlationId",
+    "payload",
+]
 
 
 def events_in(spark, folder):
     """The messages of a topic folder, each with its decoded ``event``."""
     rows = rows_of(spark.read.parquet(str(folder)))
-    return [row | {"event": json.loads(row["message_value"])} for row in rows if row.get("topic") != "quarantine"]
+    return [
+        row | {"event": json.loads(row["message_value"])}
+        for row in rows
+        if row.get("topic") != "quarantine"
+    ]
 
 
 def test_a_window_includes_both_of_its_ends(spark, tmp_path):
@@ -53,8 +65,14 @@ def test_the_rule_looks_at_moisture_first_and_includes_its_thresholds(spark, tmp
         "dry, no forecast": (20.0, None, "START_IRRIGATION", 0.8),
     }
     tables = {
-        "soil_readings": [reading(n, START, case[0], name) for n, (name, case) in enumerate(cases.items())],
-        "forecast_updates": [forecast(n, at(-9000), case[1], name) for n, (name, case) in enumerate(cases.items())],
+        "soil_readings": [
+            reading(n, START, case[0], name)
+            for n, (name, case) in enumerate(cases.items())
+        ],
+        "forecast_updates": [
+            forecast(n, at(-9000), case[1], name)
+            for n, (name, case) in enumerate(cases.items())
+        ],
     }
 
     history = rows_of(decisions.decision_backfill(spark, write_tables(tmp_path, tables)))
@@ -78,7 +96,10 @@ def test_recomputing_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path,
 @pytest.mark.parametrize("window_seconds, interval_seconds", [(100, 45)])
 def test_stream_and_batch_agree_on_other_windows(spark, tmp_path, window_seconds, interval_seconds):
     times = [at(seconds=seconds) for seconds in (0, 35, 45, 80, 145, 900)]
-    values = [envelope("a", "SoilReadingRegistered", reading_json(30.0 + 2 * n)) for n in range(len(times))]
+    values = [
+        envelope("a", "SoilReadingRegistered", reading_json(30.0 + 2 * n))
+        for n in range(len(times))
+    ]
     tables = {
         "soil_readings": [reading(n, time, 30.0 + 2 * n) for n, time in enumerate(times)],
         "forecast_updates": [forecast(9, times[2], 70)],
@@ -103,14 +124,25 @@ def test_commands_follow_the_zone_rules_and_keep_the_correlation_id(spark, tmp_p
         zone("empty", volume=False),
         zone("both", maintenance=True, volume=False),
     ]
-    asked = [decision_json(zone_id=name) for name in ("ready", "repair", "empty", "both", "unlisted")]
-    asked += [decision_json("SKIP_IRRIGATION", "ready"), decision_json(zone_id="ready", confidenceScore=None)]
-    messages = [message(n, START, envelope("a", "Any", payload, f"chain-{n}")) for n, payload in enumerate(asked)]
+    asked = [
+        decision_json(zone_id=name) for name in ("ready", "repair", "empty", "both", "unlisted")
+    ]
+    asked += [
+        decision_json("SKIP_IRRIGATION", "ready"),
+        decision_json(zone_id="ready", confidenceScore=None),
+    ]
+    messages = [
+        message(n, START, envelope("a", "Any", payload, f"chain-{n}"))
+        for n, payload in enumerate(asked)
+    ]
     data_dir = write_tables(tmp_path / "in", {"zones": zones, "decision_messages": messages})
 
     control_loop.irrigation_command_stream(spark, data_dir, str(tmp_path / "out"))
 
-    events = {row["event"]["correlationId"]: row["event"] for row in events_in(spark, tmp_path / "out" / "topics")}
+    events = {
+        row["event"]["correlationId"]: row["event"]
+        for row in events_in(spark, tmp_path / "out" / "topics")
+    }
     assert {chain: event["payload"].get("reason") for chain, event in events.items()} == {
         "chain-0": None,
         "chain-1": "ZONE_UNDER_MAINTENANCE",
@@ -138,7 +170,9 @@ def test_the_whole_loop_publishes_each_message_once(spark, tmp_path, awkward_dir
         key = "sensorId" if folder == "ingest" else "zoneId"
         assert all(list(row["event"]) == ENVELOPE for row in rows)
         assert all(row["message_key"] == row["event"]["payload"][key] for row in rows)
-    assert spark.read.parquet(str(tmp_path / "ingest")).count() == len(awkward_tables["sensor_requests"])
+    assert spark.read.parquet(str(tmp_path / "ingest")).count() == len(
+        awkward_tables["sensor_requests"]
+    )
     chains = {row["event"]["correlationId"] for row in published[folders[2]]}
     answered = [row["event"]["correlationId"] for row in published["farm"]]
     assert len(chains) == len(outcomes)
@@ -148,7 +182,11 @@ def test_the_whole_loop_publishes_each_message_once(spark, tmp_path, awkward_dir
 
 def test_ids_stay_fresh_from_batch_to_batch(spark, tmp_path):
     for n in range(3):
-        append_file(tmp_path, "sensor_requests", [{"request_id": n, "received_at": START, "body": json.dumps(reading_json())}])
+        append_file(
+            tmp_path,
+            "sensor_requests",
+            [{"request_id": n, "received_at": START, "body": json.dumps(reading_json())}],
+        )
 
     query = control_loop.start_reading_ingest(
         spark,
@@ -179,7 +217,12 @@ def test_the_wall_clock_fires_without_input_and_remembers_forecasts(spark, tmp_p
 
     def run(window_seconds, firings):
         query = control_loop.start_wall_clock_decisions(
-            spark, *paths, str(topic_dir), str(tmp_path / "state"), window_seconds, interval_seconds=1
+            spark,
+            *paths,
+            str(topic_dir),
+            str(tmp_path / "state"),
+            window_seconds,
+            interval_seconds=1,
         )
         while len(query.recentProgress) < firings and not query.awaitTermination(0.1):
             pass
@@ -189,12 +232,23 @@ def test_the_wall_clock_fires_without_input_and_remembers_forecasts(spark, tmp_p
 
     idle = run(window_seconds=600, firings=3)
     assert len(idle) >= 3
-    assert {(row["zoneId"], row["averageSoilMoisturePercent"], row["rainProbabilityPercent"]) for row in idle} == {
+    assert {
+        (row["zoneId"], row["averageSoilMoisturePercent"], row["rainProbabilityPercent"])
+        for row in idle
+    } == {
         ("north", 20.0, 90)
     }
 
     # After a restart the old readings have left the window, but the forecast still holds.
     time.sleep(1.5)
-    append_file(tmp_path, "telemetry_messages", [message(7, START, envelope("f", "SoilReadingRegistered", reading_json(5.0)))])
+    append_file(
+        tmp_path,
+        "telemetry_messages",
+        [message(7, START, envelope("f", "SoilReadingRegistered", reading_json(5.0)))],
+    )
     last = run(window_seconds=1, firings=3)[-1]
-    assert (last["averageSoilMoisturePercent"], last["decision"], last["confidenceScore"]) == (5.0, "SKIP_IRRIGATION", 0.7)
+    assert (last["averageSoilMoisturePercent"], last["decision"], last["confidenceScore"]) == (
+        5.0,
+        "SKIP_IRRIGATION",
+        0.7,
+    )

@@ -39,7 +39,9 @@ def test_rfc3339_is_parsed_strictly_and_written_in_utc(spark):
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
 
-    assert dict(texts.select("text", format_rfc3339(parse_rfc3339(F.col("text")))).collect()) == cases
+    assert dict(
+        texts.select("text", format_rfc3339(parse_rfc3339(F.col("text")))).collect()
+    ) == cases
 
 
 def test_the_gate_names_the_first_rule_that_a_request_breaks(spark, tmp_path):
@@ -58,9 +60,14 @@ def test_the_gate_names_the_first_rule_that_a_request_breaks(spark, tmp_path):
         (reading_json(-0.1), "MOISTURE_OUT_OF_RANGE"),
         (reading_json(soilTemperatureCelsius=-15), "TEMPERATURE_IMPLAUSIBLE"),
     ]
-    data_dir = write_tables(tmp_path, {"sensor_requests": requests_table(json.dumps(body) for body, _ in cases)})
+    data_dir = write_tables(
+        tmp_path, {"sensor_requests": requests_table(json.dumps(body) for body, _ in cases)}
+    )
 
-    refused = {row["request_id"]: row["reason"] for row in rows_of(readings.request_quarantine(spark, data_dir))}
+    refused = {
+        row["request_id"]: row["reason"]
+        for row in rows_of(readings.request_quarantine(spark, data_dir))
+    }
 
     assert [refused.get(n) for n in range(len(cases))] == [reason for _, reason in cases]
 
@@ -68,7 +75,9 @@ def test_the_gate_names_the_first_rule_that_a_request_breaks(spark, tmp_path):
 def test_envelopes_keep_their_values_and_their_payload(spark, awkward_dir, awkward_tables):
     kinds = dict.fromkeys(["eventId", "eventType", "occurredAt", "producer", "correlationId"], str)
     kinds |= {"eventVersion": int, "payload": dict}
-    parsed = {row.pop("message_id"): row for row in rows_of(topics.envelope_parse(spark, awkward_dir))}
+    parsed = {
+        row.pop("message_id"): row for row in rows_of(topics.envelope_parse(spark, awkward_dir))
+    }
 
     assert len(parsed) == len(awkward_tables["telemetry_messages"])
     for message in awkward_tables["telemetry_messages"]:
@@ -80,7 +89,14 @@ def test_envelopes_keep_their_values_and_their_payload(spark, awkward_dir, awkwa
         flag, *values, payload = parsed[message["message_id"]].values()
         assert flag is well_formed
         if well_formed:
-            order = ["eventId", "eventType", "eventVersion", "occurredAt", "producer", "correlationId"]
+            order = [
+                "eventId",
+                "eventType",
+                "eventVersion",
+                "occurredAt",
+                "producer",
+                "correlationId",
+            ]
             assert values == [sent[name] for name in order]
             assert json.loads(payload) == sent["payload"]
         else:
@@ -92,8 +108,13 @@ def test_exported_messages_are_exact(spark, tmp_path):
     numbers = [41.0, 27.3, 0.0, 100.0, 0.0001, 0.002, 0.1 + 0.2]
     numbers += [round(rng.uniform(0.001, 100), rng.randrange(1, 18)) for _ in range(2000)]
     sensor = 'pró"be\\\n/🌱'
-    rows = [reading(n, at(microseconds=999999), number, sensor_id=sensor) for n, number in enumerate(numbers)]
-    data_dir = write_tables(tmp_path, {"soil_readings": [*rows, rows[0], reading(-1, START, 101.0)]})
+    rows = [
+        reading(n, at(microseconds=999999), number, sensor_id=sensor)
+        for n, number in enumerate(numbers)
+    ]
+    data_dir = write_tables(
+        tmp_path, {"soil_readings": [*rows, rows[0], reading(-1, START, 101.0)]}
+    )
 
     messages = rows_of(readings.reading_wire_export(spark, data_dir))
 
@@ -101,7 +122,11 @@ def test_exported_messages_are_exact(spark, tmp_path):
     ids = set()
     for row in messages:
         number = numbers[row["reading_id"]]
-        payload = reading_json(int(number) if number.is_integer() else number, sensorId=sensor, soilTemperatureCelsius=20)
+        payload = reading_json(
+            int(number) if number.is_integer() else number,
+            sensorId=sensor,
+            soilTemperatureCelsius=20,
+        )
         assert row["message_key"] == sensor
         assert row["payload_json"] == json.dumps(payload, separators=(",", ":"), ensure_ascii=False)
         event = json.loads(row["message_value"])
@@ -127,7 +152,11 @@ def test_log_lines_round_the_stored_value(spark, tmp_path):
 
     readings.reading_log_lines(spark, data_dir, str(tmp_path / "out"))
 
-    written = [line for path in (tmp_path / "out" / "log").glob("part-*") for line in path.read_text().splitlines()]
+    written = [
+        line
+        for path in (tmp_path / "out" / "log").glob("part-*")
+        for line in path.read_text().splitlines()
+    ]
     assert sorted(written) == sorted(
         f"[stub publish] sensor=probe-1 zone=north moisture={abs(number):.1f}% "
         f"temp={number:.1f}C measuredAt=2024-03-30T22:00:00Z"
@@ -145,9 +174,19 @@ def test_log_lines_round_the_stored_value(spark, tmp_path):
         ([], [], 12, None),
     ],
 )
-def test_an_outlook_is_peak_rain_and_mean_temperature(spark, tmp_path, temperatures, rain, hours, outlook):
-    body = json.dumps({"hourly": {"temperature_2m": temperatures, "precipitation_probability": rain}})
-    document = {"fetch_id": 1, "zone_id": "north", "fetched_at": START, "http_status": 200, "body": body}
+def test_an_outlook_is_peak_rain_and_mean_temperature(
+    spark, tmp_path, temperatures, rain, hours, outlook
+):
+    body = json.dumps(
+        {"hourly": {"temperature_2m": temperatures, "precipitation_probability": rain}}
+    )
+    document = {
+        "fetch_id": 1,
+        "zone_id": "north",
+        "fetched_at": START,
+        "http_status": 200,
+        "body": body,
+    }
     data_dir = write_tables(tmp_path, {"forecast_documents": [document]})
 
     rows = forecasts.forecast_horizons(spark, data_dir, [hours]).collect()
@@ -169,7 +208,9 @@ def test_csv_files_are_numbered_in_order_across_splits(spark, tmp_path):
 
     replay.land_csv_files(session, str(tmp_path / "csv"), str(tmp_path / "replay_lines.parquet"))
 
-    landed = query(tmp_path, "SELECT parse_filename(file_path) AS name, line_no, line_text FROM replay_lines")
+    landed = query(
+        tmp_path, "SELECT parse_filename(file_path) AS name, line_no, line_text FROM replay_lines"
+    )
     assert sorted(tuple(row.values()) for row in landed) == [
         (name, n + 1, line) for name, lines in files.items() for n, line in enumerate(lines)
     ]

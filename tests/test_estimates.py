@@ -42,7 +42,9 @@ def fleet(tmp_path_factory):
             )
         )
     faulty = [reading(-1, at(0), 101.0, "zone-1"), reading(-2, at(0), None, "zone-1")]
-    return write_tables(tmp_path_factory.mktemp("fleet"), {"soil_readings": rows + faulty}), rows, faulty
+    return write_tables(
+        tmp_path_factory.mktemp("fleet"), {"soil_readings": rows + faulty}
+    ), rows, faulty
 
 
 def hour_of(row):
@@ -83,7 +85,11 @@ def test_moisture_quantiles_are_within_their_rank_error(spark, fleet):
     assert len(result) == len(by_zone)
     for row in result:
         values = by_zone[row["zone_id"]]
-        assert (row["readings"], row["min_moisture"], row["max_moisture"]) == (len(values), min(values), max(values))
+        assert (row["readings"], row["min_moisture"], row["max_moisture"]) == (
+            len(values),
+            min(values),
+            max(values),
+        )
         for name, quantile in [("p10", 0.1), ("p50", 0.5), ("p90", 0.9)]:
             assert_quantile(row[name], values, quantile, 0.002)
 
@@ -109,7 +115,10 @@ def test_hot_zones_are_all_found_and_no_cold_ones(spark, fleet):
     counts = Counter((row["received_at"].date(), row["zone_id"]) for row in rows + faulty)
     totals = Counter(row["received_at"].date() for row in rows + faulty)
 
-    found = {(row["report_date"], row["zone_id"]): row for row in rows_of(sensors.hot_zones_approx(spark, data_dir))}
+    found = {
+        (row["report_date"], row["zone_id"]): row
+        for row in rows_of(sensors.hot_zones_approx(spark, data_dir))
+    }
 
     assert {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} <= set(found)
     for key, row in found.items():
@@ -118,7 +127,9 @@ def test_hot_zones_are_all_found_and_no_cold_ones(spark, fleet):
         assert abs(row["estimated_readings"] - counts[key]) <= 0.001 * row["day_readings"]
 
 
-def test_the_trained_model_beats_a_constant_and_can_be_used_for_scoring(spark, tmp_path, sample_dir):
+def test_the_trained_model_beats_a_constant_and_can_be_used_for_scoring(
+    spark, tmp_path, sample_dir
+):
     examples = query(sample_dir, EXAMPLES)
     cutoff = max(row["judged_at"] for row in examples) - timedelta(hours=12)
     share = np.mean([row["needs_water"] for row in examples if row["judged_at"] <= cutoff])
@@ -126,7 +137,10 @@ def test_the_trained_model_beats_a_constant_and_can_be_used_for_scoring(spark, t
     held_out = rows_of(models.decision_model_train(spark, sample_dir, str(tmp_path)))
 
     names = ["label_id", "avg_moisture", "avg_temperature", "rain_probability", "needs_water"]
-    assert_same_rows(held_out, [{name: row[name] for name in names} for row in examples if row["judged_at"] > cutoff])
+    assert_same_rows(
+        held_out,
+        [{name: row[name] for name in names} for row in examples if row["judged_at"] > cutoff],
+    )
     error = np.mean([(row["probability"] - row["needs_water"]) ** 2 for row in held_out])
     assert error <= 0.5 * np.mean([(share - row["needs_water"]) ** 2 for row in held_out])
     (quality,) = rows_of(spark.read.parquet(str(tmp_path / "quality")))
@@ -150,8 +164,16 @@ def test_held_out_judgements_do_not_reach_the_model(spark, tmp_path):
             }
             for n, row in enumerate(rows)
         ]
-        data_dir = write_tables(tmp_path / str(flipped), {"soil_readings": rows, "irrigation_labels": labels})
-        predictions.append(dict(models.decision_model_train(spark, data_dir).select("label_id", "probability").collect()))
+        data_dir = write_tables(
+            tmp_path / str(flipped), {"soil_readings": rows, "irrigation_labels": labels}
+        )
+        predictions.append(
+            dict(
+                models.decision_model_train(spark, data_dir)
+                .select("label_id", "probability")
+                .collect()
+            )
+        )
 
     assert sorted(predictions[0]) == list(range(128, 200))
     assert predictions[0] == pytest.approx(predictions[1], abs=1e-9)
@@ -236,9 +258,13 @@ def test_planted_sensor_faults_are_ranked_first(spark, tmp_path):
             for step in range(240):
                 value = 40 - step / 80 + offset + rng.gauss(0, 0.4)
                 value = faults[sensor][1](value, step) if sensor in faults else value
-                rows.append(reading(len(rows), at(seconds=30 * step), value, str(zone_no), sensor_id=sensor))
+                rows.append(
+                    reading(len(rows), at(seconds=30 * step), value, str(zone_no), sensor_id=sensor)
+                )
 
-    ranked = rows_of(models.sensor_fault_model(spark, write_tables(tmp_path, {"soil_readings": rows})))
+    ranked = rows_of(
+        models.sensor_fault_model(spark, write_tables(tmp_path, {"soil_readings": rows}))
+    )
 
     assert sorted(row["fault_rank"] for row in ranked) == list(range(1, 61))
     assert {row["sensor_id"]: row["main_symptom"] for row in ranked if row["fault_rank"] <= 5} == {
@@ -259,11 +285,15 @@ def test_planted_sensor_faults_are_ranked_first(spark, tmp_path):
 def test_models_cope_with_an_hour_of_unchanging_soil(spark, tmp_path, job):
     tables = {
         "soil_readings": [reading(n, at(n)) for n in range(60)],
-        "irrigation_labels": [{"label_id": 1, "zone_id": "north", "judged_at": at(-60), "needs_water": None},
-                              {"label_id": 2, "zone_id": "north", "judged_at": at(9), "needs_water": True}],
+        "irrigation_labels": [
+            {"label_id": 1, "zone_id": "north", "judged_at": at(-60), "needs_water": None},
+            {"label_id": 2, "zone_id": "north", "judged_at": at(9), "needs_water": True},
+        ],
     }
 
     rows = rows_of(job(spark, write_tables(tmp_path, tables)))
 
     assert rows
-    assert not any(isinstance(value, float) and math.isnan(value) for row in rows for value in row.values())
+    assert not any(
+        isinstance(value, float) and math.isnan(value) for row in rows for value in row.values()
+    )

@@ -50,19 +50,25 @@ def test_dead_letters_are_kept_unchanged(spark, tmp_path, awkward_dir):
     topics.event_demux(spark, awkward_dir, str(tmp_path))
 
     expected = f"""
-        SELECT m.*, route FROM telemetry_messages m JOIN ({expected_sql.EVENT_DEMUX}) USING (message_id)
+        SELECT m.*, route
+        FROM telemetry_messages m JOIN ({expected_sql.EVENT_DEMUX}) USING (message_id)
         WHERE route NOT IN ('READING', 'FORECAST')
     """
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "dead_letters"))), query(awkward_dir, expected))
+    assert_same_rows(
+        rows_of(spark.read.parquet(str(tmp_path / "dead_letters"))), query(awkward_dir, expected)
+    )
 
 
 def test_refused_recordings_are_reported_with_their_cause(spark, tmp_path, awkward_dir):
     replay.replay_csv_load(spark, awkward_dir, str(tmp_path))
 
     expected = f"""
-        SELECT file_id, status, bad_line_no FROM ({expected_sql.REPLAY_FILE_SUMMARY}) WHERE status <> 'OK'
+        SELECT file_id, status, bad_line_no
+        FROM ({expected_sql.REPLAY_FILE_SUMMARY}) WHERE status <> 'OK'
     """
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "refused_files"))), query(awkward_dir, expected))
+    assert_same_rows(
+        rows_of(spark.read.parquet(str(tmp_path / "refused_files"))), query(awkward_dir, expected)
+    )
 
 
 def test_every_valid_reading_is_in_a_window_or_set_aside(spark, tmp_path, awkward_dir):
@@ -70,18 +76,25 @@ def test_every_valid_reading_is_in_a_window_or_set_aside(spark, tmp_path, awkwar
 
     untimely = spark.read.parquet(str(tmp_path / "untimely")).count()
     assert untimely > 0
-    assert windows.agg(F.sum("readings")).first()[0] + untimely == count(awkward_dir, f"WITH {VALID} FROM valid")
+    assert (
+        windows.agg(F.sum("readings")).first()[0] + untimely
+        == count(awkward_dir, f"WITH {VALID} FROM valid")
+    )
 
 
 def test_broken_zone_events_are_quarantined(spark, tmp_path, awkward_dir):
     live_tables.zone_registry_upsert(spark, awkward_dir, str(tmp_path))
 
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("event_id", "violation").distinct()
+    quarantined = (
+        spark.read.parquet(str(tmp_path / "quarantine")).select("event_id", "violation").distinct()
+    )
     expected = f"SELECT event_id, violation FROM ({expected_sql.ZONE_INVARIANT_VIOLATIONS})"
     assert_same_rows(rows_of(quarantined), query(awkward_dir, expected))
 
 
-def test_a_zone_has_one_partition_and_no_message_is_lost(spark, tmp_path, awkward_dir, awkward_tables):
+def test_a_zone_has_one_partition_and_no_message_is_lost(
+    spark, tmp_path, awkward_dir, awkward_tables
+):
     topic = rows_of(delivery.zone_rekey_stream(spark, awkward_dir, str(tmp_path)))
 
     placements = {(row["message_key"], row["partition_no"]) for row in topic}
@@ -104,10 +117,16 @@ def test_a_late_registration_releases_the_readings_it_covers(spark, tmp_path):
     append_file(folders[0], "zone_events", [])
     assert delivery.registered_zone_filter_stream(spark, *folders).first()[2:] == (0, 4)
 
-    append_file(folders[0], "zone_events", [event("a", "ZoneRegistered", at(1), zone_id="north", hectares=2.0)])
+    append_file(
+        folders[0],
+        "zone_events",
+        [event("a", "ZoneRegistered", at(1), zone_id="north", hectares=2.0)],
+    )
 
     assert delivery.registered_zone_filter_stream(spark, *folders).first()[2:] == (3, 1)
-    assert [row.reading_id for row in spark.read.parquet(f"{folders[1]}/held_back").collect()] == [0]
+    assert [
+        row.reading_id for row in spark.read.parquet(f"{folders[1]}/held_back").collect()
+    ] == [0]
 
 
 def test_the_command_line_runs_a_job_with_its_settings(spark, tmp_path, awkward_dir):
@@ -119,7 +138,9 @@ def test_the_command_line_runs_a_job_with_its_settings(spark, tmp_path, awkward_
         spark.conf.unset("spark.sql.parquet.outputTimestampType")
 
     expected = f"FROM ({expected_sql.DRIEST_ZONES_HOURLY}) WHERE dry_rank = 1"
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "result"))), query(awkward_dir, expected))
+    assert_same_rows(
+        rows_of(spark.read.parquet(str(tmp_path / "result"))), query(awkward_dir, expected)
+    )
     assert parse_setting("last_day=2024-03-31") == ("last_day", date(2024, 3, 31))
     assert parse_setting("output_dir=2024") == ("output_dir", "2024")
     assert all(job.__doc__ for job in find_jobs().values())

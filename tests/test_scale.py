@@ -24,14 +24,18 @@ def plan_of(frame):
 def one_hot_key(spark):
     rng = random.Random(0)
     values = [rng.choice([None, 1, 1, 1, 1, 2]) for _ in range(500)] + [7] * 1500
-    rows = [("hot", n, value) for n, value in enumerate(values)] + [("cold", 0, 5), ("warm", 0, None)]
+    rows = (
+        [("hot", n, value) for n, value in enumerate(values)] + [("cold", 0, 5), ("warm", 0, None)]
+    )
     return values, spark.createDataFrame(rows, "key string, n int, value int")
 
 
 def test_running_aggregates_cross_slices(one_hot_key):
     values, frame = one_hot_key
 
-    result = with_preceding(frame, ["key"], ["n"], total=(F.sum, F.col("value")), last=(F.max, F.col("n")))
+    result = with_preceding(
+        frame, ["key"], ["n"], total=(F.sum, F.col("value")), last=(F.max, F.col("n"))
+    )
 
     totals = accumulate((value or 0 for value in values), initial=0)
     assert sorted(result.select("key", "n", "total", "last").collect()) == [
@@ -62,7 +66,9 @@ def test_a_hot_key_is_worked_on_by_several_tasks(one_hot_key):
 def test_as_of_join_includes_a_version_of_the_same_instant(spark, one_hot_key, forward):
     _, frame = one_hot_key
     times = [100, 101, 1200]
-    versions = spark.createDataFrame([("hot", n, n) for n in times], "key string, n int, version int")
+    versions = spark.createDataFrame(
+        [("hot", n, n) for n in times], "key string, n int, version int"
+    )
 
     for row in as_of_join(frame, versions, "key", "n", forward).collect():
         fitting = [n for n in times if row.key == "hot" and (n >= row.n if forward else n <= row.n)]
@@ -103,7 +109,9 @@ def test_a_crowd_of_zones_is_not_listed_in_pairs(spark):
 
     assert reach.count() <= 8 * len(crowd)
     sizes = members.groupBy("cell").count()
-    neighbours = reach.join(sizes, "cell").groupBy("zone_id").agg(F.sum("count").alias("neighbours"))
+    neighbours = (
+        reach.join(sizes, "cell").groupBy("zone_id").agg(F.sum("count").alias("neighbours"))
+    )
     assert neighbours.groupBy("neighbours").count().collect() == [(len(crowd), len(crowd))]
 
 
@@ -120,4 +128,6 @@ def test_windows_read_few_columns_and_are_not_shuffled_for_their_forecast(spark,
 
 def test_json_is_parsed_once_even_when_its_members_are_filtered_on(spark, sample_dir):
     assert plan_of(decision_log.decision_rule_audit(spark, sample_dir)).count("from_json(") == 1
-    assert plan_of(topics.redelivery_profile(spark, sample_dir).where(F.col("topic") != "")).count("from_json(") <= 2
+    assert plan_of(
+        topics.redelivery_profile(spark, sample_dir).where(F.col("topic") != "")
+    ).count("from_json(") <= 2

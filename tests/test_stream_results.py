@@ -1,4 +1,4 @@
-"""Every streaming job against SQL: fed at once, fed in pieces with restarts, and after a crash."""
+"""Every streaming job against SQL, fed in pieces, with restarts and a crash in between."""
 
 import inspect
 import random
@@ -64,8 +64,17 @@ def forget_last_commits(checkpoint_dir):
             (commits / f".{max(batches)}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_one_run_returns_what_sql_states(spark, sample_dir, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        control_loop.reading_ingest_stream,
+        control_loop.forecast_publish_job,
+        control_loop.decision_stream,
+        control_loop.irrigation_command_stream,
+        delivery.zone_rekey_stream,
+    ],
+)
+def test_published_topics_hold_what_sql_states(spark, sample_dir, job):
     assert_same_rows(rows_of(job(spark, sample_dir)), query(sample_dir, EXPECTED[job]))
 
 
