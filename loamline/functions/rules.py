@@ -18,6 +18,9 @@ CONFIDENCE_WHEN_MOIST = 0.9
 CONFIDENCE_WHEN_RAIN_EXPECTED = 0.7
 CONFIDENCE_WHEN_DRY = 0.8
 
+# A mean is rounded before it meets a threshold, so that the order of summing cannot tip it.
+MEAN_DECIMALS = 6
+
 START = "START_IRRIGATION"
 SKIP = "SKIP_IRRIGATION"
 
@@ -60,11 +63,6 @@ def is_complete_forecast() -> Column:
     )
 
 
-def comparable(mean: Column | str) -> Column:
-    """A mean without the noise of its summation order, so that it can meet a threshold."""
-    return F.round(mean, 6)
-
-
 def decision(
     avg_moisture: Column | str,
     rain_probability: Column,
@@ -72,7 +70,7 @@ def decision(
     rain_threshold: int = RAIN_THRESHOLD,
 ) -> Column:
     """START for dry soil with little chance of rain, else SKIP; null without a mean."""
-    moisture = comparable(avg_moisture)
+    moisture = F.round(avg_moisture, MEAN_DECIMALS)
     return (
         F.when(moisture >= moisture_threshold, SKIP)
         .when(moisture.isNull(), None)
@@ -84,7 +82,7 @@ def decision(
 def confidence(avg_moisture: Column | str, rain_probability: Column) -> Column:
     """How sure the threshold rule is: a measurement counts for more than a forecast."""
     return (
-        F.when(comparable(avg_moisture) >= MOISTURE_THRESHOLD, CONFIDENCE_WHEN_MOIST)
+        F.when(F.round(avg_moisture, MEAN_DECIMALS) >= MOISTURE_THRESHOLD, CONFIDENCE_WHEN_MOIST)
         .when(rain_probability >= RAIN_THRESHOLD, CONFIDENCE_WHEN_RAIN_EXPECTED)
         .otherwise(CONFIDENCE_WHEN_DRY)
     )

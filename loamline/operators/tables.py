@@ -1,8 +1,9 @@
-"""Where jobs keep their tables, and how they find the part of one that a change concerns."""
+"""Keeping tables on plain Parquet so that a rerun or a replayed batch does no harm."""
 
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +34,29 @@ def rows_in_touched_partitions(table_path: str, changes: DataFrame, partition: s
     touched = [row[0] for row in changes.select(value).distinct().collect()]
     stored = changes.sparkSession.read.schema(changes.schema).parquet(table_path)
     return stored.where(value.isin(touched))
+
+
+def publish_once(messages: DataFrame, topic_dir: str, batch_id: int) -> None:
+    """Add a micro-batch to a topic as its folder ``batch_id=N``, unless that is there already.
+
+    Overwriting the folder on a replay would hand the same events out again, under new ids, to a
+    consumer that had read the first attempt. The folder is staged and appears in one rename, so
+    if it exists it is complete.
+    """
+    try:
+        messages.sparkSession.read.schema(messages.schema).parquet(
+            f"{topic_dir}/batch_id={batch_id}/*"
+        )
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        (
+            messages.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(topic_dir)
+        )
+    else:
+        # A stateful query commits its state only when its batch has been computed.
+        messages.write.format("noop").mode("overwrite").save()

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from loamline.functions.clock import HOUR, MINUTE, ceil_time, seconds_between, utc_date
 from loamline.functions.rules import (
     INTERVAL_SECONDS,
+    MEAN_DECIMALS,
     MOISTURE_THRESHOLD,
     RAIN_THRESHOLD,
     RULE_VERSION,
     START,
     WINDOW_SECONDS,
-    comparable,
     confidence,
     decision,
     is_valid_reading,
@@ -230,7 +230,7 @@ def decision_threshold_sweep(
             )
         )
     return (
-        windows.withColumn("moisture", comparable("avg_moisture"))
+        windows.withColumn("moisture", F.round("avg_moisture", MEAN_DECIMALS))
         .groupBy("zone_id")
         .agg(F.count("*").alias("windows"), *zone_counts)
         .agg(F.array(*results).alias("pairs"))
@@ -330,7 +330,6 @@ def decision_clock_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     windows = (
         by_arrival.unionByName(by_measurement, allowMissingColumns=True)
-        .repartition("zone_id")
         .groupBy("zone_id", "window_end")
         .agg(
             F.max("received_avg").alias("received_avg"), F.max("measured_avg").alias("measured_avg")
@@ -371,8 +370,8 @@ def decision_sensor_weight_diff(spark: SparkSession, data_dir: str) -> DataFrame
     straddling = windows.where(
         (F.col("sensors") > 1)
         & (
-            (comparable("plain_avg") < MOISTURE_THRESHOLD)
-            != (comparable("balanced_avg") < MOISTURE_THRESHOLD)
+            (F.round("plain_avg", MEAN_DECIMALS) < MOISTURE_THRESHOLD)
+            != (F.round("balanced_avg", MEAN_DECIMALS) < MOISTURE_THRESHOLD)
         )
     )
 
@@ -403,7 +402,7 @@ def rain_skip_outcomes(
     )
     now, later = F.col("now"), F.col("later")
     return (
-        windows.withColumn("now", comparable("avg_moisture"))
+        windows.withColumn("now", F.round("avg_moisture", MEAN_DECIMALS))
         .withColumn("later", F.max(now).over(follow_up))
         .where((now < MOISTURE_THRESHOLD) & (F.col("rain_probability") >= RAIN_THRESHOLD))
         .groupBy("zone_id")
@@ -430,7 +429,7 @@ def stale_forecast_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     outdated = age > F.col("forecast.window_hours").cast("long") * HOUR
     waited_for_rain = (
         (F.col("rain_probability") >= RAIN_THRESHOLD)
-        & (comparable("avg_moisture") < MOISTURE_THRESHOLD)
+        & (F.round("avg_moisture", MEAN_DECIMALS) < MOISTURE_THRESHOLD)
     )
     return windows.groupBy("zone_id").agg(
         F.count("*").alias("windows"),

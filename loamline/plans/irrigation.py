@@ -19,10 +19,10 @@ from loamline.functions.clock import (
 )
 from loamline.functions.rules import (
     CYCLE_SECONDS,
+    MEAN_DECIMALS,
     MOISTURE_THRESHOLD,
     RAIN_THRESHOLD,
     WINDOW_SECONDS,
-    comparable,
     is_complete_forecast,
     is_valid_reading,
     is_valid_registration,
@@ -298,7 +298,7 @@ def needless_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     verdict = (
         F.when(F.col("readings") == 0, "NO_DATA")
-        .when(comparable("avg_moisture") >= MOISTURE_THRESHOLD, "ALREADY_MOIST")
+        .when(F.round("avg_moisture", MEAN_DECIMALS) >= MOISTURE_THRESHOLD, "ALREADY_MOIST")
         .when(F.col("rain_probability") >= RAIN_THRESHOLD, "RAIN_EXPECTED")
         .otherwise("NEEDED")
     )
@@ -333,6 +333,7 @@ def irrigation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = windows_ending_at(ends, readings.where(is_valid_reading()), time="measured_at")
 
     is_after = F.col("is_after")
+    before, after = [F.round(f"moisture_{side}", MEAN_DECIMALS) for side in ("before", "after")]
     return (
         ends.join(windows, ["zone_id", "window_end"])
         .groupBy("zone_id", "cycle_id")
@@ -342,7 +343,7 @@ def irrigation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.when(is_after, F.col("readings"))).alias("readings_after"),
             F.max(F.when(is_after, F.col("avg_moisture"))).alias("moisture_after"),
         )
-        .withColumn("raised", comparable("moisture_after") > comparable("moisture_before"))
+        .withColumn("raised", after > before)
     )
 
 

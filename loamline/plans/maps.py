@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loamline.functions.clock import HOUR, floor_time, utc_date
 from loamline.functions.rules import (
+    MEAN_DECIMALS,
     MOISTURE_THRESHOLD,
-    comparable,
     has_coordinates,
     is_valid_reading,
 )
@@ -38,6 +38,7 @@ def moisture_map_tiles(
     zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
 
     zoom = F.col("tiles_per_degree")
+    is_dry = F.round("moisture", MEAN_DECIMALS) < MOISTURE_THRESHOLD
     return (
         readings.where(is_valid_reading())
         .groupBy("zone_id", floor_time("received_at", HOUR).alias("hour_start"))
@@ -54,7 +55,7 @@ def moisture_map_tiles(
             F.count("*").alias("zones"),
             F.avg("moisture").alias("avg_moisture"),
             F.min("moisture").alias("min_moisture"),
-            F.count_if(comparable("moisture") < MOISTURE_THRESHOLD).alias("dry_zones"),
+            F.count_if(is_dry).alias("dry_zones"),
         )
     )
 
@@ -137,7 +138,7 @@ def dry_patches(
         readings.where(is_valid_reading())
         .groupBy("zone_id", utc_date("received_at").alias("report_date"))
         .agg(F.avg("moisture").alias("avg_moisture"))
-        .where(comparable("avg_moisture") < MOISTURE_THRESHOLD)
+        .where(F.round("avg_moisture", MEAN_DECIMALS) < MOISTURE_THRESHOLD)
         .join(zones.where(has_coordinates()), "zone_id", "left_semi")
         .checkpoint()
     )

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from loamline.functions.clock import HOUR, floor_time, seconds_between
 from loamline.functions.events import decision_payload
 from loamline.functions.rules import (
+    MEAN_DECIMALS,
     MOISTURE_RANGE,
     SKIP,
     START,
     WINDOW_SECONDS,
-    comparable,
     confidence,
     decision,
     is_complete_forecast,
@@ -55,8 +55,8 @@ def with_need_features(windows: DataFrame) -> DataFrame:
     rain = F.col("rain_probability")
     return windows.withColumns(
         {
-            "moisture": comparable("avg_moisture"),
-            "temperature": comparable("avg_temperature"),
+            "moisture": F.round("avg_moisture", MEAN_DECIMALS),
+            "temperature": F.round("avg_temperature", MEAN_DECIMALS),
             "rain": F.least(F.greatest(rain, F.lit(0)), F.lit(100)),
             "rule_starts": (decision("avg_moisture", rain) == START).cast("double"),
         }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.clock import HOUR, floor_time, utc_date
-from loamline.functions.rules import comparable, is_valid_reading, refusal_reason
+from loamline.functions.rules import MEAN_DECIMALS, is_valid_reading, refusal_reason
 from loamline.operators.tables import new_output_dir, rows_in_touched_partitions
 from loamline.sources.schemas import SOIL_READINGS, ZONES
 
@@ -143,7 +143,9 @@ def driest_zones_hourly(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
 
     # Spark applies the rank limit in every task before the shuffle by hour.
-    driest_first = Window.partitionBy("hour_start").orderBy(comparable("avg_moisture"), "zone_id")
+    driest_first = (
+        Window.partitionBy("hour_start").orderBy(F.round("avg_moisture", MEAN_DECIMALS), "zone_id")
+    )
     return (
         readings.where(is_valid_reading())
         .groupBy("zone_id", floor_time("received_at", HOUR).alias("hour_start"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_between, utc_date
-from loamline.functions.rules import comparable, is_valid_reading
+from loamline.functions.rules import MEAN_DECIMALS, is_valid_reading
 from loamline.operators.ordering import number_runs, with_preceding
 from loamline.operators.tables import new_output_dir
 from loamline.sources.schemas import SOIL_READINGS
@@ -175,10 +175,13 @@ def sensor_peer_outliers(
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
 
     keys = ["zone_id", "hour_start"]
+    # A mean that is summed again after a lost executor can differ in its last digit and land in
+    # another slice. The checkpoint fixes the means before they decide where rows go.
     sensor_hours = (
         readings.where(is_valid_reading())
         .groupBy("zone_id", floor_time("received_at", HOUR).alias("hour_start"), "sensor_id")
         .agg(F.avg("moisture").alias("sensor_avg"))
+        .checkpoint()
     )
     ranked = with_preceding(sensor_hours, keys, ["sensor_avg", "sensor_id"], rank=(F.sum, F.lit(1)))
 
@@ -198,7 +201,7 @@ def sensor_peer_outliers(
     offset = F.col("sensor_avg") - F.col("zone_median")
     return (
         ranked.join(medians, keys)
-        .where(comparable(F.abs(offset)) > tolerance)
+        .where(F.round(F.abs(offset), MEAN_DECIMALS) > tolerance)
         .select(
             *keys,
             "sensor_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loamline.functions.clock import MINUTE, floor_time, seconds_between, utc_date
 from loamline.functions.rules import (
-    comparable,
+    MEAN_DECIMALS,
     is_complete_forecast,
     is_valid_limits,
     is_valid_reading,
@@ -107,11 +107,12 @@ def zone_dashboard_snapshot(
         .agg(F.max_by("rain_probability", F.struct("received_at", "update_id")).alias("rain"))
     )
 
+    mean = F.round("avg_moisture", MEAN_DECIMALS)
     position = (
-        F.when(F.col("avg_moisture").isNull(), "NO_DATA")
+        F.when(mean.isNull(), "NO_DATA")
         .when(F.col("limits").isNull(), "NO_LIMITS")
-        .when(comparable("avg_moisture") < F.col("limits.min_moisture"), "BELOW")
-        .when(comparable("avg_moisture") > F.col("limits.max_moisture"), "ABOVE")
+        .when(mean < F.col("limits.min_moisture"), "BELOW")
+        .when(mean > F.col("limits.max_moisture"), "ABOVE")
         .otherwise("WITHIN")
     )
     snapshot = (
@@ -148,7 +149,7 @@ def sla_compliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     zone_events = spark.read.schema(ZONE_EVENTS).parquet(f"{data_dir}/zone_events.parquet")
 
     windows = with_limits(trailing_windows(readings.where(is_valid_reading())), zone_events)
-    moisture = comparable("avg_moisture")
+    moisture = F.round("avg_moisture", MEAN_DECIMALS)
     zone_days = (
         windows.where(F.col("min_moisture").isNotNull())
         .groupBy("zone_id", utc_date("window_end").alias("report_date"))
@@ -202,7 +203,7 @@ def breach_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     row_no = F.row_number().over(Window.partitionBy("zone_id").orderBy("window_end"))
     too_dry = (
         with_limits(trailing_windows(readings.where(is_valid_reading())), zone_events)
-        .where(comparable("avg_moisture") < F.col("min_moisture"))
+        .where(F.round("avg_moisture", MEAN_DECIMALS) < F.col("min_moisture"))
         .withColumn("episode", F.unix_seconds("window_end") - row_no.cast("long") * MINUTE)
     )
     first_starts = (

@@ -10,7 +10,7 @@ Parquet file only as a pattern.
 Three habits make restarts safe:
 
 * Output that is appended goes through Spark's file sink, or into a folder per batch that a
-  replay of the batch replaces.
+  replay of the batch leaves alone or replaces.
 * Tables are upserted by taking a least or greatest row, which a replay cannot change.
 * State that Spark does not keep itself alternates between two folders. A batch reads what the
   batch before it wrote and writes to the other, so its replay finds the same state.

@@ -50,7 +50,7 @@ from loamline.functions.rules import (
     has_coordinates,
     refusal_reason,
 )
-from loamline.operators.tables import new_output_dir
+from loamline.operators.tables import new_output_dir, publish_once
 from loamline.operators.windows import streaming_window
 from loamline.sources.decoding import (
     decode_forecasts,
@@ -383,11 +383,7 @@ def start_decisions(
             .where(F.col("avg_moisture").isNotNull())
             .withColumn("window_start", F.col("window_end") - window)
         )
-        (
-            decision_messages(with_rain)
-            .write.mode("overwrite")
-            .parquet(f"{topic_dir}/batch_id={batch_id}")
-        )
+        publish_once(decision_messages(with_rain), topic_dir, batch_id)
         (
             timeline.where(F.col("new_rain").isNotNull())
             .groupBy("zone_id")
@@ -558,11 +554,7 @@ def start_wall_clock_decisions(
             .where(F.col("avg_moisture").isNotNull())
             .withColumn("window_start", F.col("window_end") - timedelta(seconds=window_seconds))
         )
-        (
-            decision_messages(windows)
-            .write.mode("overwrite")
-            .parquet(f"{topic_dir}/batch_id={batch_id}")
-        )
+        publish_once(decision_messages(windows), topic_dir, batch_id)
 
     return (
         shard_sums.writeStream.foreachBatch(publish)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loamline.functions.rules import is_valid_reading, is_valid_registration
 from loamline.operators.ordering import with_preceding
-from loamline.operators.tables import new_output_dir
+from loamline.operators.tables import new_output_dir, publish_once
 from loamline.sources.decoding import decode_json, has_all
 from loamline.sources.schemas import ENVELOPE_FIELDS, SOIL_READINGS, TELEMETRY_MESSAGES, ZONE_EVENTS
 
@@ -47,6 +47,7 @@ def start_event_dedup(
     messages_path: str,
     events_dir: str,
     checkpoint_dir: str,
+    remembered_batches: int | None = None,
     every: str | None = None,
     **source_options: str | int,
 ) -> StreamingQuery:
@@ -54,6 +55,8 @@ def start_event_dedup(
 
     ``dropDuplicates`` would keep any one of the deliveries in a batch, not the first. So the
     output itself is the memory: each batch is checked against the event ids written before it.
+    That scan grows with the history. Where the broker is known to stop redelivering after some
+    time (see ``redelivery_profile``), ``remembered_batches`` limits it to the latest batches.
     """
     messages = (
         spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
@@ -86,15 +89,13 @@ def start_event_dedup(
             .select("event_id", "first.*")
         )
         if batch_id > 0:
+            history = spark.read.schema("event_id string, batch_id bigint").parquet(events_dir)
+            if remembered_batches is not None:
+                history = history.where(F.col("batch_id") >= batch_id - remembered_batches)
             # Narrowing the history to this batch's ids first lets Spark scan it without a shuffle.
-            seen = (
-                spark.read.schema("event_id string, batch_id bigint")
-                .parquet(events_dir)
-                .where(F.col("batch_id") < batch_id)
-                .join(settled, "event_id", "left_semi")
-            )
+            seen = history.join(settled, "event_id", "left_semi")
             firsts = firsts.join(seen, "event_id", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
+        publish_once(firsts, events_dir, batch_id)
         batch.unpersist()
 
     return (

@@ -8,8 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loamline.functions.clock import floor_time, format_rfc3339, seconds_between, utc_date
 from loamline.functions.events import ALERTS_TOPIC, FARM_PRODUCER, envelope
-from loamline.functions.rules import INTERVAL_SECONDS, WINDOW_SECONDS, comparable, is_valid_reading
-from loamline.operators.tables import new_output_dir, rows_in_touched_partitions
+from loamline.functions.rules import (
+    INTERVAL_SECONDS,
+    MEAN_DECIMALS,
+    WINDOW_SECONDS,
+    is_valid_reading,
+)
+from loamline.operators.tables import new_output_dir, publish_once, rows_in_touched_partitions
 from loamline.operators.windows import streaming_window, with_limits
 from loamline.sources.decoding import decode_requests
 from loamline.sources.schemas import (
@@ -75,7 +80,7 @@ def start_sla_alerts(
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         zone_events = spark.read.schema(ZONE_EVENTS).parquet(zone_events_path)
-        mean = comparable("avg_moisture")
+        mean = F.round("avg_moisture", MEAN_DECIMALS)
         side = (
             F.when(mean < F.col("min_moisture"), "LOW").when(mean > F.col("max_moisture"), "HIGH")
         )
@@ -102,7 +107,7 @@ def start_sla_alerts(
             threshold.alias("thresholdValue"),
             format_rfc3339("window_end").alias("breachedSince"),
         )
-        (
+        alerts = (
             breaches.withColumn("goes_on", goes_on.eqNullSafe(True))
             .where(~F.col("goes_on") & F.col("avg_moisture").isNotNull())
             .select(
@@ -111,9 +116,8 @@ def start_sla_alerts(
                 envelope("SlaBreached", FARM_PRODUCER, payload).alias("message_value"),
                 F.col("window_end").alias("received_at"),
             )
-            .write.mode("overwrite")
-            .parquet(f"{topic_dir}/batch_id={batch_id}")
         )
+        publish_once(alerts, topic_dir, batch_id)
         (
             breaches.groupBy("zone_id")
             .agg(
@@ -158,7 +162,7 @@ def sla_alert_stream(
     ).awaitTermination()
 
     alert = F.from_json("message_value", message_schema(ALERT_FIELDS)).payload
-    is_low = comparable("observedValue") < F.col("thresholdValue")
+    is_low = F.round("observedValue", MEAN_DECIMALS) < F.col("thresholdValue")
     return (
         spark.read.schema("message_value string")
         .parquet(topic_dir)

@@ -18,6 +18,7 @@ from tests.tables import (
     envelope,
     forecast,
     forecast_json,
+    forget_last_commits,
     message,
     reading,
     reading_json,
@@ -93,8 +94,7 @@ def test_recomputing_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path,
     assert sorted((tmp_path / "decisions" / "decision_date=2024-03-30").iterdir()) == first_day
 
 
-@pytest.mark.parametrize("window_seconds, interval_seconds", [(100, 45)])
-def test_stream_and_batch_agree_on_other_windows(spark, tmp_path, window_seconds, interval_seconds):
+def test_stream_and_batch_agree_on_other_windows(spark, tmp_path):
     times = [at(seconds=seconds) for seconds in (0, 35, 45, 80, 145, 900)]
     values = [
         envelope("a", "SoilReadingRegistered", reading_json(30.0 + 2 * n))
@@ -109,7 +109,7 @@ def test_stream_and_batch_agree_on_other_windows(spark, tmp_path, window_seconds
         ],
     }
     data_dir = write_tables(tmp_path, tables)
-    sizes = {"window_seconds": window_seconds, "interval_seconds": interval_seconds}
+    sizes = {"window_seconds": 100, "interval_seconds": 45}
 
     streamed = control_loop.decision_stream(spark, data_dir, **sizes)
     recomputed = decisions.decision_backfill(spark, data_dir, **sizes).drop("decision_date")
@@ -180,6 +180,19 @@ def test_the_whole_loop_publishes_each_message_once(spark, tmp_path, awkward_dir
     assert len(answered) == sum(row["outcome"] not in ("NONE", "UNKNOWN_ZONE") for row in outcomes)
 
 
+def test_a_replayed_batch_keeps_the_decisions_it_published(spark, tmp_path):
+    value = envelope("a", "SoilReadingRegistered", reading_json())
+    data_dir = write_tables(tmp_path / "in", {"telemetry_messages": [message(1, START, value)]})
+    folders = [str(tmp_path / "out"), str(tmp_path / "state")]
+    first = rows_of(control_loop.decision_stream(spark, data_dir, *folders))
+
+    forget_last_commits(tmp_path / "state")
+    second = rows_of(control_loop.decision_stream(spark, data_dir, *folders))
+
+    assert len(first) == 6
+    assert_same_rows(second, first)
+
+
 def test_ids_stay_fresh_from_batch_to_batch(spark, tmp_path):
     for n in range(3):
         append_file(

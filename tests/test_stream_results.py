@@ -7,7 +7,7 @@ import pytest
 
 from loamline.streaming import control_loop, delivery, expected_sql, live_tables, monitoring
 from tests.comparison import assert_same_rows, query, rows_of
-from tests.tables import append_file, at
+from tests.tables import append_file, at, forget_last_commits
 
 EXPECTED = {
     control_loop.reading_ingest_stream: expected_sql.READING_INGEST_FIXED,
@@ -55,15 +55,6 @@ def in_three_deliveries(table, rows):
     return deliveries
 
 
-def forget_last_commits(checkpoint_dir):
-    """Leave each query as a crash would: its last batch written out, but not marked as done."""
-    for commits in checkpoint_dir.rglob("commits"):
-        batches = [int(path.name) for path in commits.iterdir() if path.name.isdigit()]
-        if batches:
-            (commits / str(max(batches))).unlink()
-            (commits / f".{max(batches)}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(
     "job",
     [
