@@ -43,10 +43,10 @@ def publish_once(messages: DataFrame, topic_dir: str, batch_id: int) -> None:
     consumer that had read the first attempt. The folder is staged and appears in one rename, so
     if it exists it is complete.
     """
+    folder = f"{topic_dir}/batch_id={batch_id}"
     try:
-        messages.sparkSession.read.schema(messages.schema).parquet(
-            f"{topic_dir}/batch_id={batch_id}/*"
-        )
+        # Named twice, because for a single missing path Spark also logs a stack trace.
+        messages.sparkSession.read.schema(messages.schema).parquet(folder, folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

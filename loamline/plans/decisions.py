@@ -9,7 +9,6 @@ most one row per minute of history for a zone, however busy that zone is.
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta, timezone
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -202,39 +201,45 @@ def decision_threshold_sweep(
 ) -> DataFrame:
     """How often each pair of thresholds would have irrigated, and how far that is from today's.
 
-    All pairs are counted side by side in one pass, so the windows are not copied per pair.
+    A window matters only through the least moisture and rain thresholds under which it starts.
+    Windows are counted by those two first, so it is the counts that are copied for each pair.
     """
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     updates = spark.read.schema(FORECAST_UPDATES).parquet(f"{data_dir}/forecast_updates.parquet")
 
-    windows = with_latest_forecast(trailing_windows(readings.where(is_valid_reading())), updates)
     moisture, rain = F.col("moisture"), F.col("rain_probability")
-    starts_today = (moisture < MOISTURE_THRESHOLD) & (rain < RAIN_THRESHOLD)
-
-    zone_counts, results = [], []
-    for dry_below, rain_below in product(moisture_thresholds, rain_thresholds):
-        starts, changed = f"starts_{len(results)}", f"changed_{len(results)}"
-        would_start = (moisture < dry_below) & (rain < rain_below)
-        zone_counts += [
-            F.count_if(would_start).alias(starts),
-            F.count_if(would_start != starts_today).alias(changed),
-        ]
-        results.append(
-            F.struct(
-                F.lit(dry_below).alias("moisture_threshold"),
-                F.lit(rain_below).alias("rain_threshold"),
-                F.coalesce(F.sum("windows"), F.lit(0)).alias("windows"),
-                F.coalesce(F.sum(starts), F.lit(0)).alias("starts"),
-                F.count_if(F.col(starts) > 0).alias("zones_started"),
-                F.coalesce(F.sum(changed), F.lit(0)).alias("changed"),
-            )
+    counts = (
+        with_latest_forecast(trailing_windows(readings.where(is_valid_reading())), updates)
+        .withColumn("moisture", F.round("avg_moisture", MEAN_DECIMALS))
+        .groupBy(
+            "zone_id",
+            F.coalesce(*[F.when(moisture < t, t) for t in sorted(moisture_thresholds)])
+            .alias("dry_from"),
+            F.coalesce(*[F.when(rain < t, t) for t in sorted(rain_thresholds)]).alias("clear_from"),
+            ((moisture < MOISTURE_THRESHOLD) & (rain < RAIN_THRESHOLD)).alias("starts_today"),
         )
+        .agg(F.count("*").alias("windows"))
+    )
+    # A count of nothing gives every pair its row even if there are no windows.
+    nothing = spark.range(1).select(F.lit(0).alias("windows"))
+
+    windows = F.col("windows")
+    would_start = (
+        (F.col("dry_from") <= F.col("moisture_threshold"))
+        & (F.col("clear_from") <= F.col("rain_threshold"))
+    ).eqNullSafe(True)
     return (
-        windows.withColumn("moisture", F.round("avg_moisture", MEAN_DECIMALS))
-        .groupBy("zone_id")
-        .agg(F.count("*").alias("windows"), *zone_counts)
-        .agg(F.array(*results).alias("pairs"))
-        .select(F.inline("pairs"))
+        counts.unionByName(nothing, allowMissingColumns=True)
+        .withColumn("moisture_threshold", F.explode(F.lit(list(moisture_thresholds))))
+        .withColumn("rain_threshold", F.explode(F.lit(list(rain_thresholds))))
+        .groupBy("moisture_threshold", "rain_threshold")
+        .agg(
+            F.sum(windows).alias("windows"),
+            F.sum(F.when(would_start, windows).otherwise(0)).alias("starts"),
+            F.count_distinct(F.when(would_start, F.col("zone_id"))).alias("zones_started"),
+            F.sum(F.when(would_start != F.col("starts_today"), windows).otherwise(0))
+            .alias("changed"),
+        )
     )
 
 

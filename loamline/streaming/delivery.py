@@ -116,7 +116,7 @@ def event_dedup_stream(
     """Drop the redeliveries from all telemetry messages, and return the first deliveries."""
     output_dir = output_dir or new_output_dir(spark, "event_dedup_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
-    messages_path, events_dir = f"{data_dir}/telemetry_messages.parquet*", f"{output_dir}/events"
+    messages_path, events_dir = f"{data_dir}/telemetry_messages.parquet", f"{output_dir}/events"
     if finish:
         (
             spark.read.schema(TELEMETRY_MESSAGES)
@@ -125,7 +125,7 @@ def event_dedup_stream(
             .write.mode("append")
             .parquet(f"{checkpoint_dir}/heartbeats")
         )
-    start_event_dedup(spark, messages_path, events_dir, checkpoint_dir).awaitTermination()
+    start_event_dedup(spark, f"{messages_path}*", events_dir, checkpoint_dir).awaitTermination()
 
     return spark.read.schema(FIRST_DELIVERIES).parquet(events_dir).drop("batch_id")
 
@@ -223,7 +223,7 @@ def zone_rekey_stream(
     """Republish all reading events by zone, and return the new topic."""
     output_dir = output_dir or new_output_dir(spark, "zone_rekey_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
-    messages_path = f"{data_dir}/telemetry_messages.parquet*"
+    messages_path = f"{data_dir}/telemetry_messages.parquet"
     if finish:
         (
             spark.read.schema(TELEMETRY_MESSAGES)
@@ -232,7 +232,7 @@ def zone_rekey_stream(
             .write.mode("append")
             .parquet(f"{checkpoint_dir}/heartbeats")
         )
-    start_zone_rekey(spark, messages_path, output_dir, checkpoint_dir).awaitTermination()
+    start_zone_rekey(spark, f"{messages_path}*", output_dir, checkpoint_dir).awaitTermination()
 
     return spark.read.schema(REKEYED_MESSAGES).parquet(f"{output_dir}/by_zone").drop("batch_id")
 

@@ -147,7 +147,7 @@ def sla_alert_stream(
     """Watch all readings for breaches, and return the alerts topic decoded."""
     output_dir = output_dir or new_output_dir(spark, "sla_alert_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
-    readings_path, topic_dir = f"{data_dir}/soil_readings.parquet*", f"{output_dir}/{ALERTS_TOPIC}"
+    readings_path, topic_dir = f"{data_dir}/soil_readings.parquet", f"{output_dir}/{ALERTS_TOPIC}"
     if finish:
         after_last_window = F.max("received_at") + timedelta(seconds=WINDOW_SECONDS + 1)
         (
@@ -158,7 +158,7 @@ def sla_alert_stream(
             .parquet(f"{checkpoint_dir}/heartbeats")
         )
     start_sla_alerts(
-        spark, readings_path, f"{data_dir}/zone_events.parquet", topic_dir, checkpoint_dir
+        spark, f"{readings_path}*", f"{data_dir}/zone_events.parquet", topic_dir, checkpoint_dir
     ).awaitTermination()
 
     alert = F.from_json("message_value", message_schema(ALERT_FIELDS)).payload
@@ -255,7 +255,7 @@ def tumbling_window_stream(
     """Average all timely readings in five-minute windows, and return the windows."""
     output_dir = output_dir or new_output_dir(spark, "tumbling_window_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
-    readings_path = f"{data_dir}/soil_readings.parquet*"
+    readings_path = f"{data_dir}/soil_readings.parquet"
     if finish:
         # The last window can end a lead and a window after the last arrival, and the watermark
         # trails the heartbeat by a delay and a lead.
@@ -269,7 +269,7 @@ def tumbling_window_stream(
             .write.mode("append")
             .parquet(f"{checkpoint_dir}/heartbeats")
         )
-    for query in start_tumbling_windows(spark, readings_path, output_dir, checkpoint_dir):
+    for query in start_tumbling_windows(spark, f"{readings_path}*", output_dir, checkpoint_dir):
         query.awaitTermination()
 
     return spark.read.schema(ZONE_WINDOWS).parquet(f"{output_dir}/windows")
