@@ -13,7 +13,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared is None:
         if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"{job} needs output_dir, or spark.checkpoint.dir to be set")
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder, for {job}")
         shared = tempfile.gettempdir()
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 

@@ -130,6 +130,9 @@ def dry_patches(
     (Bögeholz, Brand and Todor, 2020): every node merges into the first of its neighbours in a
     freshly shuffled order. The graph shrinks by a constant factor each round, so even a patch
     that is a million zones long takes only a few dozen.
+
+    One patch may cover most of the farm. Adaptive execution splits such a key in a join only if
+    both sides are freshly shuffled, so each aggregate is checkpointed before it is joined back.
     """
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
     zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
@@ -149,6 +152,7 @@ def dry_patches(
         dry.join(members, "zone_id")
         .groupBy("report_date", "cell")
         .agg(F.min("zone_id").alias("other"))
+        .checkpoint()
     )
     both_ways = F.array(
         F.struct(F.col("zone_id").alias("node"), F.col("other")),
@@ -174,8 +178,10 @@ def dry_patches(
             F.struct(F.xxhash64(end, F.lit(round_no)).alias("place"), F.col(end).alias("node"))
             for end in ("node", "other")
         ]
-        leaders = edges.groupBy("report_date", "node").agg(
-            F.min(F.least(*places))["node"].alias("leader")
+        leaders = (
+            edges.groupBy("report_date", "node")
+            .agg(F.min(F.least(*places))["node"].alias("leader"))
+            .checkpoint()
         )
         merges.append(leaders)
         edges = (
@@ -200,8 +206,10 @@ def dry_patches(
         )
     labelled = labelled.checkpoint()
 
-    patches = labelled.groupBy("report_date", "leader").agg(
-        F.min("zone_id").alias("patch_id"), F.count("*").alias("patch_zones")
+    patches = (
+        labelled.groupBy("report_date", "leader")
+        .agg(F.min("zone_id").alias("patch_id"), F.count("*").alias("patch_zones"))
+        .checkpoint()
     )
     return labelled.join(patches, ["report_date", "leader"]).select(
         "report_date", "zone_id", "avg_moisture", "patch_id", "patch_zones"

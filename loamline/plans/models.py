@@ -225,8 +225,8 @@ def moisture_ahead_model(
 
     A ridge regression predicts the change from the present level, the warmth, and the recent
     changes. Rises get terms of their own, because wetting is fast and drying is slow. The last
-    twelve hours are held out, and no training example looks into them. The model is saved to
-    ``model``, and its error to ``quality`` beside that of predicting no change.
+    twelve hours are held out, and no training example looks into them. The model is saved in
+    ``models``, and its error added to ``quality`` beside that of predicting no change.
     """
     output_dir = output_dir or new_output_dir(spark, "moisture_ahead_model")
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
@@ -279,17 +279,19 @@ def moisture_ahead_model(
         LinearRegression(regParam=1.0, solver="normal"),
     ]
     model = Pipeline(stages=stages).fit(training)
-    model.write().overwrite().save(f"{output_dir}/model")
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    model.save(f"{output_dir}/models/{version}")
 
     lowest, highest = [F.lit(bound) for bound in MOISTURE_RANGE]
     predicted = F.least(F.greatest(current + F.col("prediction"), lowest), highest)
     scored = model.transform(held_out).select(*columns, predicted.alias("predicted_moisture"))
     actual = F.col("actual_moisture")
     scored.agg(
+        F.lit(version).alias("model_version"),
         F.count("*").alias("held_out"),
         F.sqrt(F.avg((F.col("predicted_moisture") - actual) ** 2)).alias("model_rmse"),
         F.sqrt(F.avg((current - actual) ** 2)).alias("no_change_rmse"),
-    ).write.mode("overwrite").parquet(f"{output_dir}/quality")
+    ).write.mode("append").parquet(f"{output_dir}/quality")
     return scored
 
 

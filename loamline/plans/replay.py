@@ -74,8 +74,9 @@ def land_csv_files(spark: SparkSession, csv_path: str, table_path: str) -> None:
 def read_recordings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check and split the lines of recordings.
 
-    Returns each file's ``status`` and ``bad_line_no``, and the records of the good files with
-    their ``tick_no``.
+    Returns each file's ``status`` and ``bad_line_no``, and the records of all files with their
+    ``tick_no``. Callers drop the faulty files as their last step: an aggregation after that join
+    would inherit its partitioning, and get a long file in one task.
     """
     fields = ["sensor_id", "zone_id", "moisture", "temperature", "step"]
     well_formed = F.col("line_text").rlike(RECORD_PATTERN)
@@ -132,19 +133,15 @@ def read_recordings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .checkpoint()
     )
 
-    records = (
-        numbered.where(~F.col("is_header"))
-        .join(files.where(F.col("status") == "OK"), "file_id", "left_semi")
-        .select(
-            "file_id",
-            "line_no",
-            "sensor_id",
-            "zone_id",
-            F.col("moisture").try_cast("double"),
-            F.col("temperature").try_cast("double"),
-            "step",
-            (F.col("run_no") - 2).alias("tick_no"),
-        )
+    records = numbered.where(~F.col("is_header")).select(
+        "file_id",
+        "line_no",
+        "sensor_id",
+        "zone_id",
+        F.col("moisture").try_cast("double"),
+        F.col("temperature").try_cast("double"),
+        "step",
+        (F.col("run_no") - 2).alias("tick_no"),
     )
     return files, records
 
@@ -166,9 +163,11 @@ def replay_csv_load(
 
     files, records = read_recordings(lines)
     elapsed = F.col("tick_no") * round(tick_seconds * MICROS_PER_SECOND)
-    readings = records.withColumn(
-        "measured_at", F.timestamp_micros(F.unix_micros(F.lit(base_time)) + elapsed)
-    ).withColumn("accepted", is_valid_reading())
+    readings = (
+        records.join(files.where(F.col("status") == "OK"), "file_id", "left_semi")
+        .withColumn("measured_at", F.timestamp_micros(F.unix_micros(F.lit(base_time)) + elapsed))
+        .withColumn("accepted", is_valid_reading())
+    )
 
     (
         files.where(F.col("status") != "OK")
@@ -194,16 +193,18 @@ def replay_request_export(
     output_dir = output_dir or new_output_dir(spark, "replay_request_export")
     lines = spark.read.schema(REPLAY_LINES).parquet(f"{data_dir}/replay_lines.parquet")
 
-    _, records = read_recordings(lines)
+    files, records = read_recordings(lines)
     elapsed = F.col("tick_no") * round(tick_seconds * MICROS_PER_SECOND)
-    requests = records.withColumn(
-        "measured_at", F.timestamp_micros(F.unix_micros(F.lit(base_time)) + elapsed)
-    ).select(
-        F.monotonically_increasing_id().alias("request_id"),
-        F.col("measured_at").alias("received_at"),
-        F.to_json(reading_payload()).alias("body"),
-        "file_id",
-        "line_no",
+    requests = (
+        records.join(files.where(F.col("status") == "OK"), "file_id", "left_semi")
+        .withColumn("measured_at", F.timestamp_micros(F.unix_micros(F.lit(base_time)) + elapsed))
+        .select(
+            F.monotonically_increasing_id().alias("request_id"),
+            F.col("measured_at").alias("received_at"),
+            F.to_json(reading_payload()).alias("body"),
+            "file_id",
+            "line_no",
+        )
     )
 
     path = f"{output_dir}/sensor_requests.parquet"
@@ -219,13 +220,16 @@ def replay_tick_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks of every good recording, each with the sensors that reported in it, in order."""
     lines = spark.read.schema(REPLAY_LINES).parquet(f"{data_dir}/replay_lines.parquet")
 
-    _, records = read_recordings(lines)
-    return records.groupBy("file_id", "tick_no", "step").agg(
-        F.min("line_no").alias("first_line_no"),
-        F.count("*").alias("readings"),
-        F.sort_array(
-            F.collect_list(F.struct("line_no", "sensor_id"))
-        ).sensor_id.alias("sensor_ids"),
+    files, records = read_recordings(lines)
+    in_line_order = F.sort_array(F.collect_list(F.struct("line_no", "sensor_id")))
+    return (
+        records.groupBy("file_id", "tick_no", "step")
+        .agg(
+            F.min("line_no").alias("first_line_no"),
+            F.count("*").alias("readings"),
+            in_line_order["sensor_id"].alias("sensor_ids"),
+        )
+        .join(files.where(F.col("status") == "OK"), "file_id", "left_semi")
     )
 
 
@@ -241,10 +245,14 @@ def replay_file_summary(
         F.count_if(F.col("tick_no") == 0).alias("first_tick_readings"),
     )
     # A good file may hold nothing but its header.
-    zero_if_good = F.when(F.col("status") == "OK", 0)
+    is_good = F.col("status") == "OK"
     return (
         files.join(sizes, "file_id", "left")
-        .withColumn("ticks", F.coalesce("ticks", zero_if_good))
-        .withColumn("first_tick_readings", F.coalesce("first_tick_readings", zero_if_good))
+        .withColumns(
+            {
+                name: F.when(is_good, F.coalesce(name, F.lit(0)))
+                for name in ("ticks", "first_tick_readings")
+            }
+        )
         .withColumn("estimated_seconds", F.col("ticks") * float(seconds_per_tick))
     )

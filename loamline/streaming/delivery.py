@@ -93,7 +93,7 @@ def start_event_dedup(
             if remembered_batches is not None:
                 history = history.where(F.col("batch_id") >= batch_id - remembered_batches)
             # Narrowing the history to this batch's ids first lets Spark scan it without a shuffle.
-            seen = history.join(settled, "event_id", "left_semi")
+            seen = history.join(firsts, "event_id", "left_semi")
             firsts = firsts.join(seen, "event_id", "left_anti")
         publish_once(firsts, events_dir, batch_id)
         batch.unpersist()

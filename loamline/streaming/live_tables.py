@@ -454,7 +454,14 @@ def start_decision_outcomes(
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # An event that was delivered a million times enters the inbox once.
+        details = [name for name in batch.columns if name not in ("event_id", "at", "message_id")]
+        batch = (
+            batch.groupBy("event_id", F.col("decision").isNull())
+            .agg(F.min(F.struct("at", "message_id", *details)).alias("first"))
+            .select("event_id", "first.*")
+            .persist()
+        )
         batch.write.mode("append").partitionBy("date").parquet(inbox_path)
         reach = F.sequence(utc_date(F.col("at") - timeout), utc_date(F.col("at") + skew))
         days = [row[0] for row in batch.select(F.explode(reach)).distinct().collect()]
