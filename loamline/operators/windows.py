@@ -152,17 +152,17 @@ def windows_ending_at(
         .select("zone_id", "window_end", F.inline(bounds))
         .withColumn("block", floor_time("at", window_seconds))
     )
-    # Only the blocks that some window reaches into go on, with one row per instant.
+    # Summing comes before the join: a flood of copies compresses too well to be seen as skew.
     instants = (
-        readings.withColumn("block", floor_time(time, window_seconds))
-        .join(probes, ["zone_id", "block"], "left_semi")
-        .groupBy("zone_id", F.col(time).alias("at"))
+        readings.groupBy(
+            "zone_id", floor_time(time, window_seconds).alias("block"), F.col(time).alias("at")
+        )
         .agg(
             F.count("*").alias("readings"),
             F.sum("moisture").alias("moisture"),
             F.sum("temperature").alias("temperature"),
         )
-        .withColumn("block", floor_time("at", window_seconds))
+        .join(probes, ["zone_id", "block"], "left_semi")
     )
 
     # The default frame includes rows that tie with the probe, which closes both ends.

@@ -173,7 +173,7 @@ def decision_backfill(
     backfill_decisions(spark, *paths, first_day, last_day, window_seconds, interval_seconds)
     history = spark.read.schema(DECISION_HISTORY).parquet(table_path)
     newest_day = last_day or history.agg(F.max("decision_date")).first()[0]
-    if newest_day is not None:
+    if newest_day not in (None, first_day):
         backfill_decisions(spark, *paths, newest_day, newest_day, window_seconds, interval_seconds)
 
     return (

@@ -447,7 +447,10 @@ def decision_stream(
     interval_seconds: int = INTERVAL_SECONDS,
     finish: bool = True,
 ) -> DataFrame:
-    """Decide on all telemetry messages, and return the decisions topic decoded."""
+    """Decide on all telemetry messages, and return the decisions topic decoded.
+
+    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
+    """
     output_dir = output_dir or new_output_dir(spark, "decision_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     catch_up_decisions(
@@ -708,6 +711,7 @@ def sensor_to_irrigation_job(
     """Run all four stages in turn, and return each decision with what became of it.
 
     Every stage has a checkpoint of its own, so a rerun goes on where the last run stopped.
+    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
     """
     output_dir = output_dir or new_output_dir(spark, "sensor_to_irrigation_job")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"

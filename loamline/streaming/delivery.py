@@ -113,7 +113,10 @@ def event_dedup_stream(
     checkpoint_dir: str | None = None,
     finish: bool = True,
 ) -> DataFrame:
-    """Drop the redeliveries from all telemetry messages, and return the first deliveries."""
+    """Drop the redeliveries from all telemetry messages, and return the first deliveries.
+
+    Pass ``finish=False`` if more messages of the newest instant may follow.
+    """
     output_dir = output_dir or new_output_dir(spark, "event_dedup_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     messages_path, events_dir = f"{data_dir}/telemetry_messages.parquet", f"{output_dir}/events"
@@ -220,7 +223,10 @@ def zone_rekey_stream(
     checkpoint_dir: str | None = None,
     finish: bool = True,
 ) -> DataFrame:
-    """Republish all reading events by zone, and return the new topic."""
+    """Republish all reading events by zone, and return the new topic.
+
+    Pass ``finish=False`` if more messages of the newest instant may follow.
+    """
     output_dir = output_dir or new_output_dir(spark, "zone_rekey_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     messages_path = f"{data_dir}/telemetry_messages.parquet"
@@ -296,8 +302,9 @@ def start_registered_zone_filter(
             batch.where(F.col("received_at").isNotNull())
             .drop("registered_at")
             .join(registry, "zone_id", "left")
+            .persist()
         )
-        admitted = new.persist().where(is_covered)
+        admitted = new.where(is_covered)
         newly_held = new.where(~is_covered).select(*readings.columns)
         newly_held.write.mode("overwrite").parquet(f"{waiting_dir}/batch_id={batch_id}")
         waiting = spark.read.schema(f"{SOIL_READINGS}, batch_id bigint").parquet(waiting_dir)

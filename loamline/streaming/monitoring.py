@@ -144,7 +144,10 @@ def sla_alert_stream(
     checkpoint_dir: str | None = None,
     finish: bool = True,
 ) -> DataFrame:
-    """Watch all readings for breaches, and return the alerts topic decoded."""
+    """Watch all readings for breaches, and return the alerts topic decoded.
+
+    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
+    """
     output_dir = output_dir or new_output_dir(spark, "sla_alert_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     readings_path, topic_dir = f"{data_dir}/soil_readings.parquet", f"{output_dir}/{ALERTS_TOPIC}"
@@ -252,7 +255,10 @@ def tumbling_window_stream(
     checkpoint_dir: str | None = None,
     finish: bool = True,
 ) -> DataFrame:
-    """Average all timely readings in five-minute windows, and return the windows."""
+    """Average all timely readings in five-minute windows, and return the windows.
+
+    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
+    """
     output_dir = output_dir or new_output_dir(spark, "tumbling_window_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     readings_path = f"{data_dir}/soil_readings.parquet"

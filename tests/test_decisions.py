@@ -5,8 +5,6 @@ import time
 import uuid
 from datetime import date
 
-import pytest
-
 from loamline.plans import decisions
 from loamline.streaming import control_loop
 from tests.comparison import assert_same_rows, rows_of

@@ -12,7 +12,17 @@ from loamline.functions.clock import format_rfc3339, parse_rfc3339
 from loamline.plans import forecasts, readings, replay, topics
 from loamline.streaming import control_loop
 from tests.comparison import query, rows_of
-from tests.tables import CSV_HEADER, START, at, reading, reading_json, write_tables
+from tests.tables import (
+    CSV_HEADER,
+    START,
+    at,
+    envelope,
+    message,
+    reading,
+    reading_json,
+    write_tables,
+    zone,
+)
 
 
 def requests_table(bodies):
@@ -72,6 +82,55 @@ def test_the_gate_names_the_first_rule_that_a_request_breaks(spark, tmp_path):
     assert [refused.get(n) for n in range(len(cases))] == [reason for _, reason in cases]
 
 
+def test_hostile_input_stops_no_job(spark, tmp_path):
+    """Made-up JSON at and beyond the limits of parsers, in each place where a value is read."""
+    values = [
+        '{"twice":1,"twice":2}',
+        "[" * 5000 + "]" * 5000,
+        "9" * 2000,
+        "1e999",
+        "-1e-999",
+        "99999999999999999999",
+        r'"\ud800\u0000"',
+        '"0000-01-01T00:00:00+23:59"',
+        '"9999-12-31T23:59:59-23:59"',
+        '1,"zoneId":"again"',
+    ]
+    bodies, messages = [], []
+    for value in values:
+        for name in ("sensorId", "soilMoisturePercent", "measuredAt", "extra"):
+            bodies.append(json.dumps(reading_json(**{name: "?"})).replace('"?"', value))
+            text = json.dumps(envelope(str(len(messages)), "SoilReadingRegistered", "?"))
+            messages.append(message(len(messages), START, text.replace('"?"', bodies[-1])))
+    hourly = '{"hourly":{"time":[?],"temperature_2m":[?],"precipitation_probability":[1]}}'
+    documents = [
+        {"fetch_id": n, "zone_id": "north", "fetched_at": START, "http_status": 200}
+        | {"body": hourly.replace("?", value)}
+        for n, value in enumerate(values)
+    ]
+    tables = {
+        "sensor_requests": requests_table(bodies),
+        "telemetry_messages": messages,
+        "forecast_documents": documents,
+        "zones": [zone("north")],
+    }
+    data_dir = write_tables(tmp_path, tables)
+
+    refused = readings.request_quarantine(spark, data_dir).count()
+    assert refused + control_loop.reading_ingest_stream(spark, data_dir).count() == len(bodies)
+    assert topics.event_demux(spark, data_dir).count() == len(messages)
+    for job in (
+        readings.reading_archive_load,
+        topics.envelope_parse,
+        topics.event_archive_union,
+        topics.payload_field_drift,
+        forecasts.forecast_horizons,
+        forecasts.forecast_hourly_merge,
+        control_loop.decision_stream,
+    ):
+        job(spark, data_dir).write.format("noop").mode("overwrite").save()
+
+
 def test_envelopes_keep_their_values_and_their_payload(spark, awkward_dir, awkward_tables):
     kinds = dict.fromkeys(["eventId", "eventType", "occurredAt", "producer", "correlationId"], str)
     kinds |= {"eventVersion": int, "payload": dict}
