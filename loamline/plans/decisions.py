@@ -42,11 +42,16 @@ def zone_window_avg(
     data_dir: str,
     window_seconds: int = WINDOW_SECONDS,
     interval_seconds: int = INTERVAL_SECONDS,
+    clock: str = "received_at",
 ) -> DataFrame:
-    """The trailing mean moisture of every zone at every tick at which it has recent readings."""
+    """The trailing mean moisture of every zone at every tick at which it has recent readings.
+
+    A reading counts from its arrival, or with ``clock="measured_at"`` from its measurement.
+    """
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
 
-    windows = trailing_windows(readings.where(is_valid_reading()), window_seconds, interval_seconds)
+    valid = readings.where(is_valid_reading())
+    windows = trailing_windows(valid, window_seconds, interval_seconds, clock)
     return windows.select("zone_id", "window_start", "window_end", "readings", "avg_moisture")
 
 
@@ -208,14 +213,15 @@ def decision_threshold_sweep(
     updates = spark.read.schema(FORECAST_UPDATES).parquet(f"{data_dir}/forecast_updates.parquet")
 
     moisture, rain = F.col("moisture"), F.col("rain_probability")
+    dry_from = F.coalesce(*[F.when(moisture < top, top) for top in sorted(moisture_thresholds)])
+    clear_from = F.coalesce(*[F.when(rain < top, top) for top in sorted(rain_thresholds)])
     counts = (
         with_latest_forecast(trailing_windows(readings.where(is_valid_reading())), updates)
         .withColumn("moisture", F.round("avg_moisture", MEAN_DECIMALS))
         .groupBy(
             "zone_id",
-            F.coalesce(*[F.when(moisture < t, t) for t in sorted(moisture_thresholds)])
-            .alias("dry_from"),
-            F.coalesce(*[F.when(rain < t, t) for t in sorted(rain_thresholds)]).alias("clear_from"),
+            dry_from.alias("dry_from"),
+            clear_from.alias("clear_from"),
             ((moisture < MOISTURE_THRESHOLD) & (rain < RAIN_THRESHOLD)).alias("starts_today"),
         )
         .agg(F.count("*").alias("windows"))
@@ -228,6 +234,7 @@ def decision_threshold_sweep(
         (F.col("dry_from") <= F.col("moisture_threshold"))
         & (F.col("clear_from") <= F.col("rain_threshold"))
     ).eqNullSafe(True)
+    differs = would_start != F.col("starts_today")
     return (
         counts.unionByName(nothing, allowMissingColumns=True)
         .withColumn("moisture_threshold", F.explode(F.lit(list(moisture_thresholds))))
@@ -237,8 +244,7 @@ def decision_threshold_sweep(
             F.sum(windows).alias("windows"),
             F.sum(F.when(would_start, windows).otherwise(0)).alias("starts"),
             F.count_distinct(F.when(would_start, F.col("zone_id"))).alias("zones_started"),
-            F.sum(F.when(would_start != F.col("starts_today"), windows).otherwise(0))
-            .alias("changed"),
+            F.sum(F.when(differs, windows).otherwise(0)).alias("changed"),
         )
     )
 

@@ -88,17 +88,16 @@ def irrigation_runtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     day_start = F.col("day") * MICROS_PER_SECOND
     day_end = day_start + DAY * MICROS_PER_SECOND
-    micros_in_day = F.least(F.unix_micros("finished_at"), day_end) - F.greatest(
-        F.unix_micros("new_from"), day_start
-    )
+    since = F.greatest(F.unix_micros("new_from"), day_start)
+    until = F.least(F.unix_micros("finished_at"), day_end)
+    new_micros = F.greatest(until - since, F.lit(0))
     runtimes = (
         completed_cycles_without_overlap(events)
         .withColumn("day", F.explode(periods_touched("started_at", "finished_at", DAY)))
         .groupBy("zone_id", utc_date(F.timestamp_seconds("day")).alias("run_date"))
         .agg(
             F.count("*").alias("cycles"),
-            (F.sum(F.greatest(micros_in_day, F.lit(0))) / MICROS_PER_SECOND)
-            .alias("runtime_seconds"),
+            (F.sum(new_micros) / MICROS_PER_SECOND).alias("runtime_seconds"),
         )
     )
     areas = (
@@ -250,15 +249,13 @@ def cycle_duration_audit(
     """
     events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")
 
+    finish_order = F.struct("payload.finished_at", "event_id")
     reports = (
         events.where(
             (F.col("event_type") == "IrrigationFinished") & F.col("payload.finished_at").isNotNull()
         )
         .groupBy("payload.zone_id", "payload.cycle_id")
-        .agg(
-            F.min_by("payload.duration_seconds", F.struct("payload.finished_at", "event_id"))
-            .alias("reported_seconds")
-        )
+        .agg(F.min_by("payload.duration_seconds", finish_order).alias("reported_seconds"))
     )
     elapsed = F.floor(seconds_between("started_at", "finished_at"))
     return (

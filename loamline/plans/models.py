@@ -128,9 +128,9 @@ def decision_model_train(
     }
     figures = [F.lit(version).alias("model_version"), F.count("*").alias("held_out")]
     for name, chance in predictions.items():
+        is_right = (chance > 0.5) == F.col("needs_water")
         figures += [
-            F.avg(((chance > 0.5) == F.col("needs_water")).cast("double"))
-            .alias(f"{name}_accuracy"),
+            F.avg(is_right.cast("double")).alias(f"{name}_accuracy"),
             F.avg((chance - truth) ** 2).alias(f"{name}_squared_error"),
         ]
     scored.agg(*figures).write.mode("append").parquet(f"{output_dir}/quality")
@@ -201,6 +201,7 @@ def decision_model_scoring(
     )
 
     decisions.write.mode("overwrite").parquet(f"{output_dir}/decisions")
+    by_rule = decision("averageSoilMoisturePercent", F.col("rainProbabilityPercent"))
     return (
         spark.read.schema(decisions.schema)
         .parquet(f"{output_dir}/decisions")
@@ -209,8 +210,7 @@ def decision_model_scoring(
             F.col("windowEnd").cast("timestamp").alias("window_end"),
             F.col("averageSoilMoisturePercent").alias("avg_moisture"),
             F.col("rainProbabilityPercent").alias("rain_probability"),
-            decision("averageSoilMoisturePercent", F.col("rainProbabilityPercent"))
-            .alias("rule_decision"),
+            by_rule.alias("rule_decision"),
             F.col("decision").alias("model_decision"),
             F.col("confidenceScore").alias("confidence"),
             F.col("modelVersion").alias("model_version"),
@@ -385,6 +385,7 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
 
     distance = F.col("mean") - F.col("median")
     compared_at = F.when(distance.isNotNull(), F.col("start"))
+    compared_for = F.max(compared_at) - F.min(compared_at)
     spread = F.when(F.col("valid") >= 5, F.col("spread"))
     return (
         buckets.join(peers, ["zone_id", "start"], "left")
@@ -392,8 +393,7 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
         .agg(
             F.sum("readings").alias("readings"),
             F.avg(distance).alias("bias"),
-            (F.regr_slope(distance, compared_at) * (F.max(compared_at) - F.min(compared_at)))
-            .alias("drift"),
+            (F.regr_slope(distance, compared_at) * compared_for).alias("drift"),
             F.log(F.percentile_approx(F.when(spread > 1e-9, spread), 0.5, 100)).alias("jitter"),
             F.avg((spread <= 1e-9).cast("double")).alias("flat_share"),
             (1 - F.sum("valid") / F.sum("readings")).alias("invalid_share"),

@@ -7,9 +7,11 @@ SOIL_READINGS = """
 
 SENSOR_REQUESTS = "request_id bigint, received_at timestamp, body string"
 
+# The topic comes last because the topic folders are partitioned by it. A stream that starts on
+# an empty folder matches its later batches to this schema by position.
 TELEMETRY_MESSAGES = """
-    message_id bigint, topic string, message_key string, message_value string,
-    received_at timestamp
+    message_id bigint, message_key string, message_value string, received_at timestamp,
+    topic string
 """
 
 DECISION_MESSAGES = """

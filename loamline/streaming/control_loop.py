@@ -546,13 +546,12 @@ def start_wall_clock_decisions(
     )
 
     def publish(sums: DataFrame, batch_id: int) -> None:
+        rain = F.coalesce(F.get(F.max("forecast"), 2), F.lit(0)).cast("int")
         windows = (
             sums.groupBy("zone_id", F.timestamp_millis("fired_at").alias("window_end"))
             .agg(
                 F.try_divide(F.sum("moisture"), F.sum("readings")).alias("avg_moisture"),
-                F.coalesce(F.get(F.max("forecast"), 2), F.lit(0))
-                .cast("int")
-                .alias("rain_probability"),
+                rain.alias("rain_probability"),
             )
             .where(F.col("avg_moisture").isNotNull())
             .withColumn("window_start", F.col("window_end") - timedelta(seconds=window_seconds))

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.tables import awkward_farm, write_tables
+from tests.awkward_farm import AwkwardFarm
+from tests.tables import COLUMNS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +46,8 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_tables():
-    return awkward_farm(seed=1)
+    farm = AwkwardFarm(seed=1)
+    return {table: getattr(farm, table)() for table in COLUMNS}
 
 
 @pytest.fixture(scope="session")

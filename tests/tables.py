@@ -1,7 +1,6 @@
-"""Input tables that the tests build. All of their content is made up, the corrupted parts too."""
+"""Builders for the made-up rows and tables that the tests run on."""
 
 import json
-import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -86,7 +85,6 @@ COLUMNS = {
 
 # Two hours before a midnight, and three before central Europe moves its clocks.
 START = datetime(2024, 3, 30, 22, tzinfo=timezone.utc)
-NAN = float("nan")
 CSV_HEADER = "sensorId,zoneId,soilMoisturePercent,soilTemperatureCelsius,_passoSimulado"
 
 
@@ -224,404 +222,3 @@ def decision_json(decision="START_IRRIGATION", zone_id="north", **changes):
         "modelVersion": "v1",
         **changes,
     }
-
-
-def awkward_farm(seed):
-    """Five hours of a farm in which ties, exact bounds and faults are the rule.
-
-    A third of the rows belong to the zone ``hot``, the sensor ``hot`` or the chain ``hot``.
-    """
-    rng = random.Random(seed)
-    row = [f"row-{n}" for n in range(8)]
-    zones = [zone(name, -16.0, -53.0 + 0.0125 * n, n == 1, n != 2) for n, name in enumerate(row)]
-    zones += [
-        zone("hot", -16.009, -53.0),
-        zone("twin", -16.009, -53.0),
-        zone("mute twin", -16.009, -53.0),
-        # A crowd that the edge of the circle around "ALL" cuts through.
-        *[zone(f"crowd-{n}", 0.01348 + 0.000001 * n**2, 0.0) for n in range(6)],
-        zone("east", 10.0, 179.999),
-        zone("west", 10.0, -179.999, maintenance=True, volume=False),
-        zone("pole", 89.999, 0.0),
-        zone("over the pole", 89.999, 180.0),
-        zone("nowhere", None, 3.0),
-        zone("not a number", NAN, 3.0),
-        zone("ALL", 0.0, 0.0),
-    ]
-    heard = [
-        *row[:3],
-        row[6],
-        "twin",
-        "east",
-        "west",
-        "pole",
-        "nowhere",
-        "not a number",
-        "ALL",
-        "crowd-5",
-    ]
-    odd_zones = ["HOT", "hot ", " ", "zoné", "", None]
-
-    def often(usual, *rare, rate=0.1):
-        return rng.choice(rare) if rng.random() < rate else usual
-
-    def some_zone():
-        return often(often(rng.choice(heard), "hot", rate=0.35), *odd_zones, rate=0.08)
-
-    def some_sensor():
-        usual = often(f"probe-{rng.randrange(5)}", "hot", rate=0.35)
-        return often(usual, "", None, " ", 'é"\\\t', rate=0.06)
-
-    def some_time():
-        minute = rng.choice([rng.randrange(300), rng.randrange(110, 130), 30 * rng.randrange(10)])
-        seconds, micros = rng.choice(
-            [(0, 0), (0, 0), (0, 1), (0, -1), (30, 0), (rng.randrange(60), 250000)]
-        )
-        return at(minute, seconds, micros)
-
-    def some_moisture():
-        usual = rng.choice([round(rng.uniform(10, 60), 2), 35.0, 25.0, 34.9999996, 20.0])
-        return often(usual, 0.0, 100.0, 0.15, 0.25, -0.1, 100.1)
-
-    def ids(count):
-        return rng.sample(range(-count, 9 * count), count)
-
-    def with_copies(rows):
-        rows = rows + rng.choices(rows, k=len(rows) // 10) + [rows[0]] * 20
-        return rng.sample(rows, len(rows))
-
-    def damaged(members, rate=0.15):
-        members = dict(members)
-        if rng.random() < rate:
-            name = rng.choice(list(members))
-            members[name] = rng.choice([None, "7", "", 7, 7.5, True, [], {}, {"zoneId": "inner"}])
-            if rng.random() < 0.25:
-                del members[name]
-        if rng.random() < 0.05:
-            members[rng.choice(["extra", "odd.name", "ünï"])] = rng.choice(
-                [None, "1", 1.5, [1], {}, False]
-            )
-        return members
-
-    def as_text(members):
-        text = json.dumps(members, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
-        broken = [None, "", " ", "null", "[]", f"[{text}]", "7", text[:-1], text.replace('"', "'")]
-        return often(text, *broken, rate=0.06)
-
-    def some_stamp(time):
-        shifted = time + timedelta(hours=5, minutes=30)
-        return often(
-            rfc3339(time),
-            f"{shifted:%Y-%m-%dT%H:%M:%S}+05:30",
-            f"{time:%Y-%m-%dT%H:%M:%S}.999999999Z",
-            f"{time:%Y-%m-%dT%H:%M:%S}-00:00",
-            f"{time:%Y-%m-%d %H:%M:%S}Z",
-            f"{time:%Y-%m-%dT%H:%M:%S}",
-            rfc3339(time) + "\n",
-            "2023-02-29T00:00:00Z",
-            "2024-03-30T24:00:00Z",
-            "1969-12-31T23:59:59.5Z",
-            rate=0.2,
-        )
-
-    def some_reading_json(time):
-        return damaged(
-            reading_json(
-                some_moisture(),
-                some_zone(),
-                sensorId=some_sensor(),
-                soilTemperatureCelsius=often(20, -10, 60, 60.5, 1e1),
-                measuredAt=some_stamp(
-                    time - timedelta(seconds=often(0, 60, 9000, -86400, rate=0.3))
-                ),
-            )
-        )
-
-    def some_message(message_id, time, event_type, payload, chain="chain"):
-        event_id = often(f"event-{message_id}", "hot", "", f"shared-{rng.randrange(20)}", rate=0.15)
-        members = envelope(
-            event_id, often(event_type, event_type.lower(), "Other", rate=0.05), payload, chain
-        )
-        members |= {"occurredAt": some_stamp(time), "eventVersion": often(1, 2)}
-        return message(message_id, time, as_text(damaged(members, rate=0.08)))
-
-    def some_chain():
-        return often(often(f"chain-{rng.randrange(150)}", "hot", rate=0.35), "", rate=0.02)
-
-    readings = []
-    for reading_id in ids(3000):
-        time = some_time()
-        delay = timedelta(
-            seconds=often(0, -61, -60, 30, 60, 600, 601, 3601, -400 * 86400, 1e9, 0.5, rate=0.4)
-        )
-        readings.append(
-            reading(
-                reading_id,
-                time,
-                often(some_moisture(), None, NAN, rate=0.03),
-                some_zone(),
-                sensor_id=some_sensor(),
-                temperature=often(
-                    round(rng.uniform(5, 35), 2), -10.0, 60.0, -0.04, 60.1, None, NAN
-                ),
-                measured_at=often(time - delay, None, rate=0.02),
-            )
-        )
-    level, place = 40.0, "hot"
-    for step in range(600):
-        level, place = often(level, 40.0, 41.0, rate=0.08), often(place, "hot", "twin", rate=0.05)
-        readings.append(
-            reading(10**6 + step, at(seconds=30 * step), level, place, sensor_id="sticky")
-        )
-
-    updates = [
-        forecast(update_id, some_time(), rng.choice([0, 40, 59, 60, 80, 140, None]), some_zone())
-        | {
-            "forecast_temperature": often(25.0, None, NAN),
-            "window_hours": often(12, 0, 1, None, rate=0.4),
-        }
-        for update_id in ids(200)
-    ]
-
-    requests = []
-    for request_id in ids(1500):
-        time = some_time()
-        requests.append(
-            {
-                "request_id": request_id,
-                "received_at": time,
-                "body": as_text(some_reading_json(time)),
-            }
-        )
-
-    telemetry = []
-    for message_id in ids(1500):
-        time = some_time()
-        if rng.random() < 0.85:
-            telemetry.append(
-                some_message(message_id, time, "SoilReadingRegistered", some_reading_json(time))
-            )
-        else:
-            payload = damaged(forecast_json(rng.choice([0, 59, 60, 140]), some_zone()))
-            telemetry.append(
-                some_message(message_id, time, "WeatherForecastUpdated", payload) | {
-                    "topic": "weather.forecasts.v1"
-                }
-            )
-
-    decisions = []
-    for message_id in ids(1200):
-        payload = decision_json(
-            often(
-                often("START_IRRIGATION", "SKIP_IRRIGATION", rate=0.35),
-                "start_irrigation",
-                "HOLD",
-                "",
-            ),
-            some_zone(),
-            averageSoilMoisturePercent=some_moisture(),
-            rainProbabilityPercent=rng.choice([0, 59, 60]),
-            modelVersion=often("v1", "v2"),
-        )
-        decisions.append(
-            some_message(
-                message_id,
-                some_time(),
-                "IrrigationDecisionCalculated",
-                damaged(payload),
-                some_chain(),
-            )
-        )
-
-    documents = []
-    for fetch_id in ids(250):
-        time, hours = some_time(), often(14, 0, 1, 2, 30, rate=0.4)
-        first = time.replace(minute=0, second=0, microsecond=0) - timedelta(hours=often(0, 2))
-        hourly = {
-            "time": [
-                often(
-                    f"{first + timedelta(hours=n):%Y-%m-%dT%H:%M}",
-                    None,
-                    7,
-                    "soon",
-                    f"{first:%Y-%m-%dT%H:%M}",
-                    rate=0.05,
-                )
-                for n in range(often(hours, 3))
-            ],
-            "temperature_2m": [
-                often(often(rng.randrange(300) / 10, 20, None), "hot", "NaN", rate=0.004)
-                for _ in range(hours)
-            ],
-            "precipitation_probability": [
-                often(often(rng.choice([0, 20, 59, 60, 90]), None, -5), 1.5, "7", rate=0.004)
-                for _ in range(often(hours, 1, 20, rate=0.2))
-            ],
-        }
-        documents.append(
-            {
-                "fetch_id": fetch_id,
-                "zone_id": some_zone() or "unlisted",
-                "fetched_at": time,
-                "http_status": often(200, None, 500),
-                "body": as_text(damaged({"hourly": damaged(hourly)}, rate=0.03)),
-            }
-        )
-
-    irrigation = []
-    for n in range(400):
-        start, place, chain = some_time(), some_zone(), some_chain()
-        finish = (
-            start
-            + timedelta(
-                seconds=rng.choice(
-                    [0, -60, 60, 300, 1800, 1800, 0.5, often(600, 200000, rate=0.02)]
-                )
-            )
-        )
-        cycle = {"zone_id": place, "cycle_id": often(f"cycle-{n}", None, "reused", "")}
-        if place in row[:3] or rng.random() < 0.3:
-            reason = often(
-                "ZONE_UNDER_MAINTENANCE", "RESERVOIR_INSUFFICIENT_VOLUME", None, rate=0.3
-            )
-            irrigation.append(
-                event(f"{rng.random()}", "IrrigationRejected", start, chain, reason=reason, **cycle)
-            )
-            if place == row[0]:
-                continue
-        for _ in range(often(1, 0, 2, rate=0.2)):
-            irrigation.append(
-                event(
-                    f"{rng.random()}",
-                    often("IrrigationStarted", "Other", rate=0.03),
-                    start,
-                    chain,
-                    started_at=often(start, None, finish),
-                    **cycle,
-                )
-            )
-        for _ in range(often(1, 0, 2, rate=0.2)):
-            irrigation.append(
-                event(
-                    f"{rng.random()}",
-                    "IrrigationFinished",
-                    finish,
-                    chain,
-                    finished_at=often(finish, None),
-                    duration_seconds=often(rng.randrange(9), None),
-                    **cycle,
-                )
-            )
-    irrigation = [often(item, item | {"payload": None}, rate=0.02) for item in irrigation]
-
-    zone_events = []
-    for _ in range(250):
-        time = often(some_time(), at(-1440), rate=0.1)
-        if rng.random() < 0.25:
-            payload = {
-                "name": often("Lot 7", None, "Lote nº 8", rate=0.4),
-                "hectares": rng.choice([1.5, 42.0, 42.0, 0.0, -1.0, NAN, None]),
-                "crop_type": rng.choice(["COFFEE", "coffee", "ALL", "", None]),
-                "soil_type": often("loam", None),
-            }
-            zone_events.append(
-                event(f"{rng.random()}", "ZoneRegistered", time, zone_id=some_zone(), **payload)
-            )
-        else:
-            band = often(
-                rng.choice([(25.0, 35.0), (25.0, 35.0), (35.0, 60.0)]),
-                (0.0, 100.0),
-                (30.0, 30.0),
-                (-1.0, 50.0),
-                (20.0, NAN),
-                (None, 50.0),
-                rate=0.25,
-            )
-            zone_events.append(
-                event(
-                    f"{rng.random()}",
-                    often("ZoneSlaLimitsUpdated", "Other", rate=0.05),
-                    time,
-                    zone_id=some_zone(),
-                    min_moisture=band[0],
-                    max_moisture=band[1],
-                )
-            )
-    zone_events = [often(item, item | {"payload": None}, rate=0.03) for item in zone_events]
-
-    faults = [
-        "a,b,1,2",
-        "a,b,1,2,3,4",
-        'a"b,c,1,2,3',
-        '"a"b,c,1,2,3',
-        '"a,b,1,2,3',
-        "a,b, 1,2,3",
-        "a,b,1,,3",
-        "a,b,NaN,2,3",
-        " ",
-        CSV_HEADER,
-    ]
-    files = [
-        [],
-        [""],
-        [CSV_HEADER],
-        ["", CSV_HEADER, ""],
-        [CSV_HEADER.lower(), "a,b,1,2,3"],
-        ["a,b,1,2,3", CSV_HEADER],
-    ]
-    for fault in [None] * 6 + faults:
-        step, lines = "0", [often(CSV_HEADER, CSV_HEADER.replace("zoneId", '"zoneId"'), rate=0.3)]
-        for _ in range(400 if len(files) == 6 else 20):
-            step = often(step, "0", "1", "01", '"1"', "", " 1", "_passoSimulado", rate=0.25)
-            sensor = often(
-                "probe",
-                "",
-                '""',
-                " padded ",
-                '"a, ""b"""',
-                '""""',
-                "#note",
-                "back\\slash",
-                '" "',
-                "é",
-                rate=0.4,
-            )
-            number = often("30.5", "-1", "+100", ".5", "5.", '"7"', "1e2", rate=0.3)
-            lines.append(
-                often(
-                    f"{sensor},{often('north', '')},{number},{often('20', '61')},{step}",
-                    "",
-                    rate=0.05,
-                )
-            )
-        if fault:
-            lines[rng.randrange(1, 15)], lines[-1] = fault, rng.choice(faults)
-        files.append(lines)
-    replay = [
-        {"file_id": file_id, "line_no": 3 * n + 1, "line_text": line}
-        for file_id, lines in enumerate(files)
-        for n, line in enumerate(lines)
-    ]
-
-    labels = [
-        {
-            "label_id": label_id,
-            "zone_id": some_zone() or "unlisted",
-            "judged_at": some_time(),
-            "needs_water": rng.choice([True, False, None]),
-        }
-        for label_id in ids(100)
-    ]
-    return {
-        "soil_readings": with_copies(readings),
-        "sensor_requests": requests,
-        "telemetry_messages": telemetry,
-        "decision_messages": decisions,
-        "forecast_documents": documents,
-        "forecast_updates": with_copies(updates),
-        "irrigation_events": with_copies(irrigation),
-        "zone_events": with_copies(zone_events),
-        "zones": zones,
-        "replay_lines": rng.sample(replay, len(replay)),
-        "irrigation_labels": labels,
-    }

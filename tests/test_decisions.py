@@ -178,6 +178,50 @@ def test_the_whole_loop_publishes_each_message_once(spark, tmp_path, awkward_dir
     assert len(answered) == sum(row["outcome"] not in ("NONE", "UNKNOWN_ZONE") for row in outcomes)
 
 
+def test_the_stages_can_run_side_by_side(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"zones": [zone("north")]})
+    out, state, every = f"{tmp_path}/out", f"{tmp_path}/state", "200 milliseconds"
+    zones_path, requests_path = f"{data_dir}/zones.parquet", f"{data_dir}/landing/*"
+    # Each stage starts while its input is still empty.
+    stages = [
+        control_loop.start_reading_ingest(
+            spark, requests_path, f"{out}/readings", f"{state}/gate", every
+        ),
+        control_loop.start_message_routing(
+            spark, [f"{out}/readings"], f"{out}/routed", f"{state}/routing", every
+        ),
+        control_loop.start_decisions(
+            spark, f"{out}/routed", f"{out}/decisions", f"{state}/decisions", every=every
+        ),
+        control_loop.start_irrigation_commands(
+            spark,
+            f"{out}/decisions/batch_id=*",
+            zones_path,
+            f"{out}/events",
+            f"{state}/farm",
+            every,
+        ),
+    ]
+    try:
+        body = json.dumps(reading_json())
+        requests = [{"request_id": n, "received_at": at(n, 1), "body": body} for n in range(4)]
+        append_file(tmp_path / "staged", "sensor_requests", requests)
+        (tmp_path / "in" / "landing").mkdir()
+        (tmp_path / "staged" / "sensor_requests.parquet").rename(
+            tmp_path / "in" / "landing" / "first"
+        )
+        for stage in stages:
+            stage.processAllAvailable()
+    finally:
+        for stage in stages:
+            stage.stop()
+
+    # The reading at 3:01 shows that minutes 1 to 3 have passed. The later ones stay open.
+    events = events_in(spark, tmp_path / "out" / "events")
+    assert sorted(row["received_at"] for row in events) == [at(1), at(2), at(3)]
+    assert {row["event"]["eventType"] for row in events} == {"IrrigationStarted"}
+
+
 def test_a_replayed_batch_keeps_the_decisions_it_published(spark, tmp_path):
     value = envelope("a", "SoilReadingRegistered", reading_json())
     data_dir = write_tables(tmp_path / "in", {"telemetry_messages": [message(1, START, value)]})
