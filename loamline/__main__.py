@@ -11,7 +11,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loamline import plans, streaming
-from loamline.operators.tables import new_output_dir
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,9 +65,6 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
-    if spark.sparkContext.getCheckpointDir() is None:
-        # A local session gets a temporary folder; a cluster must name a shared one.
-        spark.sparkContext.setCheckpointDir(new_output_dir(spark, "checkpoints"))
     result = jobs[arguments.job](spark, arguments.data_dir, **dict(arguments.settings))
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -8,14 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, made ready for ``DataFrame.checkpoint``.
+
+    It is ``spark.checkpoint.dir``, which a cluster must set. Only a session that runs in a single
+    process may leave it unset, and is then given one folder of its own for as long as it lives.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if configured is None and context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loamline-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """An unused folder that every executor can reach, for a job that was not given one."""
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set spark.checkpoint.dir to a shared folder, for {job}")
-        shared = tempfile.gettempdir()
-    return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 def rows_in_touched_partitions(table_path: str, changes: DataFrame, partition: str) -> DataFrame:
