@@ -30,14 +30,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out lines seen earlier in the corpus. A document that had no others goes with them."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    cleaned = deduplicate_lines(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    # The other columns ride along in a struct, where no name of theirs can be in the way.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = deduplicate_lines(docs.select("doc_id", "text", others))
+
     emptied = (F.col("n_lines") > 0) & (F.size("removed_lines") == F.col("n_lines"))
     return (
         cleaned.where(~emptied)
-        .select("doc_id", "text", "others.*")
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
         .withColumn("n_chars", F.length("text").cast("bigint"))
-        .select(docs.columns)
     )
 
 
