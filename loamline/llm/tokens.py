@@ -6,7 +6,8 @@ with the white space before it, and ask the tokenizer only about pre-tokens they
 
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,10 +23,10 @@ from loamline.llm.texts import text_slices
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_000_000
 CACHED_BYTES = 48
 WARM_UP_TEXT_BYTES = 16_384
-ENCODE_AT_ONCE = 4096
+ENCODE_AT_ONCE = 1024
 
 PIECES = """
     doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint,
@@ -34,7 +35,7 @@ PIECES = """
 
 
 def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts wherever ASCII white space follows a word.
+    """Cut texts wherever ASCII white space follows a word, or a comma or full stop a letter.
 
     Returns all pre-tokens, dictionary encoded, and the bounds of each text's share of them.
     """
@@ -49,8 +50,9 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     may_end_space[1:] |= data[:-1] == 0xC2
     may_end_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_letter, is_stop = (data >= ord("a")) & (data <= ord("z")), (data == 0x2C) | (data == 0x2E)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~may_end_space[:-1]
+    is_cut[1:-1] = (is_space[1:] & ~may_end_space[:-1]) | (is_stop[1:] & is_letter[:-1])
     is_cut[offsets] = True
 
     cuts = np.flatnonzero(is_cut)
@@ -73,27 +75,48 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_cached(pieces: list[bytes], worker: dict) -> list[bytes]:
-    """The ids of each pre-token as little-endian 32-bit numbers, through the worker's cache.
+def encode_together(pieces: list[str], tokenizer: Tokenizer) -> list[bytes]:
+    """The ids of each pre-token, as little-endian 32-bit numbers.
+
+    A call costs as much as the encoding of a word. So pre-tokens are strung together wherever
+    ``pre_tokens`` would cut them apart again, and the tokens' offsets say whose they are.
+    """
+    may_follow = [b[0] in " \n" and not a[-1].isspace() for a, b in pairwise(pieces)]
+    runs = list(pairwise([0, *(at for at, ok in enumerate(may_follow, 1) if not ok), len(pieces)]))
+    strings = ["".join(pieces[begin:end]) for begin, end in runs]
+    piece_starts = np.cumsum([0, *map(len, pieces)])
+
+    ids, token_starts = [], []
+    encodings = tokenizer.encode_batch(strings, add_special_tokens=False)
+    for (begin, _), encoding in zip(runs, encodings):
+        run_start = int(piece_starts[begin])
+        ids += encoding.ids
+        token_starts += [run_start + start for start, _ in encoding.offsets]
+    packed = np.array(ids, "<u4").tobytes()
+    bounds = 4 * np.searchsorted(np.array(token_starts, np.int64), piece_starts)
+    return [packed[begin:end] for begin, end in pairwise(bounds.tolist())]
+
+
+def encode_cached(pieces: Sequence[bytes], worker: dict) -> list[bytes]:
+    """``encode_together`` through the worker's cache, which holds only short pre-tokens.
 
     ``worker`` is a broadcast value. A Python worker keeps its copy from task to task, and with it
-    the cache, which holds only short pre-tokens and starts again when it is full.
+    the cache. When that is full its newer half goes, since frequent words are met early.
     """
     cache = worker["cache"]
     ids = list(map(cache.get, pieces))
     misses = [index for index, found in enumerate(ids) if found is None]
-    if len(cache) + len(misses) > CACHE_ENTRIES:
-        cache.clear()
-        cache.update((piece, found) for piece, found in zip(pieces, ids) if found is not None)
 
     for begin in range(0, len(misses), ENCODE_AT_ONCE):
         some = misses[begin : begin + ENCODE_AT_ONCE]
         strings = [pieces[index].decode(errors="replace") for index in some]
-        encodings = worker["tokenizer"].encode_batch_fast(strings, add_special_tokens=False)
-        for index, encoding in zip(some, encodings):
-            ids[index] = np.array(encoding.ids, "<u4").tobytes()
+        for index, encoded in zip(some, encode_together(strings, worker["tokenizer"])):
+            ids[index] = encoded
             if len(pieces[index]) <= CACHED_BYTES:
-                cache[pieces[index]] = ids[index]
+                cache[pieces[index]] = encoded
+        if len(cache) > CACHE_ENTRIES:
+            while len(cache) > CACHE_ENTRIES // 2:
+                cache.popitem()
     return ids
 
 
@@ -140,13 +163,13 @@ def count_tokens(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             pieces, bounds = pre_tokens(batch["text"])
-            distinct = pieces.dictionary.to_pylist()
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
             keys = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
             entries = table.value[keys % table_slots]
             lengths = (entries & 0xFF).astype(np.int64)
 
             misses = np.flatnonzero(entries >> 8 != keys >> 8)
-            encoded = encode_cached([distinct[index] for index in misses.tolist()], worker.value)
+            encoded = encode_cached(distinct[misses].tolist(), worker.value)
             lengths[misses] = [len(ids) // 4 for ids in encoded]
 
             running = np.concatenate([[0], np.cumsum(lengths[pieces.indices.to_numpy()])])
@@ -230,9 +253,9 @@ def pack_sequences(
         pool, size = [], 0
         for batch in text_slices(batches):
             pieces, bounds = pre_tokens(batch["text"])
-            distinct = encode_cached(pieces.dictionary.to_pylist(), worker.value)
-            ids = pa.array(distinct, pa.large_binary()).take(pieces.indices)
-            by_text = pa.LargeListArray.from_arrays(bounds, ids)
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            ids = pa.array(encode_cached(distinct, worker.value), pa.large_binary())
+            by_text = pa.LargeListArray.from_arrays(bounds, ids.take(pieces.indices))
             joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
             for doc_id, row_id, text_ids in zip(
                 batch["doc_id"].to_pylist(), batch["row_id"].to_pylist(), joined
