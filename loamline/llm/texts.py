@@ -36,6 +36,6 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     filled = pc.binary_length(words).to_numpy() > 0
     counts = np.bincount(pc.list_parent_indices(split).to_numpy()[filled], minlength=len(texts))
     encoded = words.filter(filled).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_pylist()
+    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return hashes, encoded.indices.to_numpy(), counts
