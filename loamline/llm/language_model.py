@@ -47,6 +47,11 @@ NTH_BIT_OF_BYTE = np.array(
     [([bit for bit in range(8) if byte >> bit & 1] + [0] * 8)[:8] for byte in range(256)], np.uint8
 )
 
+# A block of trigrams for one shard, with the documents they came from and how many from each.
+QUESTIONS = """
+    shard bigint, server bigint, task bigint, keys binary, lengths binary, doc_ids array<bigint>
+"""
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -460,6 +465,7 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
     def route_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_keys = lexicon.value["shard_roots"] << 2 * WORD_BITS
         for batch in text_slices(batches):
+            task = batch["task"][0].as_py()
             ids, text, _ = tokenise(batch["text"], lexicon.value)
             keys = trigram_keys(ids, lexicon.value)
             shards = np.searchsorted(first_keys, keys, "right") - 1
@@ -473,7 +479,8 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "shard": [shard],
-                        "server": [int(batch["task"][0].as_py() % servers[shard])],
+                        "server": [int(task % servers[shard])],
+                        "task": [task],
                         "keys": [compress(keys[own] - first_keys[shard])],
                         "lengths": [compress(lengths)],
                         "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
@@ -494,7 +501,21 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
                     scores = log_unigram[keys & WORD_MASK]
                 lengths = decompress(block["lengths"].as_py())
                 sums = np.add.reduceat(scores[key_of], np.cumsum(lengths) - lengths)
-                yield pa.record_batch({"doc_id": block["doc_ids"].values, "score": sums})
+                whole = [0, len(sums)]
+                yield pa.record_batch(
+                    {
+                        "task": [block["task"].as_py()],
+                        "doc_ids": pa.ListArray.from_arrays(whole, block["doc_ids"].values),
+                        "scores": pa.ListArray.from_arrays(whole, sums.astype(np.float32)),
+                    }
+                )
+
+    def add_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = {"doc_id": batch["doc_ids"].flatten(), "score": batch["scores"].flatten()}
+            by_document = pa.table(shares).group_by("doc_id", use_threads=False)
+            sums = by_document.aggregate([("score", "sum")])
+            yield from sums.rename_columns({"score_sum": "score"}).to_batches()
 
     frequent = texts.mapInArrow(
         unigram_sums, "doc_id bigint, n_tokens bigint, base_score double, rare array<bigint>"
@@ -511,14 +532,15 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
             (own_probability - float(np.log10(arrays["unigram"][RARE]))).alias("score"),
         )
     )
+    # The shards' answers come together again by the task that asked, still in blocks.
     in_context = (
-        texts.mapInArrow(
-            route_trigrams,
-            "shard bigint, server bigint, keys binary, lengths binary, doc_ids array<bigint>",
-        )
+        texts.mapInArrow(route_trigrams, QUESTIONS)
         .repartition("shard", "server")
         .sortWithinPartitions("shard")
-        .mapInArrow(look_up, "doc_id bigint, score double")
+        .mapInArrow(look_up, "task bigint, doc_ids array<bigint>, scores array<float>")
+        .repartition("task")
+        .sortWithinPartitions("task")
+        .mapInArrow(add_shares, "doc_id bigint, score double")
     )
 
     n_known = F.sum("n_tokens") - F.coalesce(F.sum("n_unknown"), F.lit(0))
