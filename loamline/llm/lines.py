@@ -193,7 +193,8 @@ def deduplicate_lines(
         signatures.join(shared, "signature", "left_semi").select("line").distinct().checkpoint()
     )
 
-    # A Bloom filter spares most other lines the shuffle; the join after it is exact.
+    # A Bloom filter spares most other lines the shuffle; the join after it is exact. That is an
+    # inner join, because Catalyst would move a semi join in front of the filter.
     slot = F.pmod(F.hash("line"), F.lit(FILTER_SLOTS)).alias("slot")
     bit = F.pmod(F.xxhash64("line"), F.lit(64)).cast("int")
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
@@ -205,7 +206,7 @@ def deduplicate_lines(
         .select("line", "text", slot)
         .join(F.broadcast(bloom), "slot")
         .where(F.bit_get("bits", bit) == 1)
-        .join(wanted, "line", "left_semi")
+        .join(wanted, "line")
         .select("line", "text")
         .checkpoint()
     )
