@@ -12,10 +12,14 @@ Keys must not be null, and the order must tell a key's rows apart.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loamline.operators.tables import new_output_dir
+
 
 def with_preceding(
     rows: DataFrame,
@@ -133,3 +137,66 @@ def as_of_join(
     return matched.where(F.col("_row").isNotNull()).select(
         *rows.columns, *[F.col("match")[name].alias(name) for name in values]
     )
+
+
+def cycle_openers(
+    instants: DataFrame, cycle_seconds: int, work_dir: str | None = None
+) -> DataFrame:
+    """Of the distinct (``zone_id``, ``at``), those at which the zone's last cycle has ended.
+
+    Whether an instant opens a cycle depends on the cycle before it, and so on back to the zone's
+    first. Rather than walk through each zone in one task, every instant is linked to the one that
+    would open the next cycle, and the links are followed by pointer doubling: n cycles in a row
+    take log2(n) rounds of joins.
+    """
+    cycle, at = timedelta(seconds=cycle_seconds), F.col("at")
+
+    # On one timeline, each instant appears as itself and as the end of the cycle it would open.
+    # Read backwards, the nearest real instant before such an end is the next opener.
+    marks = F.array(
+        F.struct(at.alias("time"), F.lit(False).alias("is_end")),
+        F.struct((at + cycle).alias("time"), F.lit(True).alias("is_end")),
+    )
+    links = (
+        with_preceding(
+            instants.select("zone_id", "at", F.inline(marks)),
+            ["zone_id"],
+            [F.desc("time"), "is_end"],
+            next_at=(F.min, F.when(~F.col("is_end"), at)),
+        )
+        .where(F.col("next_at").isNotNull())
+    )
+    # After a pause of a whole cycle a zone is surely idle. The decisions that end such pauses
+    # open cycles whatever came before, so the chains can be followed from all of them at once.
+    after_pause = links.where(~F.col("is_end") & (F.col("next_at") >= at + cycle))
+    openers = (
+        instants.groupBy("zone_id")
+        .agg(F.min("at").alias("at"))
+        .unionByName(after_pause.select("zone_id", F.col("next_at").alias("at")))
+        .checkpoint()
+    )
+    hops = (
+        links.where(F.col("is_end"))
+        .join(openers.withColumnRenamed("at", "next_at"), ["zone_id", "next_at"], "left_anti")
+        .select("zone_id", "at", "next_at")
+    )
+
+    # Each round doubles both the cycles found on every chain and the length of a hop. The hops
+    # become a table, because a checkpoint would keep a size estimate that squares every round.
+    # Two folders take turns, so the scratch data does not grow with the rounds.
+    spark = instants.sparkSession
+    work_dir = work_dir or new_output_dir(spark, "cycle_openers")
+    for round_no in count():
+        hops.write.mode("overwrite").parquet(f"{work_dir}/hops-{round_no % 2}")
+        hops = spark.read.schema(hops.schema).parquet(f"{work_dir}/hops-{round_no % 2}")
+        if hops.isEmpty():
+            return openers
+        reached = hops.join(openers, ["zone_id", "at"], "left_semi")
+        openers = openers.unionByName(
+            reached.select("zone_id", F.col("next_at").alias("at")).checkpoint()
+        )
+        hops = (
+            hops.toDF("zone_id", "at", "via")
+            .join(hops.toDF("zone_id", "via", "next_at"), ["zone_id", "via"])
+            .drop("via")
+        )

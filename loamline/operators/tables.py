@@ -1,26 +1,25 @@
 """Keeping tables on plain Parquet so that a rerun or a replayed batch does no harm."""
 
-import tempfile
 import uuid
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A change log is compacted every this many batches, and its compacted parts likewise.
+COMPACT_EVERY = 16
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, made ready for ``DataFrame.checkpoint``.
 
-    It is ``spark.checkpoint.dir``, which a cluster must set. Only a session that runs in a single
-    process may leave it unset, and is then given one folder of its own for as long as it lives.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if configured is None and context.master.split("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loamline-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, made ready for ``DataFrame.checkpoint``."""
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared)
+    return shared.rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
@@ -46,27 +45,98 @@ def rows_in_touched_partitions(table_path: str, changes: DataFrame, partition: s
     return stored.where(value.isin(touched))
 
 
-def publish_once(messages: DataFrame, topic_dir: str, batch_id: int) -> None:
-    """Add a micro-batch to a topic as its folder ``batch_id=N``, unless that is there already.
+def log_part(batch_id: int) -> tuple[int, int]:
+    """The ``level`` and ``slot`` of a change log that a batch writes: its count's last digit."""
+    level, count = 0, batch_id + 1
+    while count % COMPACT_EVERY == 0:
+        level, count = level + 1, count // COMPACT_EVERY
+    return level, count % COMPACT_EVERY
 
-    Overwriting the folder on a replay would hand the same events out again, under new ids, to a
-    consumer that had read the first attempt. The folder is staged and appears in one rename, so
-    if it exists it is complete.
+
+def log_changes(
+    changes: DataFrame, log_path: str, batch_id: int, resolve: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Upsert a micro-batch at the cost of its own rows, by adding it to a change log.
+
+    The table is ``resolve`` applied to the whole log. It must keep the columns, and must give the
+    same result for rows that it sees twice, as taking a least or greatest row per key does.
+
+    Most batches write only their own changes. Every 16th takes in the 15 before it, every 256th
+    also the 15 results of that, and so on, so a row is rewritten a logarithmic number of times.
+    A part is overwritten only after a higher level has taken it in. A crash therefore loses
+    nothing, and the log stays at 15 folders a level without anything being deleted.
     """
-    folder = f"{topic_dir}/batch_id={batch_id}"
+    level, slot = log_part(batch_id)
+    if level > 0:
+        stored = changes.sparkSession.read.schema(changes.schema).parquet(log_path)
+        changes = changes.unionByName(stored.where(F.col("level") < level).select(changes.columns))
+    resolve(changes).write.mode("overwrite").parquet(f"{log_path}/level={level}/slot={slot}")
+
+
+def logged_before(changes: DataFrame, log_path: str, batch_id: int) -> DataFrame:
+    """What earlier batches put in a change log with these columns, even if this one is a replay."""
+    if batch_id == 0:
+        return changes.sparkSession.createDataFrame([], changes.schema)
+    level, slot = log_part(batch_id)
+    stored = changes.sparkSession.read.schema(changes.schema).parquet(log_path)
+    return stored.where((F.col("level") != level) | (F.col("slot") != slot)).select(changes.columns)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's readers find the path or pattern, in whatever store it lies."""
     try:
         # Named twice, because for a single missing path Spark also logs a stack trace.
-        messages.sparkSession.read.schema(messages.schema).parquet(folder, folder)
+        spark.read.schema("unused int").parquet(path, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        (
-            messages.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(topic_dir)
-        )
-    else:
+        return False
+    return True
+
+
+def publish_once(messages: DataFrame, topic_dir: str, batch_id: int) -> None:
+    """Add a micro-batch to a topic as its folder ``batch_id=N``, unless that is there already.
+
+    Overwriting the folder on a replay would hand the same events out again, under new ids, to a
+    consumer that had read the first attempt. The folder is staged and appears in one rename, so
+    if it exists it is complete.
+    """
+    if path_exists(messages.sparkSession, f"{topic_dir}/batch_id={batch_id}"):
         # A stateful query commits its state only when its batch has been computed.
         messages.write.format("noop").mode("overwrite").save()
+        return
+    (
+        messages.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(topic_dir)
+    )
+
+
+def is_sealed(arrivals: DataFrame, checkpoint_dir: str) -> bool:
+    """Whether ``seal`` has ended this stream. Raises if its input has changed since."""
+    spark, seal_files = arrivals.sparkSession, f"{checkpoint_dir}/seal/*.parquet"
+    if not path_exists(spark, seal_files):
+        return False
+    sealed_rows = spark.read.schema("input_rows bigint").parquet(seal_files).first()[0]
+    if arrivals.count() != sealed_rows:
+        raise ValueError(
+            f"{checkpoint_dir} was sealed after {sealed_rows} input rows and has published its "
+            "last windows, so it cannot take more; start again with new folders"
+        )
+    return True
+
+
+def seal(arrivals: DataFrame, checkpoint_dir: str, wait: timedelta) -> None:
+    """End a stream for good: give it an arrival ``wait`` after its last, which closes all windows.
+
+    The stream reads the folder ``seal`` of its checkpoint beside its input.
+    """
+    (
+        arrivals.agg(
+            (F.max("received_at") + wait).alias("received_at"), F.count("*").alias("input_rows")
+        )
+        .write.mode("append")
+        .parquet(f"{checkpoint_dir}/seal")
+    )

@@ -5,10 +5,11 @@ they bring a zone's rows together: what a task then holds of a zone depends on t
 history, not on the zone's traffic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.clock import MICROS_PER_SECOND, ceil_time, floor_time
@@ -18,41 +19,50 @@ from loamline.functions.rules import (
     is_complete_forecast,
     is_valid_limits,
 )
+from loamline.operators.tables import path_exists
 
+OPEN_PANES = """
+    zone_id string, first_tick timestamp, last_tick timestamp, readings bigint, moisture double,
+    temperature double, newest timestamp, batch_id bigint
+"""
 
-def trailing_windows(
+
+def sum_panes(
     readings: DataFrame,
     window_seconds: int = WINDOW_SECONDS,
     interval_seconds: int = INTERVAL_SECONDS,
     time: str = "received_at",
     keys: Sequence[str] = ("zone_id",),
 ) -> DataFrame:
-    """Count and average the readings in ``[tick - window_seconds, tick]`` at every tick.
-
-    Ticks are the whole multiples of ``interval_seconds``. Both ends of a window are included,
-    and an empty window has no row. Readings that fall into the same ticks form a pane; panes
-    are summed first, so it is they and not the readings that are copied into each window.
-    """
-    window = timedelta(seconds=window_seconds)
-    panes = (
-        readings.groupBy(
-            *keys,
-            ceil_time(time, interval_seconds).alias("first_tick"),
-            floor_time(F.col(time) + window, interval_seconds).alias("last_tick"),
-        )
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("moisture").alias("moisture"),
-            F.sum("temperature").alias("temperature"),
-        )
-        .where(F.col("first_tick") <= F.col("last_tick"))
+    """Sum the readings that count in the same windows: those of ``first_tick`` to ``last_tick``."""
+    return readings.groupBy(
+        *keys,
+        ceil_time(time, interval_seconds).alias("first_tick"),
+        floor_time(F.col(time) + timedelta(seconds=window_seconds), interval_seconds).alias(
+            "last_tick"
+        ),
+    ).agg(
+        F.count("*").alias("readings"),
+        F.sum("moisture").alias("moisture"),
+        F.sum("temperature").alias("temperature"),
+        F.max(time).alias("newest"),
     )
+
+
+def windows_of_panes(
+    panes: DataFrame,
+    window_seconds: int = WINDOW_SECONDS,
+    interval_seconds: int = INTERVAL_SECONDS,
+    keys: Sequence[str] = ("zone_id",),
+) -> DataFrame:
+    """Add up, for every tick, the panes that count in it."""
     ticks = F.sequence(
         F.unix_seconds("first_tick"), F.unix_seconds("last_tick"), F.lit(interval_seconds)
     )
     # Partitioning by key here serves this aggregation and any later window over the key.
     return (
-        panes.repartition(*keys)
+        panes.where(F.col("first_tick") <= F.col("last_tick"))
+        .repartition(*keys)
         .withColumn("tick", F.explode(ticks))
         .groupBy(*keys, F.timestamp_seconds("tick").alias("window_end"))
         .agg(
@@ -60,7 +70,124 @@ def trailing_windows(
             (F.sum("moisture") / F.sum("readings")).alias("avg_moisture"),
             (F.sum("temperature") / F.sum("readings")).alias("avg_temperature"),
         )
-        .withColumn("window_start", F.col("window_end") - window)
+        .withColumn("window_start", F.col("window_end") - timedelta(seconds=window_seconds))
+    )
+
+
+def trailing_windows(
+    readings: DataFrame,
+    window_seconds: int = WINDOW_SECONDS,
+    interval_seconds: int = INTERVAL_SECONDS,
+    time: str = "received_at",
+    keys: Sequence[str] = ("zone_id",),
+) -> DataFrame:
+    """Count and average the readings in ``[tick - window_seconds, tick]`` at every tick.
+
+    Ticks are the whole multiples of ``interval_seconds``. Both ends of a window are included,
+    and an empty window has no row. Panes are summed first, so it is they and not the readings
+    that are copied into each window.
+    """
+    panes = sum_panes(readings, window_seconds, interval_seconds, time, keys)
+    return windows_of_panes(panes, window_seconds, interval_seconds, keys)
+
+
+@contextmanager
+def closing_windows(
+    batch: DataFrame,
+    batch_id: int,
+    checkpoint_dir: str,
+    late_dir: str,
+    window_seconds: int = WINDOW_SECONDS,
+    interval_seconds: int = INTERVAL_SECONDS,
+    lateness_seconds: int = 0,
+) -> Iterator[tuple[DataFrame, Column]]:
+    """Take a micro-batch of readings, and give the windows it closes and the first tick left open.
+
+    A tick closes when a reading arrives more than ``lateness_seconds`` after it; a row without a
+    zone only moves that clock. The panes of open ticks are carried from batch to batch. Unlike a
+    watermark, this drops nothing unseen: a reading that missed a tick is written to ``late_dir``,
+    and still counts in the ticks that are open.
+    """
+    spark = batch.sparkSession
+    panes = sum_panes(batch, window_seconds, interval_seconds).withColumn("is_new", F.lit(True))
+    if batch_id > 0:
+        carried = spark.read.schema(OPEN_PANES).parquet(
+            f"{checkpoint_dir}/panes/slot={(batch_id - 1) % 2}"
+        )
+        panes = panes.unionByName(carried.drop("batch_id").withColumn("is_new", F.lit(False)))
+    panes.persist()
+
+    newest_before, newest, earliest_new_tick = panes.agg(
+        F.unix_micros(F.max(F.when(~F.col("is_new"), F.col("newest")))),
+        F.unix_micros(F.max("newest")),
+        F.unix_micros(F.min(F.when(F.col("is_new"), F.col("first_tick")))),
+    ).first()
+    interval = interval_seconds * MICROS_PER_SECOND
+
+    def first_open_tick(clock: int) -> int:
+        return -((lateness_seconds * MICROS_PER_SECOND - clock) // interval) * interval
+
+    first_tick = F.col("first_tick")
+    if newest_before is not None:
+        was_open = F.timestamp_micros(F.lit(first_open_tick(newest_before)))
+        first_tick = F.greatest(first_tick, was_open)
+        if earliest_new_tick is not None and earliest_new_tick < first_open_tick(newest_before):
+            missed = ceil_time("received_at", interval_seconds) < was_open
+            batch.where(missed & F.col("zone_id").isNotNull()).write.mode("overwrite").parquet(
+                f"{late_dir}/batch_id={batch_id}"
+            )
+    is_open = F.timestamp_micros(F.lit(first_open_tick(newest or 0)))
+
+    own_batch = F.lit(batch_id).cast("bigint")
+    # The newest pane is kept even if it has no open tick, because it holds the clock.
+    (
+        panes.where((F.col("last_tick") >= is_open) | (F.unix_micros("newest") == F.lit(newest)))
+        .withColumns({"first_tick": F.greatest(first_tick, is_open), "batch_id": own_batch})
+        .drop("is_new")
+        .write.mode("overwrite")
+        .parquet(f"{checkpoint_dir}/panes/slot={batch_id % 2}")
+    )
+    last_tick = F.least("last_tick", is_open - timedelta(seconds=interval_seconds))
+    closed = panes.where(F.col("zone_id").isNotNull()).withColumns(
+        {"first_tick": first_tick, "last_tick": last_tick}
+    )
+    try:
+        yield windows_of_panes(closed, window_seconds, interval_seconds), is_open
+    finally:
+        panes.unpersist()
+
+
+def open_windows(
+    spark: SparkSession,
+    checkpoint_dir: str,
+    window_seconds: int = WINDOW_SECONDS,
+    interval_seconds: int = INTERVAL_SECONDS,
+) -> DataFrame:
+    """The windows that ``closing_windows`` holds open, as they would close without more input."""
+    if path_exists(spark, f"{checkpoint_dir}/panes"):
+        panes = spark.read.schema(OPEN_PANES).parquet(f"{checkpoint_dir}/panes")
+    else:
+        panes = spark.createDataFrame([], OPEN_PANES)
+    is_current = F.col("batch_id") == F.lit(panes.agg(F.max("batch_id")).first()[0])
+    return windows_of_panes(
+        panes.where(is_current & F.col("zone_id").isNotNull()), window_seconds, interval_seconds
+    )
+
+
+def last_forecasts(updates: DataFrame, *periods: Column) -> DataFrame:
+    """The last forecast update of each zone, or of each zone and period."""
+    forecast = F.struct(
+        "received_at",
+        "update_id",
+        "rain_probability",
+        "forecast_temperature",
+        "window_hours",
+        "source_name",
+    )
+    return (
+        updates.groupBy("zone_id", *periods)
+        .agg(F.max(forecast).alias("last"))
+        .select("zone_id", "last.*")
     )
 
 
@@ -139,64 +266,77 @@ def windows_ending_at(
 
     A range join would pair every window of a busy zone with each of its readings. Instead, time
     is cut into blocks as long as a window. A window is then the tail of one block plus the head
-    of the next, and both are running sums inside their block.
+    of the next. Each of these is a running sum over the block's whole seconds, plus one over the
+    instants of the second that it ends in. So only readings of wanted blocks get past the first
+    join, and no task sorts more than one second of a zone's raw readings.
     """
     window = timedelta(seconds=window_seconds)
     bounds = F.array(
-        F.struct((F.col("window_end") - window).alias("at"), F.lit("tail").alias("part")),
-        F.struct(F.col("window_end").alias("at"), F.lit("head").alias("part")),
+        F.struct((F.col("window_end") - window).alias("at"), F.lit(False).alias("is_head")),
+        F.struct(F.col("window_end").alias("at"), F.lit(True).alias("is_head")),
     )
+    place = {
+        "block": floor_time("at", window_seconds),
+        "second": F.unix_seconds(floor_time("at", 1)),
+    }
     probes = (
         ends.select("zone_id", "window_end")
         .distinct()
         .select("zone_id", "window_end", F.inline(bounds))
-        .withColumn("block", floor_time("at", window_seconds))
+        .withColumns(place)
+        .checkpoint()
     )
-    # Summing comes before the join: a flood of copies compresses too well to be seen as skew.
-    instants = (
-        readings.groupBy(
-            "zone_id", floor_time(time, window_seconds).alias("block"), F.col(time).alias("at")
+    wanted = (
+        readings.select("zone_id", F.col(time).alias("at"), "moisture", "temperature")
+        .withColumns(place)
+        .join(probes, ["zone_id", "block"], "left_semi")
+    )
+    sums = ("readings", "moisture", "temperature")
+
+    def running_sums(summed: DataFrame, within: str, order: str, upper_bound: int) -> DataFrame:
+        head, tail = [
+            Window.partitionBy("zone_id", within)
+            .orderBy(direction(order))
+            .rangeBetween(Window.unboundedPreceding, upper_bound)
+            for direction in (F.asc, F.desc)
+        ]
+        return (
+            probes.unionByName(summed, allowMissingColumns=True)
+            .withColumns(
+                {
+                    name: F.when(F.col("is_head"), F.sum(name).over(head)).otherwise(
+                        F.sum(name).over(tail)
+                    )
+                    for name in sums
+                }
+            )
+            .where(F.col("is_head").isNotNull())
         )
+
+    # One pass sums the seconds. Only those that hold a probe keep their instants apart.
+    edges = probes.select("zone_id", "second", F.lit(True).alias("is_edge")).distinct().checkpoint()
+    panes = (
+        wanted.join(edges, ["zone_id", "second"], "left")
+        .groupBy("zone_id", "block", "second", F.when(F.col("is_edge"), F.col("at")).alias("at"))
         .agg(
             F.count("*").alias("readings"),
             F.sum("moisture").alias("moisture"),
             F.sum("temperature").alias("temperature"),
         )
-        .join(probes, ["zone_id", "block"], "left_semi")
+        .checkpoint()
     )
-
-    # The default frame includes rows that tie with the probe, which closes both ends.
-    head = Window.partitionBy("zone_id", "block").orderBy("at")
-    tail = Window.partitionBy("zone_id", "block").orderBy(F.desc("at"))
-    is_head = F.col("part") == "head"
-    parts = (
-        probes.unionByName(instants, allowMissingColumns=True)
-        .withColumns(
-            {
-                name: F.when(is_head, F.sum(name).over(head)).otherwise(F.sum(name).over(tail))
-                for name in ("readings", "moisture", "temperature")
-            }
-        )
-        .where(F.col("part").isNotNull())
+    seconds = panes.groupBy("zone_id", "block", "second").agg(
+        *[F.sum(name).alias(name) for name in sums]
     )
-    return parts.groupBy("zone_id", "window_end").agg(
-        F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
-        (F.sum("moisture") / F.sum("readings")).alias("avg_moisture"),
-        (F.sum("temperature") / F.sum("readings")).alias("avg_temperature"),
-    )
-
-
-def streaming_window(
-    window_seconds: int = WINDOW_SECONDS, interval_seconds: int = INTERVAL_SECONDS
-) -> Column:
-    """The trailing windows of ``received_at``, as a grouping column that a watermark can close.
-
-    Spark's windows leave out their end, so these last one microsecond longer. A window's tick
-    is its ``start`` plus ``window_seconds``.
-    """
-    return F.window(
-        "received_at",
-        f"{window_seconds * MICROS_PER_SECOND + 1} microseconds",
-        f"{interval_seconds} seconds",
-        f"{-window_seconds % interval_seconds} seconds",
+    instants = panes.where(F.col("at").isNotNull())
+    # Whole seconds stop short of the probe's own. Instants include its own, closing both ends.
+    return (
+        running_sums(seconds, "block", "second", -1)
+        .unionByName(running_sums(instants, "second", "at", Window.currentRow))
+        .groupBy("zone_id", "window_end")
+        .agg(
+            F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+            (F.sum("moisture") / F.sum("readings")).alias("avg_moisture"),
+            (F.sum("temperature") / F.sum("readings")).alias("avg_temperature"),
+        )
     )

@@ -1,7 +1,6 @@
 """Audits of the decisions that were actually published, and of what became of them."""
 
 from datetime import timedelta
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +15,7 @@ from loamline.functions.rules import (
     is_valid_limits,
     refusal_reason,
 )
-from loamline.operators.ordering import as_of_join, number_runs, with_preceding
-from loamline.operators.tables import new_output_dir
+from loamline.operators.ordering import as_of_join, cycle_openers, number_runs
 from loamline.sources.decoding import decode_decisions
 from loamline.sources.schemas import DECISION_MESSAGES, IRRIGATION_EVENTS, ZONE_EVENTS, ZONES
 
@@ -192,10 +190,8 @@ def irrigation_lockout(
 ) -> DataFrame:
     """The cycles that would have run if a zone ignored start decisions while it irrigates.
 
-    Whether a decision opens a cycle depends on the cycle before it, and so on back to the
-    zone's first. Rather than walk through each zone in one task, every decision is linked to
-    the one that would open the next cycle, and the links are followed by pointer doubling: n
-    cycles in a row take log2(n) rounds of joins.
+    Each cycle has the correlation id of the decision that opened it, and counts those it
+    ``suppressed``. Zones that cannot irrigate today have none.
     """
     messages = spark.read.schema(DECISION_MESSAGES).parquet(f"{data_dir}/decision_messages.parquet")
     zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
@@ -214,53 +210,7 @@ def irrigation_lockout(
         .checkpoint()
     )
 
-    # On one timeline, each instant appears as itself and as the end of the cycle it would open.
-    # Read backwards, the nearest real instant before such an end is the next opener.
-    marks = F.array(
-        F.struct(at.alias("time"), F.lit(False).alias("is_end")),
-        F.struct((at + cycle).alias("time"), F.lit(True).alias("is_end")),
-    )
-    links = (
-        with_preceding(
-            instants.select("zone_id", "at", F.inline(marks)),
-            ["zone_id"],
-            [F.desc("time"), "is_end"],
-            next_at=(F.min, F.when(~F.col("is_end"), at)),
-        )
-        .where(F.col("next_at").isNotNull())
-    )
-    # After a pause of a whole cycle a zone is surely idle. The decisions that end such pauses
-    # open cycles whatever came before, so the chains can be followed from all of them at once.
-    after_pause = links.where(~F.col("is_end") & (F.col("next_at") >= at + cycle))
-    openers = (
-        instants.groupBy("zone_id")
-        .agg(F.min("at").alias("at"))
-        .unionByName(after_pause.select("zone_id", F.col("next_at").alias("at")))
-        .checkpoint()
-    )
-    hops = (
-        links.where(F.col("is_end"))
-        .join(openers.withColumnRenamed("at", "next_at"), ["zone_id", "next_at"], "left_anti")
-        .select("zone_id", "at", "next_at")
-    )
-
-    # Each round doubles both the cycles found on every chain and the length of a hop. The hops
-    # become a table, because a checkpoint would keep a size estimate that squares every round.
-    work_dir = new_output_dir(spark, "irrigation_lockout")
-    for round_no in count():
-        hops.write.parquet(f"{work_dir}/hops-{round_no}")
-        hops = spark.read.schema(hops.schema).parquet(f"{work_dir}/hops-{round_no}")
-        if hops.isEmpty():
-            break
-        reached = hops.join(openers, ["zone_id", "at"], "left_semi")
-        openers = openers.unionByName(
-            reached.select("zone_id", F.col("next_at").alias("at")).checkpoint()
-        )
-        hops = (
-            hops.toDF("zone_id", "at", "via")
-            .join(hops.toDF("zone_id", "via", "next_at"), ["zone_id", "via"])
-            .drop("via")
-        )
+    openers = cycle_openers(instants, cycle_seconds)
 
     # A cycle touches two blocks of its own length, so a decision meets at most two cycles.
     block = floor_time("at", cycle_seconds)

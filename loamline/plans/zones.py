@@ -1,11 +1,14 @@
 """Zones and the moisture limits agreed for them: their history, their state and their breaches."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.clock import MINUTE, floor_time, seconds_between, utc_date
 from loamline.functions.rules import (
     MEAN_DECIMALS,
+    WINDOW_SECONDS,
     is_complete_forecast,
     is_valid_limits,
     is_valid_reading,
@@ -15,7 +18,7 @@ from loamline.functions.rules import (
 )
 from loamline.operators.ordering import number_runs
 from loamline.operators.tables import new_output_dir
-from loamline.operators.windows import trailing_windows, windows_ending_at, with_limits
+from loamline.operators.windows import trailing_windows, with_limits
 from loamline.sources.schemas import (
     FORECAST_UPDATES,
     IRRIGATION_EVENTS,
@@ -91,9 +94,13 @@ def zone_dashboard_snapshot(
     updates = spark.read.schema(FORECAST_UPDATES).parquet(f"{data_dir}/forecast_updates.parquet")
 
     valid = readings.where(is_valid_reading())
-    last_heard = valid.groupBy("zone_id").agg(F.max("received_at").alias("window_end"))
-    moisture = windows_ending_at(last_heard, valid).select(
-        "zone_id", F.col("window_end").alias("last_reading_at"), "avg_moisture"
+    # Stored, these times are a plain input to the join, where Spark can split a hot zone.
+    last_heard = valid.groupBy("zone_id").agg(F.max("received_at").alias("last_reading_at"))
+    moisture = (
+        valid.join(last_heard.checkpoint(), "zone_id")
+        .where(F.col("received_at") >= F.col("last_reading_at") - timedelta(seconds=WINDOW_SECONDS))
+        .groupBy("zone_id", "last_reading_at")
+        .agg(F.avg("moisture").alias("avg_moisture"))
     )
     profile = F.struct("occurred_at", "event_id", "payload.name", "payload.crop_type")
     limits = F.struct("occurred_at", "event_id", "payload.min_moisture", "payload.max_moisture")

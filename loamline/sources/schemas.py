@@ -50,6 +50,11 @@ ZONES = """
     has_sufficient_volume boolean
 """
 
+ZONE_STATUS_UPDATES = """
+    status_id bigint, zone_id string, received_at timestamp, is_under_maintenance boolean,
+    has_sufficient_volume boolean
+"""
+
 REPLAY_LINES = "file_id bigint, line_no bigint, line_text string"
 
 IRRIGATION_LABELS = "label_id bigint, zone_id string, judged_at timestamp, needs_water boolean"
@@ -91,6 +96,8 @@ IRRIGATION_FIELDS = {
     "zoneId": "string",
     "cycleId": "string",
     "startedAt": "string",
+    "finishedAt": "string",
+    "durationSeconds": "int",
     "reason": "string",
     "rejectedAt": "string",
 }

@@ -11,11 +11,12 @@ Three habits make restarts safe:
 
 * Output that is appended goes through Spark's file sink, or into a folder per batch that a
   replay of the batch leaves alone or replaces.
-* Tables are upserted by taking a least or greatest row, which a replay cannot change.
+* Tables are change logs, resolved by taking a least or greatest row, which a replay cannot change.
 * State that Spark does not keep itself alternates between two folders. A batch reads what the
   batch before it wrote and writes to the other, so its replay finds the same state.
 
-Jobs that must see time move on before they publish also read a ``heartbeats`` folder in their
-checkpoint. With ``finish=True`` they add a heartbeat after the last arrival, which releases the
-windows that would otherwise wait for more input. Pass ``finish=False`` while more is expected.
+A job with windows keeps its last ones open until later input closes them. ``finish=True`` says
+that none will come: it seals the checkpoint, which publishes those windows and refuses any further
+input. A job that only orders its messages holds back just the newest instant. There ``finish`` is
+on by default and ends nothing: it adds a heartbeat that releases that instant.
 """

@@ -10,21 +10,19 @@
 
 A topic is a Parquet folder with a key, a JSON value and an arrival time per message, so that
 each stage can read what the one before it wrote. A stage that refuses input writes it to
-``topic=quarantine`` in the same commit as its messages.
+``topic=quarantine`` beside its messages.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
-from decimal import Decimal
+import time
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loamline.functions.clock import format_rfc3339
+from loamline.functions.clock import ceil_time, format_rfc3339
 from loamline.functions.events import (
     DECISIONS_TOPIC,
     FARM_PRODUCER,
@@ -50,8 +48,20 @@ from loamline.functions.rules import (
     has_coordinates,
     refusal_reason,
 )
-from loamline.operators.tables import new_output_dir, publish_once
-from loamline.operators.windows import streaming_window
+from loamline.operators.tables import (
+    is_sealed,
+    log_changes,
+    new_output_dir,
+    path_exists,
+    publish_once,
+    seal,
+)
+from loamline.operators.windows import (
+    closing_windows,
+    last_forecasts,
+    open_windows,
+    with_latest_forecast,
+)
 from loamline.sources.decoding import (
     decode_forecasts,
     decode_json,
@@ -65,6 +75,7 @@ from loamline.sources.schemas import (
     ENVELOPE_FIELDS,
     FORECAST_DOCUMENTS,
     FORECAST_FIELDS,
+    FORECAST_UPDATES,
     IRRIGATION_FIELDS,
     READING_FIELDS,
     SENSOR_REQUESTS,
@@ -76,10 +87,11 @@ from loamline.sources.schemas import (
 FORECAST_HORIZON_HOURS = 12
 
 ROUTED_MESSAGES = """
-    message_id bigint, received_at timestamp, zone_id string, moisture double,
-    rain_probability int, message_key string, message_value string, route string
+    message_id bigint, received_at timestamp, zone_id string, sensor_id string, moisture double,
+    temperature double, measured_at string, rain_probability int, window_hours int,
+    source_name string, topic string, message_key string, message_value string, route string
 """
-LAST_FORECASTS = "zone_id string, window_end timestamp, new_rain int"
+FIRINGS = "zone_id string, fired_at timestamp, moisture double, readings bigint"
 
 
 def start_reading_ingest(
@@ -165,14 +177,13 @@ def start_forecast_publishing(
     """Publish an outlook for each usable document of a zone on the weather list.
 
     A failed fetch is quarantined with its cause and holds up no other. The checkpoint remembers
-    which files were read, so a rerun publishes no fetch twice.
+    which files were read, so a rerun publishes no fetch twice. Each batch reads the list anew.
     """
     documents = (
         spark.readStream.schema(FORECAST_DOCUMENTS)
         .options(**source_options)
         .parquet(documents_path)
     )
-    zones = spark.read.schema(ZONES).parquet(zones_path)
 
     outlook = forecast_outlook(F.lit(horizon_hours))
     payload = F.struct(
@@ -184,26 +195,28 @@ def start_forecast_publishing(
     )
     usable = F.col("failure").isNull()
     event = envelope("WeatherForecastUpdated", INGESTION_PRODUCER, payload)
-    # The zone list is joined last, when a document has shrunk to its outlook.
-    messages = (
-        decode_forecasts(documents)
-        .select(
-            F.col("fetch_id").alias("message_id"),
-            F.when(usable, FORECASTS_TOPIC).otherwise(QUARANTINE_TOPIC).alias("topic"),
-            F.col("zone_id").alias("message_key"),
-            F.when(usable, event).otherwise(F.col("body")).alias("message_value"),
-            F.col("fetched_at").alias("received_at"),
-            F.col("failure").alias("reject_reason"),
-        )
-        .join(zones.where(has_coordinates()), F.col("message_key") == F.col("zone_id"), "left_semi")
+    messages = decode_forecasts(documents).select(
+        F.col("fetch_id").alias("message_id"),
+        F.col("zone_id").alias("message_key"),
+        F.when(usable, event).otherwise(F.col("body")).alias("message_value"),
+        F.col("fetched_at").alias("received_at"),
+        F.col("failure").alias("reject_reason"),
     )
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The zone list is joined last, when a document has shrunk to its outlook.
+        zones = spark.read.schema(ZONES).parquet(zones_path).where(has_coordinates())
+        listed = batch.join(zones, F.col("message_key") == F.col("zone_id"), "left_semi").persist()
+        refused = F.col("reject_reason").isNotNull()
+        publish_once(listed.where(~refused), f"{topics_dir}/topic={FORECASTS_TOPIC}", batch_id)
+        publish_once(listed.where(refused), f"{topics_dir}/topic={QUARANTINE_TOPIC}", batch_id)
+        listed.unpersist()
+
     return (
-        messages.writeStream.format("parquet")
-        .partitionBy("topic")
+        messages.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(processingTime=every, availableNow=None if every else True)
-        .start(topics_dir)
+        .start()
     )
 
 
@@ -259,25 +272,20 @@ def start_message_routing(
 ) -> StreamingQuery:
     """Read the readings and forecasts topics as one stream, and store it divided by ``route``.
 
-    Readings and forecasts keep only what a decision needs. Malformed and unknown messages are
-    set aside whole, under their own routes.
+    Readings and forecasts are stored decoded. Malformed and unknown messages are set aside
+    whole, under routes that name the cause.
     """
     topics = [
         spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(path)
         for path in message_paths
     ]
-    messages = reduce(DataFrame.unionByName, topics).where(F.col("topic") != QUARANTINE_TOPIC)
+    messages = reduce(DataFrame.unionByName, topics).where(
+        ~F.col("topic").eqNullSafe(QUARANTINE_TOPIC)
+    )
 
     set_aside = ~F.col("route").isin("READING", "FORECAST")
-    routed = route_messages(messages).select(
-        "message_id",
-        "received_at",
-        "zone_id",
-        "moisture",
-        "rain_probability",
-        F.when(set_aside, F.col("message_key")).alias("message_key"),
-        F.when(set_aside, F.col("message_value")).alias("message_value"),
-        "route",
+    routed = route_messages(messages).withColumns(
+        {name: F.when(set_aside, F.col(name)) for name in ("message_key", "message_value")}
     )
 
     return (
@@ -324,6 +332,19 @@ def published_decisions(messages: DataFrame) -> DataFrame:
     )
 
 
+def forecasts_among(routed: DataFrame) -> DataFrame:
+    """The forecasts among routed messages, as rows of ``forecast_updates``."""
+    return routed.where(F.col("route") == "FORECAST").select(
+        F.col("message_id").alias("update_id"),
+        "zone_id",
+        "rain_probability",
+        F.col("temperature").alias("forecast_temperature"),
+        "window_hours",
+        "source_name",
+        "received_at",
+    )
+
+
 def start_decisions(
     spark: SparkSession,
     routed_dir: str,
@@ -331,73 +352,51 @@ def start_decisions(
     checkpoint_dir: str,
     window_seconds: int = WINDOW_SECONDS,
     interval_seconds: int = INTERVAL_SECONDS,
-    lateness: str = "0 seconds",
+    lateness_seconds: int = 0,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish a decision for each zone and tick, once a later message shows the tick has passed.
+    """Publish a decision for each zone and tick, once a later reading shows the tick has passed.
 
-    The state store holds a partial mean per open window, never the readings, so a busy zone
-    costs no more than a quiet one. A forecast outlives any window; the last one of each zone is
-    therefore carried from batch to batch. ``lateness`` allows for topics that are out of step.
+    Open windows are kept as sums, never as readings, so a busy zone costs no more than a quiet
+    one. Readings that miss a tick, by more than ``lateness_seconds``, are written to the topic's
+    sibling ``.late``. Forecasts have no part in that clock: however far their topic lags, each
+    governs the windows that are published after it.
     """
     routed = spark.readStream.schema(ROUTED_MESSAGES).parquet(routed_dir)
-    heartbeats = spark.readStream.schema("received_at timestamp").parquet(
-        f"{checkpoint_dir}/heartbeats/*.parquet"
-    )
-
-    window = timedelta(seconds=window_seconds)
-    # Arrival time and id are packed into one number; a struct would force a sorting aggregation.
-    arrival = (
-        F.unix_micros("received_at").cast("decimal(18,0)") * Decimal(2**64) + F.col("message_id")
-    )
-    forecast_order = F.when(F.col("route") == "FORECAST", arrival)
-    windows = (
-        routed.where(F.col("route").isin("READING", "FORECAST"))
-        .unionByName(heartbeats, allowMissingColumns=True)
-        .withWatermark("received_at", lateness)
-        .groupBy("zone_id", streaming_window(window_seconds, interval_seconds))
-        .agg(
-            F.avg("moisture").alias("avg_moisture"),
-            F.max_by("rain_probability", forecast_order).alias("new_rain"),
-        )
-        .select(
-            "zone_id",
-            (F.col("window.start") + window).alias("window_end"),
-            "avg_moisture",
-            "new_rain",
-        )
+    end = spark.readStream.schema("received_at timestamp").parquet(
+        f"{checkpoint_dir}/seal/*.parquet"
     )
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        timeline = closed.persist()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        updates = forecasts_among(batch)
         if batch_id > 0:
-            carried = spark.read.schema(LAST_FORECASTS).parquet(
-                f"{checkpoint_dir}/last_forecasts/{(batch_id - 1) % 2}"
+            carried = spark.read.schema(FORECAST_UPDATES).parquet(
+                f"{checkpoint_dir}/forecasts/slot={(batch_id - 1) % 2}"
             )
-            timeline = closed.unionByName(carried, allowMissingColumns=True)
-
-        so_far = Window.partitionBy("zone_id").orderBy("window_end")
-        rain = F.coalesce(F.last("new_rain", ignorenulls=True).over(so_far), F.lit(0))
-        with_rain = (
-            timeline.withColumn("rain_probability", rain)
-            .where(F.col("avg_moisture").isNotNull())
-            .withColumn("window_start", F.col("window_end") - window)
+            updates = updates.unionByName(carried)
+
+        with closing_windows(
+            batch.where(~F.col("route").eqNullSafe("FORECAST")),
+            batch_id,
+            checkpoint_dir,
+            f"{topic_dir}.late",
+            window_seconds,
+            interval_seconds,
+            lateness_seconds,
+        ) as (closed, first_open_tick):
+            windows = with_latest_forecast(closed, updates, interval_seconds)
+            publish_once(decision_messages(windows), topic_dir, batch_id)
+
+        # Of the forecasts that every open tick has already seen, only the last can matter.
+        first_tick = F.greatest(ceil_time("received_at", interval_seconds), first_open_tick)
+        last_forecasts(updates, first_tick).write.mode("overwrite").parquet(
+            f"{checkpoint_dir}/forecasts/slot={batch_id % 2}"
         )
-        publish_once(decision_messages(with_rain), topic_dir, batch_id)
-        (
-            timeline.where(F.col("new_rain").isNotNull())
-            .groupBy("zone_id")
-            .agg(
-                F.max("window_end").alias("window_end"),
-                F.max_by("new_rain", "window_end").alias("new_rain"),
-            )
-            .write.mode("overwrite")
-            .parquet(f"{checkpoint_dir}/last_forecasts/{batch_id % 2}")
-        )
-        closed.unpersist()
 
     return (
-        windows.writeStream.foreachBatch(publish)
+        routed.where(F.col("route").isin("READING", "FORECAST"))
+        .unionByName(end, allowMissingColumns=True)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_dir}/windows")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
@@ -411,32 +410,47 @@ def catch_up_decisions(
     checkpoint_dir: str,
     window_seconds: int = WINDOW_SECONDS,
     interval_seconds: int = INTERVAL_SECONDS,
-    finish: bool = True,
-) -> None:
-    """Route the messages that are there and publish the decisions that they complete."""
-    routed_dir = f"{output_dir}/routed"
+    lateness_seconds: int = 0,
+    finish: bool = False,
+) -> DataFrame:
+    """Route the messages that are there, publish the decisions they complete, and return all.
+
+    Windows that are still open are returned as they stand, without a ``correlation_id``.
+    ``finish`` publishes them instead, after which the checkpoint refuses further input.
+    """
+    routed_dir, topic_dir = f"{output_dir}/routed", f"{output_dir}/{DECISIONS_TOPIC}"
     start_message_routing(
         spark, message_paths, routed_dir, f"{checkpoint_dir}/routing"
     ).awaitTermination()
 
-    if finish:
-        after_last_window = F.max("received_at") + timedelta(seconds=window_seconds + 1)
-        (
-            spark.read.schema(ROUTED_MESSAGES)
-            .parquet(routed_dir)
-            .agg(after_last_window.alias("received_at"))
-            .write.mode("append")
-            .parquet(f"{checkpoint_dir}/heartbeats")
-        )
+    routed = spark.read.schema(ROUTED_MESSAGES).parquet(routed_dir)
+    if not is_sealed(routed, checkpoint_dir) and finish:
+        seal(routed, checkpoint_dir, timedelta(seconds=window_seconds + lateness_seconds + 1))
     start_decisions(
         spark,
         routed_dir,
-        f"{output_dir}/{DECISIONS_TOPIC}",
+        topic_dir,
         checkpoint_dir,
         window_seconds,
         interval_seconds,
+        lateness_seconds,
     ).awaitTermination()
 
+    if not path_exists(spark, topic_dir):
+        return published_decisions(spark.createDataFrame([], DECISION_MESSAGES))
+    published = published_decisions(spark.read.schema(DECISION_MESSAGES).parquet(topic_dir))
+    if finish:
+        return published
+    pending = with_latest_forecast(
+        open_windows(spark, checkpoint_dir, window_seconds, interval_seconds),
+        spark.read.schema(FORECAST_UPDATES).parquet(f"{checkpoint_dir}/forecasts"),
+        interval_seconds,
+    )
+    return published.unionByName(
+        published_decisions(decision_messages(pending)).drop("correlation_id"),
+        allowMissingColumns=True,
+    )
+
 
 def decision_stream(
     spark: SparkSession,
@@ -445,27 +459,28 @@ def decision_stream(
     checkpoint_dir: str | None = None,
     window_seconds: int = WINDOW_SECONDS,
     interval_seconds: int = INTERVAL_SECONDS,
-    finish: bool = True,
+    lateness_seconds: int = 0,
+    finish: bool = False,
 ) -> DataFrame:
     """Decide on all telemetry messages, and return the decisions topic decoded.
 
-    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
+    The last windows stay open for the next call and are returned without a ``correlation_id``.
+    With ``finish``, or without folders that a next call could name, they are published too.
     """
+    finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "decision_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
-    catch_up_decisions(
+    return catch_up_decisions(
         spark,
         [f"{data_dir}/telemetry_messages.parquet*"],
         output_dir,
         checkpoint_dir,
         window_seconds,
         interval_seconds,
+        lateness_seconds,
         finish,
     )
 
-    topic = spark.read.schema(DECISION_MESSAGES).parquet(f"{output_dir}/{DECISIONS_TOPIC}")
-    return published_decisions(topic)
-
 
 def start_wall_clock_decisions(
     spark: SparkSession,
@@ -474,94 +489,65 @@ def start_wall_clock_decisions(
     checkpoint_dir: str,
     window_seconds: int = WINDOW_SECONDS,
     interval_seconds: int = INTERVAL_SECONDS,
-    shards: int = 64,
+    once: bool = False,
     **source_options: str | int,
 ) -> StreamingQuery:
     """Decide by the wall clock: at once, and then every interval, whether input comes or not.
 
-    A reading counts from the firing that consumed it. Each input partition feeds one of a
-    zone's ``shards``, so a flooding zone is spread over many tasks while a small batch keeps
-    one state row per zone. A shard keeps a sum per firing; the sink adds the shards up.
+    A reading counts from the firing that consumed it. A firing's readings are summed per zone,
+    and the sums of the last few firings are carried from batch to batch. Forecasts are kept in a
+    table. With ``once``, the query stops after one firing, for a caller with a timer of its own.
     """
     messages = (
         spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
     )
+    # This source has a row for every trigger, so that a batch runs even when no message came.
+    pulse = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    window = timedelta(seconds=window_seconds)
 
-    def fire(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        panes, forecast = state.get if state.exists else ([], [])
-        panes = [tuple(pane) for pane in panes if pane[0] >= now - window_seconds * 1000]
-
-        total, count = 0.0, 0
-        for batch in batches:
-            total += float(batch["moisture"].sum())
-            count += int(batch["moisture"].count())
-            forecast = max([forecast, *[update.tolist() for update in batch["forecast"].dropna()]])
-        if count:
-            panes.append((now, total, count))
-
-        if not panes and not forecast:
-            state.remove()
-            return
-        state.update((panes, forecast))
-        # Expiring at once wakes this shard at the next firing even if nothing arrives for it.
-        state.setTimeoutDuration(1)
-        yield pd.DataFrame(
-            {
-                "zone_id": [key[0]],
-                "fired_at": [now],
-                "moisture": [sum(pane[1] for pane in panes)],
-                "readings": [sum(pane[2] for pane in panes)],
-                "forecast": [forecast],
-            }
+    def fire(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        now = F.timestamp_micros(F.lit(batch.agg(F.unix_micros(F.max("fired_at"))).first()[0]))
+        log_changes(forecasts_among(batch), f"{checkpoint_dir}/forecasts", batch_id, last_forecasts)
+        firings = (
+            batch.where(F.col("route") == "READING")
+            .groupBy("zone_id", "fired_at")
+            .agg(F.sum("moisture").alias("moisture"), F.count("*").alias("readings"))
         )
+        if batch_id > 0:
+            earlier = spark.read.schema(FIRINGS).parquet(
+                f"{checkpoint_dir}/firings/{(batch_id - 1) % 2}"
+            )
+            firings = firings.unionByName(earlier.where(F.col("fired_at") >= now - window))
+        firings.write.mode("overwrite").parquet(f"{checkpoint_dir}/firings/{batch_id % 2}")
+        batch.unpersist()
 
-    # Compared as arrays, the greatest forecast is the last to have arrived.
-    forecast = F.array(F.unix_micros("received_at"), "message_id", "rain_probability")
-    shard_sums = (
-        route_messages(messages)
-        .where(F.col("route").isin("READING", "FORECAST"))
-        .select(
-            "zone_id",
-            (F.spark_partition_id() % shards).alias("shard"),
-            "moisture",
-            F.when(F.col("route") == "FORECAST", forecast).alias("forecast"),
+        rain = last_forecasts(
+            spark.read.schema(FORECAST_UPDATES).parquet(f"{checkpoint_dir}/forecasts")
         )
-        .groupBy("zone_id", "shard")
-        .applyInPandasWithState(
-            fire,
-            outputStructType="""
-                zone_id string, fired_at bigint, moisture double, readings bigint,
-                forecast array<bigint>
-            """,
-            stateStructType="""
-                panes array<struct<fired_at: bigint, moisture: double, readings: bigint>>,
-                forecast array<bigint>
-            """,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-        )
-    )
-
-    def publish(sums: DataFrame, batch_id: int) -> None:
-        rain = F.coalesce(F.get(F.max("forecast"), 2), F.lit(0)).cast("int")
         windows = (
-            sums.groupBy("zone_id", F.timestamp_millis("fired_at").alias("window_end"))
-            .agg(
-                F.try_divide(F.sum("moisture"), F.sum("readings")).alias("avg_moisture"),
-                rain.alias("rain_probability"),
-            )
-            .where(F.col("avg_moisture").isNotNull())
-            .withColumn("window_start", F.col("window_end") - timedelta(seconds=window_seconds))
+            spark.read.schema(FIRINGS)
+            .parquet(f"{checkpoint_dir}/firings/{batch_id % 2}")
+            .groupBy("zone_id")
+            .agg((F.sum("moisture") / F.sum("readings")).alias("avg_moisture"))
+            .join(rain, "zone_id", "left")
+            .fillna({"rain_probability": 0})
+            .withColumns({"window_start": now - window, "window_end": now})
         )
         publish_once(decision_messages(windows), topic_dir, batch_id)
 
+    # In a stream, the current time is that of the batch, and a replay of the batch keeps it.
     return (
-        shard_sums.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(processingTime=f"{interval_seconds} seconds")
+        route_messages(messages)
+        .drop("message_key", "message_value")
+        .unionByName(pulse.select(F.lit("PULSE").alias("route")), allowMissingColumns=True)
+        .withColumn("fired_at", F.current_timestamp())
+        .writeStream.foreachBatch(fire)
+        .option("checkpointLocation", f"{checkpoint_dir}/messages")
+        .trigger(
+            processingTime=None if once else f"{interval_seconds} seconds",
+            availableNow=True if once else None,
+        )
         .start()
     )
 
@@ -573,32 +559,36 @@ def decision_wall_clock_stream(
     checkpoint_dir: str | None = None,
     window_seconds: int = WINDOW_SECONDS,
     interval_seconds: int = INTERVAL_SECONDS,
-    run_seconds: float = 0,
+    idle_firings: int = 1,
 ) -> DataFrame:
-    """Run the wall-clock service for its first firing and ``run_seconds`` more, then stop it.
+    """Fire now and every interval, until ``idle_firings`` later firings in a row found no input.
 
     Returns the decisions topic decoded. As after any outage, the whole backlog is consumed by
-    the first firing and so falls into one window.
+    the first firing and so falls into one window. Spark's own trigger would fire on whole
+    multiples of the interval; here the intervals count from the start.
     """
     output_dir = output_dir or new_output_dir(spark, "decision_wall_clock_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     topic_dir = f"{output_dir}/{DECISIONS_TOPIC}"
-    query = start_wall_clock_decisions(
-        spark,
-        f"{data_dir}/telemetry_messages.parquet*",
-        topic_dir,
-        checkpoint_dir,
-        window_seconds,
-        interval_seconds,
-    )
-    try:
-        stopped = False
-        while not stopped and query.lastProgress is None:
-            stopped = query.awaitTermination(0.05)
-        if run_seconds > 0:
-            query.awaitTermination(run_seconds)
-    finally:
-        query.stop()
+
+    idle, due = 0, None
+    while due is None or idle < idle_firings:
+        time.sleep(max(due - time.time(), 0) if due else 0)
+        query = start_wall_clock_decisions(
+            spark,
+            f"{data_dir}/telemetry_messages.parquet*",
+            topic_dir,
+            checkpoint_dir,
+            window_seconds,
+            interval_seconds,
+            once=True,
+        )
+        query.awaitTermination()
+        firing = query.lastProgress
+        had_input = firing.sources[0].numInputRows > 0
+        idle = 0 if had_input or due is None else idle + 1
+        fired_at = datetime.fromisoformat(firing.timestamp.replace("Z", "+00:00"))
+        due = fired_at.timestamp() + interval_seconds
 
     return published_decisions(spark.read.schema(DECISION_MESSAGES).parquet(topic_dir))
 
@@ -615,51 +605,55 @@ def start_irrigation_commands(
     """Answer each start decision of a listed zone with a started or a rejected event.
 
     The answer carries the decision's correlation id. A zone that is already irrigating starts
-    again. Skips and unlisted zones get no answer, and malformed messages are quarantined. The
-    zone list is the one found when the query starts.
+    again. Skips and unlisted zones get no answer, and malformed messages are quarantined. Each
+    batch reads the zone list anew, so a flag set during a run governs the next decision.
     """
     messages = (
         spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
     )
-    zones = spark.read.schema(ZONES).parquet(zones_path)
 
-    malformed = F.col("malformed")
-    # The zone list grows with the farm, so it carries no broadcast hint. Spark broadcasts it
-    # while it is small; beyond that, adaptive execution splits the hot zone's partition.
+    malformed = ~F.col("is_object") | F.col("has_wrong_type") | F.col("has_null_number")
     requests = (
         decode_json(messages, "message_value", ENVELOPE_FIELDS, DECISION_FIELDS)
-        .withColumn(
-            "malformed", ~F.col("is_object") | F.col("has_wrong_type") | F.col("has_null_number")
-        )
-        .where(malformed | (F.col("decision") == START))
-        .withColumn("message_value", F.when(malformed, F.col("message_value")))
-        .join(zones, F.col("zoneId") == F.col("zone_id"), "left")
-        .where(malformed | F.col("zone_id").isNotNull())
+        .withColumn("malformed", malformed)
+        .where(F.col("malformed") | (F.col("decision") == START))
+        .withColumn("message_value", F.when(F.col("malformed"), F.col("message_value")))
+        .select(*messages.columns, "malformed", "zoneId", "correlationId")
     )
 
     now = format_rfc3339(F.current_timestamp())
     cause = F.coalesce("correlationId", F.lit(""))
     started = F.struct("zoneId", F.uuid().alias("cycleId"), now.alias("startedAt"))
     rejected = F.struct("zoneId", refusal_reason().alias("reason"), now.alias("rejectedAt"))
-    answers = requests.select(
-        "message_id",
-        F.when(malformed, QUARANTINE_TOPIC).otherwise(IRRIGATION_TOPIC).alias("topic"),
-        F.when(malformed, F.col("message_key")).otherwise(F.col("zone_id")).alias("message_key"),
-        F.when(malformed, F.col("message_value"))
-        .when(
-            refusal_reason().isNull(), envelope("IrrigationStarted", FARM_PRODUCER, started, cause)
+    event = F.when(
+        refusal_reason().isNull(), envelope("IrrigationStarted", FARM_PRODUCER, started, cause)
+    ).otherwise(envelope("IrrigationRejected", FARM_PRODUCER, rejected, cause))
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        zones = spark.read.schema(ZONES).parquet(zones_path)
+        # The zone list grows with the farm, so it carries no broadcast hint. Spark broadcasts it
+        # while it is small; beyond that, adaptive execution splits the hot zone's partition.
+        answers = (
+            batch.where(~F.col("malformed"))
+            .join(zones, F.col("zoneId") == F.col("zone_id"))
+            .select(
+                "message_id",
+                F.col("zone_id").alias("message_key"),
+                event.alias("message_value"),
+                "received_at",
+            )
         )
-        .otherwise(envelope("IrrigationRejected", FARM_PRODUCER, rejected, cause))
-        .alias("message_value"),
-        "received_at",
-    )
+        refused = batch.where(F.col("malformed")).select(messages.columns)
+        publish_once(answers, f"{topics_dir}/topic={IRRIGATION_TOPIC}", batch_id)
+        publish_once(refused, f"{topics_dir}/topic={QUARANTINE_TOPIC}", batch_id)
+        batch.unpersist()
 
     return (
-        answers.writeStream.format("parquet")
-        .partitionBy("topic")
+        requests.writeStream.foreachBatch(answer)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(processingTime=every, availableNow=None if every else True)
-        .start(topics_dir)
+        .start()
     )
 
 
@@ -705,19 +699,22 @@ def sensor_to_irrigation_job(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    finish: bool = True,
+    lateness_seconds: int = 0,
+    finish: bool = False,
 ) -> DataFrame:
     """Run all four stages in turn, and return each decision with what became of it.
 
-    Every stage has a checkpoint of its own, so a rerun goes on where the last run stopped.
-    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
+    Every stage has a checkpoint of its own, so a rerun goes on where the last run stopped. The
+    last windows stay open for that run and start no pump; they are returned with the outcome they
+    would have now. With ``finish``, or without folders that a next run could name, they are
+    published and answered too.
     """
+    finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "sensor_to_irrigation_job")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     zones_path = f"{data_dir}/zones.parquet"
     ingest_dir, weather_dir = f"{output_dir}/ingest", f"{output_dir}/weather"
     prediction_dir, farm_dir = f"{output_dir}/prediction", f"{output_dir}/farm"
-    decisions_dir = f"{prediction_dir}/{DECISIONS_TOPIC}"
 
     ingest = start_reading_ingest(
         spark, f"{data_dir}/sensor_requests.parquet*", ingest_dir, f"{checkpoint_dir}/ingest"
@@ -731,32 +728,50 @@ def sensor_to_irrigation_job(
     )
     ingest.awaitTermination()
     weather.awaitTermination()
-    catch_up_decisions(
+    decisions = catch_up_decisions(
         spark,
-        [ingest_dir, weather_dir],
+        [ingest_dir, f"{weather_dir}/topic={FORECASTS_TOPIC}/batch_id=*"],
         prediction_dir,
         f"{checkpoint_dir}/prediction",
+        lateness_seconds=lateness_seconds,
         finish=finish,
     )
     start_irrigation_commands(
-        spark, f"{decisions_dir}/batch_id=*", zones_path, farm_dir, f"{checkpoint_dir}/farm"
+        spark,
+        f"{prediction_dir}/{DECISIONS_TOPIC}/batch_id=*",
+        zones_path,
+        farm_dir,
+        f"{checkpoint_dir}/farm",
     ).awaitTermination()
 
-    decisions = published_decisions(spark.read.schema(DECISION_MESSAGES).parquet(decisions_dir))
-    answers = (
-        spark.read.schema(TELEMETRY_MESSAGES)
-        .parquet(farm_dir)
-        .where(F.col("topic") == IRRIGATION_TOPIC)
-        .withColumn("event", F.from_json("message_value", message_schema(IRRIGATION_FIELDS)))
-        .select(
-            F.col("event.correlationId").alias("correlation_id"),
-            F.coalesce("event.payload.reason", F.lit("STARTED")).alias("answer"),
-        )
+    # Until the first decision has been published, the farm has written nothing.
+    events_dir = f"{farm_dir}/topic={IRRIGATION_TOPIC}"
+    if path_exists(spark, events_dir):
+        events = spark.read.schema(DECISION_MESSAGES).parquet(events_dir)
+    else:
+        events = spark.createDataFrame([], DECISION_MESSAGES)
+    answers = events.withColumn(
+        "event", F.from_json("message_value", message_schema(IRRIGATION_FIELDS))
+    ).select(
+        F.col("event.correlationId").alias("correlation_id"),
+        F.coalesce("event.payload.reason", F.lit("STARTED")).alias("answer"),
+    )
+    answered = decisions.where(F.col("correlation_id").isNotNull()).join(
+        answers, "correlation_id", "left"
     )
+    if not finish:
+        zones = spark.read.schema(ZONES).parquet(zones_path)
+        expected = zones.select(
+            "zone_id", F.coalesce(refusal_reason(), F.lit("STARTED")).alias("answer")
+        )
+        answered = answered.unionByName(
+            decisions.where(F.col("correlation_id").isNull()).join(expected, "zone_id", "left")
+        )
+
     outcome = F.when(F.col("decision") == SKIP, "NONE").otherwise(
         F.coalesce("answer", F.lit("UNKNOWN_ZONE"))
     )
-    return decisions.join(answers, "correlation_id", "left").select(
+    return answered.select(
         "zone_id",
         "window_end",
         "avg_moisture",

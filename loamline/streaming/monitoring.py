@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,14 @@ from loamline.functions.rules import (
     WINDOW_SECONDS,
     is_valid_reading,
 )
-from loamline.operators.tables import new_output_dir, publish_once, rows_in_touched_partitions
-from loamline.operators.windows import streaming_window, with_limits
+from loamline.operators.tables import (
+    is_sealed,
+    new_output_dir,
+    publish_once,
+    rows_in_touched_partitions,
+    seal,
+)
+from loamline.operators.windows import closing_windows, open_windows, with_limits
 from loamline.sources.decoding import decode_requests
 from loamline.sources.schemas import (
     ALERT_FIELDS,
@@ -45,92 +51,92 @@ INGEST_METRICS = """
 """
 
 
+def breached_minutes(windows: DataFrame, zone_events: DataFrame) -> DataFrame:
+    """The windows whose mean is outside their zone's limits, with the ``side`` it is on."""
+    mean = F.round("avg_moisture", MEAN_DECIMALS)
+    side = F.when(mean < F.col("min_moisture"), "LOW").when(mean > F.col("max_moisture"), "HIGH")
+    return with_limits(windows, zone_events).withColumn("side", side).where(side.isNotNull())
+
+
+def breach_alerts(breaches: DataFrame) -> DataFrame:
+    """A message for each minute that starts a run. Rows without a mean were judged before."""
+    in_order = Window.partitionBy("zone_id").orderBy("window_end")
+    minute_before = F.col("window_end") - timedelta(seconds=INTERVAL_SECONDS)
+    goes_on = (F.lag("window_end").over(in_order) == minute_before) & (
+        F.lag("side").over(in_order) == F.col("side")
+    )
+    threshold = (
+        F.when(F.col("side") == "LOW", F.col("min_moisture")).otherwise(F.col("max_moisture"))
+    )
+    payload = F.struct(
+        F.col("zone_id").alias("zoneId"),
+        F.lit("SOIL_MOISTURE").alias("metric"),
+        F.col("avg_moisture").alias("observedValue"),
+        threshold.alias("thresholdValue"),
+        format_rfc3339("window_end").alias("breachedSince"),
+    )
+    return (
+        breaches.withColumn("goes_on", goes_on.eqNullSafe(True))
+        .where(~F.col("goes_on") & F.col("avg_moisture").isNotNull())
+        .select(
+            F.xxhash64("zone_id", "window_end").alias("message_id"),
+            F.col("zone_id").alias("message_key"),
+            envelope("SlaBreached", FARM_PRODUCER, payload).alias("message_value"),
+            F.col("window_end").alias("received_at"),
+        )
+    )
+
+
 def start_sla_alerts(
     spark: SparkSession,
     readings_path: str,
     zone_events_path: str,
     topic_dir: str,
     checkpoint_dir: str,
-    lateness: str = "0 seconds",
+    lateness_seconds: int = 0,
     every: str | None = None,
     **source_options: str | int,
 ) -> StreamingQuery:
     """Publish ``SlaBreached`` at the first minute of each run of minutes outside a zone's limits.
 
-    Each zone's last judged minute is carried from batch to batch, so a breach that spans a
-    restart alerts once. The limits are read anew for every batch.
+    The breaches of the last closed minute are carried from batch to batch, so one that spans a
+    restart alerts once. The limits are read anew for every batch. Readings that miss a minute,
+    by more than ``lateness_seconds``, are written to the topic's sibling ``.late``.
     """
     readings = (
         spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
     )
-    heartbeats = spark.readStream.schema("received_at timestamp").parquet(
-        f"{checkpoint_dir}/heartbeats/*.parquet"
+    end = spark.readStream.schema("received_at timestamp").parquet(
+        f"{checkpoint_dir}/seal/*.parquet"
     )
 
-    tick = F.col("window.start") + timedelta(seconds=WINDOW_SECONDS)
-    windows = (
-        readings.where(is_valid_reading())
-        .unionByName(heartbeats, allowMissingColumns=True)
-        .withWatermark("received_at", lateness)
-        .groupBy("zone_id", streaming_window())
-        .agg(F.avg("moisture").alias("avg_moisture"))
-        .where(F.col("avg_moisture").isNotNull())
-        .select("zone_id", tick.alias("window_end"), "avg_moisture")
-    )
-
-    def publish(closed: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         zone_events = spark.read.schema(ZONE_EVENTS).parquet(zone_events_path)
-        mean = F.round("avg_moisture", MEAN_DECIMALS)
-        side = (
-            F.when(mean < F.col("min_moisture"), "LOW").when(mean > F.col("max_moisture"), "HIGH")
-        )
-        breaches = with_limits(closed, zone_events).withColumn("side", side).where(side.isNotNull())
-        if batch_id > 0:
-            carried = spark.read.schema(LAST_BREACHES).parquet(
-                f"{checkpoint_dir}/last_breaches/{(batch_id - 1) % 2}"
+        with closing_windows(
+            batch, batch_id, checkpoint_dir, f"{topic_dir}.late", lateness_seconds=lateness_seconds
+        ) as (closed, first_open_tick):
+            breaches = breached_minutes(closed, zone_events)
+            if batch_id > 0:
+                carried = spark.read.schema(LAST_BREACHES).parquet(
+                    f"{checkpoint_dir}/last_breaches/slot={(batch_id - 1) % 2}"
+                )
+                breaches = breaches.unionByName(carried, allowMissingColumns=True)
+            breaches.persist()
+
+            publish_once(breach_alerts(breaches), topic_dir, batch_id)
+            last_minute = first_open_tick - timedelta(seconds=INTERVAL_SECONDS)
+            (
+                breaches.where(F.col("window_end") == last_minute)
+                .select("zone_id", "window_end", "side")
+                .write.mode("overwrite")
+                .parquet(f"{checkpoint_dir}/last_breaches/slot={batch_id % 2}")
             )
-            breaches = breaches.unionByName(carried, allowMissingColumns=True)
-        breaches.persist()
-
-        in_order = Window.partitionBy("zone_id").orderBy("window_end")
-        minute_before = F.col("window_end") - timedelta(seconds=INTERVAL_SECONDS)
-        goes_on = (F.lag("window_end").over(in_order) == minute_before) & (
-            F.lag("side").over(in_order) == F.col("side")
-        )
-        threshold = (
-            F.when(F.col("side") == "LOW", F.col("min_moisture")).otherwise(F.col("max_moisture"))
-        )
-        payload = F.struct(
-            F.col("zone_id").alias("zoneId"),
-            F.lit("SOIL_MOISTURE").alias("metric"),
-            F.col("avg_moisture").alias("observedValue"),
-            threshold.alias("thresholdValue"),
-            format_rfc3339("window_end").alias("breachedSince"),
-        )
-        alerts = (
-            breaches.withColumn("goes_on", goes_on.eqNullSafe(True))
-            .where(~F.col("goes_on") & F.col("avg_moisture").isNotNull())
-            .select(
-                F.xxhash64("zone_id", "window_end").alias("message_id"),
-                F.col("zone_id").alias("message_key"),
-                envelope("SlaBreached", FARM_PRODUCER, payload).alias("message_value"),
-                F.col("window_end").alias("received_at"),
-            )
-        )
-        publish_once(alerts, topic_dir, batch_id)
-        (
-            breaches.groupBy("zone_id")
-            .agg(
-                F.max("window_end").alias("window_end"),
-                F.max_by("side", "window_end").alias("side"),
-            )
-            .write.mode("overwrite")
-            .parquet(f"{checkpoint_dir}/last_breaches/{batch_id % 2}")
-        )
-        breaches.unpersist()
+            breaches.unpersist()
 
     return (
-        windows.writeStream.foreachBatch(publish)
+        readings.where(is_valid_reading())
+        .unionByName(end, allowMissingColumns=True)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_dir}/windows")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
@@ -142,34 +148,40 @@ def sla_alert_stream(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    finish: bool = True,
+    lateness_seconds: int = 0,
+    finish: bool = False,
 ) -> DataFrame:
     """Watch all readings for breaches, and return the alerts topic decoded.
 
-    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
+    The last minutes stay open for the next call; their alerts are returned but not yet published.
+    With ``finish``, or without folders that a next call could name, they are published too.
     """
+    finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "sla_alert_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     readings_path, topic_dir = f"{data_dir}/soil_readings.parquet", f"{output_dir}/{ALERTS_TOPIC}"
-    if finish:
-        after_last_window = F.max("received_at") + timedelta(seconds=WINDOW_SECONDS + 1)
-        (
-            spark.read.schema(SOIL_READINGS)
-            .parquet(readings_path)
-            .agg(after_last_window.alias("received_at"))
-            .write.mode("append")
-            .parquet(f"{checkpoint_dir}/heartbeats")
-        )
+    zone_events_path = f"{data_dir}/zone_events.parquet"
+
+    readings = spark.read.schema(SOIL_READINGS).parquet(readings_path)
+    if not is_sealed(readings, checkpoint_dir) and finish:
+        seal(readings, checkpoint_dir, timedelta(seconds=WINDOW_SECONDS + lateness_seconds + 1))
     start_sla_alerts(
-        spark, f"{readings_path}*", f"{data_dir}/zone_events.parquet", topic_dir, checkpoint_dir
+        spark, f"{readings_path}*", zone_events_path, topic_dir, checkpoint_dir, lateness_seconds
     ).awaitTermination()
 
+    messages = spark.read.schema("message_value string").parquet(topic_dir).select("message_value")
+    if not finish:
+        zone_events = spark.read.schema(ZONE_EVENTS).parquet(zone_events_path)
+        judged = spark.read.schema(LAST_BREACHES).parquet(f"{checkpoint_dir}/last_breaches")
+        pending = breached_minutes(open_windows(spark, checkpoint_dir), zone_events).unionByName(
+            judged, allowMissingColumns=True
+        )
+        messages = messages.unionByName(breach_alerts(pending).select("message_value"))
+
     alert = F.from_json("message_value", message_schema(ALERT_FIELDS)).payload
     is_low = F.round("observedValue", MEAN_DECIMALS) < F.col("thresholdValue")
     return (
-        spark.read.schema("message_value string")
-        .parquet(topic_dir)
-        .select(alert.alias("alert"))
+        messages.select(alert.alias("alert"))
         .select("alert.*")
         .select(
             F.col("zoneId").alias("zone_id"),
@@ -182,44 +194,24 @@ def sla_alert_stream(
     )
 
 
-def start_tumbling_windows(
-    spark: SparkSession,
-    readings_path: str,
-    output_dir: str,
-    checkpoint_dir: str,
-    every: str | None = None,
-    **source_options: str | int,
-) -> list[StreamingQuery]:
-    """Append five-minute zone averages by time of measurement to ``windows``.
-
-    Valid readings that are not timely go to ``untimely``. They are taken out before the
-    watermark, which one clock set a year ahead would otherwise push past every other reading.
-    What remains can be out of order by no more than the delay and the lead together.
-    """
-    readings = (
-        spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
-    )
-    heartbeats = spark.readStream.schema("measured_at timestamp").parquet(
-        f"{checkpoint_dir}/heartbeats/*.parquet"
-    )
-
-    valid = readings.where(is_valid_reading())
-    timely = seconds_between("measured_at", "received_at").between(
+def is_timely() -> Column:
+    """True for a reading that arrived about when it was measured."""
+    return seconds_between("measured_at", "received_at").between(
         -MAX_CLOCK_LEAD_SECONDS, MAX_DELAY_SECONDS
     )
+
+
+def tumbling_windows(timely: DataFrame) -> DataFrame:
+    """Five-minute zone averages by time of measurement, of a table or of a stream."""
     # Summing per sensor first counts distinct sensors exactly, without a set per zone.
-    per_sensor = (
-        valid.where(timely)
-        .unionByName(heartbeats, allowMissingColumns=True)
-        .withWatermark("measured_at", f"{MAX_DELAY_SECONDS + MAX_CLOCK_LEAD_SECONDS} seconds")
-        .groupBy("zone_id", "sensor_id", F.window("measured_at", f"{WINDOW_SECONDS} seconds"))
-        .agg(
-            F.count("moisture").alias("readings"),
-            F.sum("moisture").alias("moisture"),
-            F.sum("temperature").alias("temperature"),
-        )
+    per_sensor = timely.groupBy(
+        "zone_id", "sensor_id", F.window("measured_at", f"{WINDOW_SECONDS} seconds")
+    ).agg(
+        F.count("moisture").alias("readings"),
+        F.sum("moisture").alias("moisture"),
+        F.sum("temperature").alias("temperature"),
     )
-    windows = (
+    return (
         per_sensor.groupBy("zone_id", "window")
         .agg(
             F.sum("readings").alias("readings"),
@@ -239,12 +231,41 @@ def start_tumbling_windows(
         )
     )
 
+
+def start_tumbling_windows(
+    spark: SparkSession,
+    readings_path: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    every: str | None = None,
+    **source_options: str | int,
+) -> list[StreamingQuery]:
+    """Append five-minute zone averages by time of measurement to ``windows``.
+
+    Valid readings that are not timely go to ``untimely``. They are taken out before the
+    watermark, which one clock set a year ahead would otherwise push past every other reading.
+    What remains can be out of order by no more than the delay and the lead together.
+    """
+    readings = (
+        spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
+    )
+    end = spark.readStream.schema("received_at timestamp").parquet(
+        f"{checkpoint_dir}/seal/*.parquet"
+    )
+
+    valid = readings.where(is_valid_reading())
+    windows = tumbling_windows(
+        valid.where(is_timely())
+        .unionByName(end.withColumnRenamed("received_at", "measured_at"), allowMissingColumns=True)
+        .withWatermark("measured_at", f"{MAX_DELAY_SECONDS + MAX_CLOCK_LEAD_SECONDS} seconds")
+    )
+
     return [
         rows.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/{name}")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start(f"{output_dir}/{name}")
-        for name, rows in [("windows", windows), ("untimely", valid.where(~timely))]
+        for name, rows in [("windows", windows), ("untimely", valid.where(~is_timely()))]
     ]
 
 
@@ -253,32 +274,35 @@ def tumbling_window_stream(
     data_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    finish: bool = True,
+    finish: bool = False,
 ) -> DataFrame:
     """Average all timely readings in five-minute windows, and return the windows.
 
-    Pass ``finish=False`` if more input will follow, to leave the last windows open for it.
+    The last windows stay open for the next call; they are returned as they stand, but not yet
+    written. With ``finish``, or without folders that a next call could name, they are written too.
     """
+    finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "tumbling_window_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     readings_path = f"{data_dir}/soil_readings.parquet"
-    if finish:
+
+    readings = spark.read.schema(SOIL_READINGS).parquet(readings_path)
+    if not is_sealed(readings, checkpoint_dir) and finish:
         # The last window can end a lead and a window after the last arrival, and the watermark
-        # trails the heartbeat by a delay and a lead.
-        wait = timedelta(
-            seconds=WINDOW_SECONDS + MAX_DELAY_SECONDS + 2 * MAX_CLOCK_LEAD_SECONDS + 1
-        )
-        (
-            spark.read.schema(SOIL_READINGS)
-            .parquet(readings_path)
-            .agg((F.max("received_at") + wait).alias("measured_at"))
-            .write.mode("append")
-            .parquet(f"{checkpoint_dir}/heartbeats")
-        )
+        # trails the newest row by a delay and a lead.
+        wait = WINDOW_SECONDS + MAX_DELAY_SECONDS + 2 * MAX_CLOCK_LEAD_SECONDS + 1
+        seal(readings, checkpoint_dir, timedelta(seconds=wait))
     for query in start_tumbling_windows(spark, f"{readings_path}*", output_dir, checkpoint_dir):
         query.awaitTermination()
 
-    return spark.read.schema(ZONE_WINDOWS).parquet(f"{output_dir}/windows")
+    written = spark.read.schema(ZONE_WINDOWS).parquet(f"{output_dir}/windows")
+    if finish:
+        return written
+    pending = readings.where(is_valid_reading() & is_timely())
+    written_until = written.agg(F.unix_micros(F.max("window_end"))).first()[0]
+    if written_until is not None:
+        pending = pending.where(F.col("measured_at") >= F.timestamp_micros(F.lit(written_until)))
+    return written.unionByName(tumbling_windows(pending))
 
 
 def start_sensor_silences(
@@ -372,13 +396,13 @@ def start_ingest_metrics(
     requests_path: str,
     table_path: str,
     checkpoint_dir: str,
-    lateness: str = "10 minutes",
     every: str | None = None,
     **source_options: str | int,
 ) -> StreamingQuery:
     """Keep a table of the gate's requests per minute and outcome, with the latency of good ones.
 
-    The query runs in update mode, so the current minute shows while it is still filling.
+    The query runs in update mode, so the current minute shows while it is still filling. Its
+    state is a handful of rows a minute, so it needs no watermark and counts a file however late.
     """
     requests = (
         spark.readStream.schema(SENSOR_REQUESTS).options(**source_options).parquet(requests_path)
@@ -390,7 +414,6 @@ def start_ingest_metrics(
         .withColumns(
             {"outcome": F.coalesce("reject_reason", F.lit("ACCEPTED")), "latency": latency}
         )
-        .withWatermark("received_at", lateness)
         .groupBy(F.window("received_at", "1 minute"), "outcome")
         .agg(
             F.count("*").alias("requests"),

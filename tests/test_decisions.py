@@ -155,7 +155,9 @@ def test_commands_follow_the_zone_rules_and_keep_the_correlation_id(spark, tmp_p
 
 
 def test_the_whole_loop_publishes_each_message_once(spark, tmp_path, awkward_dir, awkward_tables):
-    outcomes = rows_of(control_loop.sensor_to_irrigation_job(spark, awkward_dir, str(tmp_path)))
+    outcomes = rows_of(
+        control_loop.sensor_to_irrigation_job(spark, awkward_dir, str(tmp_path), finish=True)
+    )
     folders = ["ingest", "weather", "prediction/irrigation.decisions.v1", "farm"]
     published = {folder: events_in(spark, tmp_path / folder) for folder in folders}
 
@@ -226,7 +228,7 @@ def test_a_replayed_batch_keeps_the_decisions_it_published(spark, tmp_path):
     value = envelope("a", "SoilReadingRegistered", reading_json())
     data_dir = write_tables(tmp_path / "in", {"telemetry_messages": [message(1, START, value)]})
     folders = [str(tmp_path / "out"), str(tmp_path / "state")]
-    first = rows_of(control_loop.decision_stream(spark, data_dir, *folders))
+    first = rows_of(control_loop.decision_stream(spark, data_dir, *folders, finish=True))
 
     forget_last_commits(tmp_path / "state")
     second = rows_of(control_loop.decision_stream(spark, data_dir, *folders))
