@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loamline.functions.rules import is_valid_reading, is_valid_registration
 from loamline.operators.ordering import with_preceding
-from loamline.operators.tables import new_output_dir, publish_once
+from loamline.operators.tables import log_changes, logged_before, new_output_dir, publish_once
 from loamline.sources.decoding import decode_json, has_all
 from loamline.sources.schemas import ENVELOPE_FIELDS, SOIL_READINGS, TELEMETRY_MESSAGES, ZONE_EVENTS
 
@@ -20,7 +20,11 @@ REKEYED_MESSAGES = """
     message_id bigint, message_key string, message_value string, key_position bigint,
     partition_no int
 """
-REGISTRATIONS = "zone_id string, registered_at timestamp, previous_at timestamp"
+REGISTRATIONS = "zone_id string, registered_at timestamp"
+
+# Readings that wait for a registration are divided by a hash of their zone. Changing the number
+# of buckets means running that job again from the start.
+WAITING_BUCKETS = 64
 
 
 def settled_messages(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
@@ -47,16 +51,14 @@ def start_event_dedup(
     messages_path: str,
     events_dir: str,
     checkpoint_dir: str,
-    remembered_batches: int | None = None,
     every: str | None = None,
     **source_options: str | int,
 ) -> StreamingQuery:
     """Pass on the first delivery of each event, however long after it the others come.
 
-    ``dropDuplicates`` would keep any one of the deliveries in a batch, not the first. So the
-    output itself is the memory: each batch is checked against the event ids written before it.
-    That scan grows with the history. Where the broker is known to stop redelivering after some
-    time (see ``redelivery_profile``), ``remembered_batches`` limits it to the latest batches.
+    ``dropDuplicates`` would keep any one of the deliveries in a batch, not the first. So it is
+    given only the event ids, which is all that the state store then holds. It reports those it has
+    not seen, and the batch picks their first deliveries. No batch reads an earlier one's output.
     """
     messages = (
         spark.readStream.schema(TELEMETRY_MESSAGES).options(**source_options).parquet(messages_path)
@@ -76,30 +78,44 @@ def start_event_dedup(
             F.col("eventType").alias("event_type"),
             "message_value",
         )
-        .unionByName(heartbeats, allowMissingColumns=True)
     )
+    new_ids = deliveries.select("event_id").dropDuplicates().withColumn("is_new", F.lit(True))
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        settled = settled_messages(batch, batch_id, f"{checkpoint_dir}/held")
+        if batch_id > 0:
+            held = spark.read.schema(batch.schema).parquet(
+                f"{checkpoint_dir}/held/{(batch_id - 1) % 2}"
+            )
+            rows = batch.unionByName(held)
+        else:
+            rows = batch
         delivery = F.struct("received_at", "message_id", "topic", "event_type", "message_value")
         firsts = (
-            settled.groupBy("event_id")
-            .agg(F.min(delivery).alias("first"))
-            .select("event_id", "first.*")
+            rows.groupBy("event_id")
+            .agg(
+                F.min(F.when(F.col("message_id").isNotNull(), delivery)).alias("first"),
+                F.bool_or("is_new").alias("is_new"),
+            )
+            .where(F.col("is_new"))
+            .select("event_id", "first.*", "is_new")
+            .persist()
         )
-        if batch_id > 0:
-            history = spark.read.schema("event_id string, batch_id bigint").parquet(events_dir)
-            if remembered_batches is not None:
-                history = history.where(F.col("batch_id") >= batch_id - remembered_batches)
-            # Narrowing the history to this batch's ids first lets Spark scan it without a shuffle.
-            seen = history.join(firsts, "event_id", "left_semi")
-            firsts = firsts.join(seen, "event_id", "left_anti")
-        publish_once(firsts, events_dir, batch_id)
+
+        # The next batch may bring a smaller message id of the newest instant, so that one waits.
+        arrival = F.unix_micros("received_at")
+        is_newest = arrival == F.lit(rows.agg(F.max(arrival)).first()[0])
+        firsts.where(is_newest).write.mode("overwrite").parquet(
+            f"{checkpoint_dir}/held/{batch_id % 2}"
+        )
+        publish_once(firsts.where(~is_newest).drop("is_new"), events_dir, batch_id)
+        firsts.unpersist()
         batch.unpersist()
 
     return (
-        deliveries.writeStream.foreachBatch(pass_on)
+        deliveries.unionByName(new_ids, allowMissingColumns=True)
+        .unionByName(heartbeats, allowMissingColumns=True)
+        .writeStream.foreachBatch(pass_on)
         .option("checkpointLocation", f"{checkpoint_dir}/messages")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
@@ -243,6 +259,11 @@ def zone_rekey_stream(
     return spark.read.schema(REKEYED_MESSAGES).parquet(f"{output_dir}/by_zone").drop("batch_id")
 
 
+def first_registrations(changes: DataFrame) -> DataFrame:
+    """When each zone was first registered."""
+    return changes.groupBy("zone_id").agg(F.min("registered_at").alias("registered_at"))
+
+
 def start_registered_zone_filter(
     spark: SparkSession,
     readings_path: str,
@@ -255,8 +276,9 @@ def start_registered_zone_filter(
     """Put valid readings in ``admitted`` if their zone was registered by then, or ``held_back``.
 
     A registration can be delivered after readings that it covers. Every reading held on arrival
-    therefore also goes to a waiting list, which is never edited. When a registration turns up
-    late, the readings it releases are admitted and ``held_back`` is rebuilt from that list.
+    therefore also goes to a waiting list, which is never edited and is divided into buckets of
+    zones. A registration that moves its zone's time back looks into that zone's bucket alone. If
+    it releases readings they are admitted, and that bucket of ``held_back`` is rebuilt.
     """
     readings = (
         spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
@@ -274,27 +296,14 @@ def start_registered_zone_filter(
     )
     is_covered = (F.col("registered_at") <= F.col("received_at")).eqNullSafe(True)
     was_covered = (F.col("previous_at") <= F.col("received_at")).eqNullSafe(True)
+    bucket = F.pmod(F.hash("zone_id"), WAITING_BUCKETS).alias("bucket")
+    waiting_schema = f"{SOIL_READINGS}, bucket int, batch_id bigint"
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        known = batch.where(F.col("registered_at").isNotNull()).select(
-            "zone_id", "registered_at", F.lit(None).cast("timestamp").alias("previous_at")
-        )
-        if batch_id > 0:
-            before = spark.read.schema(REGISTRATIONS).parquet(
-                f"{output_dir}/registrations/slot={(batch_id - 1) % 2}"
-            )
-            known = known.unionByName(before.withColumn("previous_at", F.col("registered_at")))
-        registry_path = f"{output_dir}/registrations/slot={batch_id % 2}"
-        (
-            known.groupBy("zone_id")
-            .agg(
-                F.min("registered_at").alias("registered_at"),
-                F.min("previous_at").alias("previous_at"),
-            )
-            .write.mode("overwrite")
-            .parquet(registry_path)
-        )
-        registry = spark.read.schema(REGISTRATIONS).parquet(registry_path)
+        registry_path = f"{output_dir}/registrations"
+        changes = batch.where(F.col("registered_at").isNotNull()).select("zone_id", "registered_at")
+        log_changes(changes, registry_path, batch_id, first_registrations)
+        registry = first_registrations(spark.read.schema(REGISTRATIONS).parquet(registry_path))
 
         # The registry grows with the farm, so it carries no broadcast hint. Spark broadcasts it
         # while it is small; beyond that, adaptive execution splits the hot zone's partition.
@@ -304,29 +313,47 @@ def start_registered_zone_filter(
             .join(registry, "zone_id", "left")
             .persist()
         )
-        admitted = new.where(is_covered)
-        newly_held = new.where(~is_covered).select(*readings.columns)
-        newly_held.write.mode("overwrite").parquet(f"{waiting_dir}/batch_id={batch_id}")
-        waiting = spark.read.schema(f"{SOIL_READINGS}, batch_id bigint").parquet(waiting_dir)
-
-        earlier = registry.where(~F.col("registered_at").eqNullSafe(F.col("previous_at")))
-        released = (
-            waiting.join(earlier, "zone_id").where(is_covered & ~was_covered).drop("batch_id")
+        admitted = new.where(is_covered).select(readings.columns)
+        newly_held = (
+            new.where(~is_covered)
+            .select(*readings.columns, bucket, F.lit(batch_id).alias("batch_id"))
+            .hint("rebalance", "bucket")
         )
-        if batch_id > 0 and not earlier.isEmpty() and not released.isEmpty():
-            admitted = admitted.unionByName(released)
-            still_waiting = waiting.join(registry, "zone_id", "left").where(~is_covered)
+        for folder in (waiting_dir, held_dir):
             (
-                still_waiting.select(*waiting.columns)
-                .write.mode("overwrite")
-                .partitionBy("batch_id")
-                .parquet(held_dir)
+                newly_held.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "batch_id")
+                .parquet(folder)
             )
-        else:
-            newly_held.write.mode("overwrite").parquet(f"{held_dir}/batch_id={batch_id}")
-        admitted.select(*readings.columns).write.mode("overwrite").parquet(
-            f"{output_dir}/admitted/batch_id={batch_id}"
-        )
+
+        if batch_id > 0:
+            before = logged_before(changes, registry_path, batch_id)
+            previous = first_registrations(before.join(changes, "zone_id", "left_semi"))
+            moved_back = (
+                first_registrations(changes)
+                .join(previous.withColumnRenamed("registered_at", "previous_at"), "zone_id", "left")
+                .where(~(F.col("previous_at") <= F.col("registered_at")).eqNullSafe(True))
+            )
+            buckets = [row.bucket for row in moved_back.select(bucket).distinct().collect()]
+            waiting = spark.read.schema(waiting_schema).parquet(waiting_dir)
+            released = (
+                waiting.where(F.col("bucket").isin(buckets))
+                .join(moved_back, "zone_id")
+                .where(is_covered & ~was_covered)
+            )
+            admitted = admitted.unionByName(released.select(readings.columns))
+            for row in released.select("bucket").distinct().collect():
+                (
+                    waiting.where(F.col("bucket") == row.bucket)
+                    .join(registry, "zone_id", "left")
+                    .where(~is_covered)
+                    .select(*readings.columns, "batch_id")
+                    .write.mode("overwrite")
+                    .partitionBy("batch_id")
+                    .parquet(f"{held_dir}/bucket={row.bucket}")
+                )
+        admitted.write.mode("overwrite").parquet(f"{output_dir}/admitted/batch_id={batch_id}")
         new.unpersist()
 
     return (
@@ -356,12 +383,8 @@ def registered_zone_filter_stream(
 
     admitted = spark.read.schema(SOIL_READINGS).parquet(f"{output_dir}/admitted")
     held_back = spark.read.schema(SOIL_READINGS).parquet(f"{output_dir}/held_back")
-    # A registration time only ever moves back, so the least of both slots is the current one.
-    registry = (
-        spark.read.schema(REGISTRATIONS)
-        .parquet(f"{output_dir}/registrations")
-        .groupBy("zone_id")
-        .agg(F.min("registered_at").alias("registered_at"))
+    registry = first_registrations(
+        spark.read.schema(REGISTRATIONS).parquet(f"{output_dir}/registrations")
     )
     return (
         admitted.select("zone_id", F.lit(True).alias("is_admitted"))

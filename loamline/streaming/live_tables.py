@@ -1,8 +1,8 @@
 """Tables that event streams keep current: zones, forecasts, pump states, cycles and outcomes.
 
 Events may come late, twice or in any order, so no watermark can say when a row is final. Each
-batch is merged into the stored table instead: stored rows and new events are stacked, the one
-that should win is picked, and only the partitions that the batch touched are replaced.
+table is a change log instead (see ``log_changes``): a batch adds its own changes and reads
+nothing else, and one function per table picks the row that wins, for compaction and for readers.
 """
 
 from datetime import timedelta
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loamline.functions.clock import seconds_between, utc_date
+from loamline.functions.clock import HOUR, seconds_between
 from loamline.functions.rules import START, is_complete_forecast, zone_event_violation
 from loamline.operators.ordering import as_of_join
-from loamline.operators.tables import new_output_dir, rows_in_touched_partitions
+from loamline.operators.tables import log_changes, new_output_dir
+from loamline.operators.windows import last_forecasts
 from loamline.sources.decoding import decode_decisions
 from loamline.sources.schemas import (
     DECISION_MESSAGES,
@@ -24,10 +25,6 @@ from loamline.sources.schemas import (
     ZONES,
 )
 
-# Tables with a row per zone are divided by a hash of the zone id. Changing the number of
-# buckets means building those tables again.
-ZONE_BUCKETS = 8
-
 ZONE_REGISTRY = """
     zone_id string,
     registration struct<
@@ -37,24 +34,32 @@ ZONE_REGISTRY = """
     limits struct<
         occurred_at: timestamp, event_id: string, min_moisture: double, max_moisture: double
     >,
-    registered_at timestamp, bucket int
+    registered_at timestamp
 """
 ZONE_STATES = """
-    zone_id string, state_since timestamp, is_idle boolean, event_id string, cycle_id string,
-    bucket int
+    zone_id string, state_since timestamp, is_idle boolean, event_id string, cycle_id string
 """
 CYCLE_LEDGER = """
     zone_id string, cycle_id string,
     start struct<at: timestamp, event_id: string, correlation_id: string>,
-    finish struct<at: timestamp, event_id: string, correlation_id: string, reported_seconds: int>,
-    status string, ledger_date date
+    finish struct<at: timestamp, event_id: string, correlation_id: string, reported_seconds: int>
 """
 DECISION_OUTCOMES = """
-    event_id string, zone_id string, correlation_id string, decided_at timestamp, outcome string,
-    answered_at timestamp, reason string, decided_date date
+    event_id string, decided_at timestamp, message_id bigint, is_start boolean, zone_id string,
+    correlation_id string,
+    answer struct<at: timestamp, event_id: string, outcome: string, reason: string>
 """
 
 
+def current_zones(changes: DataFrame) -> DataFrame:
+    """Each zone's latest registration and limits, and when it was first registered."""
+    return changes.groupBy("zone_id").agg(
+        F.max("registration").alias("registration"),
+        F.max("limits").alias("limits"),
+        F.min("registered_at").alias("registered_at"),
+    )
+
+
 def start_zone_registry(
     spark: SparkSession,
     events_path: str,
@@ -69,7 +74,6 @@ def start_zone_registry(
     invariant of the zone model go to ``quarantine``.
     """
     events = spark.readStream.schema(ZONE_EVENTS).options(**source_options).parquet(events_path)
-    table_path = f"{output_dir}/registry"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -92,22 +96,8 @@ def start_zone_registry(
             F.when(is_registration, registration).alias("registration"),
             F.when(~is_registration, limits).alias("limits"),
             F.when(is_registration, F.col("occurred_at")).alias("registered_at"),
-            F.pmod(F.hash("payload.zone_id"), ZONE_BUCKETS).alias("bucket"),
-        )
-        (
-            rows_in_touched_partitions(table_path, changes, "bucket")
-            .unionByName(changes)
-            .groupBy("bucket", "zone_id")
-            .agg(
-                F.max("registration").alias("registration"),
-                F.max("limits").alias("limits"),
-                F.min("registered_at").alias("registered_at"),
-            )
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_path)
         )
+        log_changes(changes, f"{output_dir}/registry", batch_id, current_zones)
         batch.unpersist()
 
     return (
@@ -134,8 +124,7 @@ def zone_registry_upsert(
     ).awaitTermination()
 
     return (
-        spark.read.schema(ZONE_REGISTRY)
-        .parquet(f"{output_dir}/registry")
+        current_zones(spark.read.schema(ZONE_REGISTRY).parquet(f"{output_dir}/registry"))
         .where(F.col("registered_at").isNotNull())
         .select(
             "zone_id",
@@ -165,29 +154,10 @@ def start_latest_forecasts(
     )
 
     def merge(changes: DataFrame, batch_id: int) -> None:
-        forecast = F.struct(
-            "received_at",
-            "update_id",
-            "rain_probability",
-            "forecast_temperature",
-            "window_hours",
-            "source_name",
-        )
-        (
-            rows_in_touched_partitions(table_path, changes, "bucket")
-            .unionByName(changes)
-            .groupBy("bucket", "zone_id")
-            .agg(F.max(forecast).alias("latest"))
-            .select("zone_id", "latest.*", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_path)
-        )
+        log_changes(changes, table_path, batch_id, last_forecasts)
 
     return (
         updates.where(is_complete_forecast())
-        .withColumn("bucket", F.pmod(F.hash("zone_id"), ZONE_BUCKETS))
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(processingTime=every, availableNow=None if every else True)
@@ -209,18 +179,23 @@ def latest_forecast_stream(
         spark, f"{data_dir}/forecast_updates.parquet*", table_path, checkpoint_dir
     ).awaitTermination()
 
+    return last_forecasts(spark.read.schema(FORECAST_UPDATES).parquet(table_path)).select(
+        "zone_id",
+        "update_id",
+        "rain_probability",
+        "forecast_temperature",
+        "window_hours",
+        "source_name",
+        "received_at",
+    )
+
+
+def current_states(changes: DataFrame) -> DataFrame:
+    """Each zone's latest start or finish. At the same instant, the finish wins."""
     return (
-        spark.read.schema(FORECAST_UPDATES)
-        .parquet(table_path)
-        .select(
-            "zone_id",
-            "update_id",
-            "rain_probability",
-            "forecast_temperature",
-            "window_hours",
-            "source_name",
-            "received_at",
-        )
+        changes.groupBy("zone_id")
+        .agg(F.max(F.struct("state_since", "is_idle", "event_id", "cycle_id")).alias("latest"))
+        .select("zone_id", "latest.*")
     )
 
 
@@ -232,23 +207,13 @@ def start_zone_states(
     every: str | None = None,
     **source_options: str | int,
 ) -> StreamingQuery:
-    """Upsert each zone's latest start or finish. At the same instant, the finish wins."""
+    """Upsert each zone's latest start or finish."""
     events = (
         spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
     )
 
     def merge(changes: DataFrame, batch_id: int) -> None:
-        (
-            rows_in_touched_partitions(table_path, changes, "bucket")
-            .unionByName(changes)
-            .groupBy("bucket", "zone_id")
-            .agg(F.max(F.struct("state_since", "is_idle", "event_id", "cycle_id")).alias("latest"))
-            .select("zone_id", "latest.*", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_path)
-        )
+        log_changes(changes, table_path, batch_id, current_states)
 
     is_start = F.col("event_type") == "IrrigationStarted"
     is_finish = F.col("event_type") == "IrrigationFinished"
@@ -262,7 +227,6 @@ def start_zone_states(
             is_finish.alias("is_idle"),
             "event_id",
             "payload.cycle_id",
-            F.pmod(F.hash("payload.zone_id"), ZONE_BUCKETS).alias("bucket"),
         )
         .where(F.col("zone_id").isNotNull() & F.col("state_since").isNotNull())
         .writeStream.foreachBatch(merge)
@@ -287,7 +251,7 @@ def zone_state_stream(
     ).awaitTermination()
 
     zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
-    states = spark.read.schema(ZONE_STATES).parquet(table_path)
+    states = current_states(spark.read.schema(ZONE_STATES).parquet(table_path))
     return zones.join(states, "zone_id", "left").select(
         "zone_id",
         F.when(~F.col("is_idle"), "IRRIGATING").otherwise("IDLE").alias("state"),
@@ -296,6 +260,13 @@ def zone_state_stream(
     )
 
 
+def current_cycles(changes: DataFrame) -> DataFrame:
+    """Each cycle's earliest start and earliest finish."""
+    return changes.groupBy("zone_id", "cycle_id").agg(
+        F.min("start").alias("start"), F.min("finish").alias("finish")
+    )
+
+
 def start_cycle_ledger(
     spark: SparkSession,
     events_path: str,
@@ -306,14 +277,11 @@ def start_cycle_ledger(
 ) -> StreamingQuery:
     """Merge starts and finishes into ``ledger``, keeping the earliest of each for a cycle.
 
-    The ledger grows without end, so it is divided by date. A cycle stays under the date of the
-    first event seen for it; a batch looks that date up and rewrites only the days concerned.
     Events that lack their zone, cycle or time go to ``set_aside``.
     """
     events = (
         spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
     )
-    table_path = f"{output_dir}/ledger"
 
     is_start = F.col("event_type") == "IrrigationStarted"
     at = F.when(is_start, F.col("payload.started_at")).otherwise(F.col("payload.finished_at"))
@@ -324,12 +292,6 @@ def start_cycle_ledger(
     )
     start = F.struct(at.alias("at"), "event_id", "correlation_id")
     finish = start.withField("reported_seconds", F.col("payload.duration_seconds"))
-    status = (
-        F.when(F.col("finish").isNull(), "RUNNING")
-        .when(F.col("start").isNull(), "ORPHAN_FINISH")
-        .when(F.col("finish.at") < F.col("start.at"), "INVALID")
-        .otherwise("FINISHED")
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         (
@@ -338,41 +300,13 @@ def start_cycle_ledger(
             .parquet(f"{output_dir}/set_aside/batch_id={batch_id}")
         )
 
-        cycle = ["zone_id", "cycle_id"]
-        changes = (
-            batch.where(is_complete)
-            .groupBy("payload.zone_id", "payload.cycle_id")
-            .agg(
-                F.min(F.when(is_start, start)).alias("start"),
-                F.min(F.when(~is_start, finish)).alias("finish"),
-            )
-            .withColumn("ledger_date", utc_date(F.least("start.at", "finish.at")))
-        )
-        if batch_id > 0:
-            filed = (
-                spark.read.schema(CYCLE_LEDGER)
-                .parquet(table_path)
-                .join(changes, cycle, "left_semi")
-                .select(*cycle, F.col("ledger_date").alias("filed_under"))
-            )
-            changes = (
-                changes.join(filed, cycle, "left")
-                .withColumn("ledger_date", F.coalesce("filed_under", "ledger_date"))
-                .drop("filed_under")
-            )
-        changes.persist()
-        (
-            rows_in_touched_partitions(table_path, changes, "ledger_date")
-            .unionByName(changes)
-            .groupBy("ledger_date", *cycle)
-            .agg(F.min("start").alias("start"), F.min("finish").alias("finish"))
-            .withColumn("status", status)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ledger_date")
-            .parquet(table_path)
+        changes = batch.where(is_complete).select(
+            "payload.zone_id",
+            "payload.cycle_id",
+            F.when(is_start, start).alias("start"),
+            F.when(~is_start, finish).alias("finish"),
         )
-        changes.unpersist()
+        log_changes(changes, f"{output_dir}/ledger", batch_id, current_cycles)
 
     return (
         events.where(F.col("event_type").isin("IrrigationStarted", "IrrigationFinished"))
@@ -397,9 +331,15 @@ def cycle_ledger_merge(
     ).awaitTermination()
 
     duration = F.floor(seconds_between("start.at", "finish.at"))
+    status = (
+        F.when(F.col("finish").isNull(), "RUNNING")
+        .when(F.col("start").isNull(), "ORPHAN_FINISH")
+        .when(F.col("finish.at") < F.col("start.at"), "INVALID")
+        .otherwise("FINISHED")
+    )
     return (
-        spark.read.schema(CYCLE_LEDGER)
-        .parquet(f"{output_dir}/ledger")
+        current_cycles(spark.read.schema(CYCLE_LEDGER).parquet(f"{output_dir}/ledger"))
+        .withColumn("status", status)
         .select(
             "zone_id",
             "cycle_id",
@@ -413,6 +353,20 @@ def cycle_ledger_merge(
     )
 
 
+def current_outcomes(changes: DataFrame) -> DataFrame:
+    """Each decision as it was first delivered, with the earliest answer found for that delivery."""
+    others = ["event_id", "is_start", "zone_id", "correlation_id"]
+    ranked = F.struct(
+        "decided_at", "message_id", F.col("answer").isNull().alias("unanswered"), "answer", *others
+    )
+    return (
+        changes.groupBy("event_id")
+        .agg(F.min(ranked).alias("first"))
+        .select("first.*")
+        .drop("unanswered")
+    )
+
+
 def start_decision_outcomes(
     spark: SparkSession,
     decisions_path: str,
@@ -428,8 +382,9 @@ def start_decision_outcomes(
 
     An answer counts from ``clock_skew_seconds`` before its decision until ``timeout_seconds``
     after. It may be delivered at any time, so a stream-stream join would lose some to its
-    watermark. Both sides are kept in ``inbox`` instead, where repeats are harmless, and the days
-    that a batch concerns are matched again. A late answer thus corrects a ``TIMED_OUT``.
+    watermark. Both sides are kept in ``inbox`` instead, by hour, where repeats are harmless. A
+    batch reads only the hours around its own rows, and matches only its own correlation ids
+    again. A late answer thus corrects a ``TIMED_OUT``.
     """
     messages = (
         spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
@@ -449,8 +404,10 @@ def start_decision_outcomes(
         F.when(is_rejection, "REJECTED").otherwise("STARTED").alias("outcome"),
         F.when(is_rejection, F.col("payload.reason")).alias("reason"),
     )
-    arrivals = (
-        decisions.unionByName(answers, allowMissingColumns=True).withColumn("date", utc_date("at"))
+    # Hours are plain numbers, so a time in the year 1 or 9999 is no different from any other.
+    second = F.unix_seconds("at")
+    arrivals = decisions.unionByName(answers, allowMissingColumns=True).withColumn(
+        "hour", F.floor(second / HOUR)
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -462,54 +419,47 @@ def start_decision_outcomes(
             .select("event_id", "first.*")
             .persist()
         )
-        batch.write.mode("append").partitionBy("date").parquet(inbox_path)
-        reach = F.sequence(utc_date(F.col("at") - timeout), utc_date(F.col("at") + skew))
-        days = [row[0] for row in batch.select(F.explode(reach)).distinct().collect()]
-        batch.unpersist()
-
-        # An event's first delivery may lie on any earlier day.
-        inbox = spark.read.schema(batch.schema).parquet(inbox_path)
-        deliveries = inbox.where(F.col("decision").isNotNull())
-        delivery = F.struct("at", "message_id", "zone_id", "correlation_id", "decision", "date")
-        starts = (
-            deliveries.join(deliveries.where(F.col("date").isin(days)), "event_id", "left_semi")
-            .groupBy("event_id")
-            .agg(F.min(delivery).alias("first"))
-            .where((F.col("first.decision") == START) & F.col("first.date").isin(days))
-            .select(
-                "event_id",
-                "first.zone_id",
-                "first.correlation_id",
-                F.col("first.at").alias("decided_at"),
-                (F.col("first.at") - skew).alias("at"),
-            )
+        # Only a start needs an answer. Any other delivery just has to be known as the first.
+        is_start = F.col("decision") == START
+        matchable = batch.where(is_start | F.col("decision").isNull())
+        matchable.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(
+            inbox_path
         )
-        margin = (timeout + skew).days + 1
-        answer_days = {day + timedelta(days=n) for day in days for n in range(-margin, margin + 1)}
+        reach = max(timeout_seconds, clock_skew_seconds) + 1
+        nearby = F.sequence(F.floor((second - reach) / HOUR), F.floor((second + reach) / HOUR))
+        hours = [row[0] for row in matchable.select(F.explode(nearby)).distinct().collect()]
+
+        inbox = matchable
+        if hours and batch_id > 0:
+            inbox = (
+                spark.read.schema(batch.schema)
+                .option("basePath", inbox_path)
+                .parquet(f"{inbox_path}/hour={{{','.join(map(str, hours))}}}")
+                .join(matchable, "correlation_id", "left_semi")
+            )
         first_answers = (
-            inbox.where(F.col("outcome").isNotNull() & F.col("date").isin(sorted(answer_days)))
+            inbox.where(F.col("outcome").isNotNull())
             .groupBy("correlation_id", "at")
-            .agg(F.min_by(F.struct("at", "outcome", "reason"), "event_id").alias("answer"))
+            .agg(F.min(F.struct("at", "event_id", "outcome", "reason")).alias("answer"))
         )
-
-        answer = F.when(F.col("answer.at") <= F.col("decided_at") + timeout, F.col("answer"))
-        (
+        delivery = [
+            "event_id",
+            F.col("at").alias("decided_at"),
+            "message_id",
+            is_start.alias("is_start"),
+            "zone_id",
+            "correlation_id",
+        ]
+        starts = inbox.where(is_start).select(*delivery, (F.col("at") - skew).alias("at"))
+        in_time = F.col("answer.at") <= F.col("decided_at") + timeout
+        changes = (
             as_of_join(starts, first_answers, "correlation_id", "at", forward=True)
-            .select(
-                "event_id",
-                "zone_id",
-                "correlation_id",
-                "decided_at",
-                F.coalesce(answer.outcome, F.lit("TIMED_OUT")).alias("outcome"),
-                answer.at.alias("answered_at"),
-                answer.reason.alias("reason"),
-                utc_date("decided_at").alias("decided_date"),
-            )
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("decided_date")
-            .parquet(f"{output_dir}/outcomes")
+            .withColumn("answer", F.when(in_time, F.col("answer")))
+            .drop("at")
+            .unionByName(batch.where(~is_start).select(delivery), allowMissingColumns=True)
         )
+        log_changes(changes, f"{output_dir}/outcomes", batch_id, current_outcomes)
+        batch.unpersist()
 
     return (
         arrivals.writeStream.foreachBatch(match)
@@ -537,5 +487,15 @@ def decision_outcome_stream(
     ).awaitTermination()
 
     return (
-        spark.read.schema(DECISION_OUTCOMES).parquet(f"{output_dir}/outcomes").drop("decided_date")
+        current_outcomes(spark.read.schema(DECISION_OUTCOMES).parquet(f"{output_dir}/outcomes"))
+        .where(F.col("is_start"))
+        .select(
+            "event_id",
+            "zone_id",
+            "correlation_id",
+            "decided_at",
+            F.coalesce("answer.outcome", F.lit("TIMED_OUT")).alias("outcome"),
+            F.col("answer.at").alias("answered_at"),
+            "answer.reason",
+        )
     )
