@@ -4,7 +4,7 @@ The fitting is done by MLlib or by aggregations; only coefficients ever reach th
 """
 
 import math
-from collections.abc import Sequence
+import warnings
 from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +21,7 @@ from loamline.functions.events import decision_payload
 from loamline.functions.rules import (
     MEAN_DECIMALS,
     MOISTURE_RANGE,
+    RULE_VERSION,
     SKIP,
     START,
     WINDOW_SECONDS,
@@ -35,6 +36,8 @@ from loamline.operators.windows import trailing_windows, windows_ending_at, with
 from loamline.sources.schemas import FORECAST_UPDATES, IRRIGATION_LABELS, SOIL_READINGS
 
 LEARNED_VERSION = "v2"
+# The version under which quality is recorded when there was nothing to learn from.
+UNFITTED = "unfitted"
 HOLDOUT_SECONDS = 12 * HOUR
 NEED_FEATURES = ("moisture", "temperature", "rain", "rule_starts")
 
@@ -63,10 +66,10 @@ def with_need_features(windows: DataFrame) -> DataFrame:
     )
 
 
-def fit_need_model(examples: DataFrame, features: Sequence[str] = NEED_FEATURES) -> PipelineModel:
+def fit_need_model(examples: DataFrame) -> PipelineModel:
     """Fit the chance that a zone needs water to examples with a ``needs_water`` verdict."""
     stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
+        VectorAssembler(inputCols=list(NEED_FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.001, tol=1e-4, probabilityCol="chances"),
     ]
     return Pipeline(stages=stages).fit(
@@ -82,6 +85,9 @@ def decision_model_train(
     An example holds only what had been received at the minute judged. The model is saved under
     a new version in ``models``, and its held-out quality is appended to ``quality`` beside that
     of the threshold rule. Returns the held-out examples with the predicted ``probability``.
+
+    If no judgement is old enough to train on, no model is fitted or saved. A warning says so, the
+    probability is the rule's own, and the quality is recorded as ``unfitted``.
     """
     output_dir = output_dir or new_output_dir(spark, "decision_model_train")
     labels = spark.read.schema(IRRIGATION_LABELS).parquet(f"{data_dir}/irrigation_labels.parquet")
@@ -111,21 +117,19 @@ def decision_model_train(
         return examples.select(*columns, F.lit(None).cast("double").alias("probability"))
     is_held_out = seconds_between("window_end", F.timestamp_micros(F.lit(newest))) < HOLDOUT_SECONDS
     training, held_out = examples.where(~is_held_out), examples.where(is_held_out)
+    rule_sure = confidence("avg_moisture", F.col("rain_probability"))
+    rule_chance = F.when(F.col("rule_starts") == 1, rule_sure).otherwise(1 - rule_sure)
     if training.isEmpty():
-        # With no judgement old enough to learn from, the model starts out imitating the rule.
-        training = held_out.withColumn("needs_water", F.col("rule_starts") == 1)
-
-    model = fit_need_model(training)
-    version = f"{LEARNED_VERSION}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-    model.save(f"{output_dir}/models/{version}")
-    scored = model.transform(held_out).withColumn("probability", vector_to_array("chances")[1])
+        warnings.warn("no judgement to train on; returning the threshold rule", stacklevel=2)
+        version, scored = UNFITTED, held_out.withColumn("probability", rule_chance)
+    else:
+        model = fit_need_model(training)
+        version = f"{LEARNED_VERSION}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        model.save(f"{output_dir}/models/{version}")
+        scored = model.transform(held_out).withColumn("probability", vector_to_array("chances")[1])
 
     truth = F.col("needs_water").cast("double")
-    rule_sure = confidence("avg_moisture", F.col("rain_probability"))
-    predictions = {
-        "model": F.col("probability"),
-        "rule": F.when(F.col("rule_starts") == 1, rule_sure).otherwise(1 - rule_sure),
-    }
+    predictions = {"model": F.col("probability"), "rule": rule_chance}
     figures = [F.lit(version).alias("model_version"), F.count("*").alias("held_out")]
     for name, chance in predictions.items():
         is_right = (chance > 0.5) == F.col("needs_water")
@@ -145,6 +149,9 @@ def decision_model_scoring(
     ``model_path`` names a model that ``decision_model_train`` saved. Without it, one is first
     fitted to all judgements and saved. The model's decisions are written to ``decisions`` with
     the payload fields of the decision event, so consumers need no change to take them.
+
+    With neither a model nor a judgement, nothing is fitted or saved. A warning says so, and the
+    decisions are the rule's, under the rule's own version.
     """
     output_dir = output_dir or new_output_dir(spark, "decision_model_scoring")
     labels = spark.read.schema(IRRIGATION_LABELS).parquet(f"{data_dir}/irrigation_labels.parquet")
@@ -153,51 +160,34 @@ def decision_model_scoring(
 
     windows = with_latest_forecast(trailing_windows(readings.where(is_valid_reading())), updates)
     windows = with_need_features(windows.drop("forecast")).checkpoint()
-    if windows.isEmpty():
-        return spark.createDataFrame(
-            [],
-            """
-            zone_id string, window_end timestamp, avg_moisture double, rain_probability int,
-            rule_decision string, model_decision string, confidence double, model_version string
-            """,
-        )
 
     if model_path is None:
         judged = labels.where(F.col("needs_water").isNotNull()).withColumnRenamed(
             "judged_at", "window_end"
         )
         examples = judged.join(windows, ["zone_id", "window_end"]).checkpoint()
-        if examples.isEmpty():
-            # With no judgement to learn from, the model starts out imitating the rule.
-            examples = windows.withColumn("needs_water", F.col("rule_starts") == 1)
-        model = fit_need_model(examples)
-        truth = F.col("needs_water").cast("double")
-        model_hits, rule_hits = (
-            model.transform(examples)
-            .agg(
-                F.count_if(F.col("prediction") == truth), F.count_if(F.col("rule_starts") == truth)
-            )
-            .first()
-        )
-        if model_hits < rule_hits:
-            # Do no worse than the rule: learn only how far each of its two verdicts is trusted.
-            model = fit_need_model(examples, ["rule_starts"])
-        version = f"{LEARNED_VERSION}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-        model_path = f"{output_dir}/models/{version}"
-        model.save(model_path)
+        if not examples.isEmpty():
+            version = f"{LEARNED_VERSION}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+            model_path = f"{output_dir}/models/{version}"
+            fit_need_model(examples).save(model_path)
 
+    if model_path is None:
+        warnings.warn("no judgement to train on; returning the threshold rule", stacklevel=2)
+        rain = F.col("rain_probability")
+        verdict = {
+            "decision": decision("avg_moisture", rain),
+            "confidence": confidence("avg_moisture", rain),
+            "model_version": F.lit(RULE_VERSION),
+        }
+    else:
+        windows = PipelineModel.load(model_path).transform(windows)
+        verdict = {
+            "decision": F.when(F.col("prediction") == 1, START).otherwise(SKIP),
+            "confidence": F.array_max(vector_to_array("chances")),
+            "model_version": F.lit(LEARNED_VERSION),
+        }
     decisions = (
-        PipelineModel.load(model_path)
-        .transform(windows)
-        .withColumns(
-            {
-                "decision": F.when(F.col("prediction") == 1, START).otherwise(SKIP),
-                "confidence": F.array_max(vector_to_array("chances")),
-                "model_version": F.lit(LEARNED_VERSION),
-            }
-        )
-        .select(decision_payload().alias("payload"))
-        .select("payload.*")
+        windows.withColumns(verdict).select(decision_payload().alias("payload")).select("payload.*")
     )
 
     decisions.write.mode("overwrite").parquet(f"{output_dir}/decisions")
@@ -227,6 +217,9 @@ def moisture_ahead_model(
     changes. Rises get terms of their own, because wetting is fast and drying is slow. The last
     twelve hours are held out, and no training example looks into them. The model is saved in
     ``models``, and its error added to ``quality`` beside that of predicting no change.
+
+    If the history is too short to train on, no model is fitted or saved. A warning says so, the
+    prediction is no change, and the quality is recorded as ``unfitted``.
     """
     output_dir = output_dir or new_output_dir(spark, "moisture_ahead_model")
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
@@ -269,22 +262,22 @@ def moisture_ahead_model(
     training = examples.where(F.col("start") + lead_seconds <= cutoff)
     held_out = examples.where(F.col("start") > cutoff)
     if training.isEmpty():
-        # With no history to learn from, the model predicts no change.
-        training = held_out.withColumn("label", F.lit(0.0))
-
-    stages = [
-        VectorAssembler(
-            inputCols=["current_moisture", "temperature", *trends, *rises], outputCol="features"
-        ),
-        LinearRegression(regParam=1.0, solver="normal"),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-    model.save(f"{output_dir}/models/{version}")
+        warnings.warn("no history to train on; predicting no change", stacklevel=2)
+        version, changes = UNFITTED, held_out.withColumn("prediction", F.lit(0.0))
+    else:
+        features = ["current_moisture", "temperature", *trends, *rises]
+        stages = [
+            VectorAssembler(inputCols=features, outputCol="features"),
+            LinearRegression(regParam=1.0, solver="normal"),
+        ]
+        model = Pipeline(stages=stages).fit(training)
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        model.save(f"{output_dir}/models/{version}")
+        changes = model.transform(held_out)
 
     lowest, highest = [F.lit(bound) for bound in MOISTURE_RANGE]
     predicted = F.least(F.greatest(current + F.col("prediction"), lowest), highest)
-    scored = model.transform(held_out).select(*columns, predicted.alias("predicted_moisture"))
+    scored = changes.select(*columns, predicted.alias("predicted_moisture"))
     actual = F.col("actual_moisture")
     scored.agg(
         F.lit(version).alias("model_version"),
@@ -375,12 +368,14 @@ def sensor_symptoms(readings: DataFrame) -> DataFrame:
         )
         .checkpoint()
     )
+    # Stored, the medians are a plain input to the join, where Spark can split a hot zone.
     peers = (
         buckets.groupBy("zone_id", "start")
         .agg(
             F.percentile_approx("mean", 0.5, 100).alias("median"), F.count("mean").alias("sensors")
         )
         .where(F.col("sensors") >= 3)
+        .checkpoint()
     )
 
     distance = F.col("mean") - F.col("median")
@@ -411,20 +406,22 @@ def sensor_fault_model(
 ) -> DataFrame:
     """Rank sensors by how unlike a normal sensor they behave, without being told which are faulty.
 
-    Normal is a mean and a spread for each symptom. They are fitted to all sensors and then again
-    to the ``healthy_share`` nearest to them, so that faulty ones cannot make themselves look
-    normal, and saved to ``model``. ``fault_score`` is the distance from normal, in spreads, and
-    ``main_symptom`` the sign that is furthest out. One that cannot be measured counts as normal.
+    Normal is a mean and a spread for each symptom. They are fitted to the sensors with at least
+    ``min_readings`` and then again to the ``healthy_share`` of them that is nearest, so that faulty
+    ones cannot make themselves look normal, and saved to ``model``. Every sensor is ranked, however
+    little it sent. ``fault_score`` is the distance from normal, in spreads, and ``main_symptom``
+    the sign that is furthest out. One that cannot be measured counts as normal.
     """
     output_dir = output_dir or new_output_dir(spark, "sensor_fault_model")
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
 
     names = list(SYMPTOM_NOISE)
-    sensors = sensor_symptoms(readings).where(F.col("readings") >= min_readings).checkpoint()
+    sensors = sensor_symptoms(readings).checkpoint()
     means = F.array(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in names])
     spreads = F.array(*[F.coalesce(F.var_pop(name), F.lit(0.0)) for name in names])
 
-    healthy = sensors
+    well_observed = F.col("readings") >= min_readings
+    healthy = sensors.where(well_observed)
     for _ in range(3):
         centre, variances = healthy.agg(means, spreads).first()
         scale = [
@@ -436,8 +433,9 @@ def sensor_fault_model(
             for name, mean, unit in zip(names, centre, scale)
         ]
         scored = sensors.withColumn("fault_score", F.sqrt(sum(score * score for score in scores)))
-        limit = scored.agg(F.percentile_approx("fault_score", healthy_share)).first()[0]
-        healthy = scored.where(F.col("fault_score") <= F.lit(limit))
+        observed = scored.where(well_observed)
+        limit = observed.agg(F.percentile_approx("fault_score", healthy_share)).first()[0]
+        healthy = observed.where(F.col("fault_score") <= F.lit(limit))
 
     normal = [
         F.struct(

@@ -297,3 +297,39 @@ def test_models_cope_with_an_hour_of_unchanging_soil(spark, tmp_path, job):
     assert not any(
         isinstance(value, float) and math.isnan(value) for row in rows for value in row.values()
     )
+
+
+@pytest.mark.parametrize(
+    "job, column, baseline",
+    [
+        (models.decision_model_train, "probability", 0.8),
+        (models.decision_model_scoring, "model_version", "v1"),
+        (models.moisture_ahead_model, "predicted_moisture", 30.0),
+    ],
+    ids=["training", "scoring", "ahead"],
+)
+def test_without_examples_the_baseline_is_marked_and_no_model_is_saved(
+    spark, tmp_path, job, column, baseline
+):
+    # The only judgement is held out from training, or for scoring is of a zone without readings.
+    zone_id = "south" if job is models.decision_model_scoring else "north"
+    label = {"label_id": 1, "zone_id": zone_id, "judged_at": at(9), "needs_water": False}
+    tables = {"soil_readings": [reading(n, at(n)) for n in range(60)], "irrigation_labels": [label]}
+
+    with pytest.warns(UserWarning, match="to train on"):
+        rows = rows_of(job(spark, write_tables(tmp_path / "in", tables), str(tmp_path / "out")))
+
+    assert {row[column] for row in rows} == {baseline}
+    assert not (tmp_path / "out" / "models").exists()
+    if job is not models.decision_model_scoring:
+        quality = spark.read.parquet(str(tmp_path / "out" / "quality"))
+        assert quality.first().model_version == "unfitted"
+
+
+def test_a_sensor_that_sent_one_reading_is_ranked_too(spark, tmp_path):
+    readings = [reading(n, at(n)) for n in range(60)]
+    readings.append(reading(60, at(0), -5.0, sensor_id="dying"))
+
+    ranked = models.sensor_fault_model(spark, write_tables(tmp_path, {"soil_readings": readings}))
+
+    assert [row.sensor_id for row in ranked.orderBy("fault_rank").collect()] == ["dying", "probe-1"]
