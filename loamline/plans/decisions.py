@@ -146,7 +146,8 @@ def backfill_decisions(
     )
 
     (
-        decisions.write.mode("overwrite")
+        decisions.hint("rebalance", "decision_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("decision_date")
         .parquet(table_path)

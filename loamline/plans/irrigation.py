@@ -38,10 +38,12 @@ def irrigation_cycles(events: DataFrame) -> DataFrame:
     """One row per cycle with its earliest reported ``started_at`` and ``finished_at``.
 
     ``runs_until`` is the finish, or for a cycle that reported none, the end of a usual run.
+    ``reported_seconds`` is the duration that the pump gave with that finish.
     """
     event_type = F.col("event_type")
     start = F.when(event_type == "IrrigationStarted", F.col("payload.started_at"))
     finish = F.when(event_type == "IrrigationFinished", F.col("payload.finished_at"))
+    finish_order = F.when(finish.isNotNull(), F.struct(finish, "event_id"))
     return (
         events.where(
             event_type.isin("IrrigationStarted", "IrrigationFinished")
@@ -49,7 +51,11 @@ def irrigation_cycles(events: DataFrame) -> DataFrame:
             & F.col("payload.cycle_id").isNotNull()
         )
         .groupBy("payload.zone_id", "payload.cycle_id")
-        .agg(F.min(start).alias("started_at"), F.min(finish).alias("finished_at"))
+        .agg(
+            F.min(start).alias("started_at"),
+            F.min(finish).alias("finished_at"),
+            F.min_by("payload.duration_seconds", finish_order).alias("reported_seconds"),
+        )
         .withColumn(
             "runs_until",
             F.coalesce("finished_at", F.col("started_at") + timedelta(seconds=CYCLE_SECONDS)),
@@ -65,7 +71,7 @@ def completed_cycles_without_overlap(events: DataFrame) -> DataFrame:
     """
     cycles = irrigation_cycles(events).where(F.col("finished_at") > F.col("started_at"))
     return with_preceding(
-        cycles.drop("runs_until"),
+        cycles.drop("runs_until", "reported_seconds"),
         ["zone_id"],
         ["started_at", "cycle_id"],
         covered_until=(F.max, F.col("finished_at")),
@@ -120,10 +126,15 @@ def concurrent_irrigation_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")
 
+    # Days come first, so that a finish in the year 9999 makes no array of millions of hours.
+    day_start, day_end = F.timestamp_seconds("day"), F.timestamp_seconds(F.col("day") + DAY)
     pieces = (
         completed_cycles_without_overlap(events)
         .where(F.col("new_from") < F.col("finished_at"))
-        .withColumn("hour", F.explode(periods_touched("new_from", "finished_at", HOUR)))
+        .withColumn("day", F.explode(periods_touched("new_from", "finished_at", DAY)))
+        .withColumn("since", F.greatest("new_from", day_start))
+        .withColumn("until", F.least("finished_at", day_end))
+        .withColumn("hour", F.explode(periods_touched("since", "until", HOUR)))
         .withColumn("hour_start", F.timestamp_seconds("hour"))
     )
     zones = pieces.groupBy("hour_start").agg(F.count_distinct("zone_id").alias("zones_irrigated"))
@@ -249,19 +260,10 @@ def cycle_duration_audit(
     """
     events = spark.read.schema(IRRIGATION_EVENTS).parquet(f"{data_dir}/irrigation_events.parquet")
 
-    finish_order = F.struct("payload.finished_at", "event_id")
-    reports = (
-        events.where(
-            (F.col("event_type") == "IrrigationFinished") & F.col("payload.finished_at").isNotNull()
-        )
-        .groupBy("payload.zone_id", "payload.cycle_id")
-        .agg(F.min_by("payload.duration_seconds", finish_order).alias("reported_seconds"))
-    )
     elapsed = F.floor(seconds_between("started_at", "finished_at"))
     return (
         irrigation_cycles(events)
         .where(F.col("finished_at") >= F.col("started_at"))
-        .join(reports, ["zone_id", "cycle_id"])
         .select(
             "zone_id",
             "cycle_id",

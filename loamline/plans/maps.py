@@ -166,12 +166,13 @@ def dry_patches(
     )
 
     # Each round's edges become a table. A checkpoint would cut the lineage too, but it keeps the
-    # planner's size estimate, which these self-joins would cube in every round.
+    # planner's size estimate, which these self-joins would cube in every round. Two folders take
+    # turns, so the scratch data does not grow with the rounds.
     work_dir = new_output_dir(spark, "dry_patches")
     merges = [dry.withColumn("leader", F.col("zone_id"))]
     for round_no in count():
-        edges.write.parquet(f"{work_dir}/edges-{round_no}")
-        edges = spark.read.schema(edges.schema).parquet(f"{work_dir}/edges-{round_no}")
+        edges.write.mode("overwrite").parquet(f"{work_dir}/edges-{round_no % 2}")
+        edges = spark.read.schema(edges.schema).parquet(f"{work_dir}/edges-{round_no % 2}")
         if edges.isEmpty():
             break
         places = [

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loamline.functions.clock import MICROS_PER_SECOND
 from loamline.functions.events import reading_payload
 from loamline.functions.rules import is_valid_reading
-from loamline.operators.ordering import number_runs
+from loamline.operators.ordering import number_runs, with_preceding
 from loamline.operators.tables import new_output_dir
 from loamline.sources.schemas import REPLAY_LINES
 
@@ -195,11 +195,13 @@ def replay_request_export(
 
     files, records = read_recordings(lines)
     elapsed = F.col("tick_no") * round(tick_seconds * MICROS_PER_SECOND)
+    # Ids break ties downstream, so they follow the files and their lines, not the partitioning.
+    good_records = records.join(files.where(F.col("status") == "OK"), "file_id", "left_semi")
     requests = (
-        records.join(files.where(F.col("status") == "OK"), "file_id", "left_semi")
+        with_preceding(good_records, [], ["file_id", "line_no"], request_id=(F.sum, F.lit(1)))
         .withColumn("measured_at", F.timestamp_micros(F.unix_micros(F.lit(base_time)) + elapsed))
         .select(
-            F.monotonically_increasing_id().alias("request_id"),
+            "request_id",
             F.col("measured_at").alias("received_at"),
             F.to_json(reading_payload()).alias("body"),
             "file_id",

@@ -223,31 +223,15 @@ def reading_disorder_profile(
     """
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
 
-    # The running maximum is taken within each minute and across minutes separately, so that no
-    # task sees more than a minute of a busy zone.
-    rows = readings.where(is_valid_reading() & (F.col("measured_at") <= F.col("received_at")))
-    rows = rows.withColumn("minute", floor_time("received_at", MINUTE))
-    before = (Window.unboundedPreceding, -1)
-    earlier_minutes = Window.partitionBy("zone_id").orderBy("minute").rowsBetween(*before)
-    carried = (
-        rows.groupBy("zone_id", "minute")
-        .agg(F.max("measured_at").alias("newest"))
-        .select("zone_id", "minute", F.max("newest").over(earlier_minutes).alias("carried"))
-    )
-
-    # Among readings that arrived together the older come first, so none makes another late.
-    earlier_in_minute = (
-        Window.partitionBy("zone_id", "minute")
-        .orderBy("received_at", "measured_at")
-        .rowsBetween(*before)
-    )
-    newest = F.greatest("carried", F.max("measured_at").over(earlier_in_minute))
-    lags = (
-        rows.groupBy("zone_id", "minute", "received_at", "measured_at")
+    arrivals = (
+        readings.where(is_valid_reading() & (F.col("measured_at") <= F.col("received_at")))
+        .groupBy("zone_id", "received_at", "measured_at")
         .agg(F.count("*").alias("copies"))
-        .join(carried, ["zone_id", "minute"])
-        .withColumn("lag", seconds_between("measured_at", newest))
     )
+    # Among readings that arrived together the older come first, so none makes another late.
+    lags = with_preceding(
+        arrivals, ["zone_id"], ["received_at", "measured_at"], newest=(F.max, F.col("measured_at"))
+    ).withColumn("lag", seconds_between("measured_at", "newest"))
 
     per_wait = [
         F.struct(
