@@ -19,9 +19,11 @@ from loamline.sources.expected_sql import (
     REQUESTS,
     RFC3339,
     ROUTED,
+    STARTS_WITH_STATUS,
     TELEMETRY,
     VALID,
     WINDOWS,
+    flags_at,
     in_windows,
     rain_at,
     rule,
@@ -960,3 +962,38 @@ filled(hour_start, zone_id, moisture, fill_round) USING KEY (hour_start, zone_id
 )
 SELECT * FROM filled
 """
+
+# Zone status
+
+ZONE_STATE_AT_DECISION = f"""
+WITH {STARTS_WITH_STATUS}
+SELECT event_id, correlation_id, zone_id, decided_at,
+       CASE WHEN status_at IS NOT NULL THEN is_under_maintenance END AS is_under_maintenance,
+       CASE WHEN status_at IS NOT NULL THEN has_sufficient_volume END AS has_sufficient_volume,
+       status_at,
+       CASE WHEN status_at IS NULL THEN 'UNKNOWN_ZONE' ELSE coalesce({REFUSAL}, 'APPROVED') END
+           AS outcome
+FROM starts
+"""
+
+BLOCKED_IRRIGATION_AUDIT = f"""
+WITH {_COMPLETED},
+cuts AS (
+    SELECT *, started_at AS since FROM completed
+    UNION
+    SELECT c.*, s.received_at FROM completed c JOIN zone_status_updates s
+      ON s.zone_id = c.zone_id AND s.received_at > started_at AND s.received_at < finished_at
+),
+spans AS (
+    SELECT *, {flags_at("since")},
+           epoch_us(lead(since, 1, finished_at) OVER (PARTITION BY zone_id, cycle_id ORDER BY since))
+               - epoch_us(since) AS micros
+    FROM cuts t
+)
+SELECT zone_id, cycle_id, started_at, finished_at, min(since) AS first_blocked_at,
+       sum(micros * is_under_maintenance::INTEGER) / 1e6 AS maintenance_seconds,
+       sum(micros * (NOT has_sufficient_volume)::INTEGER) / 1e6 AS no_volume_seconds,
+       sum(micros) / 1e6 AS blocked_seconds
+FROM spans WHERE is_under_maintenance OR NOT has_sufficient_volume
+GROUP BY ALL
+"""

@@ -203,6 +203,27 @@ logged AS (
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, message_id) = 1
 )"""
 
+_LAST_FLAG = """coalesce((
+               SELECT arg_max(s.{flag}, (s.received_at, s.status_id)) FROM zone_status_updates s
+               WHERE s.zone_id = t.zone_id AND s.received_at <= t.{time} AND s.{flag} IS NOT NULL
+           ), {default}) AS {flag}"""
+
+
+def flags_at(time: str) -> str:
+    """The two flags of the zone of the row ``t``, as last reported by one of its times."""
+    defaults = {"is_under_maintenance": "false", "has_sufficient_volume": "true"}
+    return ", ".join(_LAST_FLAG.format(flag=f, time=time, default=d) for f, d in defaults.items())
+
+
+STARTS_WITH_STATUS = f"""{LOGGED},
+starts AS MATERIALIZED (
+    SELECT event_id, correlation_id, zone_id, received_at AS decided_at, message_id,
+           {flags_at("received_at")},
+           (SELECT max(s.received_at) FROM zone_status_updates s
+            WHERE s.zone_id = t.zone_id AND s.received_at <= t.received_at) AS status_at
+    FROM logged t WHERE decision = 'START_IRRIGATION'
+)"""
+
 FETCHES = f"""fetches AS (
     SELECT fetch_id, zone_id, fetched_at, http_status,
            coalesce(http_status = 200

@@ -19,7 +19,9 @@ from loamline.sources.expected_sql import (
     REFUSAL,
     REGISTRATIONS,
     REQUESTS,
+    RFC3339,
     ROUTED,
+    STARTS_WITH_STATUS,
     TELEMETRY,
     VALID,
     in_windows,
@@ -102,6 +104,76 @@ SELECT r.*, {rule("avg_moisture")} AS decision, {CONFIDENCE} AS confidence,
 FROM rainy r LEFT JOIN zones z ON z.zone_id = r.zone_id
 """
 
+IRRIGATION_CONTROL_STREAM = f"""
+WITH RECURSIVE {STARTS_WITH_STATUS},
+judged AS MATERIALIZED (
+    SELECT *, CASE WHEN status_at IS NULL THEN 'UNKNOWN_ZONE' ELSE {REFUSAL} END AS refusal
+    FROM starts
+),
+opened AS (
+    SELECT zone_id, 1::BIGINT AS cycle_no, min(decided_at) AS started_at
+    FROM judged WHERE refusal IS NULL GROUP BY zone_id
+    UNION ALL
+    SELECT o.zone_id, cycle_no + 1, min(decided_at)
+    FROM opened o JOIN judged j ON j.zone_id = o.zone_id AND refusal IS NULL
+     AND decided_at >= started_at + INTERVAL 1800 SECOND
+    GROUP BY o.zone_id, cycle_no
+)
+SELECT event_id, correlation_id, j.zone_id, decided_at,
+       coalesce(refusal, if(
+           row_number() OVER (PARTITION BY j.zone_id, cycle_no ORDER BY decided_at, message_id) = 1,
+           'STARTED', 'SUPPRESSED'
+       )) AS outcome,
+       cycle_no, started_at + INTERVAL 1800 SECOND AS cycle_end
+FROM judged j LEFT JOIN opened o ON o.zone_id = j.zone_id AND refusal IS NULL
+ AND decided_at >= started_at AND decided_at < started_at + INTERVAL 1800 SECOND
+"""
+
+# From the topics to the reports
+
+TELEMETRY_TABLES_STREAM = f"""
+WITH {ROUTED}
+SELECT if(r.route = 'READING', 'soil_readings', 'forecast_updates') AS table_name,
+       message_id AS row_id, r.received_at, zone_id, sensor_id, moisture,
+       CASE r.route WHEN 'READING' THEN temperature END AS temperature,
+       CASE WHEN r.route = 'READING' AND regexp_full_match(j ->> '$.payload.measuredAt', {RFC3339})
+            THEN try_cast(j ->> '$.payload.measuredAt' AS TIMESTAMPTZ) END AS measured_at,
+       rain_probability,
+       CASE r.route WHEN 'FORECAST' THEN temperature END AS forecast_temperature,
+       CASE r.route WHEN 'FORECAST' THEN j ->> '$.payload.forecastWindowHours' END::INTEGER
+           AS window_hours,
+       CASE r.route WHEN 'FORECAST' THEN j ->> '$.payload.source' END AS source_name
+FROM routed r JOIN routes USING (message_id) WHERE r.route IN ('READING', 'FORECAST')
+"""
+
+LOOP_TO_REPORTS_JOB = f"""
+WITH {REQUESTS}, {_OUTLOOKS},
+heard AS (
+    SELECT zone_id, count(*) AS readings, max(measured_at) AS last_measured_at
+    FROM requests WHERE reason IS NULL GROUP BY zone_id
+),
+decided AS (
+    SELECT zone_id, count(*) AS windows, min(avg_moisture) AS lowest_moisture,
+           count(*) FILTER (outcome = 'STARTED') AS started,
+           count(*) FILTER (outcome = 'ZONE_UNDER_MAINTENANCE') AS maintenance,
+           count(*) FILTER (outcome = 'RESERVOIR_INSUFFICIENT_VOLUME') AS volume
+    FROM ({SENSOR_TO_IRRIGATION_JOB}) GROUP BY zone_id
+),
+weather AS (
+    SELECT zone_id, count(*) AS forecasts,
+           arg_max(rain_probability, (received_at, fetch_id)) AS rain_probability
+    FROM outlooks GROUP BY zone_id
+)
+SELECT zone_id, coalesce(readings, 0) AS readings, last_measured_at,
+       coalesce(windows, 0) AS windows, lowest_moisture, coalesce(forecasts, 0) AS forecasts,
+       rain_probability, coalesce(started, 0) AS started,
+       coalesce(maintenance, 0) AS rejected_maintenance, coalesce(volume, 0) AS rejected_volume,
+       coalesce(started, 0) AS cycles,
+       CASE WHEN zone_id IN (SELECT zone_id FROM zones)
+            THEN if(started > 0, 'IRRIGATING', 'IDLE') END AS state
+FROM heard LEFT JOIN decided USING (zone_id) FULL JOIN weather USING (zone_id)
+"""
+
 # Live tables
 
 ZONE_REGISTRY_UPSERT = f"""

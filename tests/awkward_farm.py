@@ -20,6 +20,7 @@ from tests.tables import (
     reading,
     reading_json,
     rfc3339,
+    status,
     zone,
 )
 
@@ -332,3 +333,16 @@ class AwkwardFarm:
             }
             for label_id in self.ids(100)
         ]
+
+    def zone_status_updates(self):
+        rows = [
+            status(
+                status_id,
+                self.time(),
+                self.any_of(True, False, False, False, None),
+                self.any_of(False, True, True, True, None),
+                self.zone_id(),
+            )
+            for status_id in self.ids(250)
+        ]
+        return self.with_copies(rows)

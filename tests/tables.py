@@ -81,6 +81,13 @@ COLUMNS = {
         "judged_at": TIME,
         "needs_water": BOOL,
     },
+    "zone_status_updates": {
+        "status_id": LONG,
+        "zone_id": TEXT,
+        "received_at": TIME,
+        "is_under_maintenance": BOOL,
+        "has_sufficient_volume": BOOL,
+    },
 }
 
 # Two hours before a midnight, and three before central Europe moves its clocks.
@@ -155,6 +162,16 @@ def zone(zone_id, latitude=0.0, longitude=0.0, maintenance=False, volume=True):
     }
 
 
+def status(status_id, received_at, maintenance=None, volume=None, zone_id="north"):
+    return {
+        "status_id": status_id,
+        "zone_id": zone_id,
+        "received_at": received_at,
+        "is_under_maintenance": maintenance,
+        "has_sufficient_volume": volume,
+    }
+
+
 def event(event_id, event_type, occurred_at, correlation_id="chain", **payload):
     return {
         "event_id": event_id,

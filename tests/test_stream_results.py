@@ -5,7 +5,15 @@ import random
 
 import pytest
 
-from loamline.streaming import control_loop, delivery, expected_sql, live_tables, monitoring
+from loamline.streaming import (
+    control_loop,
+    delivery,
+    expected_sql,
+    farm_control,
+    live_tables,
+    monitoring,
+    report_tables,
+)
 from tests.comparison import assert_same_rows, query, rows_of
 from tests.tables import append_file, at, forget_last_commits
 
@@ -15,6 +23,9 @@ EXPECTED = {
     control_loop.decision_stream: expected_sql.DECISION_STREAM_FIXED,
     control_loop.irrigation_command_stream: expected_sql.IRRIGATION_COMMAND_FIXED,
     control_loop.sensor_to_irrigation_job: expected_sql.SENSOR_TO_IRRIGATION_JOB,
+    farm_control.irrigation_control_stream: expected_sql.IRRIGATION_CONTROL_STREAM,
+    report_tables.telemetry_tables_stream: expected_sql.TELEMETRY_TABLES_STREAM,
+    report_tables.loop_to_reports_job: expected_sql.LOOP_TO_REPORTS_JOB,
     delivery.event_dedup_stream: expected_sql.EVENT_DEDUP_STREAM,
     delivery.zone_rekey_stream: expected_sql.ZONE_REKEY_FIXED,
     delivery.registered_zone_filter_stream: expected_sql.REGISTERED_ZONE_FILTER_STREAM,
@@ -37,6 +48,7 @@ ARRIVAL = {
     "decision_messages": "received_at",
     "forecast_updates": "received_at",
     "forecast_documents": "fetched_at",
+    "zone_status_updates": "received_at",
 }
 
 
