@@ -23,7 +23,7 @@ from loamline.llm.texts import text_slices
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 CACHED_BYTES = 48
 WARM_UP_TEXT_BYTES = 16_384
 ENCODE_AT_ONCE = 1024
