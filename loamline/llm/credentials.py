@@ -135,7 +135,9 @@ def scan_secrets(
         F.col("n_repositories") >= example_repositories
     )
     verdict = (
-        F.when(widely_copied, "example").when(F.col("looks_random"), "live").otherwise("implausible")
+        F.when(widely_copied, "example")
+        .when(F.col("looks_random"), "live")
+        .otherwise("implausible")
     )
     return candidates.join(ownership, "secret_hash").select(
         "doc_id",

@@ -23,7 +23,7 @@ PARAGRAPHS_AT_ONCE = 65_536
 
 def sum_of_paragraphs(text: bytes | None) -> bytes:
     """Add up the vectors of a text's paragraphs: its lines that hold a word, without padding."""
-    paragraphs = [stripped for line in bytes(text or b"").split(b"\n") if (stripped := line.strip())]
+    paragraphs = [line.strip() for line in bytes(text or b"").split(b"\n") if line.strip()]
     total = np.zeros(LANES, LANE)
     for begin in range(0, len(paragraphs), PARAGRAPHS_AT_ONCE):
         some = paragraphs[begin : begin + PARAGRAPHS_AT_ONCE]

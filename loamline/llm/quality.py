@@ -209,7 +209,9 @@ def judge_quality(
     )
 
 
-def keep_good_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+def keep_good_documents(
+    documents: DataFrame, labels: DataFrame, stratum: str = "lang"
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
     kept = (
         judge_quality(documents, labels, stratum)

@@ -41,7 +41,8 @@ def test_an_update_gives_the_fingerprint_of_the_new_text(spark):
     stored = F.when(F.col("old").isNotNull(), fingerprints.fingerprint(F.col("old")))
     updated = fingerprints.updated_fingerprint(stored, F.col("plus"), F.col("minus"))
 
-    assert all(a == b for a, b in edits.select(updated, fingerprints.fingerprint(edits.new)).collect())
+    for incremental, whole in edits.select(updated, fingerprints.fingerprint(edits.new)).collect():
+        assert incremental == whole
 
 
 def test_likeness_estimates_the_shared_paragraphs(spark):

@@ -44,7 +44,7 @@ def test_counts_match_a_plain_reading(spark, odd_rows, small_documents):
     judged = quality.judge_quality(frame_of(spark, rows), spark.createDataFrame([], LABELS))
 
     assert Counter(map(tuple, judged.select("doc_id", *COUNTS, "kept").collect())) == Counter(
-        (doc_id, *counts, not counts[-1]) for doc_id, text in rows for counts in [plain_counts(text)]
+        (doc_id, *plain_counts(text), not plain_counts(text)[-1]) for doc_id, text in rows
     )
 
 
@@ -80,7 +80,7 @@ def test_each_stratum_climbs_only_as_far_as_its_labels_allow(spark):
     judged = quality.judge_quality(documents, spark.createDataFrame(labels + labels, LABELS))
 
     verdicts = judged.where(F.col("doc_id") < len(probes)).orderBy("doc_id")
-    assert [tuple(row) for row in verdicts.select("stratum", "certified_rung", "kept").collect()] == [
+    assert verdicts.select("stratum", "certified_rung", "kept").collect() == [
         ("prose", 5, False),
         ("prose", 5, False),
         ("scarce", 0, True),
@@ -122,7 +122,8 @@ def test_kept_rows_are_unchanged(spark, odd_documents, no_documents):
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ia){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
     rules.append(("hex", "[0-9a-f]+", 0, 16))
     found = sorted(
@@ -178,6 +179,6 @@ def test_ownership_tells_examples_from_live_credentials(spark, no_documents):
         ("assign", 1, 1, "implausible"): 1,
         ("assign", 1, 1, "live"): 1,
     }
-    spans = {r["doc_id"]: r["spans"] for r in rows_of(credentials.secret_report(documents, findings))}
+    spans = dict(credentials.secret_report(documents, findings).select("doc_id", "spans").collect())
     assert (spans[0], spans[10], spans[21]) == ("assign:6:22", "live:4:28", "assign:6:20,live:6:20")
     assert credentials.scan_secrets(no_documents, "doc_id", "source").collect() == []
