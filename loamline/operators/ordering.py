@@ -21,10 +21,23 @@ from pyspark.sql import functions as F
 from loamline.operators.tables import new_output_dir
 
 
+def materialise(rows: DataFrame, work_dir: str | None, name: str) -> DataFrame:
+    """Compute rows once, in a place that survives a lost executor.
+
+    That is a checkpoint, unless a ``work_dir`` is given. A stream gives one: each of its batches
+    then overwrites the table ``name`` there, where checkpoints would pile up.
+    """
+    if work_dir is None:
+        return rows.checkpoint()
+    rows.write.mode("overwrite").parquet(f"{work_dir}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{work_dir}/{name}")
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    work_dir: str | None = None,
     **aggregates: tuple[Callable[[Column], Column], Column],
 ) -> DataFrame:
     """Add running aggregates over the rows that come before each row of its key.
@@ -48,8 +61,8 @@ def with_preceding(
         .withColumns(
             {name: fn(value).over(earlier_rows) for name, (fn, value) in aggregates.items()}
         )
-        .checkpoint()
     )
+    sliced = materialise(sliced, work_dir, "-".join(aggregates))
 
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,15 +88,24 @@ def with_preceding(
 
 
 def number_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add ``run_no``, which starts at 1 in each key and rises whenever ``value`` changes."""
+    """Add ``run_no``, which starts at 1 in each key and rises whenever ``value`` changes.
+
+    Choosing the slices evaluates ``rows`` an extra time. Costly work on single rows can be given
+    as ``parse`` instead, which runs once, after the rows have been cut into slices.
+    """
+    rows = parse(rows.repartitionByRange(*keys, *order))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     # Inside a struct, a null is a value like any other and differs from "no previous row".
     opens_run = ~F.col("_value").eqNullSafe(F.lag("_value").over(in_slice))
     sliced = (
-        rows.repartitionByRange(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_value": F.struct(value.alias("value"))})
+        rows.withColumn("_slice", F.spark_partition_id())
+        .withColumn("_value", F.struct(value.alias("value")))
         .withColumn("_opens", opens_run.cast("long"))
         .withColumn(
             "_run", F.sum("_opens").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
@@ -112,7 +134,12 @@ def number_runs(
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, forward: bool = False
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    forward: bool = False,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of its key's last version at or before its ``time``.
 
@@ -132,6 +159,7 @@ def as_of_join(
         timeline,
         [key],
         [F.desc(time) if forward else F.asc(time), F.asc_nulls_first("_row")],
+        work_dir,
         match=(F.min if forward else F.max, F.col("_version")),
     )
     return matched.where(F.col("_row").isNotNull()).select(
@@ -162,6 +190,7 @@ def cycle_openers(
             instants.select("zone_id", "at", F.inline(marks)),
             ["zone_id"],
             [F.desc("time"), "is_end"],
+            work_dir,
             next_at=(F.min, F.when(~F.col("is_end"), at)),
         )
         .where(F.col("next_at").isNotNull())
@@ -173,8 +202,8 @@ def cycle_openers(
         instants.groupBy("zone_id")
         .agg(F.min("at").alias("at"))
         .unionByName(after_pause.select("zone_id", F.col("next_at").alias("at")))
-        .checkpoint()
     )
+    openers = materialise(openers, work_dir, "openers")
     hops = (
         links.where(F.col("is_end"))
         .join(openers.withColumnRenamed("at", "next_at"), ["zone_id", "next_at"], "left_anti")
@@ -184,17 +213,14 @@ def cycle_openers(
     # Each round doubles both the cycles found on every chain and the length of a hop. The hops
     # become a table, because a checkpoint would keep a size estimate that squares every round.
     # Two folders take turns, so the scratch data does not grow with the rounds.
-    spark = instants.sparkSession
-    work_dir = work_dir or new_output_dir(spark, "cycle_openers")
+    hops_dir = work_dir or new_output_dir(instants.sparkSession, "cycle_openers")
     for round_no in count():
-        hops.write.mode("overwrite").parquet(f"{work_dir}/hops-{round_no % 2}")
-        hops = spark.read.schema(hops.schema).parquet(f"{work_dir}/hops-{round_no % 2}")
+        hops = materialise(hops, hops_dir, f"hops-{round_no % 2}")
         if hops.isEmpty():
             return openers
         reached = hops.join(openers, ["zone_id", "at"], "left_semi")
-        openers = openers.unionByName(
-            reached.select("zone_id", F.col("next_at").alias("at")).checkpoint()
-        )
+        reached = reached.select("zone_id", F.col("next_at").alias("at"))
+        openers = openers.unionByName(materialise(reached, work_dir, f"openers-{round_no}"))
         hops = (
             hops.toDF("zone_id", "at", "via")
             .join(hops.toDF("zone_id", "via", "next_at"), ["zone_id", "via"])

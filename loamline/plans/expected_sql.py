@@ -986,9 +986,8 @@ cuts AS (
 ),
 spans AS (
     SELECT *, {flags_at("since")},
-           epoch_us(lead(since, 1, finished_at) OVER (PARTITION BY zone_id, cycle_id ORDER BY since))
-               - epoch_us(since) AS micros
-    FROM cuts t
+           epoch_us(lead(since, 1, finished_at) OVER in_cycle) - epoch_us(since) AS micros
+    FROM cuts t WINDOW in_cycle AS (PARTITION BY zone_id, cycle_id ORDER BY since)
 )
 SELECT zone_id, cycle_id, started_at, finished_at, min(since) AS first_blocked_at,
        sum(micros * is_under_maintenance::INTEGER) / 1e6 AS maintenance_seconds,

@@ -84,23 +84,27 @@ def read_recordings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     has_numbers = (
         F.col("moisture").rlike(NUMBER_PATTERN) & F.col("temperature").rlike(NUMBER_PATTERN)
     )
-    parsed = (
-        lines.where(F.col("line_text") != "")
-        .withColumn("record", record)
-        .select(
-            "file_id",
-            "line_no",
-            F.col("record").isNotNull().alias("well_formed"),
-            *[F.coalesce(F.col("record")[name], F.lit("")).alias(name) for name in fields],
+    fault = F.when(~F.col("well_formed"), "BAD_RECORD").when(~has_numbers, "BAD_NUMBER")
+
+    def parse(some_lines: DataFrame) -> DataFrame:
+        return (
+            some_lines.withColumn("record", record)
+            .select(
+                "file_id",
+                "line_no",
+                F.col("record").isNotNull().alias("well_formed"),
+                *[F.coalesce(F.col("record")[name], F.lit("")).alias(name) for name in fields],
+            )
+            .withColumns({"is_header": F.array(*fields) == F.lit(list(HEADER)), "fault": fault})
         )
-        .withColumn("is_header", F.array(*fields) == F.lit(list(HEADER)))
-        .withColumn(
-            "fault", F.when(~F.col("well_formed"), "BAD_RECORD").when(~has_numbers, "BAD_NUMBER")
-        )
-    )
+
     # In a good file the header is the first run, and each later run is a tick.
     numbered = number_runs(
-        parsed, ["file_id"], ["line_no"], F.when(~F.col("is_header"), F.col("step"))
+        lines.where(F.col("line_text") != ""),
+        ["file_id"],
+        ["line_no"],
+        F.when(~F.col("is_header"), F.col("step")),
+        parse,
     )
 
     openings = numbered.groupBy("file_id").agg(

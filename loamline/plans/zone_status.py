@@ -24,7 +24,9 @@ def flag_report(flag: str) -> Column:
     )
 
 
-def with_zone_status(rows: DataFrame, statuses: DataFrame) -> DataFrame:
+def with_zone_status(
+    rows: DataFrame, statuses: DataFrame, work_dir: str | None = None
+) -> DataFrame:
     """Add the two flags in force at each row's ``received_at``, and ``status_at``.
 
     A row has a ``zone_id`` and a ``message_id``. A report of its own instant counts. Where the
@@ -39,6 +41,7 @@ def with_zone_status(rows: DataFrame, statuses: DataFrame) -> DataFrame:
         timeline,
         ["zone_id"],
         ["received_at", F.asc_nulls_last("status_id"), "message_id"],
+        work_dir,
         status_at=(F.max, F.when(is_status, F.col("received_at"))),
         **{f"last_{flag}": (F.max, flag_report(flag)) for flag in FLAG_DEFAULTS},
     )

@@ -587,8 +587,7 @@ def decision_wall_clock_stream(
         firing = query.lastProgress
         had_input = firing.sources[0].numInputRows > 0
         idle = 0 if had_input or due is None else idle + 1
-        fired_at = datetime.fromisoformat(firing.timestamp.replace("Z", "+00:00"))
-        due = fired_at.timestamp() + interval_seconds
+        due = datetime.fromisoformat(firing.timestamp).timestamp() + interval_seconds
 
     return published_decisions(spark.read.schema(DECISION_MESSAGES).parquet(topic_dir))
 

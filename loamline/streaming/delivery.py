@@ -191,7 +191,11 @@ def start_zone_rekey(
         readings = settled.where(F.col("zone_id").isNotNull()).drop("topic", "message_key")
         counts = readings.groupBy("zone_id").agg(F.count("*").alias("published"))
         numbered = with_preceding(
-            readings, ["zone_id"], ["received_at", "message_id"], key_position=(F.sum, F.lit(1))
+            readings,
+            ["zone_id"],
+            ["received_at", "message_id"],
+            f"{checkpoint_dir}/scratch",
+            key_position=(F.sum, F.lit(1)),
         )
         if batch_id > 0:
             before = spark.read.schema(counts.schema).parquet(

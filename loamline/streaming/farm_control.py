@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loamline.functions.clock import format_rfc3339
 from loamline.functions.events import FARM_PRODUCER, IRRIGATION_TOPIC, envelope
 from loamline.functions.rules import CYCLE_SECONDS, START, refusal_reason
-from loamline.operators.ordering import as_of_join, cycle_openers
+from loamline.operators.ordering import as_of_join, cycle_openers, materialise
 from loamline.operators.tables import log_changes, logged_before, new_output_dir, publish_once
 from loamline.plans.zone_status import FLAG_DEFAULTS, flag_report, with_zone_status
 from loamline.sources.decoding import decode_json, has_all
@@ -43,7 +43,7 @@ def judge_starts(
     Returns the outcomes, and those last cycles together with the new ones.
     """
     refusal = F.when(F.col("status_at").isNull(), "UNKNOWN_ZONE").otherwise(refusal_reason())
-    judged = with_zone_status(starts, statuses).withColumn("refusal", refusal).checkpoint()
+    judged = with_zone_status(starts, statuses, work_dir).withColumn("refusal", refusal)
     approved = judged.where(F.col("refusal").isNull())
 
     # A zone's last cycle heads its chain. No decision that was delivered after it can precede it.
@@ -53,27 +53,25 @@ def judge_starts(
     )
     at = F.greatest("received_at", "started_at").alias("at")
     approved = approved.join(last_cycles.select("zone_id", "started_at"), "zone_id", "left")
-    approved = approved.withColumn("at", at)
+    approved = approved.select(*starts.columns, at)
     instants = (
         approved.select("zone_id", "at", "message_id", "correlation_id")
         .unionByName(last_cycles.withColumnRenamed("started_at", "at"), allowMissingColumns=True)
         .groupBy("zone_id", "at")
         .agg(F.min(opener).alias("opener"))
-        .checkpoint()
     )
+    instants = materialise(instants, work_dir, "instants")
     in_order = Window.partitionBy("zone_id").orderBy("at")
     first_number = F.coalesce(F.first("opener.cycle_no").over(in_order), F.lit(1))
-    chain = (
-        instants.join(cycle_openers(instants, cycle_seconds, work_dir), ["zone_id", "at"])
-        .select(
-            "zone_id",
-            "at",
-            (first_number + F.row_number().over(in_order) - 1).alias("cycle_no"),
-            "opener.message_id",
-            "opener.correlation_id",
-        )
-        .checkpoint()
+    openers = cycle_openers(instants, cycle_seconds, work_dir)
+    chain = instants.join(openers, ["zone_id", "at"]).select(
+        "zone_id",
+        "at",
+        (first_number + F.row_number().over(in_order) - 1).alias("cycle_no"),
+        "opener.message_id",
+        "opener.correlation_id",
     )
+    chain = materialise(chain, work_dir, "chain")
 
     versions = chain.select(
         "zone_id",
@@ -85,7 +83,7 @@ def judge_starts(
     outcome = F.when(F.col("message_id") == F.col("opener_id"), "STARTED").otherwise("SUPPRESSED")
     refused = judged.where(F.col("refusal").isNotNull()).withColumnRenamed("refusal", "outcome")
     outcomes = (
-        as_of_join(approved.select(*starts.columns, "at"), versions, "zone_id", "at")
+        as_of_join(approved, versions, "zone_id", "at", work_dir=work_dir)
         .withColumn("outcome", outcome)
         .unionByName(refused, allowMissingColumns=True)
         .withColumnRenamed("received_at", "decided_at")
@@ -111,7 +109,8 @@ def cycle_id() -> Column:
 
 def irrigation_events(outcomes: DataFrame, ended: DataFrame, cycle_seconds: int) -> DataFrame:
     """The messages that answer these decisions and finish these cycles."""
-    zone, cause, outcome = F.col("zone_id").alias("zoneId"), F.col("correlation_id"), F.col("outcome")
+    zone = F.col("zone_id").alias("zoneId")
+    cause, outcome = F.col("correlation_id"), F.col("outcome")
     decided_at = format_rfc3339("decided_at")
     started = F.struct(zone, cycle_id().alias("cycleId"), decided_at.alias("startedAt"))
     rejected = F.struct(zone, outcome.alias("reason"), decided_at.alias("rejectedAt"))
@@ -163,7 +162,9 @@ def start_irrigation_control(
         spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
     )
     statuses = (
-        spark.readStream.schema(ZONE_STATUS_UPDATES).options(**source_options).parquet(statuses_path)
+        spark.readStream.schema(ZONE_STATUS_UPDATES)
+        .options(**source_options)
+        .parquet(statuses_path)
     )
     heartbeats = spark.readStream.schema("released_until timestamp").parquet(
         f"{checkpoint_dir}/heartbeats/*.parquet"
@@ -226,7 +227,7 @@ def start_irrigation_control(
         )
         outcomes.persist()
 
-        # A cycle is forgotten once the zone has a later one; its last is kept for the numbering.
+        # A cycle is reported by the batch in which it is first both known and over.
         end = F.col("started_at") + cycle
         ended_before = (F.unix_micros(end) <= F.lit(clock_before)).eqNullSafe(True)
         opened_now = outcomes.where(F.col("outcome") == "STARTED").select(
@@ -236,15 +237,12 @@ def start_irrigation_control(
             (end <= now) & (F.col("is_new").isNotNull() | ~ended_before)
         )
         malformed = batch.where(F.col("message_id").isNotNull() & F.col("event_id").isNull())
-        set_aside = (
-            malformed.select("message_id", "message_value", F.lit("MALFORMED").alias("cause"))
-            .unionByName(
-                outcomes.where(F.col("outcome") == "UNKNOWN_ZONE").select(
-                    "message_id", "event_id", "zone_id", F.col("outcome").alias("cause")
-                ),
-                allowMissingColumns=True,
-            )
+        unknown = outcomes.where(F.col("outcome") == "UNKNOWN_ZONE").select(
+            "message_id", "event_id", "zone_id", F.col("outcome").alias("cause")
         )
+        set_aside = malformed.select(
+            "message_id", "message_value", F.lit("MALFORMED").alias("cause")
+        ).unionByName(unknown, allowMissingColumns=True)
         events = irrigation_events(outcomes, ended, cycle_seconds)
         publish_once(events, f"{output_dir}/{IRRIGATION_TOPIC}", batch_id)
         outcomes.write.mode("overwrite").parquet(f"{output_dir}/outcomes/batch_id={batch_id}")
@@ -252,6 +250,7 @@ def start_irrigation_control(
 
         log_changes(reports, f"{checkpoint_dir}/statuses", batch_id, last_reports)
         firsts.where(~is_settled).write.mode("overwrite").parquet(f"{state}/held")
+        # Only a zone's last cycle can still be running, and it carries the numbering on.
         last_cycle = F.struct("cycle_no", "started_at", "message_id", "correlation_id")
         (
             cycles.groupBy("zone_id")

@@ -392,7 +392,7 @@ def start_decision_outcomes(
     events = (
         spark.readStream.schema(IRRIGATION_EVENTS).options(**source_options).parquet(events_path)
     )
-    inbox_path = f"{output_dir}/inbox"
+    inbox_path, work_dir = f"{output_dir}/inbox", f"{checkpoint_dir}/scratch"
     timeout, skew = timedelta(seconds=timeout_seconds), timedelta(seconds=clock_skew_seconds)
 
     decisions = decode_decisions(messages).withColumnRenamed("received_at", "at")
@@ -452,9 +452,11 @@ def start_decision_outcomes(
         ]
         starts = inbox.where(is_start).select(*delivery, (F.col("at") - skew).alias("at"))
         in_time = F.col("answer.at") <= F.col("decided_at") + timeout
+        answered = as_of_join(
+            starts, first_answers, "correlation_id", "at", forward=True, work_dir=work_dir
+        )
         changes = (
-            as_of_join(starts, first_answers, "correlation_id", "at", forward=True)
-            .withColumn("answer", F.when(in_time, F.col("answer")))
+            answered.withColumn("answer", F.when(in_time, F.col("answer")))
             .drop("at")
             .unionByName(batch.where(~is_start).select(delivery), allowMissingColumns=True)
         )

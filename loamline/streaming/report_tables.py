@@ -211,9 +211,10 @@ def loop_to_reports_job(
         .groupBy("zone_id")
         .agg(F.count("*").alias("windows"), F.min("avg_moisture").alias("lowest_moisture"))
     )
+    arrival = F.struct("received_at", "update_id")
     weather = updates.groupBy("zone_id").agg(
         F.count("*").alias("forecasts"),
-        F.max_by("rain_probability", F.struct("received_at", "update_id")).alias("rain_probability"),
+        F.max_by("rain_probability", arrival).alias("rain_probability"),
     )
     answers = events.groupBy("payload.zone_id").agg(
         F.count_if(F.col("event_type") == "IrrigationStarted").alias("started"),
