@@ -31,20 +31,20 @@ def requests_table(bodies):
 
 def test_rfc3339_is_parsed_strictly_and_written_in_utc(spark):
     cases = {
-        "2026-06-23T11:30:00-03:00": "2026-06-23T14:30:00Z",
-        "2026-06-23T14:30:00.999999999Z": "2026-06-23T14:30:00Z",
-        "2026-06-24T13:29:00+22:59": "2026-06-23T14:30:00Z",
+        "2025-11-04T01:45:07-04:30": "2025-11-04T06:15:07Z",
+        "2025-11-04T06:15:07.999999999Z": "2025-11-04T06:15:07Z",
+        "2025-11-05T05:14:07+22:59": "2025-11-04T06:15:07Z",
         "2024-03-31T02:30:00Z": "2024-03-31T02:30:00Z",
         "1969-12-31T23:59:59.5Z": "1969-12-31T23:59:59Z",
         "0001-01-01T00:00:00Z": "0001-01-01T00:00:00Z",
-        "2026-06-23": None,
-        "2026-06-23 14:30:00Z": None,
-        "2026-06-23T14:30:00": None,
-        "2026-06-23T14:30Z": None,
-        "2026-02-30T14:30:00Z": None,
-        "2026-06-23T14:30:60Z": None,
-        "2026-06-23T14:30:00+24:00": None,
-        "2026-06-23T14:30:00Z\n": None,
+        "2025-11-04": None,
+        "2025-11-04 06:15:07Z": None,
+        "2025-11-04T06:15:07": None,
+        "2025-11-04T06:15Z": None,
+        "2025-02-30T06:15:07Z": None,
+        "2025-11-04T06:15:60Z": None,
+        "2025-11-04T06:15:07+24:00": None,
+        "2025-11-04T06:15:07Z\n": None,
         "": None,
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
@@ -226,9 +226,9 @@ def test_log_lines_round_the_stored_value(spark, tmp_path):
 @pytest.mark.parametrize(
     "temperatures, rain, hours, outlook",
     [
-        ([20, 21, 22, 23], [10, 80, 30, 5], 4, (4, 80, 21.5)),
-        ([20, 24, 90], [1, 2, 99], 2, (2, 2, 22.0)),
-        ([10, 30], [0, 100], 12, (2, 100, 20.0)),
+        ([7, 12, 18, 14], [35, 15, 72, 40], 4, (4, 72, 12.75)),
+        ([3, 8, 41], [6, 9, 97], 2, (2, 9, 5.5)),
+        ([-4, 17, 26], [0, 100, 55], 12, (3, 100, 13.0)),
         ([10, None, 20], [-5], 0, (3, 0, 10.0)),
         ([], [], 12, None),
     ],
