@@ -6,7 +6,7 @@ with the white space before it, and ask the tokenizer only about pre-tokens they
 
 import heapq
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,7 +23,7 @@ from loamline.llm.texts import text_slices
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 1_500_000
 CACHED_BYTES = 48
 WARM_UP_TEXT_BYTES = 16_384
 ENCODE_AT_ONCE = 1024
@@ -97,27 +97,31 @@ def encode_together(pieces: list[str], tokenizer: Tokenizer) -> list[bytes]:
     return [packed[begin:end] for begin, end in pairwise(bounds.tolist())]
 
 
-def encode_cached(pieces: Sequence[bytes], worker: dict) -> list[bytes]:
-    """``encode_together`` through the worker's cache, which holds only short pre-tokens.
+def encode_cached(pieces: pa.Array, worker: dict) -> pa.Array:
+    """``encode_together`` for distinct pre-tokens, through the worker's cache of short ones.
 
     ``worker`` is a broadcast value. A Python worker keeps its copy from task to task, and with it
-    the cache. When that is full its newer half goes, since frequent words are met early.
+    the cache: an Arrow table, a quarter the size of a dictionary. When that is full its newer
+    half goes, since frequent words are met early.
     """
-    cache = worker["cache"]
-    ids = list(map(cache.get, pieces))
-    misses = [index for index, found in enumerate(ids) if found is None]
-
-    for begin in range(0, len(misses), ENCODE_AT_ONCE):
-        some = misses[begin : begin + ENCODE_AT_ONCE]
-        strings = [pieces[index].decode(errors="replace") for index in some]
-        for index, encoded in zip(some, encode_together(strings, worker["tokenizer"])):
-            ids[index] = encoded
-            if len(pieces[index]) <= CACHED_BYTES:
-                cache[pieces[index]] = encoded
-        if len(cache) > CACHE_ENTRIES:
-            while len(cache) > CACHE_ENTRIES // 2:
-                cache.popitem()
-    return ids
+    cache = worker.get("cache", pa.table({"piece": pieces[:0], "ids": pieces[:0]}))
+    asked_at = pc.index_in(cache["piece"], value_set=pieces)
+    hits = asked_at.drop_null().to_numpy()
+    misses = np.delete(np.arange(len(pieces)), hits)
+
+    missed, encoded = pieces.take(misses), []
+    for begin in range(0, len(missed), ENCODE_AT_ONCE):
+        some = missed[begin : begin + ENCODE_AT_ONCE].to_numpy(zero_copy_only=False)
+        strings = [piece.decode(errors="replace") for piece in some]
+        encoded += encode_together(strings, worker["tokenizer"])
+    new = pa.table({"piece": missed, "ids": pa.array(encoded, pa.large_binary())})
+    ids = pa.concat_tables([cache.filter(asked_at.is_valid()), new])["ids"].combine_chunks()
+
+    if len(cache) + len(new) > CACHE_ENTRIES:
+        cache = cache.slice(0, CACHE_ENTRIES // 2).combine_chunks()
+    is_short = pc.less_equal(pc.binary_length(missed), CACHED_BYTES)
+    worker["cache"] = pa.concat_tables([cache, new.filter(is_short)]).slice(0, CACHE_ENTRIES)
+    return ids.take(np.argsort(np.concatenate([hits, misses])))
 
 
 def length_table(texts: list[str], tokenizer: Tokenizer, slots: int) -> np.ndarray:
@@ -130,10 +134,11 @@ def length_table(texts: list[str], tokenizer: Tokenizer, slots: int) -> np.ndarr
     frequency = np.bincount(pieces.indices.to_numpy(), minlength=len(pieces.dictionary))
     is_short = pc.binary_length(pieces.dictionary).to_numpy() <= CACHED_BYTES
     recurring = np.flatnonzero((frequency > 1) & is_short)
-    frequent = pieces.dictionary.take(recurring[np.argsort(frequency[recurring])]).to_pylist()
+    frequent = pieces.dictionary.take(recurring[np.argsort(frequency[recurring])])
+    encoded = encode_cached(frequent, {"tokenizer": tokenizer})
 
     table = np.zeros(slots, np.uint64)
-    for piece, ids in zip(frequent, encode_cached(frequent, {"tokenizer": tokenizer, "cache": {}})):
+    for piece, ids in zip(frequent.to_pylist(), encoded.to_pylist()):
         key = xxhash.xxh3_64_intdigest(piece)
         if len(ids) // 4 < 256:
             table[key % slots] = key >> 8 << 8 | len(ids) // 4
@@ -158,7 +163,7 @@ def count_tokens(
     tokenizer = load_tokenizer(tokenizer_path)
     warm_up = texts.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES).take(warm_up_texts)
     table = context.broadcast(length_table([row.text for row in warm_up], tokenizer, table_slots))
-    worker = context.broadcast({"tokenizer": tokenizer, "cache": {}})
+    worker = context.broadcast({"tokenizer": tokenizer})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -169,8 +174,8 @@ def count_tokens(
             lengths = (entries & 0xFF).astype(np.int64)
 
             misses = np.flatnonzero(entries >> 8 != keys >> 8)
-            encoded = encode_cached(distinct[misses].tolist(), worker.value)
-            lengths[misses] = [len(ids) // 4 for ids in encoded]
+            encoded = encode_cached(pieces.dictionary.take(misses), worker.value)
+            lengths[misses] = pc.binary_length(encoded).to_numpy() // 4
 
             running = np.concatenate([[0], np.cumsum(lengths[pieces.indices.to_numpy()])])
             yield pa.record_batch(
@@ -240,21 +245,19 @@ def pack_sequences(
     are told apart by ``row_id``.
 
     Attention stays within a piece. In a transformer of ``model_width`` d, n tokens then take
-    ``24 d² n + 4 d n²`` operations a layer, and that is the cost that is balanced. Each task packs
+    ``24 d² n + 4 d n²`` operations a layer, which is the cost that is balanced. Each task packs
     its own rows in pools of about ``pool_tokens``, and a pool leaves less than one sequence of
     padding. The rows are sorted first, so a task that is run again packs them the same way.
     """
-    worker = documents.sparkSession.sparkContext.broadcast(
-        {"tokenizer": load_tokenizer(tokenizer_path), "cache": {}}
-    )
+    context = documents.sparkSession.sparkContext
+    worker = context.broadcast({"tokenizer": load_tokenizer(tokenizer_path)})
     end = end_id.to_bytes(4, "little")
 
     def pools(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
         pool, size = [], 0
         for batch in text_slices(batches):
             pieces, bounds = pre_tokens(batch["text"])
-            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-            ids = pa.array(encode_cached(distinct, worker.value), pa.large_binary())
+            ids = encode_cached(pieces.dictionary, worker.value)
             by_text = pa.LargeListArray.from_arrays(bounds, ids.take(pieces.indices))
             joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
             for doc_id, row_id, text_ids in zip(

@@ -36,9 +36,8 @@ def ids_of(tokenizer, text):
 def test_pre_tokens_encode_like_the_whole_text(tokenizers, texts):
     pieces, bounds = tokens.pre_tokens(pa.array(["skipped", *texts])[1:])
     for tokenizer in tokenizers.values():
-        worker = {"tokenizer": tokenizer, "cache": {}}
-        distinct = tokens.encode_cached(pieces.dictionary.to_pylist(), worker)
-        encoded = [distinct[index] for index in pieces.indices.to_pylist()]
+        distinct = tokens.encode_cached(pieces.dictionary, {"tokenizer": tokenizer})
+        encoded = distinct.take(pieces.indices).to_pylist()
         for text, begin, end in zip(texts, bounds, bounds[1:]):
             ids = np.frombuffer(b"".join(encoded[begin:end]), "<u4")
             assert ids.tolist() == ids_of(tokenizer, text)
@@ -71,11 +70,11 @@ def test_the_table_holds_only_recurring_pre_tokens(tokenizers):
 
 def test_a_full_cache_makes_room_and_stays_right(tokenizers, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_ENTRIES", 4)
-    worker = {"tokenizer": tokenizers[FILES[1]], "cache": {}}
+    worker = {"tokenizer": tokenizers[FILES[1]]}
     for number in range(10):
-        pieces = [b" the", f" word{number}".encode(), b"y" * 100]
+        pieces = [f" word{number}".encode(), b" the", b"y" * 100]
 
-        encoded = tokens.encode_cached(pieces, worker)
+        encoded = tokens.encode_cached(pa.array(pieces, pa.large_binary()), worker).to_pylist()
 
         for piece, ids in zip(pieces, encoded):
             assert np.frombuffer(ids, "<u4").tolist() == ids_of(worker["tokenizer"], piece.decode())
