@@ -279,10 +279,13 @@ def start_registered_zone_filter(
 ) -> StreamingQuery:
     """Put valid readings in ``admitted`` if their zone was registered by then, or ``held_back``.
 
+    The state store holds each zone's first registration and its count of readings, and hands a
+    batch those of its own zones, so an ordinary batch reads nothing else.
+
     A registration can be delivered after readings that it covers. Every reading held on arrival
     therefore also goes to a waiting list, which is never edited and is divided into buckets of
-    zones. A registration that moves its zone's time back looks into that zone's bucket alone. If
-    it releases readings they are admitted, and that bucket of ``held_back`` is rebuilt.
+    zones. Only a registration of a zone that was heard before looks into that zone's bucket. If it
+    releases readings they are admitted, and that bucket of ``held_back`` is rebuilt.
     """
     readings = (
         spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
@@ -291,6 +294,7 @@ def start_registered_zone_filter(
         spark.readStream.schema(ZONE_EVENTS).options(**source_options).parquet(zone_events_path)
     )
     waiting_dir, held_dir = f"{checkpoint_dir}/waiting", f"{output_dir}/held_back"
+    registry_path = f"{output_dir}/registrations"
 
     arrivals = readings.where(is_valid_reading()).unionByName(
         zone_events.where(is_valid_registration()).select(
@@ -302,22 +306,56 @@ def start_registered_zone_filter(
     was_covered = (F.col("previous_at") <= F.col("received_at")).eqNullSafe(True)
     bucket = F.pmod(F.hash("zone_id"), WAITING_BUCKETS).alias("bucket")
     waiting_schema = f"{SOIL_READINGS}, bucket int, batch_id bigint"
+    zone_states = arrivals.groupBy("zone_id").agg(
+        F.min("registered_at").alias("first_registered_at"),
+        F.count("received_at").alias("readings_so_far"),
+    )
+
+    def release(late: DataFrame, batch_id: int) -> DataFrame:
+        """The waiting readings that these registrations cover, now taken out of ``held_back``."""
+        before = logged_before(late, registry_path, batch_id).join(late, "zone_id", "left_semi")
+        previous = first_registrations(before).withColumnRenamed("registered_at", "previous_at")
+        moved_back = (
+            first_registrations(late)
+            .join(previous, "zone_id", "left")
+            .where(~(F.col("previous_at") <= F.col("registered_at")).eqNullSafe(True))
+        )
+        buckets = [row.bucket for row in moved_back.select(bucket).distinct().collect()]
+        waiting = spark.read.schema(waiting_schema).parquet(waiting_dir)
+        released = (
+            waiting.where(F.col("bucket").isin(buckets))
+            .join(moved_back, "zone_id")
+            .where(is_covered & ~was_covered)
+        )
+
+        registry = first_registrations(spark.read.schema(REGISTRATIONS).parquet(registry_path))
+        for row in released.select("bucket").distinct().collect():
+            (
+                waiting.where(F.col("bucket") == row.bucket)
+                .join(registry, "zone_id", "left")
+                .where(~is_covered)
+                .select(*readings.columns, "batch_id")
+                .write.mode("overwrite")
+                .partitionBy("batch_id")
+                .parquet(f"{held_dir}/bucket={row.bucket}")
+            )
+        return released.select(readings.columns)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        registry_path = f"{output_dir}/registrations"
+        batch.persist()
         changes = batch.where(F.col("registered_at").isNotNull()).select("zone_id", "registered_at")
         log_changes(changes, registry_path, batch_id, first_registrations)
-        registry = first_registrations(spark.read.schema(REGISTRATIONS).parquet(registry_path))
 
-        # The registry grows with the farm, so it carries no broadcast hint. Spark broadcasts it
-        # while it is small; beyond that, adaptive execution splits the hot zone's partition.
+        # A batch's zones grow with the farm, so they carry no broadcast hint. Spark broadcasts
+        # them while they are few; beyond that, it splits the hot zone's partition.
+        zones = batch.where(F.col("readings_so_far").isNotNull()).select(
+            "zone_id", F.col("first_registered_at").alias("registered_at")
+        )
         new = (
             batch.where(F.col("received_at").isNotNull())
-            .drop("registered_at")
-            .join(registry, "zone_id", "left")
-            .persist()
+            .select(readings.columns)
+            .join(zones, "zone_id")
         )
-        admitted = new.where(is_covered).select(readings.columns)
         newly_held = (
             new.where(~is_covered)
             .select(*readings.columns, bucket, F.lit(batch_id).alias("batch_id"))
@@ -331,37 +369,25 @@ def start_registered_zone_filter(
                 .parquet(folder)
             )
 
-        if batch_id > 0:
-            before = logged_before(changes, registry_path, batch_id)
-            previous = first_registrations(before.join(changes, "zone_id", "left_semi"))
-            moved_back = (
-                first_registrations(changes)
-                .join(previous.withColumnRenamed("registered_at", "previous_at"), "zone_id", "left")
-                .where(~(F.col("previous_at") <= F.col("registered_at")).eqNullSafe(True))
-            )
-            buckets = [row.bucket for row in moved_back.select(bucket).distinct().collect()]
-            waiting = spark.read.schema(waiting_schema).parquet(waiting_dir)
-            released = (
-                waiting.where(F.col("bucket").isin(buckets))
-                .join(moved_back, "zone_id")
-                .where(is_covered & ~was_covered)
+        admitted = new.where(is_covered).select(readings.columns)
+        late = (
+            batch.groupBy("zone_id")
+            .agg(
+                F.min("registered_at").alias("registered_at"),
+                (F.max("readings_so_far") > F.count("received_at")).alias("was_heard"),
             )
-            admitted = admitted.unionByName(released.select(readings.columns))
-            for row in released.select("bucket").distinct().collect():
-                (
-                    waiting.where(F.col("bucket") == row.bucket)
-                    .join(registry, "zone_id", "left")
-                    .where(~is_covered)
-                    .select(*readings.columns, "batch_id")
-                    .write.mode("overwrite")
-                    .partitionBy("batch_id")
-                    .parquet(f"{held_dir}/bucket={row.bucket}")
-                )
+            .where(F.col("was_heard") & F.col("registered_at").isNotNull())
+            .drop("was_heard")
+        )
+        if not late.isEmpty():
+            admitted = admitted.unionByName(release(late, batch_id))
         admitted.write.mode("overwrite").parquet(f"{output_dir}/admitted/batch_id={batch_id}")
-        new.unpersist()
+        batch.unpersist()
 
     return (
-        arrivals.writeStream.foreachBatch(admit)
+        arrivals.unionByName(zone_states, allowMissingColumns=True)
+        .writeStream.outputMode("update")
+        .foreachBatch(admit)
         .option("checkpointLocation", f"{checkpoint_dir}/arrivals")
         .trigger(processingTime=every, availableNow=None if every else True)
         .start()
