@@ -395,6 +395,7 @@ def start_decisions(
 
     return (
         routed.where(F.col("route").isin("READING", "FORECAST"))
+        .drop("sensor_id", "measured_at", "topic", "message_key", "message_value")
         .unionByName(end, allowMissingColumns=True)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_dir}/windows")
