@@ -225,21 +225,22 @@ def deduplicate_lines(
     cleaned = F.when(
         F.col("row.text").isNotNull(), F.array_join(F.transform(left, lambda at: lines[at]), "\n")
     )
+    row = (
+        F.col("row")
+        .withField("text", cleaned)
+        .withField("n_lines", F.size("filled"))
+        .withField("removed_lines", F.col("removed"))
+    )
     key = F.struct(doc_id, text_hash)
+    # The row is handed out by a generator, which stops a caller's filter. Pushed further down,
+    # that filter would split the whole text again for each of its lines.
     return (
         documents.select(F.struct("*").alias("row"), key.alias("key"))
         .join(staying, "key", "left")
         .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         .withColumn("filled", filled)
         .withColumn("removed", F.array_except("filled", F.coalesce("staying", F.array())))
-        .select(
-            F.col("row")
-            .withField("text", cleaned)
-            .withField("n_lines", F.size("filled"))
-            .withField("removed_lines", F.col("removed"))
-            .alias("row")
-        )
-        .select("row.*")
+        .select(F.inline(F.array(row)))
     )
 
 

@@ -180,6 +180,14 @@ def test_lines_match_comparing_all_pairs(spark, max_edits, words_per_edit):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in rows_of(cleaned)} == expected
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    documents = frame_of(spark, [(1, "\n".join(f"line {n % 30_000}" for n in range(40_000)))])
+
+    changed = lines.deduplicate_lines(documents).where(F.col("text").endswith("line 29999"))
+
+    assert changed.select("n_lines", F.size("removed_lines")).collect() == [(40_000, 10_000)]
+
+
 def test_lines_of_odd_rows(spark, odd_rows, no_documents):
     long_line = prose("line", 30_000)
     template = "Posted by user{} on the board for soil and water"
