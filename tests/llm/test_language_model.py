@@ -3,11 +3,13 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from loamline.llm import language_model as lm
 from tests.comparison import rows_of
@@ -71,6 +73,18 @@ def test_a_saved_trie_gives_smoothed_probabilities_that_sum_to_one(tmp_path):
     assert not any(array.flags.owndata or array.flags.writeable for array in arrays.values())
 
 
+def test_a_file_in_a_remote_store_is_mapped_from_a_copy(tmp_path, monkeypatch):
+    (tmp_path / "model").mkdir()
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    resolver = SimpleNamespace(from_uri=lambda uri: (store, uri.removeprefix("store://")))
+    monkeypatch.setattr(lm, "fs", SimpleNamespace(**vars(fs) | {"FileSystem": resolver}))
+
+    lm.save_arrays({"numbers": np.arange(5)}, "store://model", "shard")
+
+    assert lm.map_arrays("store://model", "shard")["numbers"].tolist() == [0, 1, 2, 3, 4]
+    assert [path.name for path in (tmp_path / "model").iterdir()] == ["shard.arrow"]
+
+
 def plain_base(training_texts, rows):
     def tokens_of(text):
         return [*words_of(ascii_lower(text)), None]
