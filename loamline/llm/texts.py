@@ -18,11 +18,18 @@ def runs_of_size(sizes: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches down to a few megabytes of ``text``, which bounds a task's working arrays."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches down to about ``size`` bytes of ``text``, which bounds a task's working arrays.
+
+    At the end, their memory goes back to the system. Arrow would keep it, and a worker that lies
+    idle would hold it through later stages.
+    """
     for batch in batches:
-        for begin, end in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for begin, end in runs_of_size(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch.slice(begin, end - begin)
+    pa.default_memory_pool().release_unused()
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

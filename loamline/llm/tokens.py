@@ -27,6 +27,8 @@ CACHE_ENTRIES = 1_500_000
 CACHED_BYTES = 48
 WARM_UP_TEXT_BYTES = 16_384
 ENCODE_AT_ONCE = 1024
+PACK_SLICE_BYTES = 2 << 20
+PIECES_AT_ONCE = 256
 
 PIECES = """
     doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint,
@@ -255,7 +257,7 @@ def pack_sequences(
 
     def pools(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
         pool, size = [], 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, PACK_SLICE_BYTES):
             pieces, bounds = pre_tokens(batch["text"])
             ids = encode_cached(pieces.dictionary, worker.value)
             by_text = pa.LargeListArray.from_arrays(bounds, ids.take(pieces.indices))
@@ -274,26 +276,28 @@ def pack_sequences(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = None
         for pool in pools(batches):
-            doc_ids, row_ids, ids = zip(*pool)
             # A task's first row id starts a range of numbers that is the task's own.
-            first_sequence = row_ids[0] if first_sequence is None else first_sequence
-            lengths = [len(text_ids) // 4 for text_ids in ids]
+            first_sequence = pool[0][1] if first_sequence is None else first_sequence
+            lengths = [len(ids) // 4 for _, _, ids in pool]
             placed = balance_sequences(lengths, capacity, 1 / (6 * model_width))
             placed.sort(key=lambda piece: piece[3:])
-            document, start, length, sequence, offset = np.array(placed, np.int64).T
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, pa.int64()).take(document),
-                    "row_id": np.array(row_ids, np.int64)[document],
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": np.array(lengths, np.int64)[document],
-                    "sequence_id": first_sequence + sequence,
-                    "offset": offset,
-                    "ids": [ids[d][4 * at : 4 * (at + n)] for d, at, n, _, _ in placed],
-                }
-            )
-            first_sequence += int(sequence[-1]) + 1
+            for begin in range(0, len(placed), PIECES_AT_ONCE):
+                some = placed[begin : begin + PIECES_AT_ONCE]
+                document, start, length, sequence, offset = np.array(some, np.int64).T
+                yield pa.record_batch(
+                    {
+                        "doc_id": pa.array([pool[d][0] for d in document], pa.int64()),
+                        "row_id": [pool[d][1] for d in document],
+                        "start": start,
+                        "length": length,
+                        "doc_tokens": [lengths[d] for d in document],
+                        "sequence_id": first_sequence + sequence,
+                        "offset": offset,
+                        "ids": [pool[d][2][4 * at : 4 * (at + n)] for d, at, n, _, _ in some],
+                    }
+                )
+            first_sequence += placed[-1][3] + 1
+            pool.clear()
 
     return (
         documents.select(
