@@ -54,9 +54,12 @@ def test_dead_letters_are_kept_unchanged(spark, tmp_path, awkward_dir):
         FROM telemetry_messages m JOIN ({expected_sql.EVENT_DEMUX}) USING (message_id)
         WHERE route NOT IN ('READING', 'FORECAST')
     """
-    assert_same_rows(
-        rows_of(spark.read.parquet(str(tmp_path / "dead_letters"))), query(awkward_dir, expected)
-    )
+    letters = query(awkward_dir, expected)
+    stored = spark.read.parquet(str(tmp_path / "messages" / "table=dead_letters"))
+    assert_same_rows(rows_of(stored.select(*letters[0])), letters)
+    for table, route in (("readings", "READING"), ("forecasts", "FORECAST")):
+        typed = spark.read.parquet(str(tmp_path / "messages" / f"table={table}"))
+        assert typed.select("route", "message_value").distinct().collect() == [(route, None)]
 
 
 def test_refused_recordings_are_reported_with_their_cause(spark, tmp_path, awkward_dir):
