@@ -9,9 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamline.operators.ordering import as_of_join, number_runs, with_preceding
-from loamline.plans import decision_log, decisions, expected_sql, maps, topics
+from loamline.plans import decision_log, decisions, expected_sql, maps, readings, topics
 from tests.comparison import assert_same_rows, query, rows_of
-from tests.tables import at, decision_json, envelope, message, reading, write_tables, zone
+from tests.tables import (
+    append_file,
+    at,
+    decision_json,
+    envelope,
+    message,
+    reading,
+    write_tables,
+    zone,
+)
 
 
 def plan_of(frame):
@@ -75,6 +84,42 @@ def test_as_of_join_includes_a_version_of_the_same_instant(spark, one_hot_key, f
         assert row.version == (min if forward else max)(fitting, default=None)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins planned as for large tables, with the thresholds for skew scaled down to kilobytes."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_a_hot_zone_is_split_in_the_join_with_the_zone_list(spark, tmp_path, no_broadcasts):
+    rng = random.Random(0)
+    others = [f"zone-{n}" for n in range(100)]
+    data_dir = write_tables(tmp_path, {"zones": [zone(name) for name in ["hot", *others]]})
+    for first in range(0, 8000, 2000):
+        rows = [
+            reading(n, at(seconds=n), 100 * rng.random(), "hot" if n % 2 else rng.choice(others))
+            for n in range(first, first + 2000)
+        ]
+        append_file(tmp_path, "soil_readings", rows)
+
+    unknown = readings.unknown_zone_readings(spark, data_dir, str(tmp_path / "out"))
+
+    hot = spark.read.parquet(str(tmp_path / "out" / "readings")).where(F.col("zone_id") == "hot")
+    rows_per_task = [row["count"] for row in hot.groupBy("_metadata.file_path").count().collect()]
+    assert unknown.isEmpty()
+    assert sum(rows_per_task) == 4000
+    assert max(rows_per_task) <= 2000
+
+
 def test_a_long_unbroken_chain_of_cycles(spark, tmp_path):
     rng = random.Random(0)
     times = accumulate(rng.choice([0, 60, 600, 900, 1799]) for _ in range(1500))
