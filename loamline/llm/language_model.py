@@ -18,7 +18,6 @@ counted and once to be scored, and a scoring task maps only the shards it is sen
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from itertools import groupby
 from typing import NamedTuple
 
@@ -560,18 +559,6 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each query's shuffle files when it ends, not at some later collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def document_likelihood(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -580,9 +567,16 @@ def document_likelihood(
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
 
-    # Once the model is saved, its shuffles would only take up the disk that scoring needs.
-    with shuffles_released(spark):
+    # Once the model is saved, its shuffles would only take up the disk that scoring needs. So
+    # Spark releases them as each query ends, and not at some later garbage collection.
+    release_shuffles = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting_before = spark.conf.get(release_shuffles)
+    spark.conf.set(release_shuffles, "true")
+    try:
         train_trigram_model(documents.where(~held_out), model_dir)
+    finally:
+        spark.conf.set(release_shuffles, setting_before)
+
     return score_documents(documents, model_dir).select(
         "doc_id",
         held_out.alias("held_out"),
