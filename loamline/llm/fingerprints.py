@@ -6,16 +6,19 @@ of theirs, as in the lattice hash of Bellare and Micciancio (1997). The vectors
 paragraphs are nearly orthogonal, so the angle between two fingerprints also tells how many
 paragraphs they share. This guards against accidents, not against someone forging a collision.
 
-All three functions are column expressions that need no shuffle. A fingerprint is 256 bytes.
+A fingerprint is 256 bytes. Making, updating and comparing one are column expressions that need no
+shuffle; ``apply_edits`` keeps a whole table of them current from a feed of changes.
 """
 
 import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamline.operators.tables import new_output_dir
+
 LANES = 128
 LANE = np.dtype("<i2")
 PARAGRAPHS_AT_ONCE = 65_536
@@ -85,3 +88,51 @@ def likeness(first: Column, second: Column) -> Column:
         return pd.Series(np.where((a == b).all(axis=1), 1.0, cosines))
 
     return cosine(first, second)
+
+
+def apply_edits(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    """Bring a table of ``doc_id`` and ``fingerprint`` up to date without reading a whole text.
+
+    Each row of ``edits`` has a ``doc_id`` and the text ``inserted`` and ``deleted``, null for none.
+    Their order does not matter, and a repeated edit is applied each time. An id that is not stored
+    yet starts from the empty text. Every stored row is returned, repeated ones included; a null id
+    is an id, and other columns are dropped.
+    """
+
+    @F.pandas_udf("array<smallint>")
+    def as_lanes(fingerprints: pd.Series) -> pd.Series:
+        return pd.Series(list(lanes_of(fingerprints)), dtype=object)
+
+    @F.pandas_udf("binary")
+    def add_change(before: pd.Series, changes: pd.Series) -> pd.Series:
+        after = lanes_of(before).copy()
+        for at in np.flatnonzero(changes.notna()):
+            after[at] += changes.iloc[at].astype(LANE)
+        return pd.Series([lanes.tobytes() for lanes in after], dtype=object)
+
+    # Lanes are summed within each task first, so a document with endless edits is no hot key.
+    change = updated_fingerprint(F.lit(None).cast("binary"), F.col("inserted"), F.col("deleted"))
+    changes = (
+        edits.select(F.col("doc_id").alias("edited_id"), as_lanes(change).alias("lanes"))
+        .groupBy("edited_id")
+        .agg(F.array(*[F.sum(F.col("lanes")[lane]) for lane in range(LANES)]).alias("change"))
+    )
+    return (
+        stored.select("doc_id", "fingerprint")
+        .join(changes, F.col("doc_id").eqNullSafe(F.col("edited_id")), "full")
+        .select(
+            F.coalesce("doc_id", "edited_id").alias("doc_id"),
+            add_change("fingerprint", "change").alias("fingerprint"),
+        )
+    )
+
+
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every document's fingerprint in a new folder, as the table that later edits update."""
+    output_dir = output_dir or new_output_dir(spark, "document_fingerprints")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    fingerprints = documents.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+    fingerprints.write.parquet(output_dir)
+    return spark.read.parquet(output_dir)

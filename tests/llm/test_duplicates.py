@@ -45,6 +45,26 @@ def test_an_update_gives_the_fingerprint_of_the_new_text(spark):
         assert incremental == whole
 
 
+def test_a_feed_of_edits_keeps_the_stored_table_current(spark, tmp_path):
+    before = [(1, "a\nb"), (2, "c"), (2, "c"), (3, None), (4, "untouched"), (None, "d")]
+    feed = [(1, None, "a"), (1, "e\nf", None), (2, "g", "c"), (5, "new", None), (None, None, "d")]
+    # So many edits of one document that its lanes wrap.
+    feed += [(3, "again", None)] * 1000
+    after = [(1, "f\nb\ne"), (2, "g"), (2, "g"), (3, "again\n" * 1000), (4, "untouched")]
+    after += [(5, "new"), (None, "")]
+    frame_of(spark, before).write.parquet(f"{tmp_path}/documents.parquet")
+    stored = fingerprints.document_fingerprints(spark, str(tmp_path))
+    edits = spark.createDataFrame(feed, "doc_id bigint, inserted string, deleted string")
+
+    def counted(frame):
+        return Counter((doc_id, bytes(value)) for doc_id, value in frame.collect())
+
+    fresh = frame_of(spark, after).select("doc_id", fingerprints.fingerprint(F.col("text")))
+    assert counted(fingerprints.apply_edits(stored, edits)) == counted(fresh)
+    assert counted(fingerprints.apply_edits(stored, edits.limit(0))) == counted(stored)
+    assert fingerprints.apply_edits(stored.limit(0), edits.limit(0)).isEmpty()
+
+
 def test_likeness_estimates_the_shared_paragraphs(spark):
     def text(numbers):
         return "\n".join(f"paragraph {number}" for number in numbers)
