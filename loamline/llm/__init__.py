@@ -1,7 +1,7 @@
 """Preparing text for language-model training: measuring, cleaning, mixing and packing it.
 
 The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Each module
-ends with a job that applies its operator to the ``documents`` table of a data folder.
+ends with a job that applies its operator to a stored table, most to a folder's ``documents``.
 
 Unless an operator says otherwise:
 

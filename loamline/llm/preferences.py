@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamline.operators.tables import new_output_dir
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
@@ -114,3 +116,17 @@ def format_preferences(
         )
         .withColumn("status", status)
     )
+
+
+def preference_examples(
+    spark: SparkSession, pairs_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Format a table of pairs into a new folder, and return the examples that are fit to train on.
+
+    The folder is divided by ``status``: a trainer reads ``status=ok``, and the other pairs stay
+    beside it to be looked into.
+    """
+    output_dir = output_dir or new_output_dir(spark, "preference_examples")
+    examples = format_preferences(spark.read.parquet(pairs_path))
+    examples.write.partitionBy("status").parquet(output_dir)
+    return spark.read.schema(examples.schema).parquet(output_dir).where(F.col("status") == "ok")

@@ -150,6 +150,24 @@ def test_pairs_split_at_their_first_different_turn(spark):
     assert preferences.format_preferences(pairs.limit(0)).collect() == []
 
 
+def test_only_usable_pairs_are_handed_to_training(spark, tmp_path):
+    question = ("user", "Two and two?")
+    right, wrong = [question, ("assistant", "Four.")], [question, ("assistant", "Five.")]
+    pairs = spark.createDataFrame(
+        [(1, right, wrong), (2, right, right), (3, right, [question]), (4, None, wrong)],
+        f"pair_id int, chosen {TURNS}, rejected {TURNS}",
+    )
+    pairs.write.parquet(f"{tmp_path}/pairs")
+
+    usable = preferences.preference_examples(spark, f"{tmp_path}/pairs", f"{tmp_path}/out")
+
+    assert usable.select("pair_id", "rejected").collect() == [
+        (1, "<|im_start|>assistant\nFive.<|im_end|>\n")
+    ]
+    stored = spark.read.parquet(f"{tmp_path}/out").select("pair_id", "status")
+    assert dict(stored.collect()) == {1: "ok", 2: "identical", 3: "no_answer", 4: "no_prompt"}
+
+
 def test_turns_are_gathered_once_and_in_order(spark):
     rows = [(1, 10, "user", "c"), (1, None, None, "d"), (1, 2, "user", "b"), (1, 2, "user", None)]
     rows += [(1, 10, "user", "c"), (None, 0, "user", "lost")]
