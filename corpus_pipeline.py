@@ -3,8 +3,13 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the data
 folder. Its result is written as Parquet and read again, so a lost executor costs part of one
 stage, and each stage's output can be inspected.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. All but the last hand
+on the columns they were given, whatever their names. Run it with
+``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
 import os
 from pathlib import Path
 
@@ -24,12 +29,20 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules reject, and what the cutoffs certified for its language reject."""
+    """Drop what the base rules reject, and what the cutoffs certified for its language reject.
+
+    Null and empty texts are too short and go. A null language is a language of its own, a signal
+    exactly on its cutoff passes, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines seen earlier in the corpus. A document that had no others goes with them."""
+    """Cut out lines seen earlier in the corpus. A document that had no others goes with them.
+
+    Null and blank texts have no lines and stay as they are. A null id is the earliest. Repeated
+    rows are one document and all stay. ``n_chars`` becomes the length of what is left.
+    """
     # The other columns ride along in a struct, where no name of theirs can be in the way.
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = deduplicate_lines(docs.select("doc_id", "text", others))
@@ -44,17 +57,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and blank texts all fall in one group. A null id is the smallest, equal ids are ordered by
+    a hash of their texts, and one of any repeated rows stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents, up to three times, to meet its weight."""
+    """Thin out or repeat each source's documents, up to three times, to meet its weight.
+
+    Null and blank texts have no words and go. A null source is the last source, ties between
+    sources go to the earlier name, and repeated rows are separate documents.
+    """
     return mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids and a checksum of them."""
+    """The pieces of the training sequences, with their token ids and a checksum of them.
+
+    A null or empty text is just the end token, and a long one is cut. Repeated rows and rows that
+    share an id, null included, are each packed under their own ``row_id``.
+    """
     pieces = pack_sequences(docs, Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -76,3 +101,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare documents for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, arguments.data_dir, arguments.output_dir)

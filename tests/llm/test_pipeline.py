@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import frame_of, prose
+from tests.llm.corpus import CLASHING_COLUMNS, frame_of, prose, words_of
 
 
 def run_stages(spark, folder, rows):
@@ -66,3 +67,56 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, odd_rows):
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_a_corpus_with_nothing_to_keep(spark, tmp_path, rows):
     assert not any(run_stages(spark, tmp_path, rows).values())
+
+
+@pytest.fixture
+def stage_alone(spark, small_dir, odd_rows):
+    """Run a stage on the odd rows, with no language or source, and count the ids it hands on."""
+    nothing = F.lit(None).cast("string")
+    documents = frame_of(spark, odd_rows).withColumns({"lang": nothing, "source": nothing})
+
+    def run(stage):
+        result = stage(spark, documents, small_dir)
+        assert result.columns == documents.columns
+        rows = result.collect()
+        assert all(row[name] == name for row in rows for name in CLASHING_COLUMNS)
+        assert {(row.doc_id, row.text) for row in rows} <= set(odd_rows)
+        return Counter(row.doc_id for row in rows)
+
+    return run
+
+
+def test_quality_rules_alone_keep_only_the_prose(stage_alone):
+    assert stage_alone(corpus_pipeline.apply_quality_rules) == {9: 1, 11: 2}
+
+
+def test_line_dedup_alone_keeps_blank_and_repeated_rows(stage_alone, odd_rows):
+    given = Counter(doc_id for doc_id, _ in odd_rows)
+
+    assert stage_alone(corpus_pipeline.remove_repeated_lines) == given
+
+
+def test_simhash_alone_keeps_one_blank_and_one_repeated_row(stage_alone, odd_rows):
+    given = Counter(doc_id for doc_id, _ in odd_rows)
+
+    assert stage_alone(corpus_pipeline.remove_near_duplicates) == given - Counter([1, 2, 11])
+
+
+def test_mixing_alone_takes_all_of_a_lone_source_that_has_words(stage_alone, odd_rows):
+    with_words = Counter(doc_id for doc_id, text in odd_rows if words_of(text))
+
+    taken = stage_alone(corpus_pipeline.mix_to_weights)
+
+    assert set(taken) == set(with_words)
+    assert all(rows <= taken[doc_id] <= 2 * rows for doc_id, rows in with_words.items())
+
+
+@pytest.mark.parametrize("text", [None, ""])
+def test_packing_alone_gives_texts_without_tokens_their_end(spark, small_dir, text):
+    documents = frame_of(spark, [(None, text), (7, text), (7, text)])
+
+    pieces = corpus_pipeline.pack_for_training(spark, documents, small_dir).collect()
+
+    assert Counter(piece.doc_id for piece in pieces) == {None: 1, 7: 2}
+    assert len({piece.row_id for piece in pieces}) == 3
+    assert {bytes(piece.ids) for piece in pieces} == {(1).to_bytes(4, "little")}
