@@ -1,18 +1,22 @@
 """Scoring documents with a trigram model kept in Elias-Fano tries.
 
-The model is interpolated Kneser-Ney over a bounded lexicon of frequent words. All other words
-form one class, inside which each has the probability of its exact count, so the vocabulary has no
-limit. The lowest order is the add-one-half unigram model, with one slot for unseen words.
+The model is interpolated Kneser-Ney over every word of the training texts. The lowest order is the
+add-one-half unigram model, with one slot for unseen words. A word's id is its rank if it is in the
+broadcast lexicon of frequent words, and else its hash, so the vocabulary has no limit.
 
 Every n-gram that can predict a word lies under one root, the word before it. A frequent word is
-split into several roots by the word before that, so no root is hot. A shard is a range of roots
-and is one file of three levels, laid out after Pibiri and Venturini (2017)::
+split into several roots, so no root is hot: its contexts by the earlier word and its bigrams by
+the next. Counts and discounts are those of the whole corpus, however it is divided. A shard is a
+range of roots and is one file of three levels, laid out after Pibiri and Venturini (2017)::
 
-    root --+--> bigram:  next word, probability
-           +--> context: earlier word, back-off --> trigram: next word, probability
+    root, back-off --+--> bigram:  next word, gain
+                     +--> context: earlier word, back-off --> trigram: next word, gain
 
-No machine holds the whole model. Trigrams travel to their shard in compressed blocks, once to be
-counted and once to be scored, and a scoring task maps only the shards it is sent.
+A gain is the factor by which an n-gram is likelier than backing off would make it. A probability
+is thus the unigram's times whichever back-offs and gains exist, in whichever shards they lie.
+
+No machine holds the whole model. Trigrams travel to their shard in compressed blocks, to be counted,
+to be smoothed and to be scored, and a scoring task maps only the shards it is sent.
 """
 
 import tempfile
@@ -32,14 +36,13 @@ from pyspark.sql import functions as F
 from loamline.llm.texts import hashed_words, text_slices
 from loamline.operators.tables import new_output_dir, shared_folder
 
-# A trigram is one number: its root, then the earlier word, then the word predicted.
-WORD_BITS = 20
+# Within a shard, a node is one number: its parent's index, then the index of its word.
+WORD_BITS = 32
 WORD_MASK = (1 << WORD_BITS) - 1
-MAX_ROOTS = 1 << 63 - 2 * WORD_BITS
 
-# The first two ids: the end of a text, which is also the context of its start; any rare word.
+# The first two entries of the lexicon: the end of a text, which is also the context of its start,
+# and the place of the words outside the lexicon. No word has the second as its id.
 END, RARE = 0, 1
-MAX_LEXICON_WORDS = WORD_MASK - RARE
 
 EVERY_BYTE = np.uint64(0x0101010101010101)
 TOP_OF_EVERY_BYTE = np.uint64(0x8080808080808080)
@@ -52,6 +55,16 @@ QUESTIONS = """
     shard bigint, server bigint, task bigint, keys binary, lengths binary, doc_ids array<bigint>
 """
 
+# How many of a shard's trigrams and bigrams have counts of 1 to 4, and the bigrams that it cannot
+# smooth alone, each with the shard that is to store it.
+SHARD_COUNTS = """
+    shard bigint, tokens bigint, seen array<bigint>,
+    shared array<struct<last: bigint, word: bigint, count: bigint, home: bigint>>
+"""
+
+# In a compressed block, this stands for a number that is written out in 64 bits at the end.
+WIDE = 0xFF000000
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -80,14 +93,26 @@ def map_arrays(model_dir: str, name: str) -> Arrays:
 
 
 def compress(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers one byte place at a time, since each place has its own statistics."""
-    planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T)
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress rows of numbers one byte place at a time, since each has its own statistics."""
+    rows = np.atleast_2d(numbers)
+    is_wide = (rows < 0) | (rows >= WIDE)
+    narrow = np.where(is_wide, WIDE, rows).astype("<u4", order="C")
+    planes = narrow.view(np.uint8).reshape(len(rows), -1, 4).transpose(0, 2, 1)
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [np.array(rows.shape, "<u4").tobytes()]
+    for plane in planes.reshape(4 * len(rows), -1):
+        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    parts += [stream.compress(rows[is_wide].astype("<i8").tobytes()), stream.flush()]
+    return b"".join(parts)
 
 
 def decompress(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+    rows, length = np.frombuffer(block, "<u4", 2).tolist()
+    data = zstandard.ZstdDecompressor().decompressobj().decompress(block[8:])
+    planes = np.frombuffer(data, np.uint8, 4 * rows * length).reshape(rows, 4, length)
+    numbers = planes.transpose(0, 2, 1).copy().view("<u4")[:, :, 0].astype(np.int64)
+    numbers[numbers == WIDE] = np.frombuffer(data[planes.size :], "<i8")
+    return numbers[0] if rows == 1 else numbers
 
 
 class EliasFano:
@@ -193,78 +218,138 @@ class Level:
 
 
 def quantise(values: np.ndarray, name: str) -> Arrays:
-    """Reduce probabilities to a byte: 256 even bins of their logarithms, each with its mean."""
+    """Reduce back-offs or gains to a byte: 256 even bins of logarithms, each with its mean."""
     logs = np.log10(values)
-    codes = (logs * (255 / logs.min(initial=-1e-9)) + 0.5).astype(np.uint8)
+    codes = (np.abs(logs) * (255 / np.abs(logs).max(initial=1e-9)) + 0.5).astype(np.uint8)
     codebook = np.bincount(codes, logs, 256) / np.maximum(np.bincount(codes, minlength=256), 1)
     return {f"{name}.codes": codes, f"{name}.codebook": codebook}
 
 
-def kneser_ney(
-    parent: np.ndarray, counts: np.ndarray, lower: np.ndarray, parents: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's probability given its parent, and the weight each parent leaves to back off.
+def counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
-    Counts of 1, 2 and more are discounted by the estimates of Chen and Goodman (1998), or by half
-    where there are too few n-grams to estimate from.
+
+def estimate_discounts(seen: np.ndarray) -> np.ndarray:
+    """The discounts of counts of 1, 2 and more, from the counts of counts of a whole order.
+
+    They are the estimates of Chen and Goodman (1998), or half where there are too few n-grams.
     """
-    capped, ranks = np.minimum(counts, 5), np.arange(1, 4)
-    seen = np.bincount(capped, minlength=6)[1:5]
-    discounts = ranks / 2
-    if seen.all():
-        estimates = ranks - (ranks + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
-        discounts = np.clip(estimates, ranks / 4, ranks)
-    discount = discounts[np.minimum(capped, 3) - 1]
-
-    totals = np.bincount(parent, counts, parents)
-    backoff = np.ones(parents)
-    np.divide(np.bincount(parent, discount, parents), totals, out=backoff, where=totals > 0)
-    return (counts - discount) / totals[parent] + backoff[parent] * lower, backoff
-
-
-def build_trie(keys: np.ndarray, counts: np.ndarray, roots: int, unigram: np.ndarray) -> Arrays:
-    """Smooth and encode the sorted, distinct trigrams of a shard whose roots are counted from 0."""
-    bigrams, bigram_of, earlier_words = np.unique(
-        (keys >> 2 * WORD_BITS << WORD_BITS) | (keys & WORD_MASK),
-        return_inverse=True,
-        return_counts=True,
-    )
-    probability, backoff = kneser_ney(
-        bigrams >> WORD_BITS, earlier_words, unigram[bigrams & WORD_MASK], roots
-    )
-    trie = quantise(backoff, "root") | Level.encode(bigrams, roots, probability, "bigram")
+    ranks = np.arange(1, 4)
+    if not seen.all():
+        return ranks / 2
+    estimates = ranks - (ranks + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
+    return np.clip(estimates, ranks / 4, ranks)
+
+
+def number_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and the index among them of every element."""
+    encoded = pa.array(ids.ravel()).dictionary_encode()
+    words, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return words, rank[encoded.indices.to_numpy()].reshape(ids.shape)
+
+
+def distinct_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of an array of ids in order, and the index among them of each column."""
+    _, (index, *rest) = number_words(ngrams)
+    for word in rest:
+        keys, index = np.unique(index << WORD_BITS | word, return_inverse=True)
+    example = np.empty(len(keys), np.int64)
+    example[index] = np.arange(len(index))
+    return ngrams[:, example], index
+
 
-    opens_context = np.diff(keys >> WORD_BITS, prepend=-1) > 0
-    contexts, context_of = keys[opens_context] >> WORD_BITS, np.cumsum(opens_context) - 1
-    probability, backoff = kneser_ney(context_of, counts, probability[bigram_of], len(contexts))
-    trie |= Level.encode(contexts, roots, backoff, "context")
-    trigrams = (context_of << WORD_BITS) | (keys & WORD_MASK)
-    return trie | Level.encode(trigrams, len(contexts), probability, "trigram")
+def add_up(ngrams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge lists of n-grams with counts into one that is sorted and has each n-gram once."""
+    distinct, index = distinct_ngrams(np.concatenate(ngrams, axis=1))
+    return distinct, np.bincount(index, np.concatenate(counts)).astype(np.int64)
+
+
+def build_trie(
+    trigrams: np.ndarray, counts: np.ndarray, shared: Arrays, shard: int, lexicon: Arrays
+) -> Arrays:
+    """Smooth and encode the sorted, distinct trigrams of a shard.
+
+    ``shared`` has the corpus's ``count``, the ``unigram`` and the ``home`` shard of each bigram
+    whose ``last`` word is split or whose next ``word`` is outside the lexicon.
+    """
+    given = np.stack([shared["last"], shared["word"]])
+    words, local = number_words(np.concatenate([trigrams.ravel(), given.ravel()]))
+    last, earlier, word = local[: trigrams.size].reshape(3, -1)
+    given_last, given_word = local[trigrams.size :].reshape(2, -1)
+    entry = lexicon_entry(words, lexicon)
+    unigram = lexicon["unigram"][entry]
+    is_rare = entry[given_word] == RARE
+    unigram[given_word[is_rare]] = shared["unigram"][is_rare]
+
+    pairs = np.concatenate([last << WORD_BITS | word, given_last << WORD_BITS | given_word])
+    bigrams, index, earlier_words = np.unique(pairs, return_inverse=True, return_counts=True)
+    bigram_of, given_at = index[: len(counts)], index[len(counts) :]
+    earlier_words[given_at] = shared["count"]
+    root, lower = bigrams >> WORD_BITS, unigram[bigrams & WORD_MASK]
+    discount = lexicon["bigram_discounts"][np.minimum(earlier_words, 3) - 1]
+    is_split = lexicon["split_totals"][entry] > 0
+    totals = np.bincount(root, earlier_words, len(words))
+    totals = np.where(is_split, lexicon["split_totals"][entry], totals)
+    freed = np.bincount(root, discount, len(words))
+    freed = np.where(is_split, lexicon["split_backoff"][entry] * totals, freed)
+    gain = 1 + (earlier_words - discount) / (freed[root] * lower)
+    probability = freed[root] / totals[root] * lower * gain
+
+    # A split word has its back-off in the lexicon, and each of its bigrams in just one shard.
+    backoff = np.divide(freed, totals, out=np.ones(len(words)), where=(totals > 0) & ~is_split)
+    stored = np.delete(np.arange(len(bigrams)), given_at[shared["home"] != shard])
+    trie = {"words": np.frombuffer(compress(np.diff(words, prepend=0)), np.uint8)}
+    trie |= quantise(backoff, "root")
+    trie |= Level.encode(bigrams[stored], len(words), gain[stored], "bigram")
+
+    context_keys = last << WORD_BITS | earlier
+    opens_context = np.diff(context_keys, prepend=-1) > 0
+    contexts, context_of = context_keys[opens_context], np.cumsum(opens_context) - 1
+    discount = lexicon["trigram_discounts"][np.minimum(counts, 3) - 1]
+    freed, totals = np.bincount(context_of, discount), np.bincount(context_of, counts)
+    gain = 1 + (counts - discount) / (freed[context_of] * probability[bigram_of])
+    trie |= Level.encode(contexts, len(words), freed / totals, "context")
+    return trie | Level.encode(context_of << WORD_BITS | word, len(contexts), gain, "trigram")
 
 
 class Trie:
     """One shard of the model, read in place."""
 
     def __init__(self, arrays: Arrays):
+        self.words = np.cumsum(decompress(arrays["words"].tobytes()))
         self.root_backoff = arrays["root.codebook"][arrays["root.codes"]]
         self.bigrams = Level(arrays, "bigram")
         self.contexts = Level(arrays, "context")
         self.trigrams = Level(arrays, "trigram")
 
-    def log_probabilities(self, keys: np.ndarray, log_unigram: np.ndarray) -> np.ndarray:
-        """log10 P(word | two words before) by the longest n-gram found. Sorted keys are faster."""
-        root, earlier, word = keys >> 2 * WORD_BITS, keys >> WORD_BITS & WORD_MASK, keys & WORD_MASK
-        with_context, context = self.contexts.find(root, earlier)
-        found, trigram = self.trigrams.find(context, word[with_context])
-        with_trigram = with_context[found]
-
-        scores = self.root_backoff[root] + log_unigram[word]
-        rest = np.delete(np.arange(len(keys)), with_trigram)
-        found, bigram = self.bigrams.find(root[rest], word[rest])
-        scores[rest[found]] = self.bigrams.values(bigram)
-        scores[with_context] += self.contexts.values(context)
-        scores[with_trigram] = self.trigrams.values(trigram)
-        return scores
+    def log_factors(self, trigrams: np.ndarray) -> np.ndarray:
+        """For each trigram, log10 of the product of the back-offs and gains that this shard has."""
+        ids, index = number_words(trigrams)
+        at = np.minimum(np.searchsorted(self.words, ids), len(self.words) - 1)
+        # A word that the shard lacks gets an index that no node has.
+        last, earlier, word = np.where(self.words[at] == ids, at, len(self.words))[index]
+        rooted = np.flatnonzero(last < len(self.words))
+        last, earlier, word = last[rooted], earlier[rooted], word[rooted]
+
+        pairs, pair_of = np.unique(last << WORD_BITS | word, return_inverse=True)
+        factors = self.root_backoff[pairs >> WORD_BITS]
+        found, bigram = self.bigrams.find(pairs >> WORD_BITS, pairs & WORD_MASK)
+        factors[found] += self.bigrams.values(bigram)
+        factors = factors[pair_of]
+
+        pairs, pair_of = np.unique(last << WORD_BITS | earlier, return_inverse=True)
+        found, context = self.contexts.find(pairs >> WORD_BITS, pairs & WORD_MASK)
+        context_of = np.full(len(pairs), -1)
+        context_of[found] = context
+        with_context = np.flatnonzero(context_of[pair_of] >= 0)
+        keys = context_of[pair_of[with_context]] << WORD_BITS | word[with_context]
+        pairs, pair_of = np.unique(keys, return_inverse=True)
+        in_context = self.contexts.values(pairs >> WORD_BITS)
+        found, trigram = self.trigrams.find(pairs >> WORD_BITS, pairs & WORD_MASK)
+        in_context[found] += self.trigrams.values(trigram)
+        factors[with_context] += in_context[pair_of]
+        return np.bincount(rooted, factors, trigrams.shape[1])
 
 
 class Tokens(NamedTuple):
@@ -272,7 +357,6 @@ class Tokens(NamedTuple):
 
     ids: np.ndarray
     text: np.ndarray
-    rare_hashes: np.ndarray
 
 
 def tokenise(texts: pa.Array, lexicon: Arrays) -> Tokens:
@@ -282,20 +366,35 @@ def tokenise(texts: pa.Array, lexicon: Arrays) -> Tokens:
     order = np.argsort(hashes)
     at = np.empty_like(order)
     at[order] = np.searchsorted(lexicon["hashes"], hashes[order])
-    ids = np.where(lexicon["hashes"][at] == hashes, lexicon["ids"][at], RARE)[words]
+    ids = np.where(lexicon["hashes"][at] == hashes, lexicon["ids"][at], hashes)[words]
     return Tokens(
-        np.insert(ids, np.cumsum(lengths), END),
-        np.repeat(np.arange(len(texts)), lengths + 1),
-        hashes[words[ids == RARE]],
+        np.insert(ids, np.cumsum(lengths), END), np.repeat(np.arange(len(texts)), lengths + 1)
     )
 
 
-def trigram_keys(ids: np.ndarray, lexicon: Arrays) -> np.ndarray:
-    """Each token with the two before it. At the start of a text, both of those are the end."""
+def trigrams_of(ids: np.ndarray) -> np.ndarray:
+    """Rows of last, earlier and next words. At the start of a text, the first two are the end."""
     last = np.concatenate([[END], ids[:-1]])
     earlier = np.where(last == END, END, np.concatenate([[END], last[:-1]]))
-    root = lexicon["first_root"][last] + earlier % lexicon["roots"][last]
-    return (root << 2 * WORD_BITS) | (earlier << WORD_BITS) | ids
+    return np.stack([last, earlier, ids])
+
+
+def lexicon_entry(ids: np.ndarray, lexicon: Arrays) -> np.ndarray:
+    return np.where((ids >= 0) & (ids < len(lexicon["unigram"])), ids, RARE)
+
+
+def shard_of(last: np.ndarray, other: np.ndarray, lexicon: Arrays) -> np.ndarray:
+    """Where a context or a bigram is stored, given its last word and its earlier or next one."""
+    entry = lexicon_entry(last, lexicon)
+    part = np.where(entry == RARE, last, other) % lexicon["roots"][entry]
+    return lexicon["shard_of_root"][lexicon["first_root"][entry] + part]
+
+
+def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with the places where it does in rising order."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
+        yield int(shards[own[0]]), own
 
 
 def build_lexicon(vocabulary: DataFrame, lexicon_words: int, shard_tokens: int) -> Arrays:
@@ -313,15 +412,14 @@ def build_lexicon(vocabulary: DataFrame, lexicon_words: int, shard_tokens: int)
     id_counts = np.append([texts, (counts * words)[rare].sum()], frequent["count"].to_numpy())
     denominator = id_counts.sum() + 0.5 * (words.sum() + (texts > 0) + 1)
     unigram = (id_counts + 0.5) / denominator
-    unigram[RARE] += 0.5 * words[rare].sum() / denominator
+    # The words outside the lexicon get their probabilities by a join with the vocabulary.
+    unigram[RARE] = 1
 
     # Texts all start in one context, which cannot be split by the word before it.
     roots = 1 + 4 * id_counts // shard_tokens
     roots[END] = 1
-    if roots.sum() >= MAX_ROOTS:
-        raise ValueError("this corpus needs a larger shard_tokens")
     load = np.repeat(id_counts / roots, roots)
-    shard_of_root = (np.cumsum(load) - load) // shard_tokens
+    _, shard_of_root = np.unique((np.cumsum(load) - load) // shard_tokens, return_inverse=True)
     hashes = np.append(frequent["word"].to_numpy(), np.iinfo(np.int64).max)
     by_hash = np.argsort(hashes, kind="stable")
     return {
@@ -330,20 +428,11 @@ def build_lexicon(vocabulary: DataFrame, lexicon_words: int, shard_tokens: int)
         "unigram": unigram,
         "roots": roots,
         "first_root": np.cumsum(roots) - roots,
-        "shard_roots": np.append(np.flatnonzero(np.diff(shard_of_root, prepend=-1)), len(load)),
+        "shard_of_root": shard_of_root,
         "totals": np.array([id_counts.sum(), denominator]),
     }
 
 
-def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge lists of keys with counts into one that is sorted and has each key once."""
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
-
-
 def train_trigram_model(
     documents: DataFrame,
     model_dir: str,
@@ -354,11 +443,10 @@ def train_trigram_model(
 
     Tokens are the words with A to Z in lower case, then an end; a null or empty text is just the
     end. Words are known by a 64-bit hash. Repeated rows count each time. Only the lexicon, at most
-    ``lexicon_words`` entries of 40 bytes, passes through the driver and is broadcast. A task
-    needs about 150 bytes for each of ``shard_tokens``; raise it as far as its memory allows.
+    ``lexicon_words`` entries of 56 bytes, passes through the driver and is broadcast. A task
+    needs about 200 bytes for each of ``shard_tokens``; raise it as far as its memory allows.
+    Neither setting changes a probability, other than by how it is rounded to a byte.
     """
-    if lexicon_words > MAX_LEXICON_WORDS:
-        raise ValueError(f"the lexicon can hold at most {MAX_LEXICON_WORDS} words")
     spark = documents.sparkSession
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
 
@@ -380,50 +468,138 @@ def train_trigram_model(
     lexicon = spark.sparkContext.broadcast(build_lexicon(vocabulary, lexicon_words, shard_tokens))
 
     def count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_keys = lexicon.value["shard_roots"] << 2 * WORD_BITS
         for batch in text_slices(batches):
             ids = tokenise(batch["text"], lexicon.value).ids
-            keys, counts = np.unique(trigram_keys(ids, lexicon.value), return_counts=True)
-            bounds = np.searchsorted(keys, first_keys)
-            for shard in np.flatnonzero(np.diff(bounds)).tolist():
-                own = slice(bounds[shard], bounds[shard + 1])
+            trigrams, index = distinct_ngrams(trigrams_of(ids))
+            counts = np.bincount(index)
+            for shard, own in by_shard(shard_of(trigrams[0], trigrams[1], lexicon.value)):
                 yield pa.record_batch(
                     {
                         "shard": [shard],
-                        "keys": [compress(keys[own] - first_keys[shard])],
+                        "keys": [compress(trigrams[:, own])],
                         "counts": [compress(counts[own])],
                     }
                 )
 
-    def build_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in batch.to_struct_array())
-        for shard, own_blocks in groupby(blocks, lambda block: block["shard"].as_py()):
-            keys, counts, waiting = [], [], 0
-            for block in own_blocks:
-                keys.append(decompress(block["keys"].as_py()))
-                counts.append(decompress(block["counts"].as_py()))
-                waiting += len(keys[-1])
+    def merged_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each shard with its distinct trigrams, their counts, and its row that is no block."""
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for shard, own_rows in groupby(rows, lambda row: row["shard"].as_py()):
+            keys, counts = [np.empty((3, 0), np.int64)], [np.empty(0, np.int64)]
+            other, waiting = None, 0
+            for row in own_rows:
+                if not row["keys"].is_valid:
+                    other = row
+                    continue
+                keys.append(decompress(row["keys"].as_py()))
+                counts.append(decompress(row["counts"].as_py()))
+                waiting += len(counts[-1])
                 # Merging on the way keeps a hot pair of words down to its distinct successors.
                 if waiting > 2 * shard_tokens:
                     merged_keys, merged_counts = add_up(keys, counts)
                     keys, counts, waiting = [merged_keys], [merged_counts], 0
             keys, counts = add_up(keys, counts)
-            roots = int(np.diff(lexicon.value["shard_roots"])[shard])
-            trie = build_trie(keys, counts, roots, lexicon.value["unigram"])
+            yield shard, keys, counts, other
+            pa.default_memory_pool().release_unused()
+
+    def count_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, keys, counts, _ in merged_shards(batches):
+            bigrams, index = distinct_ngrams(keys[::2])
+            earlier_words = np.bincount(index)
+            root, predicted = lexicon_entry(bigrams, lexicon.value)
+            is_split = (root != RARE) & (lexicon.value["roots"][root] > 1)
+            is_shared = is_split | (predicted == RARE)
+            last, word = bigrams[:, is_shared]
+            shared = pa.StructArray.from_arrays(
+                [last, word, earlier_words[is_shared], shard_of(last, word, lexicon.value)],
+                ["last", "word", "count", "home"],
+            )
+            seen = [counts_of_counts(counts), counts_of_counts(earlier_words[~is_split])]
+            yield pa.record_batch(
+                {
+                    "shard": [shard],
+                    "tokens": [int(counts.sum())],
+                    "seen": [np.concatenate(seen)],
+                    "shared": pa.ListArray.from_arrays([0, len(shared)], shared),
+                }
+            )
+
+    # The blocks are made twice, since keeping them would take as much disk as the model does.
+    blocks = texts.mapInArrow(count_trigrams, "shard bigint, keys binary, counts binary")
+    (
+        blocks.repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(count_shards, SHARD_COUNTS)
+        .select("shard", "tokens", "seen", F.posexplode_outer("shared").alias("place", "bigram"))
+        .select(
+            "shard",
+            "bigram",
+            F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("tokens", "seen")).alias("summary"),
+        )
+        .write.parquet(f"{model_dir}/counts")
+    )
+    counted = spark.read.parquet(f"{model_dir}/counts")
+    model = dict(lexicon.value)
+    entries, shards = len(model["roots"]), model["shard_of_root"][-1] + 1
+    model["shard_loads"], seen = np.zeros(shards, np.int64), np.zeros((2, 4), np.int64)
+    for row in counted.where(F.col("summary").isNotNull()).select("shard", "summary.*").collect():
+        model["shard_loads"][row.shard] = row.tokens
+        seen += np.reshape(row.seen, (2, 4))
+
+    # The parts of a split word are added up before anything is smoothed. Ids go by falling count,
+    # so the split words are the first ones of the lexicon.
+    bigrams = (
+        counted.where(F.col("bigram").isNotNull())
+        .select("shard", "bigram.*")
+        .groupBy("last", "word", "home")
+        .agg(F.sum("count").alias("count"), F.collect_list("shard").alias("shards"))
+    )
+    last_split = int(np.flatnonzero(model["roots"] > 1).max(initial=RARE))
+    histogram = (
+        bigrams.where(F.col("last").between(RARE + 1, last_split))
+        .groupBy("last", F.least("count", F.lit(5)).alias("capped"))
+        .agg(F.count("*").alias("bigrams"), F.sum("count").alias("total"))
+        .toArrow()
+    )
+    last, capped, number, total = (column.to_numpy() for column in histogram.columns)
+    model["trigram_discounts"] = estimate_discounts(seen[0])
+    model["bigram_discounts"] = estimate_discounts(seen[1] + np.bincount(capped, number, 6)[1:5])
+    discount = model["bigram_discounts"][np.minimum(capped, 3) - 1]
+    totals = model["split_totals"] = np.bincount(last, total, entries)
+    freed = np.bincount(last, number * discount, entries)
+    model["split_backoff"] = np.divide(freed, totals, out=np.ones(entries), where=totals > 0)
+    smoothing = spark.sparkContext.broadcast({k: model[k] for k in model.keys() - lexicon.value})
+
+    unigram = (F.col("count") + 0.5) / float(model["totals"][1])
+    fields = ["last", "word", "count", "home", "unigram"]
+    given = (
+        bigrams.join(vocabulary.select("word", unigram.alias("unigram")), "word", "left")
+        .withColumn("shard", F.explode(F.array_union("shards", F.array("home"))))
+        .repartition("shard")
+        .groupBy("shard")
+        .agg(F.collect_list(F.struct(*fields)).alias("shared"))
+    )
+
+    def build_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, keys, counts, other in merged_shards(batches):
+            shared = dict.fromkeys(fields, np.empty(0, np.int64))
+            if other is not None:
+                columns = other["shared"].values
+                shared = {f: columns.field(f).to_numpy(zero_copy_only=False) for f in fields}
+            trie = build_trie(keys, counts, shared, shard, lexicon.value | smoothing.value)
             save_arrays(trie, model_dir, f"shard-{shard:07d}")
-            yield pa.record_batch({"shard": [shard], "tokens": [int(counts.sum())]})
+            yield pa.record_batch({"shard": [shard]})
 
     built = (
-        texts.mapInArrow(count_trigrams, "shard bigint, keys binary, counts binary")
+        blocks.unionByName(given, allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(build_shards, "shard bigint, tokens bigint")
+        .mapInArrow(build_shards, "shard bigint")
         .toArrow()
     )
-    shard_loads = np.zeros(len(lexicon.value["shard_roots"]) - 1, np.int64)
-    shard_loads[built["shard"].to_numpy()] = built["tokens"].to_numpy()
+    del model["split_totals"]
     # Written last, so a model that has a lexicon is complete.
-    save_arrays(lexicon.value | {"shard_loads": shard_loads}, model_dir, "lexicon")
+    save_arrays(model | {"built": built["shard"].to_numpy()}, model_dir, "lexicon")
 
 
 def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
@@ -449,31 +625,36 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
 
     def unigram_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_unigram = np.log10(lexicon.value["unigram"])
-        log_unigram[RARE] = 0
+        log_backoff = np.log10(lexicon.value["split_backoff"])
         for batch in text_slices(batches):
-            ids, text, rare_hashes = tokenise(batch["text"], lexicon.value)
-            rare = np.bincount(text[ids == RARE], minlength=len(batch))
+            ids, text = tokenise(batch["text"], lexicon.value)
+            entry = lexicon_entry(ids, lexicon.value)
+            is_rare = entry == RARE
+            rare = np.bincount(text[is_rare], minlength=len(batch))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.bincount(text),
-                    "base_score": np.bincount(text, log_unigram[ids]),
-                    "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)), rare_hashes),
+                    "base_score": np.bincount(text, log_unigram[entry]),
+                    "log_factor": np.bincount(text, log_backoff[entry]),
+                    "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)), ids[is_rare]),
                 }
             )
 
     def route_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_keys = lexicon.value["shard_roots"] << 2 * WORD_BITS
         for batch in text_slices(batches):
             task = batch["task"][0].as_py()
-            ids, text, _ = tokenise(batch["text"], lexicon.value)
-            keys = trigram_keys(ids, lexicon.value)
-            shards = np.searchsorted(first_keys, keys, "right") - 1
-            order = np.argsort(shards.astype(np.min_scalar_type(len(first_keys))), kind="stable")
-            keys, text, shards = keys[order], text[order], shards[order]
-            bounds = np.searchsorted(shards, np.arange(len(first_keys)))
-            for shard in np.flatnonzero(np.diff(bounds)).tolist():
-                own = slice(bounds[shard], bounds[shard + 1])
+            ids, text = tokenise(batch["text"], lexicon.value)
+            trigrams = trigrams_of(ids)
+            shards = shard_of(trigrams[0], trigrams[1], lexicon.value)
+            # A bigram that lies apart from its context is asked for again, with no earlier word.
+            homes = shard_of(trigrams[0], trigrams[2], lexicon.value)
+            apart = np.flatnonzero(homes != shards)
+            bigrams = trigrams[:, apart]
+            bigrams[1] = RARE
+            trigrams = np.insert(trigrams, apart, bigrams, axis=1)
+            text = np.insert(text, apart, text[apart])
+            for shard, own in by_shard(np.insert(shards, apart, homes[apart])):
                 owners, lengths = np.unique(text[own], return_counts=True)
                 doc_ids = batch["doc_id"].take(owners)
                 yield pa.record_batch(
@@ -481,26 +662,22 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
                         "shard": [shard],
                         "server": [int(task % servers[shard])],
                         "task": [task],
-                        "keys": [compress(keys[own] - first_keys[shard])],
+                        "keys": [compress(trigrams[:, own])],
                         "lengths": [compress(lengths)],
                         "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                     }
                 )
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_unigram = np.log10(lexicon.value["unigram"])
         blocks = (block for batch in batches for block in batch.to_struct_array())
         for shard, own_blocks in groupby(blocks, lambda block: block["shard"].as_py()):
-            trained = lexicon.value["shard_loads"][shard] > 0
-            trie = Trie(map_arrays(model_dir, f"shard-{shard:07d}")) if trained else None
+            if shard not in lexicon.value["built"]:
+                continue
+            trie = Trie(map_arrays(model_dir, f"shard-{shard:07d}"))
             for block in own_blocks:
-                keys, key_of = np.unique(decompress(block["keys"].as_py()), return_inverse=True)
-                if trained:
-                    scores = trie.log_probabilities(keys, log_unigram)
-                else:
-                    scores = log_unigram[keys & WORD_MASK]
+                factors = trie.log_factors(decompress(block["keys"].as_py()))
                 lengths = decompress(block["lengths"].as_py())
-                sums = np.add.reduceat(scores[key_of], np.cumsum(lengths) - lengths)
+                sums = np.add.reduceat(factors, np.cumsum(lengths) - lengths)
                 whole = [0, len(sums)]
                 yield pa.record_batch(
                     {
@@ -515,10 +692,11 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
             shares = {"doc_id": batch["doc_ids"].flatten(), "score": batch["scores"].flatten()}
             by_document = pa.table(shares).group_by("doc_id", use_threads=False)
             sums = by_document.aggregate([("score", "sum")])
-            yield from sums.rename_columns({"score_sum": "score"}).to_batches()
+            yield from sums.rename_columns({"score_sum": "log_factor"}).to_batches()
 
     frequent = texts.mapInArrow(
-        unigram_sums, "doc_id bigint, n_tokens bigint, base_score double, rare array<bigint>"
+        unigram_sums,
+        "doc_id bigint, n_tokens bigint, base_score double, log_factor double, rare array<bigint>",
     ).checkpoint()
     vocabulary = spark.read.schema("word bigint, count bigint").parquet(f"{model_dir}/vocabulary")
     own_probability = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / denominator)
@@ -529,7 +707,6 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
             "doc_id",
             F.col("count").isNull().cast("bigint").alias("n_unknown"),
             own_probability.alias("base_score"),
-            (own_probability - float(np.log10(arrays["unigram"][RARE]))).alias("score"),
         )
     )
     # The shards' answers come together again by the task that asked, still in blocks.
@@ -540,7 +717,7 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
         .mapInArrow(look_up, "task bigint, doc_ids array<bigint>, scores array<float>")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(add_shares, "doc_id bigint, score double")
+        .mapInArrow(add_shares, "doc_id bigint, log_factor double")
     )
 
     n_known = F.sum("n_tokens") - F.coalesce(F.sum("n_unknown"), F.lit(0))
@@ -554,7 +731,7 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
             (n_known if train_tokens else F.lit(0).cast("bigint")).alias("n_known"),
             F.lit(int(train_tokens)).cast("bigint").alias("train_tokens"),
             F.sum("base_score").alias("base_score"),
-            F.sum("score").alias("score"),
+            (F.sum("base_score") + F.sum("log_factor")).alias("score"),
         )
     )
 

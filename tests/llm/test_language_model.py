@@ -13,7 +13,7 @@ from pyarrow import fs
 
 from loamline.llm import language_model as lm
 from tests.comparison import rows_of
-from tests.llm.corpus import ascii_lower, frame_of, words_of
+from tests.llm.corpus import ascii_lower, frame_of, prose, words_of
 
 
 @settings(deadline=None)
@@ -59,13 +59,23 @@ def test_a_saved_trie_gives_smoothed_probabilities_that_sum_to_one(tmp_path):
     trigrams = Counter(((root, earlier), word) for root, earlier, word in drawn.tolist())
     bigram = plain_kneser_ney(Counter((c[0], w) for c, w in trigrams), lambda _, w: unigram[w])
     trigram = plain_kneser_ney(trigrams, lambda context, word: bigram(context[0], word))
-    places = [1 << 2 * lm.WORD_BITS, 1 << lm.WORD_BITS, 1]
-    keys, counts = np.unique(drawn @ places, return_counts=True)
+    # Ids start after the lexicon's entries for the end and for the words outside it.
+    first = lm.RARE + 1
+    keys, counts = lm.add_up([drawn.T + first], [np.ones(len(drawn))])
+    earlier_words = np.bincount(lm.distinct_ngrams(keys[::2])[1])
+    lexicon = {
+        "unigram": np.append(np.ones(first), unigram),
+        "split_totals": np.zeros(first + words),
+        "split_backoff": np.ones(first + words),
+        "bigram_discounts": lm.estimate_discounts(lm.counts_of_counts(earlier_words)),
+        "trigram_discounts": lm.estimate_discounts(lm.counts_of_counts(counts)),
+    }
+    shared = dict.fromkeys(["last", "word", "count", "home", "unigram"], np.empty(0, np.int64))
 
-    lm.save_arrays(lm.build_trie(keys, counts, words, unigram), str(tmp_path), "shard")
+    lm.save_arrays(lm.build_trie(keys, counts, shared, 0, lexicon), str(tmp_path), "shard")
     arrays = lm.map_arrays(str(tmp_path), "shard")
     everything = np.indices((words,) * 3).reshape(3, -1).T
-    scores = lm.Trie(arrays).log_probabilities(everything @ places, np.log10(unigram))
+    scores = np.log10(unigram)[everything[:, 2]] + lm.Trie(arrays).log_factors(everything.T + first)
 
     exact = [math.log10(trigram((root, earlier), word)) for root, earlier, word in everything]
     assert np.abs(scores - exact).max() < 0.02
@@ -137,6 +147,36 @@ def test_a_sharded_model_with_rare_words_is_a_distribution(spark, tmp_path):
     assert sum(10 ** row["score"] for row in rows_of(scored)) == pytest.approx(1, abs=0.02)
 
 
+def assert_scores_are_plain_kneser_ney(spark, model_dir, lexicon_words, shard_tokens):
+    """Train on made-up texts, and compare the scores of seen and unseen ones with dictionaries."""
+    texts = [prose(seed, 6, vocabulary=300) for seed in range(1500)] + ["eet unseen eet", ""]
+    training = texts[:1200]
+
+    def trigrams_of(text):
+        tokens = [None, None, *text.split(), None]
+        return [((b, a), c) for a, b, c in zip(tokens, tokens[1:], tokens[2:])]
+
+    trigrams = Counter(trigram for text in training for trigram in trigrams_of(text))
+    counts = Counter(word for _, word in trigrams.elements())
+    denominator = counts.total() + 0.5 * (len(counts) + 1)
+    bigrams = Counter((context[0], word) for context, word in trigrams)
+    bigram = plain_kneser_ney(bigrams, lambda _, word: (counts[word] + 0.5) / denominator)
+    trigram = plain_kneser_ney(trigrams, lambda context, word: bigram(context[0], word))
+
+    documents = frame_of(spark, list(enumerate(training)))
+    lm.train_trigram_model(documents, model_dir, lexicon_words, shard_tokens)
+    scored = rows_of(lm.score_documents(frame_of(spark, list(enumerate(texts))), model_dir))
+
+    exact = [sum(math.log10(trigram(*each)) for each in trigrams_of(text)) for text in texts]
+    scores = {row["doc_id"]: row["score"] for row in scored}
+    assert scores == pytest.approx(dict(enumerate(exact)), abs=0.06)
+
+
+@pytest.mark.parametrize("lexicon_words", [1_000_000, 10])
+def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark, tmp_path, lexicon_words):
+    assert_scores_are_plain_kneser_ney(spark, str(tmp_path), lexicon_words, 1_000_000)
+
+
 def test_context_beats_the_base_on_held_out_documents(spark, small_dir, small_documents):
     scored = rows_of(lm.document_likelihood(spark, small_dir))
 
