@@ -177,6 +177,11 @@ def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark, tmp_path, lexico
     assert_scores_are_plain_kneser_ney(spark, str(tmp_path), lexicon_words, 1_000_000)
 
 
+@pytest.mark.parametrize("lexicon_words, shard_tokens", [(1_000_000, 300), (10, 100)])
+def test_scores_do_not_depend_on_the_shards(spark, tmp_path, lexicon_words, shard_tokens):
+    assert_scores_are_plain_kneser_ney(spark, str(tmp_path), lexicon_words, shard_tokens)
+
+
 def test_context_beats_the_base_on_held_out_documents(spark, small_dir, small_documents):
     scored = rows_of(lm.document_likelihood(spark, small_dir))
 
