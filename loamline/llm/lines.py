@@ -1,16 +1,15 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for a word.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a few words.
 
-Two lines that are a few edits apart become equal when a few words are deleted from each. So a
-line emits a hash of each way of deleting that many words, equal hashes are joined, and the edit
-distance of the lines they bring together is checked (Bocek et al., 2007).
+The edits allowed grow with a line's length, so neighbours are found through phrases, runs of a few
+words. Of k + 1 phrases that do not overlap, k edits leave one as it was. All phrases are put in
+one order, and a line emits its first ones until k + 1 of them do not overlap. Two lines within k
+edits then emit a phrase in common (Xiao et al., 2008), and their edit distance is checked.
 
-That is a key per word, so two exact steps come first. Copies of a line are merged. And a line is
-passed over if it provably has no neighbour: with words hashed into 2k + 1 classes, k edits leave
-at least one class as it was, so a neighbour must share all the words of some class.
+Any order finds every neighbour. Common phrases come last only so that few strangers meet.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,19 +22,68 @@ from pyspark.sql import functions as F
 from loamline.llm.texts import WORD, hashed_words, text_slices
 from loamline.operators.tables import shared_folder
 
-# A line is hashed as a polynomial modulo 2^64. The base is odd, so it can be divided by.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-VARIANTS_AT_ONCE = 1 << 16
+# A phrase is hashed as a polynomial modulo 2^64. Its key is that hash under how common it is.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+HASH_BITS = 58
+LAST_KEY = np.iinfo(np.int64).max
+
+# The order of phrases is taken from this share of the texts. No result depends on it.
+SAMPLED_SHARE = 0.02
+COMMON_PHRASES = 500_000
 
 # The filter on suspect lines has at most this many rows of 64 bits, whatever the corpus.
 FILTER_SLOTS = 1 << 18
 
-LINE = "doc_id bigint, text_hash int, line_no int"
+SLICE_BYTES = 1 << 20
+
+DESCRIBED_LINE = """
+    doc_id bigint, text_hash int, line_no int, digest binary,
+    words int, low bigint, high bigint, keys array<bigint>
+"""
+
 
+def phrase_hashes(words: np.ndarray, phrase_words: int) -> np.ndarray:
+    """The hash of the phrase that starts at each word. The last ones wrap around."""
+    hashes = np.zeros(len(words), np.uint64)
+    for offset in range(phrase_words):
+        hashes = (hashes + np.roll(words, -offset)) * BASE
+    return (hashes >> 64 - HASH_BITS).view(np.int64)
 
-def describe_lines(batch: pa.RecordBatch, max_edits: int, words_per_edit: int) -> pa.RecordBatch:
-    """For each line that has a word: a 128-bit hash of its words, and a hash of each class."""
+
+def leading_phrases(keys: np.ndarray, line: np.ndarray, edits: np.ndarray, span: int) -> np.ndarray:
+    """Mark each line's smallest keys, up to where ``edits + 1`` of the phrases do not overlap.
+
+    ``keys`` has the phrase of ``span`` words at each word of all lines, or ``LAST_KEY`` if it runs
+    past its line. If too few phrases are found apart from each other, all of a line's are marked.
+    """
+    free, apart = keys.copy(), np.zeros(len(keys), bool)
+    while (chosen := free < LAST_KEY).any():
+        # Equal keys go by the parity of their runs of places, so a repeated phrase is no chain.
+        even = np.arange(len(keys)) // span % 2 == 0
+        for gap in range(1, span):
+            left, right = free[:-gap], free[gap:]
+            left_wins = (left < right) | ((left == right) & (even[:-gap] | ~even[gap:]))
+            chosen[:-gap] &= left_wins
+            chosen[gap:] &= ~left_wins
+        apart |= chosen
+        places = np.flatnonzero(chosen)
+        for gap in range(1 - span, span):
+            free[np.clip(places + gap, 0, len(keys) - 1)] = LAST_KEY
+
+    places = np.flatnonzero(apart)
+    places = places[np.argsort(keys[places])]
+    places = places[np.argsort(line[places], kind="stable")]
+    found = np.bincount(line[places], minlength=len(edits))
+    enough = found > edits
+    limit = np.full(len(edits), LAST_KEY - 1)
+    limit[enough] = keys[places[(np.cumsum(found) - found + edits)[enough]]]
+    return (keys <= limit[line]) & (edits > 0)[line]
+
+
+def describe_lines(
+    batch: pa.RecordBatch, common: pd.Series, max_edits: int, words_per_edit: int
+) -> pa.RecordBatch:
+    """For each line that has a word: a 128-bit hash of its words, its sketch and its keys."""
     split = pc.split_pattern(batch["text"], "\n")
     document = pc.list_parent_indices(split).to_numpy()
     hashes, words, lengths = hashed_words(split.flatten())
@@ -47,172 +95,188 @@ def describe_lines(batch: pa.RecordBatch, max_edits: int, words_per_edit: int) -
     raw = memoryview(words.view(np.uint8))
     digests = [xxhash.xxh3_128_digest(raw[a:b]) for a, b in pairwise((8 * bounds).tolist())]
 
-    classes = 2 * max_edits + 1
-    word_class = words % classes
-    sums = [
-        np.add.reduceat(words * (word_class == number), bounds[:-1]) + np.uint64(number)
-        for number in range(classes)
-    ]
-    signatures = pa.ListArray.from_arrays(
-        np.arange(len(lengths) + 1, dtype=np.int32) * classes,
-        np.stack(sums, axis=1).ravel().view(np.int64),
-        # Even with a word more, such a line would be too short to be allowed an edit.
-        mask=pa.array(lengths + 1 < words_per_edit),
+    # Each word flips one of the 128 bits of its line's sketch, so an edit changes two at most.
+    flips = np.uint64(1) << (words & 63)
+    low, high = (
+        np.bitwise_xor.reduceat(flips * (words >> 6 & 1 == half), bounds[:-1]).view(np.int64)
+        for half in (0, 1)
     )
+
+    # With phrases of this length, the longer of two near lines has more than edits can spoil.
+    span = words_per_edit // 2
+    line = np.repeat(np.arange(len(lengths)), lengths)
+    keys = phrase_hashes(words, span)
+    commonness = np.append(common.to_numpy(), 0)[common.index.get_indexer(keys)]
+    keys = commonness << HASH_BITS | keys
+    keys[np.arange(len(words)) + span > bounds[1:][line]] = LAST_KEY
+    # A neighbour may be longer by as many words as there are edits, which allows it more of them.
+    edits = np.minimum(lengths // (words_per_edit - 1), max_edits)
+    leading = leading_phrases(keys, line, edits, span)
+    offsets = np.searchsorted(np.flatnonzero(leading), bounds).astype(np.int32)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(document),
             "text_hash": batch["text_hash"].take(document),
             "line_no": (filled - split.offsets.to_numpy()[document]).astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
-            "signatures": signatures,
+            "words": lengths.astype(np.int32),
+            "low": low,
+            "high": high,
+            "keys": pa.ListArray.from_arrays(offsets, keys[leading]),
         }
     )
 
 
-def deletion_variants(words: np.ndarray, deletions: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hash lines of one length, the rows of ``words``, with every choice of words deleted.
+def edit_distance(one: list[bytes], other: list[bytes]) -> int:
+    """The fewest insertions, deletions and replacements of words that turn one into the other.
 
-    Yields the variants' hashes, a row per line and a column per choice, and a number for each
-    choice. Running sums give a hash in as many steps as there are deletions.
+    A column of the table of distances is kept as the bits of two numbers: where it goes up by one,
+    and where it goes down (Myers, 1999).
     """
-    lines, length = words.shape
-    powers = np.cumprod(np.full(length, BASE, np.uint64))
-    running = np.zeros((lines, length + 1), np.uint64)
-    np.cumsum(words * powers, axis=1, out=running[:, 1:])
-
-    choices = combinations(range(length), deletions)
-    while some := list(islice(choices, max(VARIANTS_AT_ONCE // lines, 1))):
-        deleted = np.array(some, np.int64).reshape(len(some), deletions)
-        fences = np.pad(deleted, ((0, 0), (1, 1)), constant_values=(-1, length))
-        keys = np.zeros((lines, len(some)), np.uint64)
-        for gone in range(deletions + 1):
-            between = running[:, fences[:, gone + 1]] - running[:, fences[:, gone] + 1]
-            keys += between * np.uint64(pow(INVERSE, gone, 1 << 64))
-        numbers = ((deleted + 1) * (length + 1) ** np.arange(deletions)).sum(axis=1)
-        yield keys.view(np.int64), numbers
-
-
-def within_edits(one: list[bytes], other: list[bytes], edits: int) -> bool:
-    """Whether that many insertions, deletions and replacements of words turn one into the other."""
-    if abs(len(one) - len(other)) > edits:
-        return False
-    at = next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), None)
-    if at is None:
-        return True
-    return edits > 0 and any(
-        within_edits(one[at + a :], other[at + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1))
-    )
-
-
-def near_copies(suspects: DataFrame, max_edits: int, words_per_edit: int) -> DataFrame:
-    """The position of each ``line`` whose ``text`` is within the edit bound of an earlier one's."""
-
-    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            hashes, words, lengths = hashed_words(batch["text"])
-            starts = np.cumsum(lengths) - lengths
-            for length in np.unique(lengths).tolist():
-                lines = np.flatnonzero(lengths == length)
-                matrix = hashes[words[starts[lines, None] + np.arange(length)]]
-                for deletions in range(min(max_edits, length // words_per_edit) + 1):
-                    for keys, choices in deletion_variants(matrix, deletions):
-                        yield pa.record_batch(
-                            {
-                                "line": batch["line"].take(np.repeat(lines, len(choices))),
-                                "key": keys.ravel(),
-                                "choice": np.tile(choices, len(lines)),
-                            }
-                        )
+    places = {}
+    for at, word in enumerate(one):
+        places[word] = places.get(word, 0) | 1 << at
+    everywhere = (1 << len(one)) - 1
+    up, down = everywhere, 0
+    for word in other:
+        equal = places.get(word, 0) | down
+        level = ((equal & up) + up ^ up) | equal
+        rises, falls = (down | ~(level | up)) << 1 | 1, (up & level) << 1
+        up, down = (falls | ~(level | rises)) & everywhere, level & rises & everywhere
+    return len(other) + up.bit_count() - down.bit_count()
+
+
+def near_copies(
+    lines: DataFrame, texts: DataFrame, max_edits: int, words_per_edit: int
+) -> DataFrame:
+    """The position of each of the distinct ``lines`` that is near to an earlier one."""
 
     @F.pandas_udf("boolean")
     def is_near(texts: pd.Series, earlier_texts: pd.Series) -> pd.Series:
         verdicts = []
         for one, other in zip(map(bytes.split, texts), map(bytes.split, earlier_texts)):
             edits = min(max_edits, max(len(one), len(other)) // words_per_edit)
-            verdicts.append(within_edits(one, other, edits))
+            verdicts.append(edit_distance(one, other) <= edits)
         return pd.Series(verdicts, dtype=bool)
 
-    variants = suspects.mapInArrow(emit, f"line struct<{LINE}>, key bigint, choice bigint")
-    shared = variants.groupBy("key").count().where(F.col("count") > 1).checkpoint()
-    variants = variants.join(shared, "key", "left_semi").checkpoint()
-
-    # Lines that reach a variant by deleting at the same places are interchangeable as neighbours.
-    # Only the earliest is kept as one, so a template filled in a million ways makes no square.
-    earliest = variants.groupBy("key", "choice").agg(F.min("line").alias("earlier")).checkpoint()
-    candidates = (
-        variants.join(earliest.drop("choice"), "key")
-        .where(F.col("earlier") < F.col("line"))
-        .select("line", "earlier")
-        .distinct()
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The later line of each pair whose texts are within the bound."""
+        # A Bloom filter spares most other lines the shuffle; the joins after it are exact.
+        slot = F.pmod(F.hash("line"), F.lit(FILTER_SLOTS)).alias("slot")
+        bit = F.pmod(F.xxhash64("line"), F.lit(64)).cast("int")
+        flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        wanted = pairs.select(F.explode(F.array("line", "earlier")).alias("line"))
+        bloom = wanted.groupBy(slot).agg(F.bit_or(flag).alias("bits"))
+        numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+        suspects = (
+            texts.select("doc_id", "text_hash", numbered_lines)
+            .select(F.struct("doc_id", "text_hash", "line_no").alias("line"), "text")
+            .select("line", F.col("text").cast("binary"), slot)
+            .join(F.broadcast(bloom), "slot")
+            .where(F.bit_get("bits", bit) == 1)
+            .select("line", "text")
+            .distinct()
+            .checkpoint()
+        )
+        earlier_lines = suspects.withColumnsRenamed({"line": "earlier", "text": "earlier_text"})
+        return (
+            pairs.join(suspects, "line")
+            .join(earlier_lines, "earlier")
+            .where(is_near("text", "earlier_text"))
+            .select("line")
+        )
+
+    keys = lines.select(
+        F.struct("line", "words", "low", "high").alias("own"),
+        F.explode(F.array_distinct("keys")).alias("key"),
     )
-    earlier_lines = suspects.withColumnsRenamed({"line": "earlier", "text": "earlier_text"})
-    return (
-        candidates.join(suspects, "line")
-        .join(earlier_lines, "earlier")
-        .where(is_near(F.col("text").cast("binary"), F.col("earlier_text").cast("binary")))
-        .select("line")
+    shared = keys.groupBy("key").count().where(F.col("count") > 1).select("key").checkpoint()
+    keys = keys.join(shared, "key", "left_semi").checkpoint()
+
+    own, other = F.col("own"), F.col("other")
+    edits = F.least(F.floor(F.greatest(own.words, other.words) / words_per_edit), F.lit(max_edits))
+    flipped = sum(F.bit_count(own[half].bitwiseXOR(other[half])) for half in ("low", "high"))
+    may_be_near = (flipped + F.abs(own.words - other.words) <= 2 * edits) & (other.line < own.line)
+    pair = [own.line.alias("line"), other.line.alias("earlier")]
+
+    # One earlier neighbour settles a line, so the earliest line of each key is tried first. That
+    # way a template filled in a million times makes no square.
+    earliest = keys.groupBy("key").agg(F.min("own").alias("other"))
+    first_pairs = keys.join(earliest, "key").where(may_be_near).select(pair).distinct().checkpoint()
+    settled = verified(first_pairs).checkpoint()
+
+    # Every line still open meets all earlier lines that share a key with it, settled or not.
+    other_pairs = (
+        keys.join(settled, own.line == settled.line, "left_anti")
+        .join(keys.withColumnRenamed("own", "other"), "key")
+        .where(may_be_near)
+        .select(pair)
+        .subtract(first_pairs)
+        .checkpoint()
     )
+    return settled.unionByName(verified(other_pairs))
 
 
 def deduplicate_lines(
-    documents: DataFrame, max_edits: int = 1, words_per_edit: int = 8
+    documents: DataFrame, max_edits: int | None = None, words_per_edit: int = 8
 ) -> DataFrame:
     """Remove each line that is equal or near to an earlier one, whether or not that one stays.
 
     Lines are ordered by ``doc_id`` and then by their place, and compared word by word, so spacing
-    does not matter. Two are near if they are at most ``max_edits`` words apart, and at most one
-    for every ``words_per_edit`` words of the longer: short lines must be equal. The keys of a line
-    grow as its length to the power of ``max_edits``.
+    does not matter. Two are near if they are at most one edit apart for every ``words_per_edit``
+    words of the longer, so short lines must be equal. ``max_edits``, if given, bounds the edits
+    however long the lines are. Every such pair is found.
 
     Returns every row with its ``text`` cleaned, ``n_lines`` (those with a word) and the numbers
     of its ``removed_lines``, from 0; columns of these names are replaced. Blank lines stay, and a
     null text stays null. Repeated rows are one document, and each gets its result.
     """
+    if words_per_edit < 2:
+        raise ValueError("words_per_edit must be at least 2, or every line is near to every other")
+    if max_edits is None:
+        max_edits = np.iinfo(np.int32).max
     shared_folder(documents.sparkSession)
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     text_hash = F.hash("text").alias("text_hash")
     texts = documents.select(doc_id, text_hash, F.coalesce("text", F.lit("")).alias("text"))
     line = F.struct("doc_id", "text_hash", "line_no").alias("line")
 
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield describe_lines(batch, max_edits, words_per_edit)
+            hashes, words, _ = hashed_words(batch["text"])
+            yield pa.record_batch({"phrase": phrase_hashes(hashes[words], words_per_edit // 2)})
+
+    recurring = (
+        texts.select("text")
+        .sample(SAMPLED_SHARE, seed=0)
+        .mapInArrow(phrases, "phrase bigint")
+        .groupBy("phrase")
+        .count()
+        .where(F.col("count") > 1)
+        .orderBy(F.desc("count"), "phrase")
+        .limit(COMMON_PHRASES)
+        .select("phrase", F.least(F.floor(F.log2("count")), F.lit(30)).alias("commonness"))
+        .toArrow()
+    )
+    common = documents.sparkSession.sparkContext.broadcast(
+        pd.Series(recurring["commonness"].to_numpy(), recurring["phrase"].to_numpy())
+    )
 
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            yield describe_lines(batch, common.value, max_edits, words_per_edit)
+
+    features = [F.first(name).alias(name) for name in ("words", "low", "high", "keys")]
     firsts = (
-        texts.mapInArrow(describe, f"{LINE}, digest binary, signatures array<bigint>")
+        texts.mapInArrow(describe, DESCRIBED_LINE)
         .groupBy("digest")
-        .agg(F.min(line).alias("line"), F.first("signatures").alias("signatures"))
+        .agg(F.min(line).alias("line"), *features)
         .drop("digest")
         .checkpoint()
     )
 
-    signatures = firsts.select("line", F.explode("signatures").alias("signature"))
-    shared = signatures.groupBy("signature").count().where(F.col("count") > 1).checkpoint()
-    wanted = (
-        signatures.join(shared, "signature", "left_semi").select("line").distinct().checkpoint()
-    )
-
-    # A Bloom filter spares most other lines the shuffle; the join after it is exact. That is an
-    # inner join, because Catalyst would move a semi join in front of the filter.
-    slot = F.pmod(F.hash("line"), F.lit(FILTER_SLOTS)).alias("slot")
-    bit = F.pmod(F.xxhash64("line"), F.lit(64)).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bloom = wanted.groupBy(slot).agg(F.bit_or(flag).alias("bits"))
-    numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    suspects = (
-        texts.select("doc_id", "text_hash", numbered_lines)
-        .select(line, "text")
-        .select("line", "text", slot)
-        .join(F.broadcast(bloom), "slot")
-        .where(F.bit_get("bits", bit) == 1)
-        .join(wanted, "line")
-        .select("line", "text")
-        .checkpoint()
-    )
-
     staying = (
-        firsts.join(near_copies(suspects, max_edits, words_per_edit), "line", "left_anti")
+        firsts.join(near_copies(firsts, texts, max_edits, words_per_edit), "line", "left_anti")
         .groupBy(F.struct("line.doc_id", "line.text_hash").alias("key"))
         .agg(F.collect_list("line.line_no").alias("staying"))
         .checkpoint()

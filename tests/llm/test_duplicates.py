@@ -200,6 +200,33 @@ def test_lines_match_comparing_all_pairs(spark, max_edits, words_per_edit):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in rows_of(cleaned)} == expected
 
 
+@pytest.mark.parametrize("sampled_share", [0.0, 1.0])
+def test_longer_lines_may_differ_by_more_words(spark, monkeypatch, sampled_share):
+    """Made-up lines with edits on both sides of the bound, some of them over very few words."""
+    monkeypatch.setattr(lines, "SAMPLED_SHARE", sampled_share)
+    rng = random.Random(3)
+    sizes = [7, 8, 14, 16, 21, 24, 40, 66, 130]
+    made = [prose(n, n).split() for n in sizes] + [rng.choices("ab", k=n) for n in sizes[:7]]
+    made.append(["same"] * 32)
+    while len(made) < 150:
+        line = list(rng.choice(made))
+        for _ in range(len(line) // 8 + rng.randrange(3)):
+            at = rng.randrange(len(line) + 1)
+            gone, new = rng.choice([(1, 1), (1, 0), (0, 1)])
+            line[at : at + gone] = rng.choices("abcdefgh", k=new)
+        made.append(line)
+    rng.shuffle(made)
+
+    cleaned = lines.deduplicate_lines(frame_of(spark, list(enumerate(map(" ".join, made)))))
+
+    def is_near(one, other):
+        edits = max(len(one), len(other)) // 8
+        return abs(len(one) - len(other)) <= edits and edit_distance(one, other) <= edits
+
+    expected = {n for n, one in enumerate(made) if any(is_near(one, other) for other in made[:n])}
+    assert {row["doc_id"] for row in rows_of(cleaned) if row["removed_lines"]} == expected
+
+
 def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
     documents = frame_of(spark, [(1, "\n".join(f"line {n % 30_000}" for n in range(40_000)))])
 

@@ -33,6 +33,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, odd_rows):
     footer = "All of this text may be copied for any purpose"
     clean = {100 + n: f"{prose(n, 100)}\n{footer}" for n in range(120)}
     long_text = prose("long", 4000)
+    long_words = long_text.split()
     rows = [(doc_id, "ab"[doc_id >= 210], text) for doc_id, text in clean.items()]
     rows += [(doc_id, None, text) for doc_id, text in odd_rows]
     rows += [
@@ -40,6 +41,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, odd_rows):
         (301, "a", clean[100]),
         (302, "a", long_text),
         (303, "a", f"two more {long_text}"),
+        # Broken in two, the copy has no line near the original's, and is left to SimHash.
+        (304, "a", f"two more {' '.join(long_words[:2000])}\n{' '.join(long_words[2000:])}"),
     ]
 
     stages = run_stages(spark, tmp_path, rows)
@@ -47,11 +50,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, odd_rows):
     def ids(stage):
         return Counter(row["doc_id"] for row in stages[stage])
 
-    assert set(ids("quality_rules")) == {*clean, 9, 11, 301, 302, 303}
-    assert ids("quality_rules") - ids("line_dedup") == {301: 1}
+    assert set(ids("quality_rules")) == {*clean, 9, 11, 301, 302, 303, 304}
+    assert ids("quality_rules") - ids("line_dedup") == {301: 1, 303: 1}
     assert [r["doc_id"] for r in stages["line_dedup"] if footer in r["text"]] == [100]
     assert all(row["n_chars"] == len(row["text"]) for row in stages["line_dedup"])
-    assert ids("line_dedup") - ids("simhash_dedup") == {11: 1, 303: 1}
+    assert ids("line_dedup") - ids("simhash_dedup") == {11: 1, 304: 1}
     assert {ids("source_mixing")[doc_id] for doc_id in range(210, 220)} == {3}
     assert set(ids("source_mixing")) < set(ids("simhash_dedup"))
 
