@@ -1,7 +1,8 @@
 """Keeping tables on plain Parquet so that a rerun or a replayed batch does no harm."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -27,6 +28,19 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. A stream that is started meanwhile keeps them for its run."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows_in_touched_partitions(table_path: str, changes: DataFrame, partition: str) -> DataFrame:
     """The stored rows of every partition that ``changes`` falls into.
 
