@@ -32,6 +32,20 @@ def text_slices(
     pa.default_memory_pool().release_unused()
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, one after another, and the bounds of each text among them."""
+    texts = texts.cast(pa.large_binary())
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``text_bytes``, without copying."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split texts into words, and hash each distinct word once.
 
