@@ -167,6 +167,27 @@ def as_of_join(
     )
 
 
+def lower_median(rows: DataFrame, number: Column, bins: int = 4096) -> int | None:
+    """The exact lower median of whole numbers, or None without any.
+
+    Each pass counts the numbers in at most ``bins`` ranges and goes on within the middle one, so
+    nothing is sorted and no task holds more than those counts.
+    """
+    numbers = rows.select(number.alias("number"))
+    bounds = [F.min("number"), F.max("number"), F.count("number")]
+    low, high, total = numbers.agg(*bounds).first()
+    rank = (total - 1) // 2
+    while low != high:
+        width = F.lit((high - low) // bins + 1)
+        within = numbers.where(F.col("number").between(low, high))
+        ranges = within.groupBy(F.call_function("div", F.col("number") - low, width)).agg(*bounds)
+        for _, low, high, size in sorted(ranges.collect()):
+            if rank < size:
+                break
+            rank -= size
+    return low
+
+
 def cycle_openers(
     instants: DataFrame, cycle_seconds: int, work_dir: str | None = None
 ) -> DataFrame:

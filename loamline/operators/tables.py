@@ -1,5 +1,6 @@
 """Keeping tables on plain Parquet so that a rerun or a replayed batch does no harm."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -31,14 +32,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a while. A stream that is started meanwhile keeps them for its run."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def rows_in_touched_partitions(table_path: str, changes: DataFrame, partition: str) -> DataFrame:
@@ -108,6 +112,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """The declared columns of a table, without rows if nothing has been written to it yet."""
+    nothing = spark.createDataFrame([], schema).limit(0)
+    if not path_exists(spark, path):
+        return nothing
+    return spark.read.schema(schema).parquet(path).select(nothing.columns)
+
+
+def single_row(spark: SparkSession, schema: str, *values: object) -> DataFrame:
+    """One row of constants or expressions. Unlike ``createDataFrame``, it needs no Python task."""
+    row = F.struct(*map(F.lit, values)).cast(f"struct<{schema}>")
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(row)))
+
+
+def save_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Keep a few values, such as a job's position, as a table of one JSON row."""
+    single_row(spark, "value string", json.dumps(note)).write.mode("overwrite").text(path)
+
+
+def load_note(spark: SparkSession, path: str) -> dict | None:
+    """What ``save_note`` kept, or None if it never finished writing there."""
+    rows = spark.read.text(path).collect() if path_exists(spark, path) else []
+    return json.loads(rows[0].value) if rows else None
+
+
 def publish_once(messages: DataFrame, topic_dir: str, batch_id: int) -> None:
     """Add a micro-batch to a topic as its folder ``batch_id=N``, unless that is there already.
 

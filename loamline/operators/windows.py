@@ -49,6 +49,18 @@ def sum_panes(
     )
 
 
+def pane_ticks(panes: DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> DataFrame:
+    """Each pane once for every tick that it counts in, with that tick as ``window_end``."""
+    ticks = F.sequence(
+        F.unix_seconds("first_tick"), F.unix_seconds("last_tick"), F.lit(interval_seconds)
+    )
+    return (
+        panes.where(F.col("first_tick") <= F.col("last_tick"))
+        .withColumn("window_end", F.explode(ticks))
+        .withColumn("window_end", F.timestamp_seconds("window_end"))
+    )
+
+
 def windows_of_panes(
     panes: DataFrame,
     window_seconds: int = WINDOW_SECONDS,
@@ -56,15 +68,10 @@ def windows_of_panes(
     keys: Sequence[str] = ("zone_id",),
 ) -> DataFrame:
     """Add up, for every tick, the panes that count in it."""
-    ticks = F.sequence(
-        F.unix_seconds("first_tick"), F.unix_seconds("last_tick"), F.lit(interval_seconds)
-    )
     # Partitioning by key here serves this aggregation and any later window over the key.
     return (
-        panes.where(F.col("first_tick") <= F.col("last_tick"))
-        .repartition(*keys)
-        .withColumn("tick", F.explode(ticks))
-        .groupBy(*keys, F.timestamp_seconds("tick").alias("window_end"))
+        pane_ticks(panes.repartition(*keys), interval_seconds)
+        .groupBy(*keys, "window_end")
         .agg(
             F.sum("readings").alias("readings"),
             (F.sum("moisture") / F.sum("readings")).alias("avg_moisture"),

@@ -49,7 +49,7 @@ def decode_json(
     Three flags are added: ``is_object``; ``has_wrong_type``, if a member is neither null nor of
     its type; and ``has_null_number``, if a numeric member is an explicit null.
     """
-    schema = ", ".join(f"{name} variant" for name in fields) + ", unreadable string"
+    schema = "".join(f"{name} variant, " for name in fields) + "unreadable string"
     values = {name: F.col(f"_json.{name}") for name in fields}
     is_object = F.col("_json").isNotNull() & F.col("_json.unreadable").isNull()
     if payload_fields is not None:
