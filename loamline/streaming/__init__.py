@@ -7,6 +7,10 @@ catches up with a table in ``data_dir`` and returns the result; called again wit
 folders, it resumes. It appends ``*`` to the table's path, because a file stream accepts a single
 Parquet file only as a pattern.
 
+Jobs that must line up several topics, or keep state by zone, run in two stages: a merge by time
+(``operators.merging``), whose settled rows feed a keyed query. Their ``start_...`` returns both as
+``Stages``, which is awaited and stopped like one query.
+
 Three habits make restarts safe:
 
 * Output that is appended goes through Spark's file sink, or into a folder per batch that a
@@ -15,8 +19,9 @@ Three habits make restarts safe:
 * State that Spark does not keep itself alternates between two folders. A batch reads what the
   batch before it wrote and writes to the other, so its replay finds the same state.
 
-A job with windows keeps its last ones open until later input closes them. ``finish=True`` says
-that none will come: it seals the checkpoint, which publishes those windows and refuses any further
-input. A job that only orders its messages holds back just the newest instant. There ``finish`` is
-on by default and ends nothing: it adds a heartbeat that releases that instant.
+A job keeps its last windows open, and holds back the rows beyond its slowest topic, until later
+input settles them. It returns only what it has published. ``finish=True`` says that no input will
+follow and publishes the rest; rows that come after all the same are refused or set aside as late.
+The two jobs in ``delivery`` that only order one topic hold back just its newest instant. There
+``finish`` is on by default and ends nothing: it adds a heartbeat that releases that instant.
 """

@@ -52,8 +52,8 @@ from loamline.operators.tables import (
     is_sealed,
     log_changes,
     new_output_dir,
-    path_exists,
     publish_once,
+    read_or_empty,
     seal,
 )
 from loamline.operators.windows import (
@@ -94,6 +94,20 @@ ROUTED_MESSAGES = """
 FIRINGS = "zone_id string, fired_at timestamp, moisture double, readings bigint"
 
 
+def gate_messages(requests: DataFrame) -> DataFrame:
+    """Each sensor request as a message for the readings topic, or else for the quarantine."""
+    accepted = F.col("reject_reason").isNull()
+    event = envelope("SoilReadingRegistered", INGESTION_PRODUCER, reading_payload())
+    return decode_requests(requests).select(
+        F.col("request_id").alias("message_id"),
+        F.when(accepted, READINGS_TOPIC).otherwise(QUARANTINE_TOPIC).alias("topic"),
+        F.col("sensor_id").alias("message_key"),
+        F.when(accepted, event).otherwise(F.col("body")).alias("message_value"),
+        "received_at",
+        "reject_reason",
+    )
+
+
 def start_reading_ingest(
     spark: SparkSession,
     requests_path: str,
@@ -106,20 +120,9 @@ def start_reading_ingest(
     requests = (
         spark.readStream.schema(SENSOR_REQUESTS).options(**source_options).parquet(requests_path)
     )
-
-    accepted = F.col("reject_reason").isNull()
-    event = envelope("SoilReadingRegistered", INGESTION_PRODUCER, reading_payload())
-    messages = decode_requests(requests).select(
-        F.col("request_id").alias("message_id"),
-        F.when(accepted, READINGS_TOPIC).otherwise(QUARANTINE_TOPIC).alias("topic"),
-        F.col("sensor_id").alias("message_key"),
-        F.when(accepted, event).otherwise(F.col("body")).alias("message_value"),
-        "received_at",
-        "reject_reason",
-    )
-
     return (
-        messages.writeStream.format("parquet")
+        gate_messages(requests)
+        .writeStream.format("parquet")
         .partitionBy("topic")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(processingTime=every, availableNow=None if every else True)
@@ -300,14 +303,20 @@ def start_message_routing(
 def decision_messages(windows: DataFrame) -> DataFrame:
     """Apply the threshold rule to windows that have their rain, and wrap each as a message."""
     rain = F.col("rain_probability")
-    event = envelope("IrrigationDecisionCalculated", PREDICTION_PRODUCER, decision_payload())
-    return windows.withColumns(
+    decided = windows.withColumns(
         {
             "decision": decision("avg_moisture", rain),
             "confidence": confidence("avg_moisture", rain),
             "model_version": F.lit(RULE_VERSION),
         }
-    ).select(
+    )
+    return wrap_decisions(decided)
+
+
+def wrap_decisions(decided: DataFrame) -> DataFrame:
+    """Decided windows as messages for the decisions topic, whichever model decided them."""
+    event = envelope("IrrigationDecisionCalculated", PREDICTION_PRODUCER, decision_payload())
+    return decided.select(
         F.xxhash64("zone_id", "window_end").alias("message_id"),
         F.col("zone_id").alias("message_key"),
         event.alias("message_value"),
@@ -316,7 +325,7 @@ def decision_messages(windows: DataFrame) -> DataFrame:
 
 
 def published_decisions(messages: DataFrame) -> DataFrame:
-    """The decisions that ``decision_messages`` wrapped, decoded again."""
+    """The decisions that ``wrap_decisions`` wrapped, decoded again."""
     return messages.withColumn(
         "event", F.from_json("message_value", message_schema(DECISION_FIELDS))
     ).select(
@@ -416,8 +425,8 @@ def catch_up_decisions(
 ) -> DataFrame:
     """Route the messages that are there, publish the decisions they complete, and return all.
 
-    Windows that are still open are returned as they stand, without a ``correlation_id``.
-    ``finish`` publishes them instead, after which the checkpoint refuses further input.
+    Windows that are still open are left to ``open_decisions``. ``finish`` publishes them too, after
+    which the checkpoint refuses further input.
     """
     routed_dir, topic_dir = f"{output_dir}/routed", f"{output_dir}/{DECISIONS_TOPIC}"
     start_message_routing(
@@ -437,19 +446,28 @@ def catch_up_decisions(
         lateness_seconds,
     ).awaitTermination()
 
-    if not path_exists(spark, topic_dir):
-        return published_decisions(spark.createDataFrame([], DECISION_MESSAGES))
-    published = published_decisions(spark.read.schema(DECISION_MESSAGES).parquet(topic_dir))
-    if finish:
-        return published
-    pending = with_latest_forecast(
+    return published_decisions(read_or_empty(spark, DECISION_MESSAGES, topic_dir))
+
+
+def open_decisions(
+    spark: SparkSession,
+    checkpoint_dir: str,
+    window_seconds: int = WINDOW_SECONDS,
+    interval_seconds: int = INTERVAL_SECONDS,
+) -> DataFrame:
+    """The windows that a decision job has not published yet, with a ``tentative_decision``."""
+    windows = with_latest_forecast(
         open_windows(spark, checkpoint_dir, window_seconds, interval_seconds),
-        spark.read.schema(FORECAST_UPDATES).parquet(f"{checkpoint_dir}/forecasts"),
+        read_or_empty(spark, FORECAST_UPDATES, f"{checkpoint_dir}/forecasts"),
         interval_seconds,
     )
-    return published.unionByName(
-        published_decisions(decision_messages(pending)).drop("correlation_id"),
-        allowMissingColumns=True,
+    return windows.select(
+        "zone_id",
+        "window_start",
+        "window_end",
+        "avg_moisture",
+        "rain_probability",
+        decision("avg_moisture", F.col("rain_probability")).alias("tentative_decision"),
     )
 
 
@@ -465,8 +483,8 @@ def decision_stream(
 ) -> DataFrame:
     """Decide on all telemetry messages, and return the decisions topic decoded.
 
-    The last windows stay open for the next call and are returned without a ``correlation_id``.
-    With ``finish``, or without folders that a next call could name, they are published too.
+    The last windows stay open for the next call; ``open_decisions`` shows them. With ``finish``, or
+    without folders that a next call could name, they are published too.
     """
     finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "decision_stream")
@@ -705,9 +723,9 @@ def sensor_to_irrigation_job(
     """Run all four stages in turn, and return each decision with what became of it.
 
     Every stage has a checkpoint of its own, so a rerun goes on where the last run stopped. The
-    last windows stay open for that run and start no pump; they are returned with the outcome they
-    would have now. With ``finish``, or without folders that a next run could name, they are
-    published and answered too.
+    last windows stay open for that run: they start no pump and are not returned, but
+    ``open_decisions`` finds them under ``prediction`` in the checkpoint folder. With ``finish``, or
+    without folders that a next run could name, they are published and answered too.
     """
     finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "sensor_to_irrigation_job")
@@ -744,34 +762,17 @@ def sensor_to_irrigation_job(
         f"{checkpoint_dir}/farm",
     ).awaitTermination()
 
-    # Until the first decision has been published, the farm has written nothing.
-    events_dir = f"{farm_dir}/topic={IRRIGATION_TOPIC}"
-    if path_exists(spark, events_dir):
-        events = spark.read.schema(DECISION_MESSAGES).parquet(events_dir)
-    else:
-        events = spark.createDataFrame([], DECISION_MESSAGES)
+    events = read_or_empty(spark, DECISION_MESSAGES, f"{farm_dir}/topic={IRRIGATION_TOPIC}")
     answers = events.withColumn(
         "event", F.from_json("message_value", message_schema(IRRIGATION_FIELDS))
     ).select(
         F.col("event.correlationId").alias("correlation_id"),
         F.coalesce("event.payload.reason", F.lit("STARTED")).alias("answer"),
     )
-    answered = decisions.where(F.col("correlation_id").isNotNull()).join(
-        answers, "correlation_id", "left"
-    )
-    if not finish:
-        zones = spark.read.schema(ZONES).parquet(zones_path)
-        expected = zones.select(
-            "zone_id", F.coalesce(refusal_reason(), F.lit("STARTED")).alias("answer")
-        )
-        answered = answered.unionByName(
-            decisions.where(F.col("correlation_id").isNull()).join(expected, "zone_id", "left")
-        )
-
     outcome = F.when(F.col("decision") == SKIP, "NONE").otherwise(
         F.coalesce("answer", F.lit("UNKNOWN_ZONE"))
     )
-    return answered.select(
+    return decisions.join(answers, "correlation_id", "left").select(
         "zone_id",
         "window_end",
         "avg_moisture",

@@ -46,6 +46,44 @@ def settled_messages(batch: DataFrame, batch_id: int, state_dir: str) -> DataFra
     return messages.where(arrival < newest)
 
 
+def decision_deliveries(messages: DataFrame) -> DataFrame:
+    """A stream of decision messages decoded, with an ``is_new`` row in each event's first batch.
+
+    Only the event ids enter the state store. A malformed message has no id and keeps its text.
+    """
+    envelope_fields = {"eventId": "string", "correlationId": "string"}
+    payload_fields = {"zoneId": "string", "decision": "string"}
+    is_logged = has_all(envelope_fields | payload_fields)
+    deliveries = decode_json(messages, "message_value", envelope_fields, payload_fields).select(
+        "message_id",
+        "received_at",
+        F.when(is_logged, F.col("eventId")).alias("event_id"),
+        F.col("correlationId").alias("correlation_id"),
+        F.col("zoneId").alias("zone_id"),
+        "decision",
+        F.when(~is_logged, F.col("message_value")).alias("message_value"),
+    )
+    new_ids = deliveries.select("event_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    return deliveries.unionByName(new_ids, allowMissingColumns=True)
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Of merged ``decision_deliveries``, each event's first, and whether the event ``is_new``.
+
+    Apply it to each batch before it waits and again to what is settled, since the deliveries of
+    one instant may have come in several batches.
+    """
+    order = ["due", "message_id"]
+    others = [name for name in rows.columns if name not in ("event_id", "is_new", *order)]
+    delivery = F.when(F.col("due").isNotNull(), F.struct(*order, *others))
+    return (
+        rows.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.min(delivery).alias("first"), F.bool_or("is_new").alias("is_new"))
+        .select("event_id", "first.*", "is_new")
+    )
+
+
 def start_event_dedup(
     spark: SparkSession,
     messages_path: str,

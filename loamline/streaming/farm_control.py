@@ -1,104 +1,168 @@
-"""The live farm job: zone state changes while it runs, and a zone irrigates one cycle at a time."""
+"""The live farm job: zone state changes while it runs, and a zone irrigates one cycle at a time.
 
+Decisions and statuses are first merged by time, so a decision waits until the statuses have passed
+it. Each zone's flags and cycle are then kept in the state store, with a timer for the cycle's end.
+"""
+
+import sys
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from loamline.functions.clock import format_rfc3339
+from loamline.functions.clock import MICROS_PER_SECOND, MINUTE, floor_time, format_rfc3339
 from loamline.functions.events import FARM_PRODUCER, IRRIGATION_TOPIC, envelope
 from loamline.functions.rules import CYCLE_SECONDS, START, refusal_reason
-from loamline.operators.ordering import as_of_join, cycle_openers, materialise
-from loamline.operators.tables import log_changes, logged_before, new_output_dir, publish_once
-from loamline.plans.zone_status import FLAG_DEFAULTS, flag_report, with_zone_status
-from loamline.sources.decoding import decode_json, has_all
+from loamline.operators.merging import BEGINNING, Merged, Stages, catch_up, start_merge
+from loamline.operators.tables import new_output_dir, publish_once, read_or_empty, single_row
+from loamline.operators.timers import start_keyed, with_timer_clock
+from loamline.plans.zone_status import FLAG_DEFAULTS
 from loamline.sources.schemas import DECISION_MESSAGES, ZONE_STATUS_UPDATES
+from loamline.streaming.delivery import decision_deliveries, first_deliveries
+
+# Tasks carry the processor with them, so executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTCOMES = """
     event_id string, correlation_id string, zone_id string, decided_at timestamp, outcome string,
     cycle_no bigint, cycle_end timestamp
 """
-CYCLES = """
-    zone_id string, cycle_no bigint, started_at timestamp, message_id bigint, correlation_id string
+
+# A zone is known from its first status on. In the inbox a flag is 0, 1 or, if unreported, null.
+FLAGS = {"is_known": False, **FLAG_DEFAULTS}
+INBOX = """
+    zone_id string, step bigint, at bigint, is_start boolean, message_id bigint, event_id string,
+    correlation_id string, is_known float, is_under_maintenance float, has_sufficient_volume float,
+    reached bigint
+"""
+PUMP_STATE = """
+    flags array<boolean>, is_running boolean,
+    cycle struct<cycle_no: bigint, started_at: bigint, opener_id: bigint, correlation_id: string>
+"""
+# A judged start with its flags and its zone's last cycle; or, without an event, that cycle's end.
+VERDICTS = """
+    zone_id string, event_id string, message_id bigint, at bigint, is_known boolean,
+    is_under_maintenance boolean, has_sufficient_volume boolean, cycle_no bigint,
+    started_at bigint, opener_id bigint, correlation_id string
 """
 
 
-def last_reports(statuses: DataFrame) -> DataFrame:
-    """The status rows that still matter: each zone's last of all, and its last of each flag."""
-    report = F.struct("received_at", "status_id", *FLAG_DEFAULTS)
-    lasts = [F.max_by(report, flag_report(flag)) for flag in FLAG_DEFAULTS]
-    return (
-        statuses.groupBy("zone_id")
-        .agg(F.array_distinct(F.array_compact(F.array(F.max(report), *lasts))).alias("reports"))
-        .select("zone_id", F.inline("reports"))
-    )
+class Cycle(NamedTuple):
+    cycle_no: int
+    started_at: int
+    opener_id: int
+    correlation_id: str
 
 
-def judge_starts(
-    starts: DataFrame, statuses: DataFrame, cycles: DataFrame, cycle_seconds: int, work_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give start decisions their outcomes, going on from each zone's last cycle in ``cycles``.
+def zone_inbox(starts: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Start decisions with the flags reported so far in their minute, and each minute's last row.
 
-    Returns the outcomes, and those last cycles together with the new ones.
+    However often a zone reports, at most one row a minute thus reaches its state, beside its
+    decisions, which are themselves made once a minute.
     """
-    refusal = F.when(F.col("status_at").isNull(), "UNKNOWN_ZONE").otherwise(refusal_reason())
-    judged = with_zone_status(starts, statuses, work_dir).withColumn("refusal", refusal)
-    approved = judged.where(F.col("refusal").isNull())
-
-    # A zone's last cycle heads its chain. No decision that was delivered after it can precede it.
-    last_cycles = cycles.join(approved, "zone_id", "left_semi")
-    opener = F.struct(
-        F.col("cycle_no").isNull().alias("is_new"), "cycle_no", "message_id", "correlation_id"
-    )
-    at = F.greatest("received_at", "started_at").alias("at")
-    approved = approved.join(last_cycles.select("zone_id", "started_at"), "zone_id", "left")
-    approved = approved.select(*starts.columns, at)
-    instants = (
-        approved.select("zone_id", "at", "message_id", "correlation_id")
-        .unionByName(last_cycles.withColumnRenamed("started_at", "at"), allowMissingColumns=True)
-        .groupBy("zone_id", "at")
-        .agg(F.min(opener).alias("opener"))
-    )
-    instants = materialise(instants, work_dir, "instants")
-    in_order = Window.partitionBy("zone_id").orderBy("at")
-    first_number = F.coalesce(F.first("opener.cycle_no").over(in_order), F.lit(1))
-    openers = cycle_openers(instants, cycle_seconds, work_dir)
-    chain = instants.join(openers, ["zone_id", "at"]).select(
-        "zone_id",
-        "at",
-        (first_number + F.row_number().over(in_order) - 1).alias("cycle_no"),
-        "opener.message_id",
-        "opener.correlation_id",
-    )
-    chain = materialise(chain, work_dir, "chain")
-
-    versions = chain.select(
-        "zone_id",
-        "at",
-        "cycle_no",
-        F.col("message_id").alias("opener_id"),
-        (F.col("at") + timedelta(seconds=cycle_seconds)).alias("cycle_end"),
+    in_minute = Window.partitionBy("zone_id", floor_time("received_at", MINUTE)).orderBy(
+        "due", "is_start", "message_id"
     )
-    outcome = F.when(F.col("message_id") == F.col("opener_id"), "STARTED").otherwise("SUPPRESSED")
-    refused = judged.where(F.col("refusal").isNotNull()).withColumnRenamed("refusal", "outcome")
-    outcomes = (
-        as_of_join(approved, versions, "zone_id", "at", work_dir=work_dir)
-        .withColumn("outcome", outcome)
-        .unionByName(refused, allowMissingColumns=True)
-        .withColumnRenamed("received_at", "decided_at")
+    reports = statuses.withColumns({"is_known": F.lit(True), "message_id": F.col("status_id")})
+    so_far = in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        starts.unionByName(reports, allowMissingColumns=True)
+        .withColumn("is_start", F.col("is_known").isNull())
         .select(
-            "event_id",
-            "correlation_id",
             "zone_id",
-            "decided_at",
-            "outcome",
-            "cycle_no",
-            "cycle_end",
+            F.col("due").alias("at"),
+            "is_start",
             "message_id",
+            "event_id",
+            "correlation_id",
+            *[F.last(flag, True).over(so_far).cast("float").alias(flag) for flag in FLAGS],
+            F.lead("due").over(in_minute).alias("next_at"),
         )
+        .where(F.col("is_start") | F.col("next_at").isNull())
+        .drop("next_at")
+    )
+
+
+class ZonePump(StatefulProcessor):
+    """Keeps a zone's flags and its last cycle, and wakes when that cycle ends."""
+
+    def __init__(self, cycle_seconds: int):
+        self.cycle_micros = cycle_seconds * MICROS_PER_SECOND
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.pump = handle, handle.getValueState("pump", PUMP_STATE)
+
+    def end_millis(self, cycle: Cycle) -> int:
+        return -(-(cycle.started_at + self.cycle_micros) // 1000)
+
+    def finishes(self, key: tuple, cycles: list[Cycle]) -> pd.DataFrame:
+        blank = {"event_id": None, "message_id": 0, "at": 0, **FLAGS}
+        return pd.DataFrame(cycles, columns=Cycle._fields).assign(zone_id=key[0], **blank)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        never_run = (list(FLAGS.values()), False, (0, BEGINNING, 0, ""))
+        flags, was_running, cycle = self.pump.get() or never_run
+        inbox = pd.concat(rows).sort_values(["step", "at", "is_start", "message_id"])
+        stored_flags = dict(zip(FLAGS, map(float, flags)))
+        inbox[list(FLAGS)] = inbox[list(FLAGS)].ffill().fillna(stored_flags).astype(bool)
+        starts = inbox[inbox["is_start"]].reset_index(drop=True)
+        approved = starts[
+            starts["is_known"] & ~starts["is_under_maintenance"] & starts["has_sufficient_volume"]
+        ]
+
+        cycles, times = [Cycle(*cycle)], approved["at"].to_numpy()
+        while (at := times.searchsorted(cycles[-1].started_at + self.cycle_micros)) < len(times):
+            opener_id, chain = approved["message_id"].iat[at], approved["correlation_id"].iat[at]
+            cycles.append(Cycle(cycles[-1].cycle_no + 1, int(times[at]), int(opener_id), chain))
+        if len(starts):
+            known = pd.DataFrame(cycles, columns=Cycle._fields).drop(columns="correlation_id")
+            last_cycles = known.iloc[known["started_at"].searchsorted(starts["at"], "right") - 1]
+            judged = starts[["zone_id", "event_id", "message_id", "at", *FLAGS, "correlation_id"]]
+            yield judged.join(last_cycles.reset_index(drop=True))
+
+        # A cycle that another follows is over. The last one is left to its timer.
+        if len(cycles) > 1:
+            self.handle.registerTimer(self.end_millis(cycles[-1]))
+            if over := cycles[0 if was_running else 1 : -1]:
+                yield self.finishes(key, over)
+        flags = inbox[list(FLAGS)].iloc[-1].tolist()
+        self.pump.update((flags, was_running or len(cycles) > 1, tuple(cycles[-1])))
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        flags, is_running, cycle = self.pump.get()
+        if is_running and self.end_millis(Cycle(*cycle)) == expiredTimerInfo.getExpiryTimeInMs():
+            self.pump.update((flags, False, tuple(cycle)))
+            yield self.finishes(key, [Cycle(*cycle)])
+
+
+def name_outcomes(verdicts: DataFrame, cycle_seconds: int) -> DataFrame:
+    """Give each verdict its ``outcome``, and the cycle that it opens, runs into or finishes."""
+    refusal = F.when(~F.col("is_known"), "UNKNOWN_ZONE").otherwise(refusal_reason())
+    approval = F.when(F.col("message_id") == F.col("opener_id"), "STARTED").otherwise("SUPPRESSED")
+    is_finish = F.col("event_id").isNull()
+    has_cycle = is_finish | refusal.isNull()
+    cycle_end = F.timestamp_micros("started_at") + timedelta(seconds=cycle_seconds)
+    return verdicts.select(
+        "event_id",
+        "correlation_id",
+        "zone_id",
+        F.timestamp_micros("at").alias("decided_at"),
+        F.when(is_finish, "FINISHED").otherwise(F.coalesce(refusal, approval)).alias("outcome"),
+        F.when(has_cycle, F.col("cycle_no")).alias("cycle_no"),
+        F.when(has_cycle, cycle_end).alias("cycle_end"),
+        F.when(is_finish, F.col("opener_id")).otherwise(F.col("message_id")).alias("message_id"),
     )
-    return outcomes, cycles.unionByName(chain.withColumnRenamed("at", "started_at")).distinct()
 
 
 def cycle_id() -> Column:
@@ -107,36 +171,27 @@ def cycle_id() -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
 
 
-def irrigation_events(outcomes: DataFrame, ended: DataFrame, cycle_seconds: int) -> DataFrame:
-    """The messages that answer these decisions and finish these cycles."""
-    zone = F.col("zone_id").alias("zoneId")
+def irrigation_events(outcomes: DataFrame, cycle_seconds: int) -> DataFrame:
+    """The messages that answer decisions and finish cycles."""
+    zone, cycle = F.col("zone_id").alias("zoneId"), cycle_id().alias("cycleId")
     cause, outcome = F.col("correlation_id"), F.col("outcome")
-    decided_at = format_rfc3339("decided_at")
-    started = F.struct(zone, cycle_id().alias("cycleId"), decided_at.alias("startedAt"))
+    decided_at, finished_at = format_rfc3339("decided_at"), format_rfc3339("cycle_end")
+    started = F.struct(zone, cycle, decided_at.alias("startedAt"))
     rejected = F.struct(zone, outcome.alias("reason"), decided_at.alias("rejectedAt"))
-    answers = outcomes.where(~outcome.isin("SUPPRESSED", "UNKNOWN_ZONE")).select(
-        "message_id",
+    finished = F.struct(
+        zone, cycle, finished_at.alias("finishedAt"), F.lit(cycle_seconds).alias("durationSeconds")
+    )
+    is_finish = outcome == "FINISHED"
+    return outcomes.where(~outcome.isin("SUPPRESSED", "UNKNOWN_ZONE")).select(
+        F.when(is_finish, F.xxhash64("zone_id", "cycle_no"))
+        .otherwise(F.col("message_id"))
+        .alias("message_id"),
         F.col("zone_id").alias("message_key"),
-        F.when(outcome == "STARTED", envelope("IrrigationStarted", FARM_PRODUCER, started, cause))
+        F.when(is_finish, envelope("IrrigationFinished", FARM_PRODUCER, finished, cause))
+        .when(outcome == "STARTED", envelope("IrrigationStarted", FARM_PRODUCER, started, cause))
         .otherwise(envelope("IrrigationRejected", FARM_PRODUCER, rejected, cause))
         .alias("message_value"),
-        F.col("decided_at").alias("received_at"),
-    )
-
-    end = F.col("started_at") + timedelta(seconds=cycle_seconds)
-    finished = F.struct(
-        zone,
-        cycle_id().alias("cycleId"),
-        format_rfc3339(end).alias("finishedAt"),
-        F.lit(cycle_seconds).alias("durationSeconds"),
-    )
-    return answers.unionByName(
-        ended.select(
-            F.xxhash64("zone_id", "cycle_no").alias("message_id"),
-            F.col("zone_id").alias("message_key"),
-            envelope("IrrigationFinished", FARM_PRODUCER, finished, cause).alias("message_value"),
-            end.alias("received_at"),
-        )
+        F.when(is_finish, F.col("cycle_end")).otherwise(F.col("decided_at")).alias("received_at"),
     )
 
 
@@ -147,17 +202,21 @@ def start_irrigation_control(
     output_dir: str,
     checkpoint_dir: str,
     cycle_seconds: int = CYCLE_SECONDS,
+    idle_seconds: float | None = None,
     every: str | None = None,
     **source_options: str | int,
-) -> StreamingQuery:
+) -> Stages:
     """Answer each start decision once, by its zone's status and running cycle at that time.
 
-    Started, rejected and finished events go to the irrigation topic, every verdict to
-    ``outcomes``, and malformed messages and decisions for unknown zones to ``set_aside``. A cycle
-    finishes when the input's time reaches its end. Seen event ids are kept in the state store;
-    flags and cycles in the checkpoint folder. Decisions of the newest instant wait for a later
-    row or heartbeat, because a status of that instant may still come and would count.
+    Started, rejected and finished events go to the irrigation topic, and every verdict to
+    ``outcomes``. A decision is answered when both topics have passed its time, and a cycle finishes
+    when both have reached its end, rounded up to a millisecond. With ``idle_seconds``, a topic that
+    delivers nothing for that long is not waited for. A status that then comes late governs the
+    decisions after it, while a late decision starts no pump. It goes to ``set_aside``, as do
+    malformed messages and decisions for unknown zones.
     """
+    if cycle_seconds <= 0:
+        raise ValueError("a cycle must last at least a second")
     messages = (
         spark.readStream.schema(DECISION_MESSAGES).options(**source_options).parquet(decisions_path)
     )
@@ -166,112 +225,59 @@ def start_irrigation_control(
         .options(**source_options)
         .parquet(statuses_path)
     )
-    heartbeats = spark.readStream.schema("released_until timestamp").parquet(
-        f"{checkpoint_dir}/heartbeats/*.parquet"
-    )
+    settled_dir, set_aside_dir = f"{checkpoint_dir}/settled", f"{output_dir}/set_aside"
+    is_status = (F.col("source") == "statuses") & F.col("zone_id").isNotNull()
+    is_start = F.col("is_new") & (F.col("decision") == START)
 
-    envelope_fields = {"eventId": "string", "correlationId": "string"}
-    payload_fields = {"zoneId": "string", "decision": "string"}
-    is_logged = has_all(envelope_fields | payload_fields)
-    deliveries = decode_json(messages, "message_value", envelope_fields, payload_fields).select(
-        "message_id",
-        "received_at",
-        F.when(is_logged, F.col("eventId")).alias("event_id"),
-        F.col("correlationId").alias("correlation_id"),
-        F.col("zoneId").alias("zone_id"),
-        "decision",
-        F.when(~is_logged, F.col("message_value")).alias("message_value"),
-    )
-    new_ids = deliveries.select("event_id").dropDuplicates().withColumn("is_new", F.lit(True))
-    cycle = timedelta(seconds=cycle_seconds)
-
-    def control(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        earlier, state = [f"{checkpoint_dir}/state/{n % 2}" for n in (batch_id - 1, batch_id)]
-        cycles, clock_before = spark.createDataFrame([], CYCLES), None
-        if batch_id > 0:
-            rows = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{earlier}/held"))
-            cycles = spark.read.schema(CYCLES).parquet(f"{earlier}/cycles")
-            clock_before = spark.read.schema("now bigint").parquet(f"{earlier}/clock").first()[0]
-        newest, released = rows.agg(
-            F.greatest(F.unix_micros(F.max("received_at")), F.lit(clock_before)),
-            F.unix_micros(F.max("released_until")),
-        ).first()
-        now = F.timestamp_micros(F.lit(newest))
-
-        delivery = F.struct("received_at", "message_id", "correlation_id", "zone_id", "decision")
-        firsts = (
-            rows.where(F.col("event_id").isNotNull())
-            .groupBy("event_id")
-            .agg(
-                F.min(F.when(F.col("message_id").isNotNull(), delivery)).alias("first"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .where(F.col("is_new"))
-            .select("event_id", "first.*", "is_new")
-            .persist()
-        )
-        is_released = F.unix_micros("received_at") <= F.lit(released)
-        is_settled = (F.col("received_at") < now) | is_released.eqNullSafe(True)
-        starts = firsts.where(is_settled & (F.col("decision") == START)).drop("is_new", "decision")
-
-        reports = batch.where(F.col("status_id").isNotNull() & F.col("zone_id").isNotNull())
-        reports = reports.select(statuses.columns)
-        known = logged_before(reports, f"{checkpoint_dir}/statuses", batch_id)
-        outcomes, cycles = judge_starts(
-            starts,
-            known.join(starts, "zone_id", "left_semi").unionByName(reports),
-            cycles,
-            cycle_seconds,
-            f"{checkpoint_dir}/scratch",
-        )
-        outcomes.persist()
+    def set_aside(rows: DataFrame, cause: str, batch_id: int) -> None:
+        kept = rows.select("message_id", "event_id", "zone_id", "message_value")
+        publish_once(kept, f"{set_aside_dir}/cause={cause}", batch_id)
 
-        # A cycle is reported by the batch in which it is first both known and over.
-        end = F.col("started_at") + cycle
-        ended_before = (F.unix_micros(end) <= F.lit(clock_before)).eqNullSafe(True)
-        opened_now = outcomes.where(F.col("outcome") == "STARTED").select(
-            "zone_id", "cycle_no", F.lit(True).alias("is_new")
-        )
-        ended = cycles.join(opened_now, ["zone_id", "cycle_no"], "left").where(
-            (end <= now) & (F.col("is_new").isNotNull() | ~ended_before)
-        )
-        malformed = batch.where(F.col("message_id").isNotNull() & F.col("event_id").isNull())
-        unknown = outcomes.where(F.col("outcome") == "UNKNOWN_ZONE").select(
-            "message_id", "event_id", "zone_id", F.col("outcome").alias("cause")
+    def condense(rows: DataFrame, _: int) -> DataFrame:
+        return first_deliveries(rows).unionByName(rows.where(is_status))
+
+    def pass_on(merged: Merged) -> None:
+        reports = merged.settled.unionByName(merged.late).where(is_status)
+        reached = min(merged.after.clock, max(merged.after.newest.values()))
+        # This row carries the time even when no zone has anything new.
+        blank = single_row(spark, "zone_id string", "")
+        inbox = (
+            zone_inbox(first_deliveries(merged.settled).where(is_start), reports)
+            .unionByName(blank, allowMissingColumns=True)
+            .fillna({"at": 0, "is_start": False, "message_id": 0})
+            .withColumn("step", F.lit(merged.number).cast("bigint"))
+            .withColumn("reached", F.lit(reached).cast("bigint"))
         )
-        set_aside = malformed.select(
-            "message_id", "message_value", F.lit("MALFORMED").alias("cause")
-        ).unionByName(unknown, allowMissingColumns=True)
-        events = irrigation_events(outcomes, ended, cycle_seconds)
+        publish_once(inbox, settled_dir, merged.number)
+        is_malformed = F.col("message_id").isNotNull() & F.col("event_id").isNull()
+        set_aside(merged.arrived.where(is_malformed), "MALFORMED", merged.number)
+        if merged.before.clock > BEGINNING:
+            set_aside(merged.late.where(is_start), "LATE", merged.number)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        outcomes = name_outcomes(batch, cycle_seconds).persist()
+        events = irrigation_events(outcomes, cycle_seconds)
         publish_once(events, f"{output_dir}/{IRRIGATION_TOPIC}", batch_id)
-        outcomes.write.mode("overwrite").parquet(f"{output_dir}/outcomes/batch_id={batch_id}")
-        set_aside.write.mode("overwrite").parquet(f"{output_dir}/set_aside/batch_id={batch_id}")
-
-        log_changes(reports, f"{checkpoint_dir}/statuses", batch_id, last_reports)
-        firsts.where(~is_settled).write.mode("overwrite").parquet(f"{state}/held")
-        # Only a zone's last cycle can still be running, and it carries the numbering on.
-        last_cycle = F.struct("cycle_no", "started_at", "message_id", "correlation_id")
-        (
-            cycles.groupBy("zone_id")
-            .agg(F.max(last_cycle).alias("last"))
-            .select("zone_id", "last.*")
-            .write.mode("overwrite")
-            .parquet(f"{state}/cycles")
-        )
-        clock = spark.range(1).select(F.lit(newest).cast("bigint").alias("now"))
-        clock.write.mode("overwrite").parquet(f"{state}/clock")
-        for frame in (outcomes, firsts, batch):
-            frame.unpersist()
+        judged = outcomes.where(F.col("outcome") != "FINISHED")
+        if not judged.isEmpty():
+            publish_once(judged, f"{output_dir}/outcomes", batch_id)
+            unknown = judged.where(F.col("outcome") == "UNKNOWN_ZONE")
+            no_text = F.lit(None).cast("string")
+            set_aside(unknown.withColumn("message_value", no_text), "UNKNOWN_ZONE", batch_id)
+        outcomes.unpersist()
 
-    return (
-        deliveries.unionByName(new_ids, allowMissingColumns=True)
-        .unionByName(statuses, allowMissingColumns=True)
-        .unionByName(heartbeats, allowMissingColumns=True)
-        .writeStream.foreachBatch(control)
-        .option("checkpointLocation", f"{checkpoint_dir}/messages")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
+    inbox = spark.readStream.schema(INBOX).parquet(f"{settled_dir}/batch_id=*")
+    verdicts = (
+        with_timer_clock(inbox, F.col("reached"))
+        .groupBy("zone_id")
+        .transformWithStateInPandas(ZonePump(cycle_seconds), VERDICTS, "Update", "EventTime")
+    )
+    sources = {"decisions": decision_deliveries(messages), "statuses": statuses}
+    merge = partial(start_merge, sources, checkpoint_dir, pass_on, condense)
+    return Stages(
+        every,
+        lambda: merge(idle_seconds=idle_seconds, every=every),
+        lambda: start_keyed(verdicts, checkpoint_dir, publish, every),
     )
 
 
@@ -281,30 +287,28 @@ def irrigation_control_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     cycle_seconds: int = CYCLE_SECONDS,
-    finish: bool = True,
+    idle_seconds: float | None = None,
+    finish: bool = False,
+    **source_options: str | int,
 ) -> DataFrame:
     """Answer all start decisions from the zones' changing state, and return their outcomes.
 
-    Pass ``finish=False`` if more rows of the newest instant may follow.
+    Decisions beyond the slower topic wait for the next call. With ``finish``, or without folders
+    that a next call could name, they are answered too.
     """
+    finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "irrigation_control_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
-    decisions_path = f"{data_dir}/decision_messages.parquet"
-    if finish:
-        (
-            spark.read.schema(DECISION_MESSAGES)
-            .parquet(decisions_path)
-            .agg(F.max("received_at").alias("released_until"))
-            .write.mode("append")
-            .parquet(f"{checkpoint_dir}/heartbeats")
-        )
-    start_irrigation_control(
+    start = partial(
+        start_irrigation_control,
         spark,
-        f"{decisions_path}*",
+        f"{data_dir}/decision_messages.parquet*",
         f"{data_dir}/zone_status_updates.parquet*",
         output_dir,
         checkpoint_dir,
         cycle_seconds,
-    ).awaitTermination()
+        idle_seconds,
+    )
+    catch_up(spark, start, checkpoint_dir, finish, **source_options)
 
-    return spark.read.schema(OUTCOMES).parquet(f"{output_dir}/outcomes").drop("batch_id")
+    return read_or_empty(spark, OUTCOMES, f"{output_dir}/outcomes")

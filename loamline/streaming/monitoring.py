@@ -1,6 +1,7 @@
 """Live watch over the farm: moisture alerts, zone averages, silent sensors and gate metrics."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,16 +13,19 @@ from loamline.functions.rules import (
     INTERVAL_SECONDS,
     MEAN_DECIMALS,
     WINDOW_SECONDS,
+    is_valid_limits,
     is_valid_reading,
 )
+from loamline.operators.merging import Merged, Stages, catch_up, start_merge
 from loamline.operators.tables import (
     is_sealed,
     new_output_dir,
     publish_once,
+    read_or_empty,
     rows_in_touched_partitions,
     seal,
 )
-from loamline.operators.windows import closing_windows, open_windows, with_limits
+from loamline.operators.timers import closed_windows, send_changes, start_keyed
 from loamline.sources.decoding import decode_requests
 from loamline.sources.schemas import (
     ALERT_FIELDS,
@@ -36,7 +40,6 @@ from loamline.sources.schemas import (
 MAX_DELAY_SECONDS = 600
 MAX_CLOCK_LEAD_SECONDS = 60
 
-LAST_BREACHES = "zone_id string, window_end timestamp, side string"
 ZONE_WINDOWS = """
     zone_id string, window_start timestamp, window_end timestamp, readings bigint, sensors bigint,
     avg_moisture double, avg_temperature double
@@ -51,39 +54,49 @@ INGEST_METRICS = """
 """
 
 
-def breached_minutes(windows: DataFrame, zone_events: DataFrame) -> DataFrame:
-    """The windows whose mean is outside their zone's limits, with the ``side`` it is on."""
-    mean = F.round("avg_moisture", MEAN_DECIMALS)
-    side = F.when(mean < F.col("min_moisture"), "LOW").when(mean > F.col("max_moisture"), "HIGH")
-    return with_limits(windows, zone_events).withColumn("side", side).where(side.isNotNull())
+def limit_versions(zone_events: DataFrame) -> DataFrame:
+    """The zone events that set proper moisture limits, as versions for ``send_changes``."""
+    return zone_events.where(is_valid_limits() & (F.col("payload.zone_id") != "")).select(
+        "payload.zone_id",
+        F.unix_micros("occurred_at").alias("at"),
+        F.col("event_id").alias("tie"),
+        F.to_json(F.struct("payload.min_moisture", "payload.max_moisture")).alias("version"),
+    )
 
 
-def breach_alerts(breaches: DataFrame) -> DataFrame:
-    """A message for each minute that starts a run. Rows without a mean were judged before."""
-    in_order = Window.partitionBy("zone_id").orderBy("window_end")
-    minute_before = F.col("window_end") - timedelta(seconds=INTERVAL_SECONDS)
-    goes_on = (F.lag("window_end").over(in_order) == minute_before) & (
-        F.lag("side").over(in_order) == F.col("side")
+def crossed_limit(mean: str, version: str) -> Column:
+    """The ``side`` and the ``threshold`` on which a mean is outside its limits, or null."""
+    limits = F.from_json(version, "min_moisture double, max_moisture double")
+    moisture = F.round(mean, MEAN_DECIMALS)
+
+    def crossed(side: str, limit: str) -> Column:
+        return F.struct(F.lit(side).alias("side"), limits[limit].alias("threshold"))
+
+    return F.when(moisture < limits["min_moisture"], crossed("LOW", "min_moisture")).when(
+        moisture > limits["max_moisture"], crossed("HIGH", "max_moisture")
     )
-    threshold = (
-        F.when(F.col("side") == "LOW", F.col("min_moisture")).otherwise(F.col("max_moisture"))
+
+
+def breach_alerts(windows: DataFrame) -> DataFrame:
+    """A message for each of the ``closed_windows`` that starts a run outside its zone's limits."""
+    minute_before = F.col("window_end") - timedelta(seconds=INTERVAL_SECONDS)
+    side_before = F.when(
+        F.col("previous_end") == minute_before,
+        crossed_limit("previous_moisture", "previous_version")["side"],
     )
+    crossed = crossed_limit("avg_moisture", "version")
     payload = F.struct(
         F.col("zone_id").alias("zoneId"),
         F.lit("SOIL_MOISTURE").alias("metric"),
         F.col("avg_moisture").alias("observedValue"),
-        threshold.alias("thresholdValue"),
+        crossed["threshold"].alias("thresholdValue"),
         format_rfc3339("window_end").alias("breachedSince"),
     )
-    return (
-        breaches.withColumn("goes_on", goes_on.eqNullSafe(True))
-        .where(~F.col("goes_on") & F.col("avg_moisture").isNotNull())
-        .select(
-            F.xxhash64("zone_id", "window_end").alias("message_id"),
-            F.col("zone_id").alias("message_key"),
-            envelope("SlaBreached", FARM_PRODUCER, payload).alias("message_value"),
-            F.col("window_end").alias("received_at"),
-        )
+    return windows.where(crossed.isNotNull() & ~crossed["side"].eqNullSafe(side_before)).select(
+        F.xxhash64("zone_id", "window_end").alias("message_id"),
+        F.col("zone_id").alias("message_key"),
+        envelope("SlaBreached", FARM_PRODUCER, payload).alias("message_value"),
+        F.col("window_end").alias("received_at"),
     )
 
 
@@ -96,50 +109,38 @@ def start_sla_alerts(
     lateness_seconds: int = 0,
     every: str | None = None,
     **source_options: str | int,
-) -> StreamingQuery:
+) -> Stages:
     """Publish ``SlaBreached`` at the first minute of each run of minutes outside a zone's limits.
 
-    The breaches of the last closed minute are carried from batch to batch, so one that spans a
-    restart alerts once. The limits are read anew for every batch. Readings that miss a minute,
-    by more than ``lateness_seconds``, are written to the topic's sibling ``.late``.
+    Each zone event is read once, in any order, and is not waited for. A zone's limits, its open
+    windows and its last closed one are kept in the state store, so a breach that spans a restart
+    alerts once. Readings that miss a minute, by more than ``lateness_seconds``, are written to the
+    topic's sibling ``.late``.
     """
     readings = (
         spark.readStream.schema(SOIL_READINGS).options(**source_options).parquet(readings_path)
     )
-    end = spark.readStream.schema("received_at timestamp").parquet(
-        f"{checkpoint_dir}/seal/*.parquet"
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        zone_events = spark.read.schema(ZONE_EVENTS).parquet(zone_events_path)
-        with closing_windows(
-            batch, batch_id, checkpoint_dir, f"{topic_dir}.late", lateness_seconds=lateness_seconds
-        ) as (closed, first_open_tick):
-            breaches = breached_minutes(closed, zone_events)
-            if batch_id > 0:
-                carried = spark.read.schema(LAST_BREACHES).parquet(
-                    f"{checkpoint_dir}/last_breaches/slot={(batch_id - 1) % 2}"
-                )
-                breaches = breaches.unionByName(carried, allowMissingColumns=True)
-            breaches.persist()
-
-            publish_once(breach_alerts(breaches), topic_dir, batch_id)
-            last_minute = first_open_tick - timedelta(seconds=INTERVAL_SECONDS)
-            (
-                breaches.where(F.col("window_end") == last_minute)
-                .select("zone_id", "window_end", "side")
-                .write.mode("overwrite")
-                .parquet(f"{checkpoint_dir}/last_breaches/slot={batch_id % 2}")
-            )
-            breaches.unpersist()
-
-    return (
-        readings.where(is_valid_reading())
-        .unionByName(end, allowMissingColumns=True)
-        .writeStream.foreachBatch(publish)
-        .option("checkpointLocation", f"{checkpoint_dir}/windows")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
+    zone_events = spark.readStream.schema(ZONE_EVENTS).parquet(zone_events_path)
+    is_reading = F.col("source") == "readings"
+
+    def limits_among(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_reading)
+
+    def pass_on(merged: Merged) -> None:
+        send_changes(merged, is_reading, limits_among, checkpoint_dir, f"{topic_dir}.late")
+
+    def publish(windows: DataFrame, batch_id: int) -> None:
+        publish_once(breach_alerts(windows), topic_dir, batch_id)
+
+    sources = {
+        "readings": readings.where(is_valid_reading()),
+        "limits": limit_versions(zone_events).withColumn("received_at", F.timestamp_micros("at")),
+    }
+    merge = partial(start_merge, sources, checkpoint_dir, pass_on, passive=["limits"], every=every)
+    return Stages(
+        every,
+        lambda: merge(lateness_seconds=lateness_seconds, run_out_seconds=WINDOW_SECONDS),
+        lambda: start_keyed(closed_windows(spark, checkpoint_dir), checkpoint_dir, publish, every),
     )
 
 
@@ -153,31 +154,22 @@ def sla_alert_stream(
 ) -> DataFrame:
     """Watch all readings for breaches, and return the alerts topic decoded.
 
-    The last minutes stay open for the next call; their alerts are returned but not yet published.
-    With ``finish``, or without folders that a next call could name, they are published too.
+    The last minutes stay open for the next call. With ``finish``, or without folders that a next
+    call could name, they are judged too, and the checkpoint refuses further input.
     """
     finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "sla_alert_stream")
     checkpoint_dir = checkpoint_dir or f"{output_dir}/checkpoint"
     readings_path, topic_dir = f"{data_dir}/soil_readings.parquet", f"{output_dir}/{ALERTS_TOPIC}"
-    zone_events_path = f"{data_dir}/zone_events.parquet"
+    paths = [f"{readings_path}*", f"{data_dir}/zone_events.parquet*", topic_dir, checkpoint_dir]
 
     readings = spark.read.schema(SOIL_READINGS).parquet(readings_path)
     if not is_sealed(readings, checkpoint_dir) and finish:
-        seal(readings, checkpoint_dir, timedelta(seconds=WINDOW_SECONDS + lateness_seconds + 1))
-    start_sla_alerts(
-        spark, f"{readings_path}*", zone_events_path, topic_dir, checkpoint_dir, lateness_seconds
-    ).awaitTermination()
-
-    messages = spark.read.schema("message_value string").parquet(topic_dir).select("message_value")
-    if not finish:
-        zone_events = spark.read.schema(ZONE_EVENTS).parquet(zone_events_path)
-        judged = spark.read.schema(LAST_BREACHES).parquet(f"{checkpoint_dir}/last_breaches")
-        pending = breached_minutes(open_windows(spark, checkpoint_dir), zone_events).unionByName(
-            judged, allowMissingColumns=True
-        )
-        messages = messages.unionByName(breach_alerts(pending).select("message_value"))
+        seal(readings, checkpoint_dir, timedelta(seconds=WINDOW_SECONDS))
+    start = partial(start_sla_alerts, spark, *paths, lateness_seconds)
+    catch_up(spark, start, checkpoint_dir, finish)
 
+    messages = read_or_empty(spark, "message_value string", topic_dir)
     alert = F.from_json("message_value", message_schema(ALERT_FIELDS)).payload
     is_low = F.round("observedValue", MEAN_DECIMALS) < F.col("thresholdValue")
     return (
@@ -276,10 +268,10 @@ def tumbling_window_stream(
     checkpoint_dir: str | None = None,
     finish: bool = False,
 ) -> DataFrame:
-    """Average all timely readings in five-minute windows, and return the windows.
+    """Average all timely readings in five-minute windows, and return the written windows.
 
-    The last windows stay open for the next call; they are returned as they stand, but not yet
-    written. With ``finish``, or without folders that a next call could name, they are written too.
+    The last windows stay open for the next call; ``open_tumbling_windows`` shows them. With
+    ``finish``, or without folders that a next call could name, they are written too.
     """
     finish = finish or not (output_dir or checkpoint_dir)
     output_dir = output_dir or new_output_dir(spark, "tumbling_window_stream")
@@ -295,14 +287,18 @@ def tumbling_window_stream(
     for query in start_tumbling_windows(spark, f"{readings_path}*", output_dir, checkpoint_dir):
         query.awaitTermination()
 
-    written = spark.read.schema(ZONE_WINDOWS).parquet(f"{output_dir}/windows")
-    if finish:
-        return written
+    return spark.read.schema(ZONE_WINDOWS).parquet(f"{output_dir}/windows")
+
+
+def open_tumbling_windows(spark: SparkSession, readings_path: str, output_dir: str) -> DataFrame:
+    """The five-minute windows that have not been written yet, as they stand."""
+    readings = spark.read.schema(SOIL_READINGS).parquet(readings_path)
+    written = read_or_empty(spark, ZONE_WINDOWS, f"{output_dir}/windows")
     pending = readings.where(is_valid_reading() & is_timely())
     written_until = written.agg(F.unix_micros(F.max("window_end"))).first()[0]
     if written_until is not None:
         pending = pending.where(F.col("measured_at") >= F.timestamp_micros(F.lit(written_until)))
-    return written.unionByName(tumbling_windows(pending))
+    return tumbling_windows(pending)
 
 
 def start_sensor_silences(

@@ -17,11 +17,11 @@ from loamline.streaming import (
     report_tables,
 )
 from tests.comparison import assert_same_rows, query, rows_of
+from tests.streams import payloads_in, start_decision
 from tests.tables import (
     START,
     append_file,
     at,
-    decision_json,
     envelope,
     event,
     forecast_json,
@@ -49,46 +49,63 @@ def land_readings(data_dir, *readings):
         append_file(data_dir, table, table_rows)
 
 
-def start_decision(number, time, zone_id="north"):
-    payload = decision_json(zone_id=zone_id)
-    return message(number, time, envelope(f"event-{number}", "Any", payload, f"chain-{number}"))
+WINDOWED = {
+    control_loop.decision_stream: (expected_sql.DECISION_STREAM_FIXED, "irrigation.decisions.v1"),
+    control_loop.sensor_to_irrigation_job: (
+        expected_sql.SENSOR_TO_IRRIGATION_JOB,
+        "prediction/irrigation.decisions.v1",
+    ),
+    monitoring.sla_alert_stream: (expected_sql.SLA_ALERT_STREAM, "alerts.sla.v1"),
+    monitoring.tumbling_window_stream: (expected_sql.TUMBLING_WINDOW_STREAM, "windows"),
+}
 
 
-def payloads_in(spark, topic_dir):
-    values = [row.message_value for row in spark.read.parquet(str(topic_dir)).collect()]
-    return [
-        {"type": value["eventType"], "chain": value["correlationId"], **value["payload"]}
-        for value in map(json.loads, values)
-    ]
-
-
-@pytest.mark.parametrize(
-    "job, sql",
-    [
-        (control_loop.decision_stream, expected_sql.DECISION_STREAM_FIXED),
-        (control_loop.sensor_to_irrigation_job, expected_sql.SENSOR_TO_IRRIGATION_JOB),
-        (monitoring.sla_alert_stream, expected_sql.SLA_ALERT_STREAM),
-        (monitoring.tumbling_window_stream, expected_sql.TUMBLING_WINDOW_STREAM),
-    ],
-    ids=["decisions", "loop", "alerts", "tumbling"],
-)
-def test_a_plain_call_resumes_inside_a_window_until_it_is_sealed(spark, tmp_path, job, sql):
-    limits = {"zone_id": "north", "min_moisture": 30.0, "max_moisture": 50.0}
+@pytest.mark.parametrize("job", WINDOWED, ids=lambda job: job.__name__)
+def test_a_plain_call_returns_what_it_published_and_resumes_until_sealed(spark, tmp_path, job):
+    sql, topic = WINDOWED[job]
+    limits = {"zone_id": "north", "min_moisture": 30.0, "max_moisture": 40.0}
     agreed = event("a", "ZoneSlaLimitsUpdated", START, **limits)
     data_dir = write_tables(tmp_path / "in", {"zones": [zone("north")], "zone_events": [agreed]})
     folders = [data_dir, str(tmp_path / "out")]
+
+    def assert_published(until, **options):
+        rows, final = rows_of(job(spark, *folders, **options)), query(data_dir, sql)
+        closed = [row for row in final if row.get("window_end", row.get("breached_since")) < until]
+        assert_same_rows(rows, closed)
+        written = tables.read_or_empty(spark, "unused int", f"{folders[1]}/{topic}")
+        assert written.count() == len(rows)
+
     land_readings(data_dir, (at(0, 10), 10.0))
-    assert_same_rows(rows_of(job(spark, *folders)), query(data_dir, sql))
+    assert_published(at(0, 10))
 
     land_readings(data_dir, (at(0, 40), 80.0), (at(1, 10), 80.0))
-    assert_same_rows(rows_of(job(spark, *folders)), query(data_dir, sql))
-    assert_same_rows(rows_of(job(spark, *folders, finish=True)), query(data_dir, sql))
+    assert_published(at(1, 10))
+    assert_published(at(60), finish=True)
 
     land_readings(data_dir, (at(2), 10.0))
     with pytest.raises(ValueError, match="sealed"):
         job(spark, *folders)
 
 
+def test_open_windows_are_shown_apart_from_published_ones(spark, tmp_path):
+    data_dir = str(tmp_path / "in")
+    land_readings(data_dir, (at(0, 10), 10.0), (at(4, 10), 80.0))
+    control_loop.decision_stream(spark, data_dir, f"{tmp_path}/decisions", f"{tmp_path}/state")
+    monitoring.tumbling_window_stream(spark, data_dir, f"{tmp_path}/averages")
+
+    tentative = rows_of(control_loop.open_decisions(spark, f"{tmp_path}/state"))
+    averages = monitoring.open_tumbling_windows(
+        spark, f"{data_dir}/soil_readings.parquet", f"{tmp_path}/averages"
+    )
+
+    assert {row["window_end"]: row["avg_moisture"] for row in tentative} == {
+        at(5): 45.0,
+        **{at(minute): 80.0 for minute in range(6, 10)},
+    }
+    assert "decision" not in tentative[0]
+    assert averages.select("readings", "avg_moisture").collect() == [(2, 45.0)]
+
+
 def test_a_lagging_forecast_counts_and_a_late_reading_is_set_aside(spark, tmp_path):
     folders = [str(tmp_path / "in"), str(tmp_path / "out")]
     land_readings(folders[0], (at(0, 30), 10.0), (at(10, 30), 10.0))
@@ -161,7 +178,8 @@ def test_the_live_farm_finishes_each_cycle_once_and_its_topic_feeds_the_ledger(s
     for messages, statuses in deliveries:
         append_file(folders[0], "decision_messages", messages)
         append_file(folders[0], "zone_status_updates", statuses)
-        outcomes = farm_control.irrigation_control_stream(spark, *folders)
+        is_last = statuses is deliveries[-1][1]
+        outcomes = farm_control.irrigation_control_stream(spark, *folders, finish=is_last)
 
     assert [(r["outcome"], r["cycle_no"]) for r in rows_of(outcomes.orderBy("decided_at"))] == [
         ("UNKNOWN_ZONE", None),
