@@ -17,6 +17,9 @@ PREDICTION_PRODUCER = "irrigation-prediction"
 FARM_PRODUCER = "farm-management"
 FORECAST_SOURCE = "open-meteo"
 
+# Where the watchdog reports pumps that have not finished.
+OVERDUE_TOPIC = "alerts.irrigation.v1"
+
 # Where a publishing job puts the input that it refused.
 QUARANTINE_TOPIC = "quarantine"
 

@@ -1,6 +1,6 @@
 """What each streaming job must have produced at the end of its input, stated in DuckDB SQL.
 
-A statement whose name ends in ``_FIXED`` leaves out the job's fresh ids and publishing times.
+A statement whose name ends in ``_FIXED`` leaves out fresh ids, wall times and what is learned.
 """
 
 from loamline.sources.expected_sql import (
@@ -16,6 +16,7 @@ from loamline.sources.expected_sql import (
     LOGGED,
     NUMBER,
     OUTLOOK,
+    RAINY_WINDOWS,
     REFUSAL,
     REGISTRATIONS,
     REQUESTS,
@@ -334,3 +335,125 @@ LEFT JOIN (SELECT zone_id, min(occurred_at) AS registered_at FROM registrations
     USING (zone_id)
 GROUP BY ALL
 """
+
+# Merged by time
+
+ZONE_TIMELINE_STREAM = f"""
+WITH {TELEMETRY}, {DECISION_LOG},
+messages AS (
+    SELECT 'telemetry_messages' AS source_table, 2 AS rank, message_id, j, received_at
+    FROM telemetry
+    UNION ALL SELECT 'decision_messages', 3, message_id, j, received_at FROM decision_log
+),
+entries AS (
+    SELECT DISTINCT 'zone_status_updates' AS source_table, 1 AS rank, status_id AS row_id, zone_id,
+           received_at
+    FROM zone_status_updates
+    UNION ALL
+    SELECT source_table, rank, message_id, j ->> '$.payload.zoneId', received_at FROM messages
+    WHERE json_type(j, '$.payload.zoneId') = 'VARCHAR'
+)
+SELECT source_table, row_id, zone_id, received_at,
+       row_number() OVER (PARTITION BY zone_id ORDER BY received_at, rank, row_id) AS entry_no
+FROM entries WHERE zone_id <> ''
+"""
+
+DECISION_REVISION_STREAM = f"""
+WITH {VALID}, {FORECASTS}, {in_windows("held", "valid", "measured_at")},
+known AS MATERIALIZED (
+    SELECT zone_id, window_end, moisture, greatest(
+        window_end, date_trunc('minute', received_at + INTERVAL 59999999 MICROSECOND)
+    ) AS known_at
+    FROM held
+),
+revisions AS (
+    SELECT zone_id, window_end, revised_at, count(*) AS readings, avg(moisture) AS avg_moisture
+    FROM (SELECT DISTINCT zone_id, window_end, known_at AS revised_at FROM known)
+    JOIN known USING (zone_id, window_end) WHERE known_at <= revised_at GROUP BY ALL
+),
+rainy AS (SELECT w.*, {rain_at("w.zone_id", "w.window_end")} AS rain_probability FROM revisions w)
+SELECT zone_id, window_end, (row_number() OVER in_order)::INTEGER AS revision_no, revised_at,
+       readings, avg_moisture, rain_probability, {rule("avg_moisture")} AS decision,
+       lag({rule("avg_moisture")}) OVER in_order AS previous_decision,
+       lead(revised_at) OVER in_order IS NOT NULL AS retracted
+FROM rainy WINDOW in_order AS (PARTITION BY zone_id, window_end ORDER BY revised_at)
+"""
+
+CYCLE_WATCHDOG_STREAM = f"""
+WITH chains AS (
+    SELECT event_id, zone_id, correlation_id, decided_at, answered_at AS started_at,
+           answered_at + INTERVAL 3600 SECOND AS due_at
+    FROM ({DECISION_OUTCOME_STREAM}) WHERE outcome = 'STARTED'
+),
+finishes AS (
+    SELECT DISTINCT event_id AS finish_id, correlation_id, occurred_at FROM irrigation_events
+    WHERE event_type = 'IrrigationFinished'
+),
+followed AS (
+    SELECT chains.*,
+           min(occurred_at) FILTER (occurred_at BETWEEN started_at AND due_at) AS finished_at,
+           count(*) FILTER (occurred_at > due_at) AS late_finishes
+    FROM chains LEFT JOIN finishes USING (correlation_id) GROUP BY ALL
+)
+SELECT * EXCLUDE (late_finishes),
+       CASE WHEN finished_at IS NOT NULL THEN 'FINISHED'
+            WHEN due_at < (SELECT max(occurred_at) FROM irrigation_events) THEN 'OVERDUE'
+            ELSE 'RUNNING' END AS status,
+       late_finishes
+FROM followed
+"""
+
+# Operating the jobs
+
+DECISION_MODEL_SWAP_FIXED = f"""
+WITH {RAINY_WINDOWS},
+swap AS (SELECT quantile_disc(judged_at, 0.5) AS swap_at FROM irrigation_labels),
+examples AS (
+    SELECT 1 FROM irrigation_labels l JOIN windows w ON w.zone_id = l.zone_id
+     AND window_end = judged_at
+    WHERE needs_water IS NOT NULL AND judged_at <= (FROM swap)
+)
+SELECT zone_id, window_end, avg_moisture, rain_probability, {rule("avg_moisture")} AS rule_decision,
+       if(window_end > (FROM swap) AND EXISTS (FROM examples), 'v2', 'v1') AS model_version
+FROM rainy
+"""
+
+DECISION_JOB_HANDOVER = f"""
+WITH {ROUTED},
+cut AS (
+    SELECT date_trunc('minute', quantile_disc(received_at, 0.5)) AS handover_at
+    FROM telemetry_messages
+),
+carried AS (
+    SELECT zone_id, handover_at, count(moisture) FILTER (is_open) AS carried_readings,
+           avg(moisture) FILTER (is_open) AS carried_moisture,
+           arg_max(rain_probability, (received_at, message_id))
+               FILTER (route = 'FORECAST' AND received_at < handover_at) AS carried_rain
+    FROM (
+        SELECT *, received_at >= handover_at - INTERVAL 300 SECOND AND received_at < handover_at
+            AS is_open
+        FROM routed, cut WHERE zone_id IS NOT NULL
+    )
+    GROUP BY ALL
+)
+SELECT carried.*, count(*) FILTER (window_end < handover_at) AS old_decisions,
+       count(*) FILTER (window_end >= handover_at) AS new_decisions,
+       count(*) FILTER (window_end >= handover_at AND decision = 'START_IRRIGATION') AS new_starts,
+       avg(avg_moisture) FILTER (window_end >= handover_at) AS new_moisture
+FROM carried LEFT JOIN ({DECISION_STREAM_FIXED}) USING (zone_id) GROUP BY ALL
+"""
+
+INGEST_PROGRESS_FIXED = f"""
+WITH {REQUESTS},
+blocks AS (
+    SELECT time_bucket(INTERVAL 6 HOUR, received_at) AS block_start, count(*) AS requests,
+           count(*) FILTER (reason IS NULL) AS published, count(reason) AS quarantined,
+           max(received_at) AS newest_received_at
+    FROM requests GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY block_start) - 1 AS batch_no, *,
+       (max(epoch_us(newest_received_at)) OVER () - epoch_us(newest_received_at)) // 1000000
+           AS lag_seconds,
+       (sum(requests) OVER (ORDER BY block_start DESC) - requests)::BIGINT AS backlog
+FROM blocks
+"""
