@@ -77,6 +77,19 @@ def fit_need_model(examples: DataFrame) -> PipelineModel:
     )
 
 
+def decide_with(windows: DataFrame, model: PipelineModel | None, version: str) -> DataFrame:
+    """Add the ``decision``, ``confidence`` and ``model_version`` of a model, or of the rule."""
+    rain = F.col("rain_probability")
+    verdict, certainty = decision("avg_moisture", rain), confidence("avg_moisture", rain)
+    if model is not None:
+        windows = model.transform(with_need_features(windows))
+        verdict = F.when(F.col("prediction") == 1, START).otherwise(SKIP)
+        certainty = F.array_max(vector_to_array("chances"))
+    return windows.withColumns(
+        {"decision": verdict, "confidence": certainty, "model_version": F.lit(version)}
+    )
+
+
 def decision_model_train(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -173,22 +186,10 @@ def decision_model_scoring(
 
     if model_path is None:
         warnings.warn("no judgement to train on; returning the threshold rule", stacklevel=2)
-        rain = F.col("rain_probability")
-        verdict = {
-            "decision": decision("avg_moisture", rain),
-            "confidence": confidence("avg_moisture", rain),
-            "model_version": F.lit(RULE_VERSION),
-        }
+        decided = decide_with(windows, None, RULE_VERSION)
     else:
-        windows = PipelineModel.load(model_path).transform(windows)
-        verdict = {
-            "decision": F.when(F.col("prediction") == 1, START).otherwise(SKIP),
-            "confidence": F.array_max(vector_to_array("chances")),
-            "model_version": F.lit(LEARNED_VERSION),
-        }
-    decisions = (
-        windows.withColumns(verdict).select(decision_payload().alias("payload")).select("payload.*")
-    )
+        decided = decide_with(windows, PipelineModel.load(model_path), LEARNED_VERSION)
+    decisions = decided.select(decision_payload().alias("payload")).select("payload.*")
 
     decisions.write.mode("overwrite").parquet(f"{output_dir}/decisions")
     by_rule = decision("averageSoilMoisturePercent", F.col("rainProbabilityPercent"))

@@ -10,9 +10,14 @@ from loamline.streaming import (
     delivery,
     expected_sql,
     farm_control,
+    keyed_decisions,
     live_tables,
+    model_rollout,
     monitoring,
     report_tables,
+    revisions,
+    timeline,
+    watchdog,
 )
 from tests.comparison import assert_same_rows, query, rows_of
 from tests.tables import append_file, at, forget_last_commits
@@ -24,6 +29,11 @@ EXPECTED = {
     control_loop.irrigation_command_stream: expected_sql.IRRIGATION_COMMAND_FIXED,
     control_loop.sensor_to_irrigation_job: expected_sql.SENSOR_TO_IRRIGATION_JOB,
     farm_control.irrigation_control_stream: expected_sql.IRRIGATION_CONTROL_STREAM,
+    timeline.zone_timeline_stream: expected_sql.ZONE_TIMELINE_STREAM,
+    revisions.decision_revision_stream: expected_sql.DECISION_REVISION_STREAM,
+    watchdog.cycle_watchdog_stream: expected_sql.CYCLE_WATCHDOG_STREAM,
+    keyed_decisions.decision_timer_stream: expected_sql.DECISION_STREAM_FIXED,
+    model_rollout.decision_model_swap_stream: expected_sql.DECISION_MODEL_SWAP_FIXED,
     report_tables.telemetry_tables_stream: expected_sql.TELEMETRY_TABLES_STREAM,
     report_tables.loop_to_reports_job: expected_sql.LOOP_TO_REPORTS_JOB,
     delivery.event_dedup_stream: expected_sql.EVENT_DEDUP_STREAM,
@@ -52,14 +62,14 @@ ARRIVAL = {
 }
 
 
-def in_three_deliveries(table, rows):
+def in_three_deliveries(table, rows, arrival):
     """Split a table so that each cut falls among rows that arrived at one instant, on a tick."""
     rng = random.Random(table)
     cuts = [at(120), at(180)]
     deliveries = [[], [], []]
     for row in rows:
-        if table in ARRIVAL:
-            time = row[ARRIVAL[table]]
+        if table in arrival:
+            time = row[arrival[table]]
             number = sum(time > cut or (time == cut and rng.random() < 0.5) for cut in cuts)
         else:
             number = rng.randrange(3)
@@ -85,9 +95,11 @@ def test_published_topics_hold_what_sql_states(spark, sample_dir, job):
 def test_restarts_and_replays_change_nothing(spark, tmp_path, awkward_tables, job):
     data_dir, output_dir, checkpoint_dir = tmp_path / "in", tmp_path / "out", tmp_path / "state"
     # Tables that the job only looks things up in are there from the start.
-    lookups = {"zones", "zone_events"} if job is monitoring.sla_alert_stream else {"zones"}
+    lookups = {"zones", "irrigation_labels"}
+    lookups |= {"zone_events"} if job is monitoring.sla_alert_stream else set()
+    in_order = {"irrigation_events": "occurred_at"} if job is watchdog.cycle_watchdog_stream else {}
     streams = {
-        table: in_three_deliveries(table, rows)
+        table: in_three_deliveries(table, rows, ARRIVAL | in_order)
         for table, rows in awkward_tables.items()
         if table not in lookups
     }
