@@ -996,3 +996,19 @@ SELECT zone_id, cycle_id, started_at, finished_at, min(since) AS first_blocked_a
 FROM spans WHERE is_under_maintenance OR NOT has_sufficient_volume
 GROUP BY ALL
 """
+
+# The history store
+
+ZONE_HISTORY_STORE_FIXED = f"""
+WITH {RAINY_WINDOWS},
+segments AS (
+    SELECT zone_id, received_at::DATE AS segment_date, count(reading_id) AS readings,
+           count(update_id) AS forecasts, min(received_at) AS first_received_at,
+           max(received_at) AS last_received_at
+    FROM (FROM valid UNION ALL BY NAME FROM forecasts) GROUP BY ALL
+)
+SELECT s.*, count(window_end) AS decisions,
+       count(*) FILTER ({rule("avg_moisture")} = 'START_IRRIGATION') AS starts
+FROM segments s LEFT JOIN rainy w ON w.zone_id = s.zone_id AND window_end::DATE = segment_date
+GROUP BY ALL
+"""
