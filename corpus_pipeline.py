@@ -69,7 +69,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Thin out or repeat each source's documents, up to three times, to meet its weight.
 
     Null and blank texts have no words and go. A null source is the last source, ties between
-    sources go to the earlier name, and repeated rows are separate documents.
+    sources go to the earlier name, and repeated rows are separate documents. After its own
+    columns, each copy has the ``shard`` whose quota it fills.
     """
     return mixed_documents(docs, SOURCE_WEIGHTS)
 
@@ -78,9 +79,12 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """The pieces of the training sequences, with their token ids and a checksum of them.
 
     A null or empty text is just the end token, and a long one is cut. Repeated rows and rows that
-    share an id, null included, are each packed under their own ``row_id``.
+    share an id, null included, are each packed under their own ``row_id``. A sequence stays
+    within one shard of the mix, so every shard can be trained on alone.
     """
-    pieces = pack_sequences(docs, Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer_path = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    shard = "shard" if "shard" in docs.columns else None
+    pieces = pack_sequences(docs, tokenizer_path, shard=shard)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

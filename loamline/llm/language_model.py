@@ -2,7 +2,7 @@
 
 The model is interpolated Kneser-Ney over every word of the training texts. The lowest order is the
 add-one-half unigram model, with one slot for unseen words. A word's id is its rank if it is in the
-broadcast lexicon of frequent words, and else its hash, so the vocabulary has no limit.
+lexicon of frequent words, and else its hash, so the vocabulary has no limit.
 
 Every n-gram that can predict a word lies under one root, the word before it. A frequent word is
 split into several roots, so no root is hot: its contexts by the earlier word and its bigrams by
@@ -10,31 +10,36 @@ the next. Counts and discounts are those of the whole corpus, however it is divi
 range of roots and is one file of three levels, laid out after Pibiri and Venturini (2017)::
 
     root, back-off --+--> bigram:  next word, gain
-                     +--> context: earlier word, back-off --> trigram: next word, gain
+                     +--> context: earlier word, back-off --> trigram: next word, probability
 
-A gain is the factor by which an n-gram is likelier than backing off would make it. A probability
-is thus the unigram's times whichever back-offs and gains exist, in whichever shards they lie.
+A trigram holds its smoothed probability, as a multiple of the unigram's. For an unseen one, the
+unigram's is multiplied by whichever back-offs exist and by the bigram's gain, the factor by which
+it is likelier than backing off would make it.
 
-No machine holds the whole model. Trigrams travel to their shard in compressed blocks, to be counted,
-to be smoothed and to be scored, and a scoring task maps only the shards it is sent.
+No machine holds the whole model. Each shuffle partition serves a range of shards, and n-grams
+travel to it in compressed blocks, to be counted or scored. They are split by shard on arrival.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamline.llm.texts import hashed_words, text_slices
-from loamline.operators.tables import new_output_dir, shared_folder
+from loamline.llm.frames import releasing_shuffles
+from loamline.llm.hashing import scramble
+from loamline.llm.texts import SLICE_BYTES, hashed_words, runs_of_size, text_slices
+from loamline.operators.tables import new_output_dir
 
 # Within a shard, a node is one number: its parent's index, then the index of its word.
 WORD_BITS = 32
@@ -43,6 +48,13 @@ WORD_MASK = (1 << WORD_BITS) - 1
 # The first two entries of the lexicon: the end of a text, which is also the context of its start,
 # and the place of the words outside the lexicon. No word has the second as its id.
 END, RARE = 0, 1
+# Ids below this are numbered through a table, without sorting.
+SMALL_IDS = 1 << 20
+
+# The lexicon has a few numbers for each shard, and a task holds a few megabytes of each of its own.
+MAX_SHARDS = 1 << 22
+SHARDS_PER_SERVER = 64
+NGRAMS_AT_ONCE = 500_000
 
 EVERY_BYTE = np.uint64(0x0101010101010101)
 TOP_OF_EVERY_BYTE = np.uint64(0x8080808080808080)
@@ -50,16 +62,17 @@ NTH_BIT_OF_BYTE = np.array(
     [([bit for bit in range(8) if byte >> bit & 1] + [0] * 8)[:8] for byte in range(256)], np.uint8
 )
 
-# A block of trigrams for one shard, with the documents they came from and how many from each.
-QUESTIONS = """
-    shard bigint, server bigint, task bigint, keys binary, lengths binary, doc_ids array<bigint>
+# A message for a server is a block of n-grams with how many of them each document has, or else
+# each document's share of one measure.
+MESSAGES = """
+    server int, doc_ids array<bigint>, block binary, lengths binary, measure string,
+    shares array<double>
 """
 
-# How many of a shard's trigrams and bigrams have counts of 1 to 4, and the bigrams that it cannot
-# smooth alone, each with the shard that is to store it.
+# How many of a shard's trigrams and bigrams have counts of 1 to 4, or else a bigram that it cannot
+# smooth alone, with the shard that is to store it.
 SHARD_COUNTS = """
-    shard bigint, tokens bigint, seen array<bigint>,
-    shared array<struct<last: bigint, word: bigint, count: bigint, home: bigint>>
+    shard bigint, seen array<bigint>, last bigint, word bigint, count bigint, home bigint
 """
 
 # In a compressed block, this stands for a number that is written out in 64 bits at the end.
@@ -93,25 +106,29 @@ def map_arrays(model_dir: str, name: str) -> Arrays:
 
 
 def compress(numbers: np.ndarray) -> bytes:
-    """Compress rows of numbers one byte place at a time, since each has its own statistics."""
+    """Compress rows of numbers from 0 up by byte place, since each has its own statistics."""
     rows = np.atleast_2d(numbers)
-    is_wide = (rows < 0) | (rows >= WIDE)
-    narrow = np.where(is_wide, WIDE, rows).astype("<u4", order="C")
+    narrow = np.minimum(rows, WIDE).astype("<u4", order="C")
     planes = narrow.view(np.uint8).reshape(len(rows), -1, 4).transpose(0, 2, 1)
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [np.array(rows.shape, "<u4").tobytes()]
     for plane in planes.reshape(4 * len(rows), -1):
         parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    parts += [stream.compress(rows[is_wide].astype("<i8").tobytes()), stream.flush()]
+    parts += [stream.compress(rows[narrow == WIDE].astype("<i8").tobytes()), stream.flush()]
     return b"".join(parts)
 
 
+def block_length(block: bytes) -> int:
+    return int.from_bytes(block[4:8], "little")
+
+
 def decompress(block: bytes) -> np.ndarray:
     rows, length = np.frombuffer(block, "<u4", 2).tolist()
     data = zstandard.ZstdDecompressor().decompressobj().decompress(block[8:])
     planes = np.frombuffer(data, np.uint8, 4 * rows * length).reshape(rows, 4, length)
-    numbers = planes.transpose(0, 2, 1).copy().view("<u4")[:, :, 0].astype(np.int64)
-    numbers[numbers == WIDE] = np.frombuffer(data[planes.size :], "<i8")
+    narrow = np.stack(list(planes.transpose(1, 0, 2)), axis=2).view("<u4")[:, :, 0]
+    numbers = narrow.astype(np.int64)
+    numbers[narrow == WIDE] = np.frombuffer(data[planes.size :], "<i8")
     return numbers[0] if rows == 1 else numbers
 
 
@@ -218,9 +235,10 @@ class Level:
 
 
 def quantise(values: np.ndarray, name: str) -> Arrays:
-    """Reduce back-offs or gains to a byte: 256 even bins of logarithms, each with its mean."""
+    """Reduce positive numbers to a byte: 256 even bins of logarithms, each with its mean."""
     logs = np.log10(values)
-    codes = (np.abs(logs) * (255 / np.abs(logs).max(initial=1e-9)) + 0.5).astype(np.uint8)
+    above = logs - logs.min(initial=0)
+    codes = (above * (255 / above.max(initial=1e-9)) + 0.5).astype(np.uint8)
     codebook = np.bincount(codes, logs, 256) / np.maximum(np.bincount(codes, minlength=256), 1)
     return {f"{name}.codes": codes, f"{name}.codebook": codebook}
 
@@ -244,25 +262,46 @@ def estimate_discounts(seen: np.ndarray) -> np.ndarray:
 
 def number_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order, and the index among them of every element."""
-    encoded = pa.array(ids.ravel()).dictionary_encode()
-    words, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return words, rank[encoded.indices.to_numpy()].reshape(ids.shape)
+    capped = np.minimum(ids, SMALL_IDS).ravel()
+    occurs = np.zeros(capped.max(initial=0) + 1, bool)
+    occurs[capped] = True
+    small = np.flatnonzero(occurs[:SMALL_IDS])
+    index = np.cumsum(occurs, dtype=np.int32)[capped] - np.int64(1)
+    hashed = np.flatnonzero(capped == SMALL_IDS)
+    large, among_large = np.unique(ids.ravel()[hashed], return_inverse=True)
+    index[hashed] += among_large
+    return np.append(small, large), index.reshape(ids.shape)
 
 
 def distinct_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns of an array of ids in order, and the index among them of each column."""
-    _, (index, *rest) = number_words(ngrams)
-    for word in rest:
-        keys, index = np.unique(index << WORD_BITS | word, return_inverse=True)
+    """The distinct columns of word indexes in order, and the index among them of each column."""
+    keys, bits = ngrams[0], int(ngrams.max(initial=0)).bit_length()
+    for word in ngrams[1:]:
+        if keys.max(initial=0) >> 63 - bits:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys << bits | word
+    keys, index = np.unique(keys, return_inverse=True)
     example = np.empty(len(keys), np.int64)
     example[index] = np.arange(len(index))
-    return ngrams[:, example], index
+    return ngrams.take(example, axis=1), index
 
 
-def add_up(ngrams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge lists of n-grams with counts into one that is sorted and has each n-gram once."""
-    distinct, index = distinct_ngrams(np.concatenate(ngrams, axis=1))
-    return distinct, np.bincount(index, np.concatenate(counts)).astype(np.int64)
+def add_up(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ids in order, with the sums of their counts, which default to 1."""
+    counts = np.ones(ngrams.shape[1], np.int64) if counts is None else counts
+    words, local = number_words(ngrams)
+    bits = 63 // len(ngrams)
+    if len(words) >> bits:
+        distinct, index = distinct_ngrams(local)
+        return words[distinct], np.bincount(index, counts).astype(np.int64)
+
+    # Sorting plain numbers takes a third of the time of sorting their places.
+    shifts = bits * np.arange(len(ngrams))[::-1, None]
+    keys = (local << shifts).sum(axis=0)
+    distinct, totals = np.unique(keys, return_counts=True)
+    several = np.flatnonzero(counts > 1)
+    np.add.at(totals, np.searchsorted(distinct, keys[several]), counts[several] - 1)
+    return words[distinct >> shifts & (1 << bits) - 1], totals
 
 
 def build_trie(
@@ -301,6 +340,8 @@ def build_trie(
     stored = np.delete(np.arange(len(bigrams)), given_at[shared["home"] != shard])
     trie = {"words": np.frombuffer(compress(np.diff(words, prepend=0)), np.uint8)}
     trie |= quantise(backoff, "root")
+    uses = np.bincount(last + 1, counts, len(words) + 1).astype(np.int64)
+    trie |= EliasFano.encode(np.cumsum(uses), "uses")
     trie |= Level.encode(bigrams[stored], len(words), gain[stored], "bigram")
 
     context_keys = last << WORD_BITS | earlier
@@ -308,68 +349,76 @@ def build_trie(
     contexts, context_of = context_keys[opens_context], np.cumsum(opens_context) - 1
     discount = lexicon["trigram_discounts"][np.minimum(counts, 3) - 1]
     freed, totals = np.bincount(context_of, discount), np.bincount(context_of, counts)
-    gain = 1 + (counts - discount) / (freed[context_of] * probability[bigram_of])
+    smoothed = (counts - discount + freed[context_of] * probability[bigram_of]) / totals[context_of]
     trie |= Level.encode(contexts, len(words), freed / totals, "context")
-    return trie | Level.encode(context_of << WORD_BITS | word, len(contexts), gain, "trigram")
+    keys = context_of << WORD_BITS | word
+    return trie | Level.encode(keys, len(contexts), smoothed / unigram[word], "trigram")
 
 
 class Trie:
-    """One shard of the model, read in place."""
+    """One shard of the model, read in place. Each distinct n-gram is searched for once."""
 
     def __init__(self, arrays: Arrays):
         self.words = np.cumsum(decompress(arrays["words"].tobytes()))
-        self.root_backoff = arrays["root.codebook"][arrays["root.codes"]]
+        self.uses = EliasFano(arrays, "uses")
+        self.root_codes, self.root_codebook = arrays["root.codes"], arrays["root.codebook"]
         self.bigrams = Level(arrays, "bigram")
         self.contexts = Level(arrays, "context")
         self.trigrams = Level(arrays, "trigram")
 
-    def log_factors(self, trigrams: np.ndarray) -> np.ndarray:
-        """For each trigram, log10 of the product of the back-offs and gains that this shard has."""
-        ids, index = number_words(trigrams)
-        at = np.minimum(np.searchsorted(self.words, ids), len(self.words) - 1)
-        # A word that the shard lacks gets an index that no node has.
-        last, earlier, word = np.where(self.words[at] == ids, at, len(self.words))[index]
-        rooted = np.flatnonzero(last < len(self.words))
-        last, earlier, word = last[rooted], earlier[rooted], word[rooted]
-
-        pairs, pair_of = np.unique(last << WORD_BITS | word, return_inverse=True)
-        factors = self.root_backoff[pairs >> WORD_BITS]
-        found, bigram = self.bigrams.find(pairs >> WORD_BITS, pairs & WORD_MASK)
+    def indexes(self, ids: np.ndarray) -> np.ndarray:
+        """The index of each word in this shard. One that it lacks gets an index past the last."""
+        distinct, index = number_words(ids)
+        at = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
+        return np.where(self.words[at] == distinct, at, len(self.words))[index]
+
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """How often each word occurred as a root of this shard."""
+        at = self.indexes(ids)
+        return self.uses[np.minimum(at + 1, len(self.words))] - self.uses[at]
+
+    def trigram_factors(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In log10, each trigram's multiple of the unigram, and whether it was seen in training.
+
+        If not, the factor is its context's back-off, and that of its bigram is still to be added.
+        """
+        (last, earlier, word), index = distinct_ngrams(self.indexes(trigrams))
+        opens = (np.diff(last << WORD_BITS | earlier, prepend=-1) > 0) & (last < len(self.words))
+        found, context = self.contexts.find(last[opens], earlier[opens])
+        context_of = np.full(opens.sum() + 1, -1)
+        context_of[found + 1] = context
+        context_of = context_of[np.cumsum(opens) * (last < len(self.words))]
+        asked = np.flatnonzero(context_of >= 0)
+        found, trigram = self.trigrams.find(context_of[asked], word[asked])
+
+        factors, seen = np.zeros(len(last)), np.zeros(len(last), bool)
+        factors[asked] = self.contexts.values(context_of[asked])
+        factors[asked[found]], seen[asked[found]] = self.trigrams.values(trigram), True
+        return factors[index], seen[index]
+
+    def bigram_factors(self, bigrams: np.ndarray) -> np.ndarray:
+        """In log10, the back-off of each bigram's root times its gain, as far as they exist."""
+        (last, word), index = distinct_ngrams(self.indexes(bigrams))
+        rooted = np.searchsorted(last, len(self.words))
+        factors = np.zeros(len(last))
+        factors[:rooted] = self.root_codebook[self.root_codes[last[:rooted]]]
+        found, bigram = self.bigrams.find(last[:rooted], word[:rooted])
         factors[found] += self.bigrams.values(bigram)
-        factors = factors[pair_of]
-
-        pairs, pair_of = np.unique(last << WORD_BITS | earlier, return_inverse=True)
-        found, context = self.contexts.find(pairs >> WORD_BITS, pairs & WORD_MASK)
-        context_of = np.full(len(pairs), -1)
-        context_of[found] = context
-        with_context = np.flatnonzero(context_of[pair_of] >= 0)
-        keys = context_of[pair_of[with_context]] << WORD_BITS | word[with_context]
-        pairs, pair_of = np.unique(keys, return_inverse=True)
-        in_context = self.contexts.values(pairs >> WORD_BITS)
-        found, trigram = self.trigrams.find(pairs >> WORD_BITS, pairs & WORD_MASK)
-        in_context[found] += self.trigrams.values(trigram)
-        factors[with_context] += in_context[pair_of]
-        return np.bincount(rooted, factors, trigrams.shape[1])
-
-
-class Tokens(NamedTuple):
-    """All tokens of some texts in reading order, with an end after each text."""
-
-    ids: np.ndarray
-    text: np.ndarray
-
-
-def tokenise(texts: pa.Array, lexicon: Arrays) -> Tokens:
-    hashes, words, lengths = hashed_words(pc.ascii_lower(texts))
-    hashes = hashes.view(np.int64)
-    # The lexicon ends with the greatest number, so that every search lands inside it.
-    order = np.argsort(hashes)
-    at = np.empty_like(order)
-    at[order] = np.searchsorted(lexicon["hashes"], hashes[order])
-    ids = np.where(lexicon["hashes"][at] == hashes, lexicon["ids"][at], hashes)[words]
-    return Tokens(
-        np.insert(ids, np.cumsum(lengths), END), np.repeat(np.arange(len(texts)), lengths + 1)
-    )
+        return factors[index]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 63-bit hash of every word, with A to Z in lower case, and the length of each text."""
+    hashes, lengths, _ = hashed_words(pc.ascii_lower(texts))
+    return (hashes >> 1).view(np.int64), lengths
+
+
+def tokenise(texts: pa.Array, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all tokens in reading order, with an end after each text, and their numbers."""
+    hashes, lengths = word_hashes(texts)
+    rank = frequent.get_indexer(hashes)
+    ids = np.where(rank < 0, hashes, rank + (RARE + 1))
+    return np.insert(ids, np.cumsum(lengths), END), lengths + 1
 
 
 def trigrams_of(ids: np.ndarray) -> np.ndarray:
@@ -380,21 +429,35 @@ def trigrams_of(ids: np.ndarray) -> np.ndarray:
 
 
 def lexicon_entry(ids: np.ndarray, lexicon: Arrays) -> np.ndarray:
-    return np.where((ids >= 0) & (ids < len(lexicon["unigram"])), ids, RARE)
+    return np.where(ids < len(lexicon["unigram"]), ids, RARE)
 
 
-def shard_of(last: np.ndarray, other: np.ndarray, lexicon: Arrays) -> np.ndarray:
-    """Where a context or a bigram is stored, given its last word and its earlier or next one."""
-    entry = lexicon_entry(last, lexicon)
-    part = np.where(entry == RARE, last, other) % lexicon["roots"][entry]
+def shard_of(ngrams: np.ndarray, lexicon: Arrays) -> np.ndarray:
+    """Where n-grams are stored, by their first two rows: the last word, and the earlier or next."""
+    entry = lexicon_entry(ngrams[0], lexicon)
+    part = np.where(entry == RARE, ngrams[0], ngrams[1]) % lexicon["roots"][entry]
     return lexicon["shard_of_root"][lexicon["first_root"][entry] + part]
 
 
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the places where it does in rising order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-        yield int(shards[own[0]]), own
+def places_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number that occurs, with the places where it does in rising order."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(narrow[order])) + 1):
+        if len(own):
+            yield int(numbers[own[0]]), own
+
+
+def gathered(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of rows that hold about ``NGRAMS_AT_ONCE``, each with its blocks joined."""
+    blocks = batch["block"].to_pylist()
+    for begin, end in runs_of_size(np.fromiter(map(block_length, blocks), int), NGRAMS_AT_ONCE):
+        yield batch[begin:end], np.hstack(list(map(decompress, blocks[begin:end])))
+
+
+def server_count(spark: SparkSession, shards: int) -> int:
+    """A server for each shuffle partition, or more if they would have too many shards each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // SHARDS_PER_SERVER)
 
 
 def build_lexicon(vocabulary: DataFrame, lexicon_words: int, shard_tokens: int) -> Arrays:
@@ -412,19 +475,18 @@ def build_lexicon(vocabulary: DataFrame, lexicon_words: int, shard_tokens: int)
     id_counts = np.append([texts, (counts * words)[rare].sum()], frequent["count"].to_numpy())
     denominator = id_counts.sum() + 0.5 * (words.sum() + (texts > 0) + 1)
     unigram = (id_counts + 0.5) / denominator
-    # The words outside the lexicon get their probabilities by a join with the vocabulary.
+    # The words outside the lexicon get their probabilities from the counts in their shards.
     unigram[RARE] = 1
+    if id_counts.sum() > MAX_SHARDS * shard_tokens:
+        raise ValueError(f"the model would have over {MAX_SHARDS} shards; raise shard_tokens")
 
     # Texts all start in one context, which cannot be split by the word before it.
     roots = 1 + 4 * id_counts // shard_tokens
     roots[END] = 1
     load = np.repeat(id_counts / roots, roots)
     _, shard_of_root = np.unique((np.cumsum(load) - load) // shard_tokens, return_inverse=True)
-    hashes = np.append(frequent["word"].to_numpy(), np.iinfo(np.int64).max)
-    by_hash = np.argsort(hashes, kind="stable")
     return {
-        "hashes": hashes[by_hash],
-        "ids": np.append(np.arange(len(frequent)) + RARE + 1, RARE)[by_hash],
+        "hashes": frequent["word"].to_numpy(),
         "unigram": unigram,
         "roots": roots,
         "first_root": np.cumsum(roots) - roots,
@@ -433,6 +495,109 @@ def build_lexicon(vocabulary: DataFrame, lexicon_words: int, shard_tokens: int)
     }
 
 
+def worker_lexicon(
+    spark: SparkSession, model_dir: str, files: Iterable[str], **more: np.ndarray
+) -> Callable[[], Arrays]:
+    """A function that gives tasks the arrays of some files of the model, and a few ``more``.
+
+    A worker maps the files and indexes the words once, and keeps them with a broadcast value.
+    """
+    worker = spark.sparkContext.broadcast(more)
+
+    def lexicon() -> Arrays:
+        if "frequent" not in worker.value:
+            for name in files:
+                worker.value.update(map_arrays(model_dir, name))
+            worker.value["frequent"] = pd.Index(worker.value["hashes"])
+        return worker.value
+
+    return lexicon
+
+
+def count_trigrams(
+    texts: DataFrame, work_dir: str, lexicon: Callable[[], Arrays], servers: int
+) -> DataFrame:
+    """Save each shard's distinct trigrams with their counts, and return its ``SHARD_COUNTS``."""
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = lexicon()["shard_of_root"][-1] + 1
+        for batch in text_slices(batches):
+            ids, _ = tokenise(batch["text"], lexicon()["frequent"])
+            counted = np.vstack(add_up(trigrams_of(ids)))
+            groups = dict(places_of(shard_of(counted, lexicon()) * servers // shards))
+            blocks = [compress(counted.take(own, axis=1)) for own in groups.values()]
+            yield pa.record_batch({"server": pa.array(list(groups), pa.int32()), "block": blocks})
+
+    def merge(blocks: list[bytes]) -> np.ndarray:
+        counted = np.hstack(list(map(decompress, blocks)))
+        return np.vstack(add_up(counted[:3], counted[3]))
+
+    def summarise(shard: int, counted: np.ndarray) -> pa.RecordBatch:
+        bigrams, earlier_words = add_up(counted[:3:2])
+        root, predicted = lexicon_entry(bigrams, lexicon())
+        is_split = (root != RARE) & (lexicon()["roots"][root] > 1)
+        is_shared = is_split | (predicted == RARE)
+        shared = np.vstack([bigrams, earlier_words]).compress(is_shared, axis=1)
+        columns = [*shared, shard_of(shared, lexicon())]
+        own_counts = (counted[3], earlier_words[~is_split])
+        seen = pa.array([np.concatenate([counts_of_counts(counts) for counts in own_counts])])
+        return pa.record_batch(
+            [
+                np.full(1 + shared.shape[1], shard),
+                pa.concat_arrays([seen, pa.nulls(shared.shape[1], seen.type)]),
+                *[pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(one)]) for one in columns],
+            ],
+            ["shard", "seen", "last", "word", "count", "home"],
+        )
+
+    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, unmerged = defaultdict(list), Counter()
+        for batch in batches:
+            for _, counted in gathered(batch):
+                for shard, own in places_of(shard_of(counted, lexicon())):
+                    blocks[shard].append(compress(counted.take(own, axis=1)))
+                    unmerged[shard] += len(own)
+                    # Merging on the way keeps a hot pair of words down to its distinct successors.
+                    if unmerged[shard] > 3 * NGRAMS_AT_ONCE + block_length(blocks[shard][0]):
+                        blocks[shard], unmerged[shard] = [compress(merge(blocks[shard]))], 0
+        for shard in list(blocks):
+            counted = merge(blocks.pop(shard))
+            stored = {"trigrams": np.frombuffer(compress(counted), np.uint8)}
+            save_arrays(stored, work_dir, f"counts-{shard:07d}")
+            yield summarise(shard, counted)
+
+    return (
+        texts.mapInArrow(route, "server int, block binary")
+        .repartitionById(servers, "server")
+        .mapInArrow(serve, SHARD_COUNTS)
+    )
+
+
+def corpus_smoothing(counted: DataFrame, bigrams: DataFrame, lexicon: Arrays) -> Arrays:
+    """The discounts, and the totals and back-offs of split words, summed over all shards."""
+    sums = counted.agg(*[F.coalesce(F.sum(F.get("seen", n)), F.lit(0)) for n in range(8)])
+    seen_trigrams, seen_bigrams = np.reshape(sums.first(), (2, 4))
+    # Ids go by falling count, so the split words are the first ones of the lexicon.
+    last_split = int(np.flatnonzero(lexicon["roots"] > 1).max(initial=RARE))
+    histogram = (
+        bigrams.where(F.col("last").between(RARE + 1, last_split))
+        .groupBy("last", F.least("count", F.lit(5)).alias("capped"))
+        .agg(F.count("*").alias("bigrams"), F.sum("count").alias("total"))
+        .toArrow()
+    )
+    last, capped, number, total = (column.to_numpy() for column in histogram.columns)
+    discounts = estimate_discounts(seen_bigrams + np.bincount(capped, number, 6)[1:5])
+    entries = len(lexicon["roots"])
+    totals = np.bincount(last, total, entries)
+    freed = np.bincount(last, number * discounts[np.minimum(capped, 3) - 1], entries)
+    return {
+        "trigram_discounts": estimate_discounts(seen_trigrams),
+        "bigram_discounts": discounts,
+        "split_totals": totals,
+        "split_backoff": np.divide(freed, totals, out=np.ones(entries), where=totals > 0),
+    }
+
+
 def train_trigram_model(
     documents: DataFrame,
     model_dir: str,
@@ -442,19 +607,21 @@ def train_trigram_model(
     """Count every token of every row, and save the model in the new shared folder ``model_dir``.
 
     Tokens are the words with A to Z in lower case, then an end; a null or empty text is just the
-    end. Words are known by a 64-bit hash. Repeated rows count each time. Only the lexicon, at most
-    ``lexicon_words`` entries of 56 bytes, passes through the driver and is broadcast. A task
-    needs about 200 bytes for each of ``shard_tokens``; raise it as far as its memory allows.
-    Neither setting changes a probability, other than by how it is rounded to a byte.
+    end. Words are known by a 63-bit hash. Repeated rows count each time. Only the lexicon, at most
+    ``lexicon_words`` entries of 48 bytes and a few numbers for each of ``MAX_SHARDS``, passes
+    through the driver and reaches every worker. A task needs about 200 bytes for each of
+    ``shard_tokens``; raise it as far as its memory allows. Neither setting changes a probability,
+    other than by how it is rounded to a byte.
     """
     spark = documents.sparkSession
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
+    work_dir = f"{model_dir}/training-{uuid.uuid4().hex}"
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            hashes, words, _ = hashed_words(pc.ascii_lower(batch["text"]))
-            counts = np.bincount(words, minlength=len(hashes))
-            yield pa.record_batch({"word": hashes.view(np.int64), "count": counts})
+        for batch in text_slices(batches, 4 * SLICE_BYTES):
+            hashes = [word_hashes(rows["text"])[0] for rows in text_slices([batch])]
+            words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+            yield pa.record_batch({"word": words, "count": counts})
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(batch)]})
 
     # The row without a word counts the ends.
@@ -462,144 +629,127 @@ def train_trigram_model(
         texts.mapInArrow(count_words, "word bigint, count bigint")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
-        .write.parquet(f"{model_dir}/vocabulary")
+        .write.parquet(f"{work_dir}/vocabulary")
     )
-    vocabulary = spark.read.schema("word bigint, count bigint").parquet(f"{model_dir}/vocabulary")
-    lexicon = spark.sparkContext.broadcast(build_lexicon(vocabulary, lexicon_words, shard_tokens))
-
-    def count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            ids = tokenise(batch["text"], lexicon.value).ids
-            trigrams, index = distinct_ngrams(trigrams_of(ids))
-            counts = np.bincount(index)
-            for shard, own in by_shard(shard_of(trigrams[0], trigrams[1], lexicon.value)):
-                yield pa.record_batch(
-                    {
-                        "shard": [shard],
-                        "keys": [compress(trigrams[:, own])],
-                        "counts": [compress(counts[own])],
-                    }
-                )
-
-    def merged_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each shard with its distinct trigrams, their counts, and its row that is no block."""
-        rows = (row for batch in batches for row in batch.to_struct_array())
-        for shard, own_rows in groupby(rows, lambda row: row["shard"].as_py()):
-            keys, counts = [np.empty((3, 0), np.int64)], [np.empty(0, np.int64)]
-            other, waiting = None, 0
-            for row in own_rows:
-                if not row["keys"].is_valid:
-                    other = row
-                    continue
-                keys.append(decompress(row["keys"].as_py()))
-                counts.append(decompress(row["counts"].as_py()))
-                waiting += len(counts[-1])
-                # Merging on the way keeps a hot pair of words down to its distinct successors.
-                if waiting > 2 * shard_tokens:
-                    merged_keys, merged_counts = add_up(keys, counts)
-                    keys, counts, waiting = [merged_keys], [merged_counts], 0
-            keys, counts = add_up(keys, counts)
-            yield shard, keys, counts, other
-            pa.default_memory_pool().release_unused()
-
-    def count_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, keys, counts, _ in merged_shards(batches):
-            bigrams, index = distinct_ngrams(keys[::2])
-            earlier_words = np.bincount(index)
-            root, predicted = lexicon_entry(bigrams, lexicon.value)
-            is_split = (root != RARE) & (lexicon.value["roots"][root] > 1)
-            is_shared = is_split | (predicted == RARE)
-            last, word = bigrams[:, is_shared]
-            shared = pa.StructArray.from_arrays(
-                [last, word, earlier_words[is_shared], shard_of(last, word, lexicon.value)],
-                ["last", "word", "count", "home"],
-            )
-            seen = [counts_of_counts(counts), counts_of_counts(earlier_words[~is_split])]
-            yield pa.record_batch(
-                {
-                    "shard": [shard],
-                    "tokens": [int(counts.sum())],
-                    "seen": [np.concatenate(seen)],
-                    "shared": pa.ListArray.from_arrays([0, len(shared)], shared),
-                }
-            )
-
-    # The blocks are made twice, since keeping them would take as much disk as the model does.
-    blocks = texts.mapInArrow(count_trigrams, "shard bigint, keys binary, counts binary")
-    (
-        blocks.repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(count_shards, SHARD_COUNTS)
-        .select("shard", "tokens", "seen", F.posexplode_outer("shared").alias("place", "bigram"))
-        .select(
-            "shard",
-            "bigram",
-            F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("tokens", "seen")).alias("summary"),
-        )
-        .write.parquet(f"{model_dir}/counts")
+    vocabulary = spark.read.schema("word bigint, count bigint").parquet(f"{work_dir}/vocabulary")
+    model = build_lexicon(vocabulary, lexicon_words, shard_tokens)
+    save_arrays(model, model_dir, "lexicon")
+    shards = int(model["shard_of_root"][-1]) + 1
+    servers = min(server_count(spark, shards), shards)
+
+    lexicon = worker_lexicon(spark, model_dir, ["lexicon"])
+    count_trigrams(texts, work_dir, lexicon, servers).write.parquet(f"{work_dir}/counts")
+    counted = spark.read.schema(SHARD_COUNTS).parquet(f"{work_dir}/counts")
+    # The parts of a split word are added up before anything is smoothed.
+    parts = counted.where(F.col("word").isNotNull())
+    bigrams = parts.groupBy("last", "word", "home").agg(
+        F.sum("count").alias("count"), F.collect_list("shard").alias("shards")
     )
-    counted = spark.read.parquet(f"{model_dir}/counts")
-    model = dict(lexicon.value)
-    entries, shards = len(model["roots"]), model["shard_of_root"][-1] + 1
-    model["shard_loads"], seen = np.zeros(shards, np.int64), np.zeros((2, 4), np.int64)
-    for row in counted.where(F.col("summary").isNotNull()).select("shard", "summary.*").collect():
-        model["shard_loads"][row.shard] = row.tokens
-        seen += np.reshape(row.seen, (2, 4))
-
-    # The parts of a split word are added up before anything is smoothed. Ids go by falling count,
-    # so the split words are the first ones of the lexicon.
-    bigrams = (
-        counted.where(F.col("bigram").isNotNull())
-        .select("shard", "bigram.*")
-        .groupBy("last", "word", "home")
-        .agg(F.sum("count").alias("count"), F.collect_list("shard").alias("shards"))
-    )
-    last_split = int(np.flatnonzero(model["roots"] > 1).max(initial=RARE))
-    histogram = (
-        bigrams.where(F.col("last").between(RARE + 1, last_split))
-        .groupBy("last", F.least("count", F.lit(5)).alias("capped"))
-        .agg(F.count("*").alias("bigrams"), F.sum("count").alias("total"))
-        .toArrow()
-    )
-    last, capped, number, total = (column.to_numpy() for column in histogram.columns)
-    model["trigram_discounts"] = estimate_discounts(seen[0])
-    model["bigram_discounts"] = estimate_discounts(seen[1] + np.bincount(capped, number, 6)[1:5])
-    discount = model["bigram_discounts"][np.minimum(capped, 3) - 1]
-    totals = model["split_totals"] = np.bincount(last, total, entries)
-    freed = np.bincount(last, number * discount, entries)
-    model["split_backoff"] = np.divide(freed, totals, out=np.ones(entries), where=totals > 0)
-    smoothing = spark.sparkContext.broadcast({k: model[k] for k in model.keys() - lexicon.value})
-
-    unigram = (F.col("count") + 0.5) / float(model["totals"][1])
+    save_arrays(corpus_smoothing(counted, bigrams, model), model_dir, "smoothing")
+    with_smoothing = worker_lexicon(spark, model_dir, ["lexicon", "smoothing"])
+
+    unigram = ((F.col("count") + 0.5) / float(model["totals"][1])).alias("unigram")
     fields = ["last", "word", "count", "home", "unigram"]
-    given = (
-        bigrams.join(vocabulary.select("word", unigram.alias("unigram")), "word", "left")
-        .withColumn("shard", F.explode(F.array_union("shards", F.array("home"))))
-        .repartition("shard")
-        .groupBy("shard")
-        .agg(F.collect_list(F.struct(*fields)).alias("shared"))
+    given = bigrams.join(vocabulary.select("word", unigram), "word", "left").select(
+        F.explode(F.array_union("shards", F.array("home"))).alias("shard"), *fields
     )
 
-    def build_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, keys, counts, other in merged_shards(batches):
-            shared = dict.fromkeys(fields, np.empty(0, np.int64))
-            if other is not None:
-                columns = other["shared"].values
-                shared = {f: columns.field(f).to_numpy(zero_copy_only=False) for f in fields}
-            trie = build_trie(keys, counts, shared, shard, lexicon.value | smoothing.value)
-            save_arrays(trie, model_dir, f"shard-{shard:07d}")
-            yield pa.record_batch({"shard": [shard]})
-
+    def build_shard(rows: pa.Table) -> pa.Table:
+        shard, counted = rows["shard"][0].as_py(), np.empty((4, 0), np.int64)
+        if rows["word"].null_count:
+            counted = decompress(map_arrays(work_dir, f"counts-{shard:07d}")["trigrams"].tobytes())
+        rows = rows.filter(rows["word"].is_valid())
+        shared = {name: rows[name].to_numpy() for name in fields}
+        trie = build_trie(counted[:3], counted[3], shared, shard, with_smoothing())
+        save_arrays(trie, model_dir, f"shard-{shard:07d}")
+        return pa.table({"shard": [shard], "tokens": [counted[3].sum()]})
+
+    # The row without a word says that a shard has trigrams of its own.
     built = (
-        blocks.unionByName(given, allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(build_shards, "shard bigint")
+        counted.where(F.col("word").isNull())
+        .select("shard")
+        .unionByName(given, allowMissingColumns=True)
+        .repartition(servers, "shard")
+        .groupBy("shard")
+        .applyInArrow(build_shard, "shard bigint, tokens bigint")
         .toArrow()
     )
-    del model["split_totals"]
-    # Written last, so a model that has a lexicon is complete.
-    save_arrays(model | {"built": built["shard"].to_numpy()}, model_dir, "lexicon")
+    loads = np.zeros(shards, np.int64)
+    loads[built["shard"].to_numpy()] = built["tokens"].to_numpy() + 1
+    # Written last, so a model that has this file is complete. A shard without a load has no trie.
+    save_arrays({"shard_loads": loads, "totals": model["totals"]}, model_dir, "summary")
+    # The counts take as much room as the model. This run made their folder, under a new name.
+    filesystem, own_folder = fs.FileSystem.from_uri(work_dir)
+    filesystem.delete_dir(own_folder)
+
+
+class Questions(NamedTuple):
+    """Some n-grams, each with the index of its ``owner`` among ``doc_ids``, in rising order."""
+
+    ngrams: np.ndarray
+    owner: np.ndarray
+    doc_ids: pa.Array
+
+    def take(self, places: np.ndarray) -> "Questions":
+        return Questions(self.ngrams.take(places, axis=1), self.owner[places], self.doc_ids)
+
+    def owners(self) -> tuple[pa.Array, np.ndarray]:
+        """The documents that have n-grams here, and where those of each begin."""
+        starts = np.flatnonzero(np.diff(self.owner, prepend=-1))
+        return self.doc_ids.take(self.owner[starts]), starts
+
+
+def spread(doc_ids: pa.Array) -> np.ndarray:
+    return (scramble(doc_ids.fill_null(0).to_numpy()) >> 33).view(np.int64)
+
+
+def message_batch(servers: Iterable[int], **columns: list) -> pa.RecordBatch:
+    """Rows of ``MESSAGES``, null in the columns that are not given."""
+    servers = pa.array(list(servers), pa.int32())
+
+    def column(name: str, kind: pa.DataType) -> pa.Array:
+        if not columns.get(name):
+            return pa.nulls(len(servers), kind)
+        if not pa.types.is_list(kind):
+            return pa.array(columns[name], kind)
+        bounds = np.cumsum([0, *map(len, columns[name])])
+        return pa.ListArray.from_arrays(bounds, pa.concat_arrays(columns[name]))
+
+    kinds = {
+        "doc_ids": pa.list_(pa.int64()),
+        "block": pa.binary(),
+        "lengths": pa.binary(),
+        "measure": pa.string(),
+        "shares": pa.list_(pa.float64()),
+    }
+    return pa.record_batch({"server": servers} | {n: column(n, kind) for n, kind in kinds.items()})
+
+
+def ask(questions: Questions, lexicon: Arrays) -> pa.RecordBatch:
+    """One block for each server that has a shard of these n-grams."""
+    shard = shard_of(questions.ngrams, lexicon)
+    choice = spread(questions.doc_ids)[questions.owner] % lexicon["shard_servers"][shard]
+    groups = dict(places_of(lexicon["first_server"][shard] + choice))
+    columns = defaultdict(list)
+    for own in map(questions.take, groups.values()):
+        doc_ids, starts = own.owners()
+        columns["doc_ids"].append(doc_ids)
+        columns["block"].append(compress(own.ngrams))
+        columns["lengths"].append(compress(np.diff(starts, append=len(own.owner))))
+    return message_batch(groups, **columns)
+
+
+def tell(measure: str, doc_ids: pa.Array, shares: pa.Array, servers: int) -> pa.RecordBatch:
+    """Add up each document's shares of a measure, and address them to the document's server."""
+    by_document = pa.table({"doc_id": doc_ids, "share": shares}).group_by("doc_id", False)
+    doc_ids, sums = (c.combine_chunks() for c in by_document.aggregate([("share", "sum")]).columns)
+    groups = dict(places_of(spread(doc_ids) % servers))
+    return message_batch(
+        groups,
+        doc_ids=[doc_ids.take(own) for own in groups.values()],
+        measure=[measure] * len(groups),
+        shares=[sums.take(own) for own in groups.values()],
+    )
 
 
 def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
@@ -608,130 +758,91 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` and ``score``. Rows that share an id, null included, are parts of one document
     and are added up. A null or empty text is one token. A model of no text gives scores of 0.
+
+    The texts are read once. Each trigram goes to its context's shard, and only an unseen one goes
+    on to its bigram's.
     """
     spark = documents.sparkSession
-    shared_folder(spark)
-    texts = documents.select(
-        F.col("doc_id").cast("bigint"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.spark_partition_id().alias("task"),
-    )
-    arrays = {key: np.array(array) for key, array in map_arrays(model_dir, "lexicon").items()}
-    train_tokens, denominator = arrays["totals"].tolist()
+    summary = map_arrays(model_dir, "summary")
+    train_tokens, denominator = summary["totals"].tolist()
     # A shard is served by as many tasks as its share of the training tokens calls for.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    servers = 1 + tasks * arrays["shard_loads"] // max(int(train_tokens), 1)
-    lexicon = spark.sparkContext.broadcast(arrays)
-
-    def unigram_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_unigram = np.log10(lexicon.value["unigram"])
-        log_backoff = np.log10(lexicon.value["split_backoff"])
-        for batch in text_slices(batches):
-            ids, text = tokenise(batch["text"], lexicon.value)
-            entry = lexicon_entry(ids, lexicon.value)
-            is_rare = entry == RARE
-            rare = np.bincount(text[is_rare], minlength=len(batch))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.bincount(text),
-                    "base_score": np.bincount(text, log_unigram[entry]),
-                    "log_factor": np.bincount(text, log_backoff[entry]),
-                    "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)), ids[is_rare]),
-                }
-            )
-
-    def route_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    loads = summary["shard_loads"]
+    servers = server_count(spark, len(loads))
+    bounds = (np.cumsum([0, *loads]) * (servers / (loads.sum() + 1))).astype(np.int64)
+    routes = {"first_server": bounds[:-1], "shard_servers": np.maximum(np.diff(bounds), 1)}
+    lexicon = worker_lexicon(spark, model_dir, ["lexicon", "smoothing", "summary"], **routes)
+
+    def answer(measure: str, questions: Questions, values: np.ndarray) -> pa.RecordBatch:
+        doc_ids, starts = questions.owners()
+        return tell(measure, doc_ids, np.add.reduceat(values, starts, dtype=float), servers)
+
+    def read_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log_unigram = np.log10(lexicon()["unigram"])
         for batch in text_slices(batches):
-            task = batch["task"][0].as_py()
-            ids, text = tokenise(batch["text"], lexicon.value)
-            trigrams = trigrams_of(ids)
-            shards = shard_of(trigrams[0], trigrams[1], lexicon.value)
-            # A bigram that lies apart from its context is asked for again, with no earlier word.
-            homes = shard_of(trigrams[0], trigrams[2], lexicon.value)
-            apart = np.flatnonzero(homes != shards)
-            bigrams = trigrams[:, apart]
-            bigrams[1] = RARE
-            trigrams = np.insert(trigrams, apart, bigrams, axis=1)
-            text = np.insert(text, apart, text[apart])
-            for shard, own in by_shard(np.insert(shards, apart, homes[apart])):
-                owners, lengths = np.unique(text[own], return_counts=True)
-                doc_ids = batch["doc_id"].take(owners)
-                yield pa.record_batch(
-                    {
-                        "shard": [shard],
-                        "server": [int(task % servers[shard])],
-                        "task": [task],
-                        "keys": [compress(trigrams[:, own])],
-                        "lengths": [compress(lengths)],
-                        "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-                    }
-                )
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in batch.to_struct_array())
-        for shard, own_blocks in groupby(blocks, lambda block: block["shard"].as_py()):
-            if shard not in lexicon.value["built"]:
-                continue
-            trie = Trie(map_arrays(model_dir, f"shard-{shard:07d}"))
-            for block in own_blocks:
-                factors = trie.log_factors(decompress(block["keys"].as_py()))
-                lengths = decompress(block["lengths"].as_py())
-                sums = np.add.reduceat(factors, np.cumsum(lengths) - lengths)
-                whole = [0, len(sums)]
-                yield pa.record_batch(
-                    {
-                        "task": [block["task"].as_py()],
-                        "doc_ids": pa.ListArray.from_arrays(whole, block["doc_ids"].values),
-                        "scores": pa.ListArray.from_arrays(whole, sums.astype(np.float32)),
-                    }
-                )
-
-    def add_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = {"doc_id": batch["doc_ids"].flatten(), "score": batch["scores"].flatten()}
-            by_document = pa.table(shares).group_by("doc_id", use_threads=False)
-            sums = by_document.aggregate([("score", "sum")])
-            yield from sums.rename_columns({"score_sum": "log_factor"}).to_batches()
-
-    frequent = texts.mapInArrow(
-        unigram_sums,
-        "doc_id bigint, n_tokens bigint, base_score double, log_factor double, rare array<bigint>",
-    ).checkpoint()
-    vocabulary = spark.read.schema("word bigint, count bigint").parquet(f"{model_dir}/vocabulary")
-    own_probability = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / denominator)
-    rare = (
-        frequent.select("doc_id", F.explode("rare").alias("word"))
-        .join(vocabulary, "word", "left")
-        .select(
-            "doc_id",
-            F.col("count").isNull().cast("bigint").alias("n_unknown"),
-            own_probability.alias("base_score"),
-        )
-    )
-    # The shards' answers come together again by the task that asked, still in blocks.
-    in_context = (
-        texts.mapInArrow(route_trigrams, QUESTIONS)
-        .repartition("shard", "server")
-        .sortWithinPartitions("shard")
-        .mapInArrow(look_up, "task bigint, doc_ids array<bigint>, scores array<float>")
-        .repartition("task")
-        .sortWithinPartitions("task")
-        .mapInArrow(add_shares, "doc_id bigint, log_factor double")
-    )
+            ids, lengths = tokenise(batch["text"], lexicon()["frequent"])
+            owner = np.repeat(np.arange(len(batch)), lengths)
+            questions = Questions(trigrams_of(ids), owner, batch["doc_id"])
+            yield ask(questions, lexicon())
+            yield tell("n_tokens", batch["doc_id"], lengths.astype(float), servers)
+            yield answer("base_score", questions, log_unigram[lexicon_entry(ids, lexicon())])
+
+    def by_trigram(questions: Questions, tries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        last = questions.ngrams[0]
+        factors, seen, counts = (np.zeros(len(last), kind) for kind in (float, bool, int))
+        is_rare = lexicon_entry(last, lexicon()) == RARE
+        for trie, own in tries:
+            factors[own], seen[own] = trie.trigram_factors(questions.ngrams.take(own, axis=1))
+            counts[own[is_rare[own]]] = trie.counts(last[own[is_rare[own]]])
+        yield answer("log_factor", questions, factors)
+        # Every word is the root of the next trigram, so a rare one's own count is at hand here.
+        rare, counts = questions.take(np.flatnonzero(is_rare)), counts[is_rare]
+        yield answer("base_score", rare, np.log10((counts + 0.5) / denominator))
+        unknown = rare.take(np.flatnonzero(counts == 0))
+        yield answer("n_unknown", unknown, np.ones(len(unknown.owner)))
+        unseen = questions.take(np.flatnonzero(~seen))
+        yield ask(unseen._replace(ngrams=unseen.ngrams[::2]), lexicon())
+
+    def by_bigram(questions: Questions, tries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        root = lexicon_entry(questions.ngrams[0], lexicon())
+        factors = np.log10(lexicon()["split_backoff"][root])
+        for trie, own in tries:
+            factors[own] += trie.bigram_factors(questions.ngrams.take(own, axis=1))
+        yield answer("log_factor", questions, factors)
+
+    def served(messages: DataFrame, look_up: Callable) -> DataFrame:
+        def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trie_of = cache(lambda shard: Trie(map_arrays(model_dir, f"shard-{shard:07d}")))
+            for batch in batches:
+                for measure in batch["measure"].drop_null().unique().to_pylist():
+                    own = batch.filter(pc.equal(batch["measure"], measure))
+                    yield tell(measure, own["doc_ids"].flatten(), own["shares"].flatten(), servers)
+                for rows, ngrams in gathered(batch.filter(batch["block"].is_valid())):
+                    lengths = np.concatenate(list(map(decompress, rows["lengths"].to_pylist())))
+                    owner = np.repeat(np.arange(len(lengths)), lengths)
+                    shards = places_of(shard_of(ngrams, lexicon()))
+                    is_built = lexicon()["shard_loads"]
+                    tries = ((trie_of(shard), own) for shard, own in shards if is_built[shard])
+                    yield from look_up(Questions(ngrams, owner, rows["doc_ids"].flatten()), tries)
+            pa.default_memory_pool().release_unused()
+
+        return messages.repartitionById(servers, "server").mapInArrow(serve, MESSAGES)
+
+    def total(measure: str) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, F.col("share")).otherwise(0))
 
-    n_known = F.sum("n_tokens") - F.coalesce(F.sum("n_unknown"), F.lit(0))
+    doc_id, text = F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")
+    asked = documents.select(doc_id, text).mapInArrow(read_texts, MESSAGES)
+    n_known = total("n_tokens") - total("n_unknown") if train_tokens else F.lit(0)
     return (
-        frequent.drop("rare")
-        .unionByName(rare, allowMissingColumns=True)
-        .unionByName(in_context, allowMissingColumns=True)
+        served(served(asked, by_trigram), by_bigram)
+        .select("measure", F.inline(F.arrays_zip("doc_ids", "shares")).alias("doc_id", "share"))
         .groupBy("doc_id")
         .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            (n_known if train_tokens else F.lit(0).cast("bigint")).alias("n_known"),
+            total("n_tokens").cast("bigint").alias("n_tokens"),
+            n_known.cast("bigint").alias("n_known"),
             F.lit(int(train_tokens)).cast("bigint").alias("train_tokens"),
-            F.sum("base_score").alias("base_score"),
-            (F.sum("base_score") + F.sum("log_factor")).alias("score"),
+            total("base_score").alias("base_score"),
+            (total("base_score") + total("log_factor")).alias("score"),
         )
     )
 
@@ -744,15 +855,9 @@ def document_likelihood(
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(1)
 
-    # Once the model is saved, its shuffles would only take up the disk that scoring needs. So
-    # Spark releases them as each query ends, and not at some later garbage collection.
-    release_shuffles = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    setting_before = spark.conf.get(release_shuffles)
-    spark.conf.set(release_shuffles, "true")
-    try:
+    # Once the model is saved, its shuffles would only take up the disk that scoring needs.
+    with releasing_shuffles(spark):
         train_trigram_model(documents.where(~held_out), model_dir)
-    finally:
-        spark.conf.set(release_shuffles, setting_before)
 
     return score_documents(documents, model_dir).select(
         "doc_id",

@@ -1,220 +1,449 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or but for a few words.
 
-The edits allowed grow with a line's length, so neighbours are found through phrases, runs of a few
-words. Of k + 1 phrases that do not overlap, k edits leave one as it was. All phrases are put in
-one order, and a line emits its first ones until k + 1 of them do not overlap. Two lines within k
-edits then emit a phrase in common (Xiao et al., 2008), and their edit distance is checked.
+Two runs of words that are one edit apart become equal if each may lose a word. So lines emit their
+deletion variants as hashed keys, equal keys are joined, and the lines that meet are compared by
+edit distance. A line that is allowed one edit emits its whole deletion neighbourhood.
 
-Any order finds every neighbour. Common phrases come last only so that few strangers meet.
+With k edits that would be its length to the power of k. A longer line is therefore cut into
+segments of ``words_per_edit`` words, and the edits cannot spoil them all:
+
+* The first and the last segment emit all their variants, so it takes two edits to spoil each.
+* The next k - 3 segments emit the variants without their first or last word. Wherever such a
+  segment lies intact in another line, one of the two starts at an even place, and that line emits
+  the variants at all even places where it can lie.
+
+Nearly all keys are a single line's, and are dropped before anything is attached to them. A line is
+then compared with the earliest line of each of its keys, which settles most. Where many lines share
+a key and stay unsettled, as those of a template do, they are split by the rest of their words.
 """
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamline.llm.texts import WORD, hashed_words, text_slices
-from loamline.operators.tables import shared_folder
-
-# A phrase is hashed as a polynomial modulo 2^64. Its key is that hash under how common it is.
-BASE = np.uint64(0x9E3779B97F4A7C15)
-HASH_BITS = 58
-LAST_KEY = np.iinfo(np.int64).max
+from loamline.llm.frames import broadcast_if_small, releasing_shuffles
+from loamline.llm.hashing import Sequences, places_within, scramble
+from loamline.llm.texts import WORD, cut_bytes, hashed_words, text_bytes, text_slices
+from loamline.operators.ordering import materialise
+from loamline.operators.tables import new_output_dir
 
-# The order of phrases is taken from this share of the texts. No result depends on it.
-SAMPLED_SHARE = 0.02
-COMMON_PHRASES = 500_000
+SLICE_BYTES = 1 << 20
+BYTES_PER_BUCKET = 24 << 20
 
-# The filter on suspect lines has at most this many rows of 64 bits, whatever the corpus.
-FILTER_SLOTS = 1 << 18
+# A key travels as 8 bytes: its upper bits, and below them its line's number within a block.
+LINE_BITS = 24
+LINE_MASK = (1 << LINE_BITS) - 1
+HOME_COPIES = 16
 
-SLICE_BYTES = 1 << 20
+# More open lines than this under one key are a crowd, which is split so many times at the most.
+CROWD_LINES = 32
+SPLITS = 2
+TILE_LINES = 1024
+SKETCH_NUMBERS = 8
+SMALLER_KEYS = 16
 
 DESCRIBED_LINE = """
-    doc_id bigint, text_hash int, line_no int, digest binary,
-    words int, low bigint, high bigint, keys array<bigint>
+    doc_id bigint, text_hash int, line_no int, digest binary, n_lines int, text binary
+"""
+SUSPECT = """
+    line struct<doc_id: bigint, text_hash: int, line_no: int, n_lines: int>, keys array<bigint>,
+    words array<bigint>, sketch array<bigint>
 """
 
 
-def phrase_hashes(words: np.ndarray, phrase_words: int) -> np.ndarray:
-    """The hash of the phrase that starts at each word. The last ones wrap around."""
-    hashes = np.zeros(len(words), np.uint64)
-    for offset in range(phrase_words):
-        hashes = (hashes + np.roll(words, -offset)) * BASE
-    return (hashes >> 64 - HASH_BITS).view(np.int64)
-
-
-def leading_phrases(keys: np.ndarray, line: np.ndarray, edits: np.ndarray, span: int) -> np.ndarray:
-    """Mark each line's smallest keys, up to where ``edits + 1`` of the phrases do not overlap.
-
-    ``keys`` has the phrase of ``span`` words at each word of all lines, or ``LAST_KEY`` if it runs
-    past its line. If too few phrases are found apart from each other, all of a line's are marked.
-    """
-    free, apart = keys.copy(), np.zeros(len(keys), bool)
-    while (chosen := free < LAST_KEY).any():
-        # Equal keys go by the parity of their runs of places, so a repeated phrase is no chain.
-        even = np.arange(len(keys)) // span % 2 == 0
-        for gap in range(1, span):
-            left, right = free[:-gap], free[gap:]
-            left_wins = (left < right) | ((left == right) & (even[:-gap] | ~even[gap:]))
-            chosen[:-gap] &= left_wins
-            chosen[gap:] &= ~left_wins
-        apart |= chosen
-        places = np.flatnonzero(chosen)
-        for gap in range(1 - span, span):
-            free[np.clip(places + gap, 0, len(keys) - 1)] = LAST_KEY
-
-    places = np.flatnonzero(apart)
-    places = places[np.argsort(keys[places])]
-    places = places[np.argsort(line[places], kind="stable")]
-    found = np.bincount(line[places], minlength=len(edits))
-    enough = found > edits
-    limit = np.full(len(edits), LAST_KEY - 1)
-    limit[enough] = keys[places[(np.cumsum(found) - found + edits)[enough]]]
-    return (keys <= limit[line]) & (edits > 0)[line]
-
-
-def describe_lines(
-    batch: pa.RecordBatch, common: pd.Series, max_edits: int, words_per_edit: int
-) -> pa.RecordBatch:
-    """For each line that has a word: a 128-bit hash of its words, its sketch and its keys."""
+def describe_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each line that has a word: its place, a 128-bit hash of its words, and its text."""
     split = pc.split_pattern(batch["text"], "\n")
-    document = pc.list_parent_indices(split).to_numpy()
-    hashes, words, lengths = hashed_words(split.flatten())
-    words = hashes[words]
-
+    hashes, lengths, _ = hashed_words(split.flatten())
     filled = np.flatnonzero(lengths)
-    document, lengths = document[filled], lengths[filled]
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    raw = memoryview(words.view(np.uint8))
+    document = pc.list_parent_indices(split).to_numpy()[filled]
+    bounds = np.append(0, np.cumsum(lengths[filled]))
+    raw = memoryview(hashes.view(np.uint8))
     digests = [xxhash.xxh3_128_digest(raw[a:b]) for a, b in pairwise((8 * bounds).tolist())]
-
-    # Each word flips one of the 128 bits of its line's sketch, so an edit changes two at most.
-    flips = np.uint64(1) << (words & 63)
-    low, high = (
-        np.bitwise_xor.reduceat(flips * (words >> 6 & 1 == half), bounds[:-1]).view(np.int64)
-        for half in (0, 1)
-    )
-
-    # With phrases of this length, the longer of two near lines has more than edits can spoil.
-    span = words_per_edit // 2
-    line = np.repeat(np.arange(len(lengths)), lengths)
-    keys = phrase_hashes(words, span)
-    commonness = np.append(common.to_numpy(), 0)[common.index.get_indexer(keys)]
-    keys = commonness << HASH_BITS | keys
-    keys[np.arange(len(words)) + span > bounds[1:][line]] = LAST_KEY
-    # A neighbour may be longer by as many words as there are edits, which allows it more of them.
-    edits = np.minimum(lengths // (words_per_edit - 1), max_edits)
-    leading = leading_phrases(keys, line, edits, span)
-    offsets = np.searchsorted(np.flatnonzero(leading), bounds).astype(np.int32)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(document),
             "text_hash": batch["text_hash"].take(document),
             "line_no": (filled - split.offsets.to_numpy()[document]).astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
-            "words": lengths.astype(np.int32),
-            "low": low,
-            "high": high,
-            "keys": pa.ListArray.from_arrays(offsets, keys[leading]),
+            "n_lines": np.bincount(document)[document].astype(np.int32),
+            "text": split.flatten().take(filled).cast(pa.binary()),
         }
     )
 
 
-def edit_distance(one: list[bytes], other: list[bytes]) -> int:
-    """The fewest insertions, deletions and replacements of words that turn one into the other.
+def word_codes(lines: pa.Array) -> pa.Array:
+    """Each line's words as hashes under their lengths, so that rare words tend to be greater."""
+    hashes, lengths, word_bytes = hashed_words(lines)
+    codes = (np.minimum(word_bytes, 15) - 8) << 60 | (hashes >> 4).view(np.int64)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), codes)
+
+
+def flat_words(lines: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some lines one after another, and each line's start and length."""
+    lengths = np.diff(lines.offsets.to_numpy()).astype(np.int64)
+    return lines.flatten().to_numpy(), np.cumsum(lengths) - lengths, lengths
+
+
+def deletion_variants(lines: pa.ListArray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some lines with segments of ``span`` words, and the index of each key's line."""
+    words, starts, lengths = flat_words(lines)
+    # A neighbour may be longer by a word for each edit, which allows it more of them.
+    short = np.flatnonzero((lengths >= span - 1) & (lengths < 2 * span))
+    long = np.flatnonzero(lengths >= 2 * (span - 1))
+    line = np.concatenate([short, long, long])
+    sizes = np.append(lengths[short], np.full(2 * len(long), span))
+    begins = np.concatenate([starts[short], starts[long], starts[long] + lengths[long] - span])
+    segments = Sequences(words[np.repeat(begins, sizes) + places_within(sizes)], sizes)
+    distinct = segments.opens_run()
+
+    # Some inner segment is intact with two edits before it and two, and as many segments, after.
+    reach = np.maximum(lengths - 4 * span + 6, 0)
+    inner_line, place = np.repeat(np.arange(len(lines)), reach), places_within(reach) + span - 2
+    places = np.arange(lengths.max())
+    emitted = ((places % 2 == 0) | (places % span < 2))[place]
+    inner_line = inner_line[emitted]
+    at = starts[inner_line] + place[emitted]
+    wide = words.astype(np.uint64)
+    inner = sum(wide[at + n] * factor for n, factor in enumerate(scramble(np.arange(1, span))))
+    is_new = (np.diff(inner, prepend=inner[:1]) != 0) | (np.diff(inner_line, prepend=-1) != 0)
+
+    keys = [segments.hashes[: len(short)], segments.deleted()[distinct], inner[is_new]]
+    owners = [short, np.repeat(line, sizes)[distinct], inner_line[is_new]]
+    return scramble(np.concatenate(keys)), np.concatenate(owners)
+
+
+def variant_blocks(lines: pa.RecordBatch, span: int, buckets: int) -> pa.RecordBatch:
+    """The keys of consecutively numbered lines, packed into a block for each ``home`` bucket.
+
+    A key goes home ``HOME_COPIES`` times at the most. Any more go to a bucket that is these lines'
+    own, so that no bucket is hot.
+    """
+    first_line = lines["line"][0].as_py()
+    keys, line = deletion_variants(word_codes(lines["text"]), span)
+    keys = keys.view(np.int64)
+    block = 2 * ((keys & LINE_MASK) * buckets >> LINE_BITS)
+    # Only a key whose last 16 bits are frequent can be so itself.
+    frequent = np.flatnonzero((np.bincount(keys & 0xFFFF) > HOME_COPIES)[keys & 0xFFFF])
+    block[frequent] += pd.Series(frequent).groupby(keys[frequent]).cumcount() >= HOME_COPIES
+
+    order = np.argsort(block.astype(np.min_scalar_type(2 * buckets)), kind="stable")
+    entries, block = (keys & ~LINE_MASK | line)[order], block[order]
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    packed = cut_bytes(entries.view(np.uint8), 8 * np.append(starts, len(entries)))
+    return pa.record_batch(
+        {
+            "bucket": np.where(block[starts] & 1, ~first_line, block[starts] >> 1),
+            "home": block[starts] >> 1,
+            "first_line": np.full(len(starts), first_line),
+            "entries": packed.cast(pa.binary()),
+        }
+    )
+
+
+def join_variants(blocks: pa.Table) -> pa.Table:
+    """The ``key`` and ``line`` of each variant in a bucket that occurs more than once.
 
-    A column of the table of distances is kept as the bits of two numbers: where it goes up by one,
-    and where it goes down (Myers, 1999).
+    Near lines share many variants. So a key is replaced by a hash of its set of lines, which makes
+    those keys one, unless some of its lines may have gone to another bucket.
     """
-    places = {}
-    for at, word in enumerate(one):
-        places[word] = places.get(word, 0) | 1 << at
-    everywhere = (1 << len(one)) - 1
-    up, down = everywhere, 0
-    for word in other:
-        equal = places.get(word, 0) | down
-        level = ((equal & up) + up ^ up) | equal
-        rises, falls = (down | ~(level | up)) << 1 | 1, (up & level) << 1
-        up, down = (falls | ~(level | rises)) & everywhere, level & rises & everywhere
-    return len(other) + up.bit_count() - down.bit_count()
-
-
-def near_copies(
-    lines: DataFrame, texts: DataFrame, max_edits: int, words_per_edit: int
-) -> DataFrame:
-    """The position of each of the distinct ``lines`` that is near to an earlier one."""
-
-    @F.pandas_udf("boolean")
-    def is_near(texts: pd.Series, earlier_texts: pd.Series) -> pd.Series:
-        verdicts = []
-        for one, other in zip(map(bytes.split, texts), map(bytes.split, earlier_texts)):
-            edits = min(max_edits, max(len(one), len(other)) // words_per_edit)
-            verdicts.append(edit_distance(one, other) <= edits)
-        return pd.Series(verdicts, dtype=bool)
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The later line of each pair whose texts are within the bound."""
-        # A Bloom filter spares most other lines the shuffle; the joins after it are exact.
-        slot = F.pmod(F.hash("line"), F.lit(FILTER_SLOTS)).alias("slot")
-        bit = F.pmod(F.xxhash64("line"), F.lit(64)).cast("int")
-        flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        wanted = pairs.select(F.explode(F.array("line", "earlier")).alias("line"))
-        bloom = wanted.groupBy(slot).agg(F.bit_or(flag).alias("bits"))
-        numbered_lines = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-        suspects = (
-            texts.select("doc_id", "text_hash", numbered_lines)
-            .select(F.struct("doc_id", "text_hash", "line_no").alias("line"), "text")
-            .select("line", F.col("text").cast("binary"), slot)
-            .join(F.broadcast(bloom), "slot")
-            .where(F.bit_get("bits", bit) == 1)
-            .select("line", "text")
-            .distinct()
-            .checkpoint()
-        )
-        earlier_lines = suspects.withColumnsRenamed({"line": "earlier", "text": "earlier_text"})
-        return (
-            pairs.join(suspects, "line")
-            .join(earlier_lines, "earlier")
-            .where(is_near("text", "earlier_text"))
-            .select("line")
+    data, bounds = text_bytes(blocks["entries"].cast(pa.large_binary()).combine_chunks())
+    entries, is_home = data.view(np.int64), blocks["bucket"][0].as_py() >= 0
+    shared = np.flatnonzero(pd.Series(entries >> LINE_BITS).duplicated(keep=False) | (not is_home))
+    block = np.searchsorted(bounds, 8 * shared, "right") - 1
+    keys = entries[shared] & ~LINE_MASK | blocks["home"].to_numpy()[block]
+    lines = blocks["first_line"].to_numpy()[block] + (entries[shared] & LINE_MASK)
+    if is_home:
+        distinct, group = np.unique(keys, return_inverse=True)
+        line_sets = np.zeros(len(distinct), np.int64)
+        np.add.at(line_sets, group, scramble(lines).view(np.int64))
+        shares, copies = np.unique(group * len(bounds) + block, return_counts=True)
+        incomplete = shares[copies >= HOME_COPIES] // len(bounds)
+        line_sets[incomplete] = distinct[incomplete]
+        kept = ~pd.Series(line_sets).duplicated().to_numpy()[group]
+        keys, lines = line_sets[group[kept]], lines[kept]
+    return pa.table({"key": keys, "line": lines})
+
+
+def find_suspects(lines: DataFrame, span: int) -> DataFrame:
+    """The lines that share a deletion variant, with those ``keys``, their words and their sketch.
+
+    There are two variants for every three words, so they cross the shuffle packed into blocks.
+    """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total_bytes = lines.agg(F.sum("bytes")).first()[0] or 0
+    buckets = min(max(partitions, total_bytes // BYTES_PER_BUCKET), LINE_MASK)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 2 * SLICE_BYTES):
+            jumps = np.flatnonzero(np.diff(batch["line"].to_numpy()) != 1) + 1
+            for begin, end in pairwise([0, *jumps, len(batch)]):
+                yield variant_blocks(batch[begin:end], span, buckets)
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            words = word_codes(batch["text"])
+            columns = [batch["first"], batch["keys"], words, sketches(words)]
+            yield pa.record_batch(columns, ["line", "keys", "words", "sketch"])
+
+    keys = (
+        lines.select("line", "text")
+        .mapInArrow(pack, "bucket bigint, home bigint, first_line bigint, entries binary")
+        .groupBy("bucket")
+        .applyInArrow(join_variants, "key bigint, line bigint")
+        .repartition("line")
+        .distinct()
+        .groupBy("line")
+        .agg(F.collect_list("key").alias("keys"))
+        .checkpoint()
+    )
+    return lines.join(keys, "line").mapInArrow(describe, SUSPECT).checkpoint()
+
+
+def sketches(lines: pa.ListArray) -> pa.ListArray:
+    """A few numbers for each line. Each word flips one of their bits, so an edit flips two."""
+    words, _, lengths = flat_words(lines)
+    line = np.repeat(np.arange(len(lines)), lengths)
+    # A word flips another bit each time, or its repeats would cancel out.
+    distinct, repeats = np.unique(line << 32 | words & 0xFFFFFFFF, return_counts=True)
+    bits = scramble(np.repeat(distinct << 32, repeats) | places_within(repeats)).view(np.int64)
+    numbers = np.zeros(len(lines) * SKETCH_NUMBERS, np.int64)
+    number = line * SKETCH_NUMBERS + (bits >> 6 & SKETCH_NUMBERS - 1)
+    np.bitwise_xor.at(numbers, number, 1 << (bits & 63))
+    return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * SKETCH_NUMBERS, numbers)
+
+
+def rest_variants(words: np.ndarray, template: np.ndarray, span: int) -> np.ndarray:
+    """The keys that split a crowd, whose earliest line is taken for its ``template``.
+
+    Put a line's words in order: those that the template lacks first, then the rarer. Of the first
+    k + 1, a neighbour lacks k at the most, so the two share a variant with k of them deleted.
+    """
+    rarest_first, template = np.sort(words)[::-1], np.sort(template)
+    is_shared = template.take(np.searchsorted(template, rarest_first), mode="clip") == rarest_first
+    return np.unique(rarest_first[np.argsort(is_shared, kind="stable")[: len(words) // span + 1]])
+
+
+def within_edits(ones: pa.ListArray, others: pa.ListArray, edits: np.ndarray) -> np.ndarray:
+    """Whether each pair of lines is at most so many insertions, deletions and replacements apart.
+
+    Edit by edit, every diagonal of the table of distances is followed as far as the words agree
+    (Ukkonen, 1985). A pair is left as soon as it is decided, and takes memory by its length. It is
+    not begun if too many of its words have no counterpart anywhere in the other line.
+    """
+    words, starts, lengths = flat_words(ones)
+    other_words, other_starts, other_lengths = flat_words(others)
+    surplus = np.zeros(len(words) + len(other_words), np.int32)
+    for sign, own, sizes in ((1, words, lengths), (-1, other_words, other_lengths)):
+        within = (own & 0x7FFFFFFF) * np.repeat(lengths + other_lengths, sizes) >> 31
+        np.add.at(surplus, np.repeat(starts + other_starts, sizes) + within, np.int32(sign))
+    unmatched = np.add.reduceat(np.abs(surplus), starts + other_starts)
+
+    near = np.zeros(len(edits), bool)
+    pairs = np.flatnonzero(unmatched + np.abs(lengths - other_lengths) <= 2 * edits)
+    reach, spent = np.zeros((len(pairs), 1), np.int64), 0
+    while len(pairs):
+        diagonals = np.arange(-spent, spent + 1)
+        limit = np.minimum(lengths[pairs, None], other_lengths[pairs, None] - diagonals)
+        reach = np.minimum(reach, limit)
+        at, other_at = starts[pairs, None] + reach, other_starts[pairs, None] + diagonals + reach
+        agree = words.take(at, mode="clip") == other_words.take(other_at, mode="clip")
+        moving, ahead = np.flatnonzero(agree & (reach < limit)), np.arange(8)
+        while len(moving):
+            these = words.take(at.flat[moving][:, None] + ahead, mode="clip")
+            agree = these == other_words.take(other_at.flat[moving][:, None] + ahead, mode="clip")
+            run = np.where(agree.all(axis=1), len(ahead), agree.argmin(axis=1))
+            reach.flat[moving] = np.minimum(reach.flat[moving] + run, limit.flat[moving])
+            moving = moving[(run == len(ahead)) & (reach.flat[moving] < limit.flat[moving])]
+            ahead = ahead[-1] + 1 + np.arange(min(4 * len(ahead), 512))
+
+        is_last = diagonals == (other_lengths - lengths)[pairs, None]
+        near[pairs] = (is_last & (reach == limit)).any(axis=1)
+        undecided = ~near[pairs] & (edits[pairs] > spent)
+        wider = np.full((undecided.sum(), len(diagonals) + 4), -1)
+        wider[:, 2:-2] = reach[undecided]
+        reach = np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1)
+        pairs, spent = pairs[undecided], spent + 1
+    return near
+
+
+class EditBound(NamedTuple):
+    max_edits: int
+    words_per_edit: int
+
+    def edits(self, length: Column, other_length: Column) -> Column:
+        by_length = F.floor(F.greatest(length, other_length) / self.words_per_edit)
+        return F.least(by_length, F.lit(self.max_edits))
+
+
+def compare_pairs(pairs: DataFrame, suspects: DataFrame, bound: EditBound) -> DataFrame:
+    """Fetch the words of each ``line`` and its ``earlier`` one, and say whether it ``is_near``.
+
+    A pair that is ``in_crowd`` also gets the ``variants`` of the line's rest.
+    """
+
+    @F.arrow_udf("is_near boolean, variants array<bigint>")
+    def compare(ones: pa.Array, others: pa.Array, edits: pa.Array, in_crowd: pa.Array) -> pa.Array:
+        variants = [[]] * len(ones)
+        for at in np.flatnonzero(in_crowd).tolist():
+            words, template = ones[at].values.to_numpy(), others[at].values.to_numpy()
+            variants[at] = rest_variants(words, template, bound.words_per_edit).tolist()
+        near = within_edits(ones, others, edits.to_numpy())
+        return pa.StructArray.from_arrays(
+            [pa.array(near), pa.array(variants, pa.list_(pa.int64()))], ["is_near", "variants"]
         )
 
-    keys = lines.select(
-        F.struct("line", "words", "low", "high").alias("own"),
-        F.explode(F.array_distinct("keys")).alias("key"),
+    texts = suspects.select("line", "words")
+    edits = bound.edits(F.size("words"), F.size("earlier_words"))
+    return (
+        pairs.join(texts, "line")
+        .join(texts.toDF("earlier", "earlier_words"), "earlier")
+        .withColumn("compared", compare("words", "earlier_words", edits, "in_crowd"))
+        .select(*pairs.columns, "compared.*")
     )
-    shared = keys.groupBy("key").count().where(F.col("count") > 1).select("key").checkpoint()
-    keys = keys.join(shared, "key", "left_semi").checkpoint()
 
-    own, other = F.col("own"), F.col("other")
-    edits = F.least(F.floor(F.greatest(own.words, other.words) / words_per_edit), F.lit(max_edits))
-    flipped = sum(F.bit_count(own[half].bitwiseXOR(other[half])) for half in ("low", "high"))
-    may_be_near = (flipped + F.abs(own.words - other.words) <= 2 * edits) & (other.line < own.line)
-    pair = [own.line.alias("line"), other.line.alias("earlier")]
-
-    # One earlier neighbour settles a line, so the earliest line of each key is tried first. That
-    # way a template filled in a million times makes no square.
-    earliest = keys.groupBy("key").agg(F.min("own").alias("other"))
-    first_pairs = keys.join(earliest, "key").where(may_be_near).select(pair).distinct().checkpoint()
-    settled = verified(first_pairs).checkpoint()
-
-    # Every line still open meets all earlier lines that share a key with it, settled or not.
-    other_pairs = (
-        keys.join(settled, own.line == settled.line, "left_anti")
-        .join(keys.withColumnRenamed("own", "other"), "key")
-        .where(may_be_near)
-        .select(pair)
-        .subtract(first_pairs)
+
+def with_openness(lines: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add ``is_open``: whether no earlier neighbour of the line has been found yet."""
+    closed = settled.distinct().withColumn("is_open", F.lit(False))
+    return lines.join(closed, "line", "left").fillna({"is_open": True})
+
+
+def in_groups(lines: DataFrame) -> DataFrame:
+    """For each of the lines' ``keys`` within a ``scope``, its lines up to the last open one.
+
+    Each comes with the key's earliest line, and with whether its open lines are a crowd.
+    """
+    members = (
+        lines.select("line", "is_open", "scope", "keys")
         .checkpoint()
+        .withColumn("key", F.explode("keys"))
+        .select("line", "is_open", F.xxhash64("scope", "key").alias("key"))
+    )
+    groups = members.groupBy("key").agg(
+        F.min("line").alias("earlier"),
+        F.max(F.when(F.col("is_open"), F.col("line"))).alias("last_open"),
+        F.ceil(F.count_if("is_open") / TILE_LINES).alias("tiles"),
+        (F.count_if("is_open") > CROWD_LINES).alias("in_crowd"),
+    )
+    # Stored, the groups are a plain input to the join, where Spark can split a hot one.
+    groups = groups.where(F.col("last_open") > F.col("earlier")).checkpoint()
+    return members.join(groups, "key").where(F.col("line") <= F.col("last_open")).checkpoint()
+
+
+def remaining_pairs(members: DataFrame, suspects: DataFrame, bound: EditBound) -> DataFrame:
+    """Each open line with the earlier ones of its key that their sketches cannot rule out.
+
+    The open lines of a large group are dealt into tiles, each of which is offered the whole group.
+    """
+    described = F.struct("line", F.size("words").alias("words"), "sketch")
+    # Two lines that meet under one of these smaller keys need not meet again.
+    smaller_keys = F.slice("groups", 1, F.least("place", F.lit(SMALLER_KEYS)))["key"]
+    members = (
+        members.groupBy("line")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "tiles"))).alias("groups"))
+        .join(suspects.select("line", "is_open", described.alias("own")), "line")
+        .select("is_open", "own", "groups", F.posexplode("groups").alias("place", "group"))
+        .select("group.*", "is_open", F.col("own").withField("met", smaller_keys).alias("own"))
+        .checkpoint()
+    )
+    own, other = F.col("own"), F.col("other")
+    asking = members.where(F.col("is_open")).withColumn("tile", F.pmod(F.hash(own.line), "tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    offered = members.select("key", own.alias("other"), every_tile.alias("tile"))
+
+    differences = [own.sketch[n].bitwiseXOR(other.sketch[n]) for n in range(SKETCH_NUMBERS)]
+    flipped, edits = sum(map(F.bit_count, differences)), bound.edits(own.words, other.words)
+    may_be_near = flipped + F.abs(own.words - other.words) <= 2 * edits
+    return (
+        asking.join(offered, ["key", "tile"])
+        .where((other.line < own.line) & may_be_near & ~F.arrays_overlap(own.met, other.met))
+        .select(own.line.alias("line"), other.line.alias("earlier"))
+        .distinct()
+        .withColumn("in_crowd", F.lit(False))
+    )
+
+
+def near_copies(suspects: DataFrame, bound: EditBound) -> DataFrame:
+    """Each ``line`` among the suspects that is near to an earlier one."""
+    length, span = F.size("words"), bound.words_per_edit
+    # Lines meet only within a class of lengths: their own, or that of their longest neighbour.
+    classes = [F.floor(F.log(4.0, words)) for words in (length, length + length / (span - 1))]
+    scope = F.explode(F.array_distinct(F.array(classes)))
+    members = in_groups(suspects.withColumns({"scope": scope, "is_open": F.lit(True)}))
+
+    settled, unsplit, tried = members.select("line").limit(0), members.limit(0), members
+    in_crowd = F.col("in_crowd")
+    # The small groups that have one earliest line stay together, under the key 0.
+    keys = F.concat("variants", F.array_repeat(F.lit(0), F.col("in_few").cast("int"))).alias("keys")
+    for _ in range(SPLITS):
+        pairs = (
+            tried.where(F.col("line") > F.col("earlier"))
+            .groupBy("line", "earlier")
+            .agg(F.bool_or(in_crowd).alias("in_crowd"), F.bool_or(~in_crowd).alias("in_few"))
+        )
+        verdicts = (
+            compare_pairs(pairs, suspects, bound)
+            .select("line", "is_near", F.xxhash64("earlier").alias("scope"), keys)
+            .checkpoint()
+        )
+        settled = settled.union(verdicts.where(F.col("is_near")).select("line"))
+        members = in_groups(with_openness(verdicts, settled))
+        unsplit, tried = unsplit.union(members.where(~in_crowd)), members.where(in_crowd)
+        suspects = suspects.join(unsplit.union(tried), "line", "left_semi").checkpoint()
+        if tried.isEmpty():
+            break
+
+    # What is left are groups with few open lines, and crowds that no word tells apart.
+    pairs = remaining_pairs(unsplit.union(tried), with_openness(suspects, settled), bound)
+    return settled.union(compare_pairs(pairs, suspects, bound).where("is_near").select("line"))
+
+
+def changed_documents(texts: DataFrame, bound: EditBound) -> DataFrame:
+    """The ``key`` of each text that loses a line, with the numbers of the lines ``staying``."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(describe_lines, text_slices(batches, SLICE_BYTES))
+
+    lines = (
+        texts.mapInArrow(describe, DESCRIBED_LINE)
+        .groupBy("digest")
+        .agg(
+            F.min(F.struct("doc_id", "text_hash", "line_no", "n_lines")).alias("first"),
+            F.first("text").alias("text"),
+        )
+        .select(F.monotonically_increasing_id().alias("line"), "first", "text")
+        .withColumn("bytes", F.length("text"))
+    )
+    # A table is half the size of a checkpoint, and most steps need only some of its columns.
+    lines = materialise(lines, new_output_dir(texts.sparkSession, "line_dedup"), "lines")
+    verdicts = lines.select("first", F.lit(False).alias("is_near"))
+    if bound.max_edits > 0:
+        near = near_copies(find_suspects(lines, bound.words_per_edit), bound)
+        verdicts = verdicts.union(near.withColumn("is_near", F.lit(True)))
+
+    def numbers(condition: Column) -> Column:
+        return F.collect_list(F.when(condition, F.col("line_no")))
+
+    # Each text is listed beside its lines, so that one is found even if none of them is a first.
+    staying = F.array_except(numbers(~F.col("is_near")), numbers(F.col("is_near")))
+    return (
+        verdicts.select("first.*", "is_near")
+        .unionByName(texts.drop("text").distinct(), allowMissingColumns=True)
+        .repartition("doc_id", "text_hash")
+        .groupBy("doc_id", "text_hash")
+        .agg(staying.alias("staying"), F.max("n_lines").alias("n_lines"))
+        .where(F.col("n_lines").isNull() | (F.size("staying") < F.col("n_lines")))
+        .select(F.struct("doc_id", "text_hash").alias("key"), "staying")
     )
-    return settled.unionByName(verified(other_pairs))
 
 
 def deduplicate_lines(
@@ -225,7 +454,7 @@ def deduplicate_lines(
     Lines are ordered by ``doc_id`` and then by their place, and compared word by word, so spacing
     does not matter. Two are near if they are at most one edit apart for every ``words_per_edit``
     words of the longer, so short lines must be equal. ``max_edits``, if given, bounds the edits
-    however long the lines are. Every such pair is found.
+    however long the lines are. Every such pair is found. Words are known by 64-bit codes.
 
     Returns every row with its ``text`` cleaned, ``n_lines`` (those with a word) and the numbers
     of its ``removed_lines``, from 0; columns of these names are replaced. Blank lines stay, and a
@@ -235,59 +464,19 @@ def deduplicate_lines(
         raise ValueError("words_per_edit must be at least 2, or every line is near to every other")
     if max_edits is None:
         max_edits = np.iinfo(np.int32).max
-    shared_folder(documents.sparkSession)
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     text_hash = F.hash("text").alias("text_hash")
     texts = documents.select(doc_id, text_hash, F.coalesce("text", F.lit("")).alias("text"))
-    line = F.struct("doc_id", "text_hash", "line_no").alias("line")
-
-    def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            hashes, words, _ = hashed_words(batch["text"])
-            yield pa.record_batch({"phrase": phrase_hashes(hashes[words], words_per_edit // 2)})
-
-    recurring = (
-        texts.select("text")
-        .sample(SAMPLED_SHARE, seed=0)
-        .mapInArrow(phrases, "phrase bigint")
-        .groupBy("phrase")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "phrase")
-        .limit(COMMON_PHRASES)
-        .select("phrase", F.least(F.floor(F.log2("count")), F.lit(30)).alias("commonness"))
-        .toArrow()
-    )
-    common = documents.sparkSession.sparkContext.broadcast(
-        pd.Series(recurring["commonness"].to_numpy(), recurring["phrase"].to_numpy())
-    )
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            yield describe_lines(batch, common.value, max_edits, words_per_edit)
-
-    features = [F.first(name).alias(name) for name in ("words", "low", "high", "keys")]
-    firsts = (
-        texts.mapInArrow(describe, DESCRIBED_LINE)
-        .groupBy("digest")
-        .agg(F.min(line).alias("line"), *features)
-        .drop("digest")
-        .checkpoint()
-    )
-
-    staying = (
-        firsts.join(near_copies(firsts, texts, max_edits, words_per_edit), "line", "left_anti")
-        .groupBy(F.struct("line.doc_id", "line.text_hash").alias("key"))
-        .agg(F.collect_list("line.line_no").alias("staying"))
-        .checkpoint()
-    )
+    with releasing_shuffles(documents.sparkSession):
+        changed = changed_documents(texts, EditBound(max_edits, words_per_edit))
+        changed = broadcast_if_small(changed, 4 * F.size("staying"))
 
     lines = F.col("lines")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
     filled = F.filter(numbers, lambda at: lines[at].rlike(WORD))
     left = F.array_except(numbers, "removed")
-    cleaned = F.when(
-        F.col("row.text").isNotNull(), F.array_join(F.transform(left, lambda at: lines[at]), "\n")
+    cleaned = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(
+        F.array_join(F.transform(left, lambda at: lines[at]), "\n")
     )
     row = (
         F.col("row")
@@ -300,10 +489,10 @@ def deduplicate_lines(
     # that filter would split the whole text again for each of its lines.
     return (
         documents.select(F.struct("*").alias("row"), key.alias("key"))
-        .join(staying, "key", "left")
+        .join(changed, "key", "left")
         .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         .withColumn("filled", filled)
-        .withColumn("removed", F.array_except("filled", F.coalesce("staying", F.array())))
+        .withColumn("removed", F.array_except("filled", F.coalesce("staying", "filled")))
         .select(F.inline(F.array(row)))
     )
 

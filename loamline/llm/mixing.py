@@ -183,14 +183,27 @@ def mix_sources(
 
 
 def mixed_documents(documents: DataFrame, weights: Weights, seed: int = 0) -> DataFrame:
-    """The mix as whole documents: each row, unchanged, as many times as ``mix_sources`` takes it.
+    """The mix as whole documents: each row as many times as ``mix_sources`` takes it.
 
-    At most two documents of a source are taken in part. They are rounded to whole copies.
+    At most two documents of a source are taken in part. They are rounded to whole copies. Each
+    copy gets the ``shard`` that drew its middle word; a column of that name is replaced.
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
+
+    def shard_of(copy: Column) -> Column:
+        def take(so_far: Column, draw: Column) -> Column:
+            shard = F.when(so_far["left"] >= 0, draw["shard"]).otherwise(so_far["shard"])
+            return F.struct((so_far["left"] - draw["n_words"]).alias("left"), shard.alias("shard"))
+
+        middle = F.floor((copy + 0.5) * F.col("taken") / copies)
+        start = F.struct(middle.alias("left"), F.col("draws")[0]["shard"].alias("shard"))
+        return F.aggregate("draws", start, take)["shard"]
+
+    shards = F.transform(F.array_repeat(F.lit(True), copies), lambda _, copy: shard_of(copy))
     return (
         mix_sources(documents, weights, seed=seed)
-        .select("row", F.explode(F.array_repeat(F.lit(True), copies)))
+        .select("row", F.explode(shards).alias("shard"))
+        .select(F.col("row").withField("shard", F.col("shard")).alias("row"))
         .select("row.*")
     )
 

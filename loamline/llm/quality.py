@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loamline.llm.frames import broadcast_if_small, fits_broadcast
 from loamline.llm.texts import WORD
 from loamline.operators.tables import shared_folder
 
@@ -27,13 +28,15 @@ LADDER = {
     "mean_word_length": (30.0, 24.0, 18.0, 14.0, 12.0),
 }
 RUNGS = 5
+MAX_FALSE_REJECTION = 0.05
+RISK = 0.05
 
 
 def measure_quality(documents: DataFrame, stratum: str) -> DataFrame:
     """Count what the rules look at in each whole text, and find the first rung it fails.
 
-    All of it is worked out within the row. Repeated three-word windows are found by sorting the
-    text's windows, so a long text costs n log n.
+    All of it is worked out within the row, which is handed on as ``row``. Repeated three-word
+    windows are found by sorting the text's windows, so a long text costs n log n.
     """
     words, windows, starts = F.col("words"), F.col("windows"), F.col("repeat_starts")
     window_at = F.transform(
@@ -54,6 +57,7 @@ def measure_quality(documents: DataFrame, stratum: str) -> DataFrame:
     counts = (
         documents.select(
             "doc_id",
+            F.struct("*").alias("row"),
             F.col(stratum).alias("stratum"),
             F.xxhash64("text").alias("text_hash"),
             F.coalesce("text", F.lit("")).alias("text"),
@@ -68,6 +72,7 @@ def measure_quality(documents: DataFrame, stratum: str) -> DataFrame:
         .withColumn("repeat_starts", F.sort_array(repeated["at"]))
         .select(
             "doc_id",
+            "row",
             "stratum",
             "text_hash",
             F.size(words).cast("bigint").alias("n_words"),
@@ -166,12 +171,23 @@ def certify_rungs(
     )
 
 
+def with_reason(measures: DataFrame, rungs: DataFrame) -> DataFrame:
+    """Add each row's ``certified_rung``, and the ``reason`` to reject it, if there is one."""
+    reason = F.when(F.col("base_failed"), "base").when(
+        F.col("first_failure.rung") <= F.col("certified_rung"), F.col("first_failure.rule")
+    )
+    name_bytes = F.octet_length(F.col("tested_stratum").cast("string"))
+    rungs = broadcast_if_small(rungs.withColumnRenamed("stratum", "tested_stratum"), name_bytes)
+    own_stratum = F.col("stratum").eqNullSafe(F.col("tested_stratum"))
+    return measures.join(rungs, own_stratum, "left").withColumn("reason", reason)
+
+
 def judge_quality(
     documents: DataFrame,
     labels: DataFrame,
     stratum: str = "lang",
-    max_false_rejection: float = 0.05,
-    risk: float = 0.05,
+    max_false_rejection: float = MAX_FALSE_REJECTION,
+    risk: float = RISK,
 ) -> DataFrame:
     """Give every row its counts, the verdict ``kept``, and the ``reason`` if it is rejected.
 
@@ -182,18 +198,9 @@ def judge_quality(
     rung 0, the base rules alone. A null stratum is a stratum, and repeated rows are all returned.
     """
     shared_folder(documents.sparkSession)
-    measures = measure_quality(documents, stratum).checkpoint()
-    rungs = certify_rungs(measures, labels, max_false_rejection, risk).checkpoint()
-
-    reason = F.when(F.col("base_failed"), "base").when(
-        F.col("first_failure.rung") <= F.col("certified_rung"), F.col("first_failure.rule")
-    )
-    # Spark broadcasts the strata while they are few, and otherwise splits a hot one.
-    return measures.join(
-        rungs.withColumnRenamed("stratum", "tested_stratum"),
-        F.col("stratum").eqNullSafe(F.col("tested_stratum")),
-        "left",
-    ).select(
+    measures = measure_quality(documents, stratum).drop("row").checkpoint()
+    rungs = certify_rungs(measures, labels, max_false_rejection, risk)
+    return with_reason(measures, rungs).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -201,8 +208,8 @@ def judge_quality(
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        reason.isNull().alias("kept"),
-        reason.alias("reason"),
+        F.col("reason").isNull().alias("kept"),
+        "reason",
         "stratum",
         F.coalesce("certified_rung", F.lit(0)).alias("certified_rung"),
         "text_hash",
@@ -212,18 +219,22 @@ def judge_quality(
 def keep_good_documents(
     documents: DataFrame, labels: DataFrame, stratum: str = "lang"
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    kept = (
-        judge_quality(documents, labels, stratum)
-        .where(F.col("kept"))
-        .select(F.struct("doc_id", "stratum", "text_hash").alias("key"))
-    )
-    key = F.struct("doc_id", F.col(stratum).alias("stratum"), F.xxhash64("text").alias("text_hash"))
-    return (
-        documents.select(F.struct("*").alias("row"), key.alias("key"))
-        .join(kept, "key", "left_semi")
-        .select("row.*")
-    )
+    """The rows that ``judge_quality`` keeps, unchanged.
+
+    The cutoffs are certified first, and then each row is judged where it is read, so no text is
+    shuffled. The first pass measures only the labelled texts if their ids fit a broadcast.
+    """
+    shared_folder(documents.sparkSession)
+    labelled, good_ids = documents, labels.where(F.col("quality") == 1).select("doc_id")
+    if fits_broadcast(good_ids):
+        labelled = documents.join(F.broadcast(good_ids), "doc_id", "left_semi")
+    evidence = measure_quality(labelled, stratum).drop("row").checkpoint()
+    rungs = certify_rungs(evidence, labels, MAX_FALSE_REJECTION, RISK)
+
+    # The generator stops the filter, which would otherwise split a text again for each word.
+    verdict = F.inline(F.array(F.struct("base_failed", "first_failure")))
+    measures = measure_quality(documents, stratum).select("row", "stratum", verdict)
+    return with_reason(measures, rungs).where(F.col("reason").isNull()).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamline.llm.frames import broadcast_if_small
 from loamline.llm.texts import runs_of_size
 from loamline.operators.tables import shared_folder
 
@@ -275,22 +276,24 @@ def simhash_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep, unchanged, exactly one row of each group: the one with the smallest id."""
-    key = F.struct("doc_id", "text_hash")
-    keepers = (
+    """Keep, unchanged, exactly one row of each group: the one with the smallest id.
+
+    Only the rows that go or repeat are listed. While that list fits a broadcast, no other text is
+    shuffled.
+    """
+    listed = broadcast_if_small(
         simhash_components(documents, shingle_words, max_distance)
-        .where(key == F.col("first"))
-        .select(key.alias("key"))
-    )
-    return (
-        documents.select(
-            F.struct("*").alias("row"),
-            F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
-        )
-        .join(keepers, "key", "left_semi")
-        .dropDuplicates(["key"])
-        .select("row.*")
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"), "first")
+        .count()
+        .where((F.col("key") != F.col("first")) | (F.col("count") > 1))
+        .select("key", (F.col("key") == F.col("first")).alias("stays_once"))
     )
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    rows = documents.select(F.struct("*").alias("row"), key).join(listed, "key", "left")
+    kept = rows.where(F.col("stays_once").isNull())
+    if not listed.where(F.col("stays_once")).isEmpty():
+        kept = kept.unionByName(rows.where(F.col("stays_once")).dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+
+from loamline.llm.hashing import places_within, scramble
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
 
+# For each number of bytes up to eight, a 64-bit mask of the bytes after them.
+FILLING = np.array([(1 << 64) - (1 << 8 * filled) for filled in range(9)], np.uint64)
+
 
 def runs_of_size(sizes: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Cut rows into ranges whose sizes, without the last row's, add up to less than ``size``."""
@@ -47,16 +51,23 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Split texts into words, and hash each distinct word once.
+    """The 64-bit hash of every word, the number of words in each text, and each word's bytes."""
+    data, bounds = text_bytes(texts)
+    in_word = np.pad((data != 0x20) & (data - 0x09 > 4), 1)
+    goes_on = in_word[:-1] & in_word[1:]
+    goes_on[bounds] = False
+    starts = np.flatnonzero(in_word[1:] & ~goes_on)
+    lengths = np.flatnonzero(in_word[:-1] & ~goes_on) - starts
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
 
-    Returns the 64-bit hashes of the distinct words, the index among them of every word in reading
-    order, and the number of words in each text.
-    """
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten()
-    filled = pc.binary_length(words).to_numpy() > 0
-    counts = np.bincount(pc.list_parent_indices(split).to_numpy()[filled], minlength=len(texts))
-    encoded = words.filter(filled).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes, encoded.indices.to_numpy(), counts
+    def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Eight bytes of a word, filled up with a byte that UTF-8 does not use."""
+        return eight_from[at] | FILLING[np.minimum(left, 8)]
+
+    hashes = scramble(chunks(starts, lengths))
+    longer = np.flatnonzero(lengths > 8)
+    more = lengths[longer] - 1 >> 3
+    word, skipped = np.repeat(longer, more), 8 + 8 * places_within(more)
+    terms = scramble(chunks(starts[word] + skipped, lengths[word] - skipped) ^ scramble(skipped))
+    hashes[longer] += np.add.reduceat(terms, np.cumsum(more) - more)
+    return hashes, np.diff(np.searchsorted(starts, bounds)), lengths

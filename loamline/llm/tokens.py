@@ -9,6 +9,7 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ PIECES_AT_ONCE = 256
 
 PIECES = """
     doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint,
-    sequence_id bigint, offset bigint, ids binary
+    shard int, sequence_id bigint, offset bigint, ids binary
 """
 
 
@@ -230,6 +231,13 @@ def balance_sequences(
     return placed
 
 
+class Packable(NamedTuple):
+    doc_id: int | None
+    shard: int | None
+    row_id: int
+    ids: bytes
+
+
 def pack_sequences(
     documents: DataFrame,
     tokenizer_path: str,
@@ -237,6 +245,7 @@ def pack_sequences(
     end_id: int = END_OF_DOCUMENT,
     model_width: int = 1024,
     pool_tokens: int = 4_000_000,
+    shard: str | None = None,
 ) -> DataFrame:
     """Tokenise documents and pack them into sequences of ``capacity`` tokens and even cost.
 
@@ -244,7 +253,8 @@ def pack_sequences(
     ``length``), its place in training (``sequence_id``, ``offset``) and its ``ids`` as
     little-endian 32-bit numbers. The pieces of a sequence come together and in order. A document
     ends with ``end_id``, so a null or empty text is one token. Repeated rows are each packed, and
-    are told apart by ``row_id``.
+    are told apart by ``row_id``. If ``shard`` names a column of numbers, a sequence holds the
+    documents of one ``shard`` only; otherwise all are in shard 0.
 
     Attention stays within a piece. In a transformer of ``model_width`` d, n tokens then take
     ``24 d² n + 4 d n²`` operations a layer, which is the cost that is balanced. Each task packs
@@ -255,21 +265,19 @@ def pack_sequences(
     worker = context.broadcast({"tokenizer": load_tokenizer(tokenizer_path)})
     end = end_id.to_bytes(4, "little")
 
-    def pools(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
+    def pools(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Packable]]:
         pool, size = [], 0
         for batch in text_slices(batches, PACK_SLICE_BYTES):
             pieces, bounds = pre_tokens(batch["text"])
             ids = encode_cached(pieces.dictionary, worker.value)
             by_text = pa.LargeListArray.from_arrays(bounds, ids.take(pieces.indices))
             joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-            for doc_id, row_id, text_ids in zip(
-                batch["doc_id"].to_pylist(), batch["row_id"].to_pylist(), joined
-            ):
-                pool.append((doc_id, row_id, text_ids + end))
-                size += len(text_ids) // 4 + 1
-                if size >= pool_tokens:
+            for row, text_ids in zip(batch.drop_columns("text").to_pylist(), joined):
+                if pool and (size >= pool_tokens or row["shard"] != pool[0].shard):
                     yield pool
                     pool, size = [], 0
+                pool.append(Packable(**row, ids=text_ids + end))
+                size += len(text_ids) // 4 + 1
         if pool:
             yield pool
 
@@ -277,8 +285,8 @@ def pack_sequences(
         first_sequence = None
         for pool in pools(batches):
             # A task's first row id starts a range of numbers that is the task's own.
-            first_sequence = pool[0][1] if first_sequence is None else first_sequence
-            lengths = [len(ids) // 4 for _, _, ids in pool]
+            first_sequence = pool[0].row_id if first_sequence is None else first_sequence
+            lengths = [len(document.ids) // 4 for document in pool]
             placed = balance_sequences(lengths, capacity, 1 / (6 * model_width))
             placed.sort(key=lambda piece: piece[3:])
             for begin in range(0, len(placed), PIECES_AT_ONCE):
@@ -286,14 +294,15 @@ def pack_sequences(
                 document, start, length, sequence, offset = np.array(some, np.int64).T
                 yield pa.record_batch(
                     {
-                        "doc_id": pa.array([pool[d][0] for d in document], pa.int64()),
-                        "row_id": [pool[d][1] for d in document],
+                        "doc_id": pa.array([pool[d].doc_id for d in document], pa.int64()),
+                        "row_id": [pool[d].row_id for d in document],
                         "start": start,
                         "length": length,
                         "doc_tokens": [lengths[d] for d in document],
+                        "shard": pa.array([pool[0].shard] * len(some), pa.int32()),
                         "sequence_id": first_sequence + sequence,
                         "offset": offset,
-                        "ids": [pool[d][2][4 * at : 4 * (at + n)] for d, at, n, _, _ in some],
+                        "ids": [pool[d].ids[4 * at : 4 * (at + n)] for d, at, n, _, _ in some],
                     }
                 )
             first_sequence += placed[-1][3] + 1
@@ -301,9 +310,11 @@ def pack_sequences(
 
     return (
         documents.select(
-            F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")
+            F.col("doc_id").cast("bigint"),
+            (F.col(shard).try_cast("int") if shard else F.lit(0)).alias("shard"),
+            F.coalesce("text", F.lit("")).alias("text"),
         )
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions("shard", "doc_id", "text")
         .withColumn("row_id", F.monotonically_increasing_id())
         .mapInArrow(pack, PIECES)
     )

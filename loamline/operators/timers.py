@@ -37,7 +37,7 @@ KEYED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A change adds readings to the window that ends ``at`` a tick, or is a version that holds from then.
+# A change adds readings to the window that ends ``at`` a tick, or is a version from then on.
 CHANGE = {
     "at": "bigint",
     "readings": "bigint",

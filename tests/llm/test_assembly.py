@@ -1,5 +1,6 @@
 """Mixing sources, and formatting preference pairs. The chat turns are made up for the test."""
 
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -30,6 +31,28 @@ def test_the_excess_of_small_sources_is_shared_again():
     assert mixing.capped_targets([100, 10], [0, 1], 3) == [0, 30]
 
 
+def targets_by_raising_the_level(sizes, weights):
+    """Raise all targets in step with their weights, each up to its cap, until all words are in."""
+
+    def at_level(level):
+        return [min(3 * size, level * weight) for size, weight in zip(sizes, weights)]
+
+    low, high = 0, 3 * sum(sizes)
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(at_level(middle)) < sum(sizes) else (low, middle)
+    return at_level(high)
+
+
+@given(st.lists(st.tuples(st.integers(0, 9) | st.integers(0, 9999), st.integers(0, 5)), min_size=1))
+def test_targets_equal_raising_a_common_level(sources):
+    sizes, weights = map(list, zip(*sources))
+
+    targets = mixing.capped_targets(sizes, weights, 3)
+
+    assert list(map(float, targets)) == pytest.approx(targets_by_raising_the_level(sizes, weights))
+
+
 @pytest.fixture(scope="module")
 def sourced_rows(odd_rows):
     sources = ["hot"] * 6 + ["Zebra", "émile", "b", None]
@@ -47,11 +70,12 @@ def test_sources_meet_their_targets_in_every_shard(spark, sourced_rows):
     for _, source, text in sourced_rows:
         sizes[source] += len(words_of(text))
     order = ["Zebra", "b", "empty", "hot", "odd", "tiny", "émile", None]
-    targets = mixing.capped_targets([sizes[s] for s in order], [1, 2, 3, 1, 2, 3, 1, 2], 3)
-    assert len(mixed) == len(sourced_rows) and sum(targets) == sizes.total()
+    targets = targets_by_raising_the_level([sizes[s] for s in order], [1, 2, 3, 1, 2, 3, 1, 2])
+    assert len(mixed) == len(sourced_rows) and sum(targets) == pytest.approx(sizes.total())
     for source, target in zip(order, targets):
         own = [row for row in mixed if row["row"]["source"] == source]
-        assert {(r["source_size"], r["target"]) for r in own} == {(sizes[source], float(target))}
+        [stated] = {(row["source_size"], row["target"]) for row in own}
+        assert stated == (sizes[source], pytest.approx(target, rel=1e-12))
         assert abs(sum(row["taken"] for row in own) - target) <= 16
         by_shard, showings = Counter(), []
         for row in own:
@@ -88,10 +112,14 @@ def test_whole_documents_are_repeated_or_left_out(spark, no_documents):
     mixed = mixing.mixed_documents(documents, {"large": 1, "small": 1}).collect()
 
     copies = defaultdict(list)
-    for row, count in Counter(mixed).items():
-        copies[row.source].append(count)
+    for (_, source, *_), count in Counter(row[:-1] for row in mixed).items():
+        copies[source].append(count)
     assert copies == {"large": [1] * 70, "small": [3] * 10}
-    assert set(mixed) <= set(documents.collect())
+    assert {row[:-1] for row in mixed} <= set(documents.collect())
+    draws = mixing.mix_sources(documents, {"large": 1, "small": 1}).collect()
+    assert Counter((row.doc_id, row.shard) for row in mixed) == Counter(
+        (row.doc_id, draw.shard) for row in draws for draw in row.draws
+    )
     assert mixing.mixed_documents(no_documents, (1, 2, 3)).collect() == []
 
 
@@ -104,6 +132,31 @@ def chat(*turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+def test_random_pairs_split_where_a_plain_loop_does(spark):
+    rng = random.Random(8)
+
+    def turns():
+        roles = rng.choices(["user", "assistant"], k=rng.randrange(4))
+        return [(role, rng.choice("ab")) for role in roles]
+
+    pairs = [(n, shared + turns(), shared + turns()) for n in range(500) for shared in [turns()]]
+    frame = spark.createDataFrame(pairs, f"pair_id int, chosen {TURNS}, rejected {TURNS}")
+
+    formatted = preferences.format_preferences(frame).orderBy("pair_id").collect()
+
+    assert len(formatted) == len(pairs)
+    for (_, chosen, rejected), row in zip(pairs, formatted):
+        shared = 0
+        while shared < min(len(chosen), len(rejected)) and chosen[shared] == rejected[shared]:
+            shared += 1
+        assert (row.prompt_turns, row.prompt) == (shared, chat(*chosen[:shared]))
+        for side, own in (("chosen", chosen[shared:]), ("rejected", rejected[shared:])):
+            assert row[side] == chat(*own)
+            assert [row[side][span.start : span.end] for span in row[f"{side}_mask"]] == [
+                f"{text}<|im_end|>" for role, text in own if role == "assistant"
+            ]
+
+
 def test_pairs_split_at_their_first_different_turn(spark):
     ask, yes, no = ("user", "Rain 😀?"), ("assistant", "Yes é."), ("assistant", "No.")
     thanks, long_answer = ("user", "Thanks"), ("assistant", "word " * 50_000)

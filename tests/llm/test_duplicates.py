@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,10 +202,12 @@ def test_lines_match_comparing_all_pairs(spark, max_edits, words_per_edit):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in rows_of(cleaned)} == expected
 
 
-@pytest.mark.parametrize("sampled_share", [0.0, 1.0])
-def test_longer_lines_may_differ_by_more_words(spark, monkeypatch, sampled_share):
+@pytest.mark.parametrize("crowd_lines, tile_lines", [(32, 1024), (2, 3)])
+def test_longer_lines_may_differ_by_more_words(spark, monkeypatch, crowd_lines, tile_lines):
     """Made-up lines with edits on both sides of the bound, some of them over very few words."""
-    monkeypatch.setattr(lines, "SAMPLED_SHARE", sampled_share)
+    monkeypatch.setattr(lines, "CROWD_LINES", crowd_lines)
+    monkeypatch.setattr(lines, "TILE_LINES", tile_lines)
+    monkeypatch.setattr(lines, "HOME_COPIES", crowd_lines)
     rng = random.Random(3)
     sizes = [7, 8, 14, 16, 21, 24, 40, 66, 130]
     made = [prose(n, n).split() for n in sizes] + [rng.choices("ab", k=n) for n in sizes[:7]]
@@ -227,6 +231,53 @@ def test_longer_lines_may_differ_by_more_words(spark, monkeypatch, sampled_share
     assert {row["doc_id"] for row in rows_of(cleaned) if row["removed_lines"]} == expected
 
 
+def edited_pairs(span, words):
+    """Lines of numbers beside copies with about as many edits as they are allowed."""
+    rng = random.Random(span)
+    for _ in range(1500):
+        one = rng.choices(range(1, words), k=rng.randrange(span - 1, 9 * span))
+        other = list(one)
+        kinds = rng.choice([[(1, 1), (1, 0), (0, 1)], [(1, 0)], [(0, 1)]])
+        for _ in range(len(one) // (span - 1) - rng.randrange(2)):
+            at, (gone, new) = rng.randrange(len(other)), rng.choice(kinds)
+            other[at : at + gone] = rng.choices(range(1, words), k=max(new, len(other) == 1))
+        yield one, other, max(len(one), len(other)) // span
+
+
+@pytest.mark.parametrize("span", [2, 3, 5, 8])
+def test_near_lines_always_share_a_deletion_variant(span):
+    near = [(a, b) for a, b, edits in edited_pairs(span, 10**6) if 0 < edit_distance(a, b) <= edits]
+
+    for pair in near:
+        keys, line = lines.deletion_variants(pa.array(pair), span)
+        assert set(keys[line == 0]) & set(keys[line == 1])
+    assert len(near) > 500
+
+
+@pytest.mark.parametrize("span, words", [(2, 3), (4, 4), (8, 10**6)])
+def test_following_the_diagonals_agrees_with_the_whole_table(span, words):
+    ones, others, edits = zip(*edited_pairs(span, words))
+
+    near = lines.within_edits(pa.array(ones), pa.array(others), np.array(edits))
+
+    assert near.tolist() == [edit_distance(a, b) <= k for a, b, k in zip(ones, others, edits)]
+    assert 0 < near.sum() < len(near)
+
+
+def test_a_template_with_too_many_varying_words_is_split_and_not_paired(spark):
+    """Made-up log lines of 24 words. Pairing them all would take 450 million comparisons."""
+    template = (
+        "at time t{0} the server h{0} took a request from the user u{0} and then "
+        "wrote the answer to the file f{1} on disk"
+    )
+    rows = [(n, template.format(n, n)) for n in range(30_000)]
+    rows += [(30_000, template.format("new", 20_000)), (30_001, template.format(7, "new"))]
+
+    cleaned = lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+
+    assert sorted(row.doc_id for row in cleaned.where("text = ''").collect()) == [30_000, 30_001]
+
+
 def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
     documents = frame_of(spark, [(1, "\n".join(f"line {n % 30_000}" for n in range(40_000)))])
 

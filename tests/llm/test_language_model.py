@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +31,43 @@ def test_elias_fano_round_trip_and_successors(steps):
     assert equal.tolist() == np.isin(wanted, values).tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab\0é \n\t", max_size=40) | st.text("ab", max_size=30), min_size=1))
+def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
+    hashes, lengths = lm.word_hashes(pa.array(["left out", *texts])[1:])
+
+    words = [word for text in texts for word in words_of(text)]
+    assert lengths.tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
+def test_ngrams_of_too_many_words_for_one_number_are_still_added_up():
+    ngrams = np.arange(3 << 20).reshape(3, -1) << 30
+    ngrams = np.hstack([ngrams[:, :5], ngrams])
+
+    distinct, counts = lm.add_up(ngrams, np.full(ngrams.shape[1], 2))
+
+    assert np.array_equal(distinct, ngrams[:, 5:])
+    assert (counts[:6].tolist(), counts.sum()) == ([4] * 5 + [2], 2 * ngrams.shape[1])
+
+
+@pytest.mark.parametrize("shards", [4, 4000])
+def test_a_task_sends_one_block_to_a_server_however_many_shards_there_are(shards):
+    words = np.arange(2, 4000)
+    lexicon = {
+        "unigram": np.ones(4000),
+        "roots": np.ones(4000, int),
+        "first_root": np.arange(4000),
+        "shard_of_root": np.arange(4000) * shards // 4000,
+        "first_server": np.arange(shards) * 4 // shards,
+        "shard_servers": np.ones(shards, int),
+    }
+
+    blocks = lm.ask(lm.Questions(lm.trigrams_of(words), 0 * words, pa.array([7])), lexicon)
+
+    assert blocks["server"].to_pylist() == [0, 1, 2, 3]
+
+
 def plain_kneser_ney(counts, lower):
     """A function of a context and a word, from counts of (context, word) and the order below."""
     n1, n2, n3, n4 = (list(counts.values()).count(n) for n in (1, 2, 3, 4))
@@ -61,8 +99,8 @@ def test_a_saved_trie_gives_smoothed_probabilities_that_sum_to_one(tmp_path):
     trigram = plain_kneser_ney(trigrams, lambda context, word: bigram(context[0], word))
     # Ids start after the lexicon's entries for the end and for the words outside it.
     first = lm.RARE + 1
-    keys, counts = lm.add_up([drawn.T + first], [np.ones(len(drawn))])
-    earlier_words = np.bincount(lm.distinct_ngrams(keys[::2])[1])
+    keys, counts = lm.add_up(drawn.T + first)
+    _, earlier_words = lm.add_up(keys[::2])
     lexicon = {
         "unigram": np.append(np.ones(first), unigram),
         "split_totals": np.zeros(first + words),
@@ -75,7 +113,10 @@ def test_a_saved_trie_gives_smoothed_probabilities_that_sum_to_one(tmp_path):
     lm.save_arrays(lm.build_trie(keys, counts, shared, 0, lexicon), str(tmp_path), "shard")
     arrays = lm.map_arrays(str(tmp_path), "shard")
     everything = np.indices((words,) * 3).reshape(3, -1).T
-    scores = np.log10(unigram)[everything[:, 2]] + lm.Trie(arrays).log_factors(everything.T + first)
+    trie, asked = lm.Trie(arrays), everything.T + first
+    factors, seen = trie.trigram_factors(asked)
+    factors[~seen] += trie.bigram_factors(asked[::2, ~seen])
+    scores = np.log10(unigram)[everything[:, 2]] + factors
 
     exact = [math.log10(trigram((root, earlier), word)) for root, earlier, word in everything]
     assert np.abs(scores - exact).max() < 0.02

@@ -25,7 +25,10 @@ def run_stages(spark, folder, rows):
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
 
     tables = {name: pq.read_table(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
-    assert [table.column_names for table in tables.values()][:-1] == [documents.columns] * 4
+    assert [table.column_names for table in tables.values()][:-1] == [
+        *[documents.columns] * 3,
+        [*documents.columns, "shard"],
+    ]
     return {name: table.to_pylist() for name, table in tables.items()}
 
 
@@ -61,10 +64,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, odd_rows):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     packed = {}
     for piece in sorted(stages["packing"], key=lambda piece: piece["start"]):
-        packed.setdefault(piece["row_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
-    assert Counter(tokenizer.decode(ids[:-1]) for ids in packed.values()) == Counter(
-        row["text"] for row in stages["source_mixing"]
-    )
+        ids = np.frombuffer(piece["ids"], "<u4").tolist()
+        packed.setdefault((piece["shard"], piece["row_id"]), []).extend(ids)
+    unpacked = [(shard, tokenizer.decode(ids[:-1])) for (shard, _), ids in packed.items()]
+    assert Counter(unpacked) == Counter((r["shard"], r["text"]) for r in stages["source_mixing"])
+    sequences = {(piece["sequence_id"], piece["shard"]) for piece in stages["packing"]}
+    assert len(dict(sequences)) == len(sequences) and len(set(dict(sequences).values())) > 10
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
@@ -80,7 +85,8 @@ def stage_alone(spark, small_dir, odd_rows):
 
     def run(stage):
         result = stage(spark, documents, small_dir)
-        assert result.columns == documents.columns
+        added = ["shard"] if stage is corpus_pipeline.mix_to_weights else []
+        assert result.columns == documents.columns + added
         rows = result.collect()
         assert all(row[name] == name for row in rows for name in CLASHING_COLUMNS)
         assert {(row.doc_id, row.text) for row in rows} <= set(odd_rows)

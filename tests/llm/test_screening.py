@@ -2,14 +2,15 @@
 
 import hashlib
 import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loamline.llm import credentials, quality
+from loamline.llm import credentials, frames, quality
 from tests.comparison import rows_of
 from tests.llm.corpus import frame_of, prose, words_of
 
@@ -110,6 +111,56 @@ def test_labels_not_seen_confirm_the_cutoffs(spark, sample_dir):
     assert unseen.count((0, False)) >= 9 * unseen.count((0, True)) and (0, False) in unseen
 
 
+def plain_first_failure(text):
+    """The first rung that a text fails, of texts that have only symbols and digits in excess."""
+    words = words_of(text)
+    symbols = text.count("#") / len(words)
+    digits = sum(map(str.isdigit, text)) / sum(map(len, words))
+    ladder = [(2.0, 0.8), (1.0, 0.6), (0.5, 0.5), (0.25, 0.4), (0.15, 0.3), (-1, -1)]
+    return next(n for n, most in enumerate(ladder, 1) if symbols > most[0] or digits > most[1])
+
+
+def plain_kept(rows, good_ids):
+    passing = [row for row in rows if not plain_counts(row[2])[-1]]
+    evidence = defaultdict(set)
+    for doc_id, lang, text in passing:
+        if doc_id in good_ids:
+            evidence[lang].add(text)
+    certified = Counter()
+    for lang, texts in evidence.items():
+        for rung in range(1, 6):
+            n, rejected = len(texts), sum(plain_first_failure(text) <= rung for text in texts)
+            chance = sum(math.comb(n, j) * 19 ** (n - j) for j in range(rejected + 1)) / 20**n
+            if chance > 0.05 / len(evidence):
+                break
+            certified[lang] = rung
+    assert len(set(certified.values())) > 1
+    return {doc_id for doc_id, lang, text in passing if plain_first_failure(text) > certified[lang]}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_verdicts_match_a_plain_climb_of_the_ladder(spark, monkeypatch, capsys, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    rng, rows = random.Random(2), []
+    for doc_id in range(1600):
+        lang, noise = rng.choice([("calm", 0.02), ("lively", 0.09), ("wild", 0.2), (None, 0.05)])
+        text = with_symbols(doc_id % 1500, rng.expovariate(1 / noise))
+        text += rng.choice([""] * 200 + [" " + "7" * 150, " " + "7" * 900, " same words here" * 60])
+        rows.append((doc_id, lang, text))
+    good_ids = set(rng.sample(range(1600), 1200))
+    documents = frame_of(spark, rows, "doc_id bigint, lang string, text string")
+    labels = spark.createDataFrame([(n, int(n in good_ids)) for n in range(1600)], LABELS)
+
+    judged = quality.judge_quality(documents, labels).where(F.col("kept"))
+    kept = quality.keep_good_documents(documents, labels)
+
+    expected = sorted(plain_kept(rows, good_ids))
+    assert sorted(row.doc_id for row in judged.collect()) == expected
+    assert sorted(row.doc_id for row in kept.collect()) == expected
+    kept.explain()
+    assert not broadcast_bytes or "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_kept_rows_are_unchanged(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([], LABELS)
 
@@ -163,6 +214,32 @@ def test_base_spans_match_a_plain_reading(spark, odd_rows, small_documents):
     ) == Counter(summary(doc_id, plain_spans(text)) for doc_id, text in rows)
 
 
+def test_ownership_matches_counting_with_sets(spark):
+    rng = random.Random(6)
+    secrets = ["Z9" + "".join(rng.sample("ghijkmnpqrstuvwxyzGHJK", 11)) for _ in range(120)]
+    secrets += ["your_token_a1b2c3", "aaaaaaaaaaaa1", "onlyLettersInHere"]
+    rows, holders = [], defaultdict(set)
+    for doc_id in range(400):
+        holder = rng.choice([None, *"aabbcdef"]), rng.choice([None, "app", "docs"])
+        held = rng.choices(secrets, [1 / rank for rank in range(len(secrets), 0, -1)], k=2)
+        rows.append((doc_id, *holder, " ".join(f"token={secret}" for secret in held)))
+        for secret in held:
+            holders[secret].add(holder)
+    documents = frame_of(spark, rows, "doc_id bigint, owner string, repository string, text string")
+
+    findings = credentials.scan_secrets(documents).collect()
+
+    assert len(findings) == 2 * len(rows)
+    for found in findings:
+        secret = rows[found.doc_id][3][found.start : found.end]
+        owners, repositories = len({owner for owner, _ in holders[secret]}), len(holders[secret])
+        verdict = "live" if secret.startswith("Z9") else "implausible"
+        verdict = "example" if owners >= 3 and repositories >= 5 else verdict
+        assert (found.n_owners, found.n_repositories) == (owners, repositories)
+        assert found.verdict == verdict
+    assert {"live", "example"} <= {found.verdict for found in findings}
+
+
 def test_ownership_tells_examples_from_live_credentials(spark, no_documents):
     tutorial, leaked = "token=h7Gq2Lx9Vb4Nw8Zr", "use Qm4Zt8Kp2Xw6Rb9Ld3Vn7Hs5 here"
     rows = [(n, f"owner{n}", f"repo{n}", tutorial) for n in range(5)]

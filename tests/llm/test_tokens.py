@@ -109,6 +109,36 @@ def test_every_token_is_placed_once_in_the_fewest_sequences(lengths, capacity):
     assert len({sequence for sequence, _ in slots}) == -(-sum(lengths) // capacity)
 
 
+def place_by_scanning(lengths, capacity, weight):
+    """For every piece, look through all pieces for the longest and all sequences for its place."""
+    pieces = [
+        (document, start, min(capacity, length - start))
+        for document, length in enumerate(lengths)
+        for start in range(0, length, capacity)
+    ]
+    sequences, placed = [[] for _ in range(-(-sum(lengths) // capacity))], []
+    while pieces:
+        document, start, length = min(pieces, key=lambda piece: (-piece[2], piece))
+        pieces.remove((document, start, length))
+        room = [capacity - sum(sequence) for sequence in sequences]
+        costs = [sum(n + weight * n * n for n in sequence) for sequence in sequences]
+        fitting = [at for at in range(len(sequences)) if room[at] >= length]
+        chosen = min(fitting, key=costs.__getitem__, default=room.index(max(room)))
+        taken = min(length, room[chosen])
+        placed.append((document, start, taken, chosen, capacity - room[chosen]))
+        sequences[chosen].append(taken)
+        pieces += [(document, start + taken, length - taken)] * (taken < length)
+    return placed
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 90), min_size=1), st.integers(5, 40), st.sampled_from([0, 0.25, 2]))
+def test_placement_equals_scanning_all_sequences(lengths, capacity, weight):
+    placed = tokens.balance_sequences(lengths, capacity, weight)
+
+    assert placed == place_by_scanning(lengths, capacity, weight)
+
+
 def test_packing_round_trip_of_odd_rows(odd_documents, odd_rows, tokenizer_dir, tokenizers):
     pieces = rows_of(
         tokens.pack_sequences(odd_documents, tokenizer_dir / FILES[1], 64, pool_tokens=2000)
