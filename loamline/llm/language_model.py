@@ -756,8 +756,9 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
     """The log10 probability of each whole text, under the trigram model and its unigram base.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
-    ``base_score`` and ``score``. Rows that share an id, null included, are parts of one document
-    and are added up. A null or empty text is one token. A model of no text gives scores of 0.
+    ``base_score``, ``score`` and ``perplexity``, by which texts of any length can be compared.
+    Rows that share an id, null included, are parts of one document and are added up. A null or
+    empty text is one token. A model of no text gives scores of 0.
 
     The texts are read once. Each trigram goes to its context's shard, and only an unseen one goes
     on to its bigram's.
@@ -844,6 +845,7 @@ def score_documents(documents: DataFrame, model_dir: str) -> DataFrame:
             total("base_score").alias("base_score"),
             (total("base_score") + total("log_factor")).alias("score"),
         )
+        .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
 
 
@@ -867,4 +869,5 @@ def document_likelihood(
         "train_tokens",
         "base_score",
         "score",
+        "perplexity",
     )

@@ -231,6 +231,8 @@ def test_context_beats_the_base_on_held_out_documents(spark, small_dir, small_do
     assert {row["doc_id"] for row in scored if row["held_out"]} == held_out
     assert base_of(scored) == plain_base([t for doc_id, t in rows if doc_id not in held_out], rows)
     assert sum(row["score"] - row["base_score"] for row in scored if row["held_out"]) > 0
+    per_token = [10 ** (-row["score"] / row["n_tokens"]) for row in scored]
+    assert [row["perplexity"] for row in scored] == pytest.approx(per_token)
 
 
 def test_a_model_of_nothing(tmp_path, no_documents, odd_documents, odd_rows):
