@@ -1012,3 +1012,13 @@ SELECT s.*, count(window_end) AS decisions,
 FROM segments s LEFT JOIN rainy w ON w.zone_id = s.zone_id AND window_end::DATE = segment_date
 GROUP BY ALL
 """
+
+READING_RETENTION_JOB = f"""
+WITH {VALID},
+cutoff AS (SELECT date_trunc('hour', max(received_at) - INTERVAL 24 HOUR) AS at FROM soil_readings)
+SELECT zone_id, sensor_id, date_trunc('hour', received_at) AS hour_start,
+       CASE WHEN received_at < (FROM cutoff) THEN 'SUMMARY' ELSE 'RAW' END AS tier,
+       count(*) AS readings, min(moisture) AS min_moisture, avg(moisture) AS avg_moisture,
+       max(moisture) AS max_moisture, avg(temperature) AS avg_temperature
+FROM valid GROUP BY ALL
+"""
