@@ -188,7 +188,11 @@ def start_decision_revisions(
         return additions.withColumn("due", F.unix_micros("revised_at"))
 
     def pass_on(merged: Merged) -> None:
-        changes = tick_changes(merged.settled.drop("due"), merged.arrived, interval_seconds)
+        # The readings of one revision may have come in several batches.
+        additions = merged.settled.groupBy("zone_id", "tick", "revised_at").agg(
+            F.sum("readings").alias("readings"), F.sum("moisture").alias("moisture")
+        )
+        changes = tick_changes(additions, merged.arrived, interval_seconds)
         publish_once(changes, settled_dir, merged.number)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
