@@ -75,7 +75,7 @@ def test_refused_recordings_are_reported_with_their_cause(spark, tmp_path, awkwa
 
 
 def test_every_valid_reading_is_in_a_window_or_set_aside(spark, tmp_path, awkward_dir):
-    windows = monitoring.tumbling_window_stream(spark, awkward_dir, str(tmp_path))
+    windows = monitoring.tumbling_window_stream(spark, awkward_dir, str(tmp_path), finish=True)
 
     untimely = spark.read.parquet(str(tmp_path / "untimely")).count()
     assert untimely > 0
