@@ -28,8 +28,11 @@ ROUNDS = 4
 PIVOTS = 16
 
 VECTORS_AT_ONCE = 1024
-# Bounds are rounded numbers. One prunes only if it is clear by this share of the distances in it.
-ROUNDING = 1e-12
+# Entries are tried in waves that double up to this size, so that a search takes few array steps.
+WIDEST_WAVE = 16
+# Bounds are counted in 16-bit steps. One prunes only if it is clear by more than rounding can add.
+BOUND_STEPS = np.iinfo(np.int16).max
+ROUNDING_STEPS = 2
 
 
 def integer_vectors(embeddings: DataFrame, scale: int, parts: int) -> tuple[DataFrame, int]:
@@ -67,26 +70,58 @@ def pivot_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.stack([squared_distances(points, pivot) for pivot in pivots], axis=1))
 
 
+def lower_bounds(to_pivots: np.ndarray, entries_to_pivots: np.ndarray, step: float) -> np.ndarray:
+    """For each point and entry, the most steps by which their distances from a pivot differ."""
+    # Cutting a far point's distances off can only lower its bounds.
+    own, theirs = (
+        np.minimum(distances.T / step, BOUND_STEPS).astype(np.int16, order="C")
+        for distances in (to_pivots, entries_to_pivots)
+    )
+    bounds = np.zeros((len(entries_to_pivots), len(to_pivots)), np.int16)
+    gaps = np.empty_like(bounds)
+    for points, entries in zip(own, theirs):
+        np.subtract(entries[:, None], points, out=gaps)
+        np.maximum(bounds, np.abs(gaps, out=gaps), out=bounds)
+    return bounds.T
+
+
+def narrowed(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as 32-bit integers, if no squared distance between them can overflow those."""
+    widest = int(max(points.max(), entries.max())) - int(min(points.min(), entries.min()))
+    kind = np.int32 if widest**2 * points.shape[1] <= np.iinfo(np.int32).max else np.int64
+    return np.ascontiguousarray(points, kind), np.ascontiguousarray(entries, kind)
+
+
 def nearest_entries(
     points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, entries_to_pivots: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest entry, the lowest index among equals, and its squared distance."""
-    bounds = np.zeros((len(points), len(entries)))
-    for own, theirs in zip(to_pivots.T, entries_to_pivots.T):
-        np.maximum(bounds, np.abs(own[:, None] - theirs), out=bounds)
-    bounds -= ROUNDING * (to_pivots.max() + entries_to_pivots.max())
+    points, entries = narrowed(points, entries)
+    step = max(entries_to_pivots.max(), 1) / BOUND_STEPS
+    # Sorted with its entry's index in the last byte, a point's bounds are its order of search.
+    in_turn = lower_bounds(to_pivots, entries_to_pivots, step).astype(np.int32, order="C") << 8
+    in_turn |= np.arange(len(entries), dtype=np.int32)
+    in_turn.sort(axis=1)
 
     best = np.zeros(len(points), np.int64)
     least = np.full(len(points), np.iinfo(np.int64).max)
-    searching = np.arange(len(points))
-    for in_turn in np.argsort(bounds, axis=1).T:
-        searching = searching[bounds[searching, in_turn[searching]] <= np.sqrt(least[searching])]
+    searching, begin = np.arange(len(points)), 0
+    while begin < len(entries):
+        end = begin + min(max(begin, 1), WIDEST_WAVE)
+        wave = in_turn[searching, begin:end]
+        is_open = wave >> 8 <= np.sqrt(least[searching, None]) / step + ROUNDING_STEPS
+        tried, counts = wave[is_open] & 0xFF, is_open.sum(axis=1)
+        searching, counts = searching[counts > 0], counts[counts > 0]
         if len(searching) == 0:
             break
-        tried = in_turn[searching]
-        exact = squared_distances(points[searching], entries[tried])
-        wins = (exact < least[searching]) | (exact == least[searching]) & (tried < best[searching])
-        best[searching[wins]], least[searching[wins]] = tried[wins], exact[wins]
+        exact = squared_distances(points[searching].repeat(counts, 0), entries.take(tried, 0))
+        starts = np.cumsum(counts) - counts
+        nearest = np.minimum.reduceat(exact, starts)
+        first = np.minimum.reduceat(np.where(exact == nearest.repeat(counts), tried, 0xFF), starts)
+        so_far = least[searching]
+        wins = (nearest < so_far) | (nearest == so_far) & (first < best[searching])
+        best[searching[wins]], least[searching[wins]] = first[wins], nearest[wins]
+        begin = end
     return best, least
 
 
@@ -115,7 +150,7 @@ class Codebooks:
             own = zip(by_part(vectors[rows], parts), by_part(to_pivots[rows], parts))
             for part, (points, distances) in enumerate(own):
                 found[:, part, rows] = nearest_entries(
-                    points.copy(), distances, self.entries[part], self.to_pivots[part]
+                    points, distances, self.entries[part], self.to_pivots[part]
                 )
         return found[0], found[1]
 

@@ -54,6 +54,23 @@ def test_pivots_prune_most_entries_and_lose_no_tie(monkeypatch):
     assert sum(evaluated) < 0.05 * every.size
 
 
+@pytest.mark.parametrize("point_reach", [1, 40, 11_585, 11_586, 2**27])
+@pytest.mark.parametrize("entry_reach", [0, 3, 11_585, 2**27])
+def test_rounded_bounds_and_narrow_integers_lose_no_entry(point_reach, entry_reach):
+    # Four components of 11,585 either way are the most whose distances fit 32 bits.
+    rng = np.random.default_rng(1)
+    points = rng.integers(-point_reach, point_reach + 1, (500, 4))
+    entries = rng.integers(-entry_reach, entry_reach + 1, (256, 4))
+    points[0], entries[0] = point_reach, -entry_reach
+    pivots = vector_codes.choose_pivots(entries, 16)
+    distances = [vector_codes.pivot_distances(some, pivots) for some in (points, entries)]
+
+    best, least = vector_codes.nearest_entries(points, distances[0], entries, distances[1])
+
+    every = ((points[:, None] - entries) ** 2).sum(axis=2)
+    assert (best.tolist(), least.tolist()) == (every.argmin(1).tolist(), every.min(1).tolist())
+
+
 def test_codes_of_the_sample(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet")
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table.to_pylist()]
