@@ -39,6 +39,11 @@ def is_valid_reading() -> Column:
     )
 
 
+def is_valid_check() -> Column:
+    """True for a hand-probe check that names its sensor and found a possible moisture."""
+    return (F.col("sensor_id") != "") & F.col("probe_moisture").between(*MOISTURE_RANGE)
+
+
 def reading_fault() -> Column:
     """The first rule of the gate that a reading breaks, or null for a valid one."""
     moisture_ok = F.col("moisture").between(*MOISTURE_RANGE).eqNullSafe(True)

@@ -33,6 +33,7 @@ def sum_panes(
     interval_seconds: int = INTERVAL_SECONDS,
     time: str = "received_at",
     keys: Sequence[str] = ("zone_id",),
+    summed: Sequence[str] = ("moisture", "temperature"),
 ) -> DataFrame:
     """Sum the readings that count in the same windows: those of ``first_tick`` to ``last_tick``."""
     return readings.groupBy(
@@ -43,8 +44,7 @@ def sum_panes(
         ),
     ).agg(
         F.count("*").alias("readings"),
-        F.sum("moisture").alias("moisture"),
-        F.sum("temperature").alias("temperature"),
+        *[F.sum(name).alias(name) for name in summed],
         F.max(time).alias("newest"),
     )
 

@@ -1,6 +1,7 @@
 """What each batch job must return, stated in DuckDB SQL for the tests to compare with."""
 
 from loamline.sources.expected_sql import (
+    CALIBRATED,
     CONFIDENCE,
     CYCLES,
     DECISION_LOG,
@@ -22,6 +23,7 @@ from loamline.sources.expected_sql import (
     STARTS_WITH_STATUS,
     TELEMETRY,
     VALID,
+    VISITS,
     WINDOWS,
     flags_at,
     in_windows,
@@ -1022,3 +1024,29 @@ SELECT zone_id, sensor_id, date_trunc('hour', received_at) AS hour_start,
        max(moisture) AS max_moisture, avg(temperature) AS avg_temperature
 FROM valid GROUP BY ALL
 """
+
+# Calibration
+
+SENSOR_CHECK_ERRORS = f"WITH {VALID}, {VISITS} SELECT * FROM visits"
+
+SENSOR_CALIBRATION_HISTORY = f"WITH {VALID}, {CALIBRATED} SELECT * FROM versions"
+
+CALIBRATION_BACKTEST = f"""
+WITH {VALID}, {CALIBRATED}
+SELECT visited_at::DATE AS visit_date, count(*) AS visits, avg(abs(error)) AS raw_error,
+       avg(abs(error - moisture_offset)) AS calibrated_error
+FROM visits ASOF JOIN versions v ON visits.sensor_id = v.sensor_id AND visited_at >= valid_from
+WHERE error IS NOT NULL AND v.visits >= 2 GROUP BY ALL
+"""
+
+CALIBRATED_DECISION_DIFF = f"""
+WITH {VALID}, {CALIBRATED}, {FORECASTS}, {in_windows("held", "calibrated")},
+paired AS (
+    SELECT zone_id, window_end, avg(moisture) AS raw_avg, avg(calibrated_moisture) AS calibrated_avg
+    FROM held GROUP BY ALL
+),
+rainy AS (SELECT p.*, {rain_at("p.zone_id", "p.window_end")} AS rain_probability FROM paired p)
+SELECT zone_id, window_end, raw_avg, calibrated_avg, {rule("raw_avg")} AS raw_decision,
+       {rule("calibrated_avg")} AS calibrated_decision
+FROM rainy WHERE raw_decision <> calibrated_decision
+"""

@@ -242,3 +242,36 @@ FETCHES = f"""fetches AS (
 
 OUTLOOK = """greatest(list_max(probabilities[1:window_hours]), 0) AS rain_probability,
     coalesce(list_sum(temperatures[1:window_hours]), 0) / window_hours AS forecast_temperature"""
+
+# These two follow ``VALID``.
+VISITS = """visits AS (
+    SELECT v.*, count(r.moisture) AS readings, avg(r.moisture) AS sensor_moisture,
+           avg(r.moisture) - probe_moisture AS error
+    FROM (
+        SELECT sensor_id, date_trunc('minute', checked_at) AS visited_at, count(*) AS checks,
+               avg(probe_moisture) AS probe_moisture
+        FROM (SELECT DISTINCT * FROM sensor_checks)
+        WHERE sensor_id <> '' AND probe_moisture BETWEEN 0 AND 100 GROUP BY ALL
+    ) v
+    LEFT JOIN valid r ON r.sensor_id = v.sensor_id
+     AND r.received_at >= visited_at - INTERVAL 4 MINUTE
+     AND r.received_at < visited_at + INTERVAL 1 MINUTE
+    GROUP BY v.sensor_id, visited_at, checks, probe_moisture
+)"""
+
+CALIBRATED = f"""{VISITS},
+versions AS (
+    SELECT sensor_id, visited_at + INTERVAL 1 MINUTE AS valid_from,
+           lead(visited_at) OVER in_order + INTERVAL 1 MINUTE AS valid_to,
+           count(*) OVER recent AS visits, error AS last_error,
+           if(count(*) OVER recent >= 2, median(error) OVER recent, 0) AS moisture_offset
+    FROM visits WHERE error IS NOT NULL
+    WINDOW in_order AS (PARTITION BY sensor_id ORDER BY visited_at),
+           recent AS (PARTITION BY sensor_id ORDER BY visited_at ROWS 4 PRECEDING)
+),
+calibrated AS (
+    SELECT r.*, valid_from AS calibrated_at, coalesce(v.moisture_offset, 0) AS moisture_offset,
+           least(greatest(moisture - coalesce(v.moisture_offset, 0), 0), 100) AS calibrated_moisture
+    FROM valid r
+    ASOF LEFT JOIN versions v ON r.sensor_id = v.sensor_id AND r.received_at >= v.valid_from
+)"""

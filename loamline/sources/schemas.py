@@ -5,6 +5,8 @@ SOIL_READINGS = """
     measured_at timestamp, received_at timestamp
 """
 
+SENSOR_CHECKS = "check_id bigint, sensor_id string, checked_at timestamp, probe_moisture double"
+
 SENSOR_REQUESTS = "request_id bigint, received_at timestamp, body string"
 
 # The topic comes last because the topic folders are partitioned by it. A stream that starts on

@@ -4,6 +4,7 @@ A statement whose name ends in ``_FIXED`` leaves out fresh ids, wall times and w
 """
 
 from loamline.sources.expected_sql import (
+    CALIBRATED,
     CONFIDENCE,
     CYCLES,
     DECISION_LOG,
@@ -457,3 +458,5 @@ SELECT row_number() OVER (ORDER BY block_start) - 1 AS batch_no, *,
        (sum(requests) OVER (ORDER BY block_start DESC) - requests)::BIGINT AS backlog
 FROM blocks
 """
+
+CALIBRATED_READING_STREAM = f"WITH {VALID}, {CALIBRATED} SELECT * FROM calibrated"

@@ -11,6 +11,7 @@ from datetime import timedelta
 from tests.tables import (
     CSV_HEADER,
     at,
+    check,
     decision_json,
     envelope,
     event,
@@ -334,6 +335,13 @@ class AwkwardFarm:
             for label_id in self.ids(100)
         ]
 
+    def sensor_checks(self):
+        rows = [
+            check(check_id, self.time(), self.often(self.moisture(), None, NAN), self.sensor_id())
+            for check_id in self.ids(250)
+        ]
+        return self.with_copies(rows)
+
     def zone_status_updates(self):
         rows = [
             status(

@@ -88,6 +88,12 @@ COLUMNS = {
         "is_under_maintenance": BOOL,
         "has_sufficient_volume": BOOL,
     },
+    "sensor_checks": {
+        "check_id": LONG,
+        "sensor_id": TEXT,
+        "checked_at": TIME,
+        "probe_moisture": DOUBLE,
+    },
 }
 
 # Two hours before a midnight, and three before central Europe moves its clocks.
@@ -140,6 +146,15 @@ def reading(reading_id, received_at, moisture=30.0, zone_id="north", **changes):
     }
 
 
+def check(check_id, checked_at, probe_moisture=30.0, sensor_id="probe-1"):
+    return {
+        "check_id": check_id,
+        "sensor_id": sensor_id,
+        "checked_at": checked_at,
+        "probe_moisture": probe_moisture,
+    }
+
+
 def forecast(update_id, received_at, rain_probability, zone_id="north"):
     return {
         "update_id": update_id,
