@@ -136,9 +136,12 @@ def decision_model_train(
         warnings.warn("no judgement to train on; returning the threshold rule", stacklevel=2)
         version, scored = UNFITTED, held_out.withColumn("probability", rule_chance)
     else:
-        model = fit_need_model(training)
         version = f"{LEARNED_VERSION}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-        model.save(f"{output_dir}/models/{version}")
+        model_path = f"{output_dir}/models/{version}"
+        fit_need_model(training).save(model_path)
+        # A freshly fitted model holds the session in its training summary, and a session that has
+        # observed metrics cannot be sent to tasks. The saved model has no summary.
+        model = PipelineModel.load(model_path)
         scored = model.transform(held_out).withColumn("probability", vector_to_array("chances")[1])
 
     truth = F.col("needs_water").cast("double")

@@ -7,6 +7,8 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from loamline.plans import expected_sql, models, moisture, sensors
 from loamline.sources.expected_sql import FORECASTS, VALID, rain_at
@@ -179,6 +181,22 @@ def test_held_out_judgements_do_not_reach_the_model(spark, tmp_path):
     assert predictions[0] == pytest.approx(predictions[1], abs=1e-9)
 
 
+def test_training_works_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = [reading(n, at(60 * n), 20.0 if n % 2 else 50.0) for n in range(24)]
+    labels = [
+        {"label_id": n, "zone_id": "north", "judged_at": at(60 * n), "needs_water": n % 2 == 1}
+        for n in range(24)
+    ]
+    data_dir = write_tables(tmp_path, {"soil_readings": rows, "irrigation_labels": labels})
+
+    held_out = rows_of(models.decision_model_train(spark, data_dir))
+
+    assert {row["label_id"]: row["probability"] > 0.5 for row in held_out} == {
+        n: n % 2 == 1 for n in range(12, 24)
+    }
+
+
 def test_scoring_covers_every_window_and_does_no_worse_than_the_rule(spark, tmp_path, sample_dir):
     scored = rows_of(models.decision_model_scoring(spark, sample_dir, str(tmp_path)))
 
