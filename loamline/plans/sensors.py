@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loamline.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_between, utc_date
 from loamline.functions.rules import MEAN_DECIMALS, is_valid_reading
 from loamline.operators.ordering import number_runs, with_preceding
-from loamline.operators.tables import new_output_dir
+from loamline.operators.tables import new_output_dir, tasks_for
 from loamline.sources.schemas import SOIL_READINGS
 
 # Sensors are meant to report twice a minute.
@@ -76,16 +76,26 @@ def hourly_runs(readings: DataFrame, column: str) -> DataFrame:
     A measurement that was sent again counts as it first arrived. That leaves one row per sensor
     and instant, so an hour of even the busiest sensor fits in a task. A run with ``at_edge`` set
     is the first or last of its hour and may go on in another.
+
+    Rows are dealt to tasks of a fixed size before anything is sorted. Resends are first dropped
+    per input split, so that a flood of one measurement does not meet in one task either.
     """
+    tasks = tasks_for(readings)
     arrival = F.struct("received_at", "reading_id", "zone_id", "moisture")
     measurements = (
         readings.where(is_valid_reading())
-        .groupBy("sensor_id", "measured_at")
+        .withColumn("split", F.spark_partition_id())
+        .repartition(tasks, "measured_at", "sensor_id", "split")
+        .groupBy("measured_at", "sensor_id", "split")
         .agg(F.min(arrival).alias("first"))
-        .select("sensor_id", "measured_at", "first.zone_id", "first.moisture")
-        .withColumns({"hour": floor_time("measured_at", HOUR), "value": F.col(column)})
+        .withColumn("hour", floor_time("measured_at", HOUR))
+        .repartition(tasks, "hour", "sensor_id")
+        .groupBy("hour", "sensor_id", "measured_at")
+        .agg(F.min("first").alias("first"))
+        .select("hour", "sensor_id", "measured_at", "first.zone_id", "first.moisture")
+        .withColumn("value", F.col(column))
     )
-    in_hour = Window.partitionBy("sensor_id", "hour").orderBy("measured_at")
+    in_hour = Window.partitionBy("hour", "sensor_id").orderBy("measured_at")
     previous, following = F.lag("value").over(in_hour), F.lead("value").over(in_hour)
     return (
         measurements.withColumns(
@@ -95,7 +105,7 @@ def hourly_runs(readings: DataFrame, column: str) -> DataFrame:
             }
         )
         .withColumn("run", F.count_if("changed").over(in_hour))
-        .groupBy("sensor_id", "hour", "run")
+        .groupBy("hour", "sensor_id", "run")
         .agg(
             F.first("value").alias("value"),
             F.min("measured_at").alias("first_measured_at"),
