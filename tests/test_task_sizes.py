@@ -28,3 +28,10 @@ def test_the_readings_of_stays_are_dealt_out_before_they_are_sorted(spark, data_
     assert runs.rdd.getNumPartitions() >= 120
     stays = rows_of(sensors.sensor_zone_history(spark, data_dir))
     assert_same_rows(stays, query(data_dir, expected_sql.SENSOR_ZONE_HISTORY))
+
+
+def test_stuck_runs_stay_whole_across_many_small_tasks(spark, data_dir):
+    runs = sensors.stuck_sensor_runs(spark, data_dir)
+
+    assert "Sort" not in plan_of(runs).split("Exchange")[-1]
+    assert sorted(runs.select("moisture", "readings").collect()) == [(n, 25) for n in range(24)]
