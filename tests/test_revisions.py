@@ -38,6 +38,26 @@ def test_a_late_reading_retracts_and_replaces_a_published_start(spark, tmp_path)
     ]
 
 
+def test_neighbouring_windows_share_one_search_for_their_forecast(spark, tmp_path):
+    first = int(at(0).timestamp()) // 60
+    ticks = [*range(first, first + 500), first + 777, first + 5000]
+    additions = spark.createDataFrame(
+        [("north", tick, 1) for tick in ticks], "zone_id string, tick bigint, readings bigint"
+    )
+    minutes = [-YEAR, -3, 1, 255, 600, 601, 778, 4999, 5001]
+    append_file(tmp_path, "forecast_updates", [forecast(n, at(n), 10) for n in minutes])
+    updates = spark.read.parquet(f"{tmp_path}/forecast_updates.parquet")
+
+    changes = revisions.tick_changes(additions, updates, 60).collect()
+
+    asked = [row.tick for row in changes if row.forecast is None]
+    noted = {row.tick: row.forecast.update_id for row in changes if row.forecast}
+    assert len(asked) - len(ticks) < 50
+    for tick in ticks:
+        found = max(noted[place] for place in asked if place <= tick and place in noted)
+        assert found == max(n for n in minutes if first + n <= tick)
+
+
 def test_the_newest_revisions_are_the_batch_result_even_for_files_out_of_order(
     spark, tmp_path, awkward_tables
 ):
