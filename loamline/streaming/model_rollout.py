@@ -39,6 +39,7 @@ from loamline.operators.timers import (
     closed_windows,
     forecast_rain,
     forecast_versions,
+    presummed,
     send_changes,
     start_keyed,
 )
@@ -151,10 +152,11 @@ def start_model_decisions(
         windows.unpersist()
 
     sources = {"readings": readings, "forecasts": updates}
-    merge = partial(start_merge, sources, checkpoint_dir, pass_on, passive=["forecasts"])
+    condense = partial(presummed, is_reading=is_valid_reading())
+    merge = partial(start_merge, sources, checkpoint_dir, pass_on, condense, ["forecasts"])
     return Stages(
         every,
-        lambda: merge(run_out_seconds=WINDOW_SECONDS, every=every),
+        lambda: merge(run_out_seconds=WINDOW_SECONDS, every=every, cache_input=False),
         lambda: start_keyed(closed_windows(spark, checkpoint_dir), checkpoint_dir, publish, every),
     )
 
