@@ -18,7 +18,7 @@ from loamline.functions.events import (
     reading_payload,
 )
 from loamline.functions.rules import is_valid_reading, reading_fault
-from loamline.operators.tables import new_output_dir, rows_in_touched_partitions
+from loamline.operators.tables import new_output_dir, rows_in_touched_partitions, tasks_for
 from loamline.sources.decoding import decode_json, decode_requests
 from loamline.sources.schemas import READING_FIELDS, SENSOR_REQUESTS, SOIL_READINGS, ZONES
 
@@ -229,15 +229,20 @@ def reading_wire_export(
     """Turn stored readings back into the messages of the readings topic, to refill it.
 
     The folder has the ``topic``, ``key`` and ``value`` columns that Spark's Kafka sink expects.
+    Each sensor's messages lie together in order of measurement, where they compress best. They are
+    stored with Zstandard, which unlike Snappy also shrinks the hex digits of their random ids.
     """
     output_dir = output_dir or new_output_dir(spark, "reading_wire_export")
     readings = spark.read.schema(SOIL_READINGS).parquet(f"{data_dir}/soil_readings.parquet")
 
     message = envelope("SoilReadingRegistered", INGESTION_PRODUCER, reading_payload())
+    order = ["sensor_id", "measured_at", "reading_id"]
     records = (
         readings.where(is_valid_reading())
         .drop("received_at")
+        .repartitionByRange(tasks_for(readings), *order)
         .distinct()
+        .sortWithinPartitions(*order)
         .select(
             "reading_id",
             F.lit(READINGS_TOPIC).alias("topic"),
@@ -247,7 +252,7 @@ def reading_wire_export(
     )
 
     path = f"{output_dir}/{READINGS_TOPIC}"
-    records.write.mode("overwrite").parquet(path)
+    records.write.mode("overwrite").parquet(path, compression="zstd")
     value = F.col("value").cast("string")
     return (
         spark.read.schema(records.schema)

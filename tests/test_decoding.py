@@ -162,6 +162,20 @@ def test_envelopes_keep_their_values_and_their_payload(spark, awkward_dir, awkwa
             assert {*values, payload} == {None}
 
 
+def test_exported_messages_are_stored_compactly_in_each_sensors_order(spark, tmp_path):
+    rows = [reading(n, at(n // 20), 30.0, sensor_id=f"probe-{n % 20}") for n in range(20000)]
+    data_dir = write_tables(tmp_path / "in", {"soil_readings": rows[::-1] + rows[:100]})
+
+    assert readings.reading_wire_export(spark, data_dir, str(tmp_path / "out")).count() == len(rows)
+
+    files = list((tmp_path / "out").rglob("*.parquet"))
+    # A whole message takes less room than the text of its two random ids.
+    assert sum(path.stat().st_size for path in files) < 72 * len(rows)
+    for path in files:
+        stored = spark.read.parquet(str(path)).select("key", "reading_id").collect()
+        assert stored == sorted(stored)
+
+
 def test_exported_messages_are_exact(spark, tmp_path):
     rng = random.Random(0)
     numbers = [41.0, 27.3, 0.0, 100.0, 0.0001, 0.002, 0.1 + 0.2]
