@@ -19,7 +19,7 @@ from loamline.functions.rules import (
     is_complete_forecast,
     is_valid_limits,
 )
-from loamline.operators.tables import path_exists
+from loamline.operators.tables import path_exists, tasks_for
 
 OPEN_PANES = """
     zone_id string, first_tick timestamp, last_tick timestamp, readings bigint, moisture double,
@@ -275,7 +275,8 @@ def windows_ending_at(
     is cut into blocks as long as a window. A window is then the tail of one block plus the head
     of the next. Each of these is a running sum over the block's whole seconds, plus one over the
     instants of the second that it ends in. So only readings of wanted blocks get past the first
-    join, and no task sorts more than one second of a zone's raw readings.
+    join, and no task sorts more than one second of a zone's raw readings. More rows make more
+    tasks, not larger ones, and each task holds only its own share of the windows.
     """
     window = timedelta(seconds=window_seconds)
     bounds = F.array(
@@ -293,22 +294,31 @@ def windows_ending_at(
         .withColumns(place)
         .checkpoint()
     )
-    wanted = (
-        readings.select("zone_id", F.col(time).alias("at"), "moisture", "temperature")
-        .withColumns(place)
-        .join(probes, ["zone_id", "block"], "left_semi")
-    )
+    tasks = tasks_for(readings, probes)
+
+    def spread(rows: DataFrame, within: str) -> DataFrame:
+        return rows.repartition(tasks, "zone_id", within)
+
+    def matched(rows: DataFrame, places: DataFrame, within: str, how: str) -> DataFrame:
+        own_places = spread(places, within).distinct().hint("shuffle_hash")
+        return spread(rows, within).join(own_places, ["zone_id", within], how)
+
+    timed = readings.select("zone_id", F.col(time).alias("at"), "moisture", "temperature")
+    blocks = probes.select("zone_id", "block")
+    wanted = matched(timed.withColumns(place), blocks, "block", "left_semi")
     sums = ("readings", "moisture", "temperature")
 
     def running_sums(summed: DataFrame, within: str, order: str, upper_bound: int) -> DataFrame:
         head, tail = [
-            Window.partitionBy("zone_id", within)
+            Window.partitionBy(within, "zone_id")
             .orderBy(direction(order))
             .rangeBetween(Window.unboundedPreceding, upper_bound)
             for direction in (F.asc, F.desc)
         ]
         return (
-            probes.unionByName(summed, allowMissingColumns=True)
+            spread(probes.unionByName(summed, allowMissingColumns=True), within)
+            .groupBy("zone_id", within, order, "window_end", "is_head")
+            .agg(*[F.sum(name).alias(name) for name in sums])
             .withColumns(
                 {
                     name: F.when(F.col("is_head"), F.sum(name).over(head)).otherwise(
@@ -318,12 +328,13 @@ def windows_ending_at(
                 }
             )
             .where(F.col("is_head").isNotNull())
+            .select("zone_id", "window_end", *sums)
         )
 
     # One pass sums the seconds. Only those that hold a probe keep their instants apart.
-    edges = probes.select("zone_id", "second", F.lit(True).alias("is_edge")).distinct().checkpoint()
+    edges = probes.select("zone_id", "second", F.lit(True).alias("is_edge"))
     panes = (
-        wanted.join(edges, ["zone_id", "second"], "left")
+        matched(wanted, edges, "second", "left")
         .groupBy("zone_id", "block", "second", F.when(F.col("is_edge"), F.col("at")).alias("at"))
         .agg(
             F.count("*").alias("readings"),
@@ -332,13 +343,10 @@ def windows_ending_at(
         )
         .checkpoint()
     )
-    seconds = panes.groupBy("zone_id", "block", "second").agg(
-        *[F.sum(name).alias(name) for name in sums]
-    )
     instants = panes.where(F.col("at").isNotNull())
     # Whole seconds stop short of the probe's own. Instants include its own, closing both ends.
     return (
-        running_sums(seconds, "block", "second", -1)
+        running_sums(panes, "block", "second", -1)
         .unionByName(running_sums(instants, "second", "at", Window.currentRow))
         .groupBy("zone_id", "window_end")
         .agg(

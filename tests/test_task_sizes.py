@@ -3,6 +3,7 @@
 import pytest
 
 from loamline.operators import tables
+from loamline.operators.windows import windows_ending_at
 from loamline.plans import expected_sql, sensors
 from tests.comparison import assert_same_rows, query, rows_of
 from tests.tables import append_file, at, reading, write_tables
@@ -35,3 +36,25 @@ def test_stuck_runs_stay_whole_across_many_small_tasks(spark, data_dir):
 
     assert "Sort" not in plan_of(runs).split("Exchange")[-1]
     assert sorted(runs.select("moisture", "readings").collect()) == [(n, 25) for n in range(24)]
+
+
+def test_no_task_holds_all_the_wanted_windows(spark, data_dir, monkeypatch):
+    readings = spark.read.parquet(f"{data_dir}/soil_readings.parquet")
+    ends = spark.createDataFrame(
+        [("zone-0", at(n)) for n in (-1, 2, 27, 72)], "zone_id string, window_end timestamp"
+    )
+    checkpoint, steps = type(readings).checkpoint, []
+
+    def recorded(rows):
+        stored = checkpoint(rows)
+        steps.append((plan_of(rows), stored.rdd.getNumPartitions()))
+        return stored
+
+    monkeypatch.setattr(type(readings), "checkpoint", recorded)
+
+    windows = windows_ending_at(ends, readings).orderBy("window_end")
+
+    means = windows.select("readings", "avg_moisture").collect()
+    assert means == [(0, None), (3, 0.0), (6, 0.5), (3, 2.0)]
+    assert not any("Broadcast" in plan for plan, _ in steps)
+    assert max(tasks for _, tasks in steps) >= 120
