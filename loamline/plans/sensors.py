@@ -126,10 +126,12 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_readings: int = 10
 
     # A run inside an hour is complete: it is dropped here if short, and otherwise stays in a
     # window partition of its own. Only the two runs at the edges of each hour meet per sensor.
+    # Where sensors report rarely, every reading is such a run, so the tasks follow the readings.
     pieces = (
         hourly_runs(readings, "moisture")
         .where(F.col("at_edge") | (F.col("readings") >= min_readings))
         .withColumn("alone", F.when(~F.col("at_edge"), F.col("first_measured_at")))
+        .repartition(tasks_for(readings), "sensor_id", "alone")
     )
     in_order = Window.partitionBy("sensor_id", "alone").orderBy("first_measured_at")
     continues = (F.col("value") == F.lag("value").over(in_order)) & (

@@ -1,6 +1,7 @@
 """More rows make more tasks, not larger ones, and the results stay the same."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loamline.operators import tables
 from loamline.operators.windows import windows_ending_at
@@ -38,6 +39,25 @@ def test_stuck_runs_stay_whole_across_many_small_tasks(spark, data_dir):
     assert sorted(runs.select("moisture", "readings").collect()) == [(n, 25) for n in range(24)]
 
 
+@pytest.mark.parametrize("probes", [30, 120])
+def test_more_probes_that_report_hourly_make_no_larger_tasks(spark, tmp_path, monkeypatch, probes):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    rows = [
+        reading(10 * probe + hour, at(60 * hour), 20.0, sensor_id=f"probe-{probe}")
+        for probe in range(probes)
+        for hour in range(10)
+    ]
+    data_dir = write_tables(tmp_path, {"soil_readings": rows})
+
+    runs = sensors.stuck_sensor_runs(spark, data_dir)
+
+    tasks = runs.withColumn("task", F.spark_partition_id()).groupBy("task").sum("readings")
+    readings_per_task = [readings for _, readings in tasks.collect()]
+    assert sum(readings_per_task) == len(rows)
+    assert max(readings_per_task) <= 60
+    assert_same_rows(rows_of(runs), query(data_dir, expected_sql.STUCK_SENSOR_RUNS))
+
+
 def test_no_task_holds_all_the_wanted_windows(spark, data_dir, monkeypatch):
     readings = spark.read.parquet(f"{data_dir}/soil_readings.parquet")
     ends = spark.createDataFrame(
